@@ -1,6 +1,8 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -85,6 +87,27 @@ def run_sql(sql, data_dir):
         return database.sql(sql).to_arrow_table()
 
 
+def write_extract_files(data_dir, folder, file_ids=None):
+    """Write a data folder's ``extract_lines`` as real files named ``<file_id>.csv``."""
+    folder.mkdir(exist_ok=True)
+    sql = "SELECT file_id, list(line_text ORDER BY line_no) AS lines FROM extract_lines GROUP BY file_id"
+    for file in run_sql(sql, data_dir).to_pylist():
+        if file_ids is None or file["file_id"] in file_ids:
+            (folder / f"{file['file_id']}.csv").write_text("\n".join(file["lines"]) + "\n", "utf-8")
+
+
+def only_file(folder):
+    """The single data file of an output folder."""
+    (file,) = Path(folder).glob("part-*")
+    return file
+
+
+def plan_of(table, mode="simple"):
+    with redirect_stdout(io.StringIO()) as printed:
+        table.explain(mode=mode)
+    return printed.getvalue()
+
+
 def tuples(table, *columns):
     """The rows of a DataFrame as tuples, in a fixed order."""
     return sorted(map(tuple, (table.select(*columns) if columns else table).collect()), key=_sort_key)

@@ -1,0 +1,20 @@
+from tests.support import assert_same_rows, january, run_sql
+from wardline.feed.incremental import refresh_weekly_summary
+from wardline.sources.tables import read_bronze, read_updates
+from wardline.statements import statement
+
+
+def test_weeks_added_one_refresh_at_a_time_equal_a_full_recount(spark, awkward_data, tmp_path):
+    archive, updates = read_bronze(spark, awkward_data), read_updates(spark, awkward_data)
+
+    def refresh_until(moment):
+        return refresh_weekly_summary(archive, updates.where(updates.received_at < moment), str(tmp_path))
+
+    assert refresh_until(january(1)).count() == 0
+    refresh_until(january(7))
+    first_week = list(tmp_path.glob("week_start=2024-12-30/part-*"))
+    refresh_until(january(21))
+    summaries = refresh_until(january(31))
+
+    assert_same_rows(summaries.drop("n_readmitted"), run_sql(statement("incremental_summary_refresh"), awkward_data))
+    assert first_week and all(file.exists() for file in first_week)

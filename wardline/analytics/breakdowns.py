@@ -1,10 +1,14 @@
 """Stay and readmission figures by the route through the hospital and by demographic slices."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.analytics import measures
 from wardline.functions import clinical
+from wardline.functions.numbers import total
+from wardline.functions.text import recode
 from wardline.operators.reshape import union_all
 from wardline.schema import LOOKUP_ID_COLUMNS
 from wardline.silver.lookups import Lookups, describe_all
@@ -29,18 +33,14 @@ def cube(bronze: DataFrame) -> DataFrame:
 
     ``grouped_by`` names a row's grouping, which tells a subtotal's null from a missing value. The rates here
     leave unknown outcomes out, as silver's flags do.
-
-    A plain cube with a distinct count would shuffle every patient 16 times. Here a patient's distinct
-    combinations are brought together once, and are rolled up where they land.
     """
     encounters = bronze.withColumns({"gender_clean": clinical.gender_code(), "race_clean": clinical.race_label()})
     cells = encounters.groupBy(*CUBE_DIMENSIONS).agg(
         *measures.tallies(encounters), F.count(clinical.known_outcome()).alias("n_known_outcome")
     )
-    patient_cells = encounters.dropna(subset="patient_nbr").select("patient_nbr", *CUBE_DIMENSIONS).distinct()
-    patients = _in_every_grouping(patient_cells.repartition("patient_nbr")).distinct()
-    totals = union_all([_in_every_grouping(cells), patients]).groupBy("grouping", *CUBE_DIMENSIONS).agg(
-        *measures.sums(*measures.TALLIES, "n_known_outcome"), F.count("patient_nbr").alias("n_unique_patients")
+    parts = [_with_subtotals(cells.withColumn("grouping", F.lit(0)), CUBE_DIMENSIONS), _cube_patients(encounters)]
+    totals = union_all(parts).groupBy("grouping", *CUBE_DIMENSIONS).agg(
+        *measures.sums(*measures.TALLIES, "n_known_outcome"), total("n_patients").alias("n_unique_patients")
     )
     names = F.concat_ws("|", *(F.when(_groups_by(name), name) for name in CUBE_DIMENSIONS))
     n_unknown_outcome = F.col("n_encounters") - F.col("n_known_outcome")
@@ -56,11 +56,44 @@ def cube(bronze: DataFrame) -> DataFrame:
     )
 
 
-def _in_every_grouping(table: DataFrame) -> DataFrame:
-    """Repeat each row for every subset of the dimensions, a bit mask, and blank those outside it."""
-    subsets = F.sequence(F.lit(0), F.lit(2 ** len(CUBE_DIMENSIONS) - 1))
-    repeated = table.withColumn("grouping", F.explode(subsets))
-    return repeated.withColumns({name: F.when(_groups_by(name), F.col(name)) for name in CUBE_DIMENSIONS})
+def _cube_patients(encounters: DataFrame) -> DataFrame:
+    """Partial counts of distinct patients, which add up within each row of the cube.
+
+    A plain distinct count would shuffle every patient once for each of the 16 groupings. But gender and race
+    have only 24 combinations, so those of a patient fit in a bit mask. That leaves the four groupings of age
+    and insulin to shuffle; the others are worked out once per distinct mask.
+    """
+    genders, races = [None, *clinical.GENDERS.values()], [None, *clinical.RACES.values()]
+
+    def place(name: str, labels: list[str | None]) -> Column:
+        return F.zeroifnull(recode(name, {label: i for i, label in enumerate(labels) if label}))
+
+    bit = (place("gender_clean", genders) * len(races) + place("race_clean", races)).cast("int")
+    rows = encounters.dropna(subset="patient_nbr").withColumns({"bit": bit, "grouping": F.lit(0)})
+    masks = (
+        _with_subtotals(rows, ["age", "insulin"])
+        .groupBy("grouping", "age", "insulin", "patient_nbr")
+        .agg(F.bit_or(F.expr("shiftleft(1, bit)")).alias("mask"))
+        .groupBy("grouping", "age", "insulin", "mask")
+        .agg(F.count("*").alias("n_patients"))
+    )
+    combinations = (
+        masks.select("*", F.posexplode(F.lit(genders)).alias("gender_no", "gender_clean"))
+        .select("*", F.posexplode(F.lit(races)).alias("race_no", "race_clean"))
+        .where(F.bit_get("mask", F.col("gender_no") * len(races) + F.col("race_no")) == 1)
+        .drop("gender_no", "race_no")
+    )
+    return _with_subtotals(combinations, ["gender_clean", "race_clean"]).distinct()
+
+
+def _with_subtotals(table: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Repeat each row with and without each dimension. ``grouping`` gains a bit for each one that is kept."""
+    subsets = [0]
+    for name in dimensions:
+        subsets += [subset + (1 << CUBE_DIMENSIONS.index(name)) for subset in subsets]
+    repeated = table.withColumn("kept", F.explode(F.lit(subsets)))
+    marked = repeated.withColumn("grouping", F.col("grouping") + F.col("kept")).drop("kept")
+    return marked.withColumns({name: F.when(_groups_by(name), F.col(name)) for name in dimensions})
 
 
 def _groups_by(dimension: str) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import utc_day
 from wardline.functions.numbers import as_count
+from wardline.functions.text import quoted
 from wardline.operators.reshape import for_each_column, melt, name_at_position
 from wardline.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS
 
@@ -38,8 +39,16 @@ def cohort_summary(bronze: DataFrame) -> DataFrame:
 
 def column_cardinality(bronze: DataFrame) -> DataFrame:
     """For each column, its exact number of values and an estimate of the distinct ones."""
-    partial = _cells(bronze, bronze.columns).groupBy("position", "merge_task").agg(
-        F.count("value").alias("n_filled"), F.hll_sketch_agg("value", _HLL_BITS).alias("sketch")
+    per_column = ", ".join(
+        f"struct(count({name}) AS n_filled, hll_sketch_agg({name}, {_HLL_BITS}) AS sketch)"
+        for name in map(quoted, bronze.columns)
+    )
+    partial = (
+        bronze.withColumn("merge_task", _merge_task())
+        .groupBy("merge_task")
+        .agg(F.expr(f"array({per_column}) AS columns"))
+        .select(F.posexplode("columns").alias("position", "column"))
+        .select("position", "column.*")
     )
     figures = partial.groupBy("position").agg(
         F.sum("n_filled").alias("n_filled"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("approx_distinct")
@@ -49,8 +58,8 @@ def column_cardinality(bronze: DataFrame) -> DataFrame:
 
 def count_percentiles(bronze: DataFrame, percents: Sequence[int] = PROFILE_PERCENTS) -> DataFrame:
     """Approximate percentiles of the eight counts. Each is a value that occurs, within 0.01% of its rank."""
-    counts = bronze.select(*(as_count(name).alias(name) for name in COUNT_COLUMNS))
-    figures = melt(counts, COUNT_COLUMNS).groupBy("position").agg(
+    counts = melt(bronze, COUNT_COLUMNS).withColumn("value", as_count("value"))
+    figures = counts.groupBy("position").agg(
         F.count("value").alias("n_values"),
         F.percentile_approx("value", [percent / 100 for percent in percents], _RANK_ACCURACY).alias("found"),
     )
@@ -68,7 +77,7 @@ def dominant_values(bronze: DataFrame, columns: Sequence[str] = ID_AND_CODE_COLU
 
     Counts are off by under 0.1% of the column, so a cut at 0.75% is safe on both sides.
     """
-    cells = _cells(bronze, columns).dropna(subset="value")
+    cells = melt(bronze.withColumn("merge_task", _merge_task()), columns, "merge_task").dropna(subset="value")
     partial = cells.groupBy("position", "merge_task").agg(
         F.count("*").alias("n_filled"), F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES}) AS sketch")
     )
@@ -110,5 +119,5 @@ def rolling_patients(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def _cells(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return melt(table.withColumn("merge_task", F.spark_partition_id() % _MERGE_TASKS), columns, "merge_task")
+def _merge_task() -> Column:
+    return F.spark_partition_id() % _MERGE_TASKS

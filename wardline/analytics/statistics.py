@@ -1,13 +1,14 @@
 """Exact statistics over the whole table: percentiles, standardisation, association and correlation."""
 
+from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.analytics import measures
 from wardline.functions import clinical
-from wardline.functions.numbers import as_count, total
+from wardline.functions.numbers import as_count, read_counts, total
 from wardline.functions.text import array_of, literal_array
 from wardline.operators.joins import join_lookup, join_null_safe
 from wardline.operators.reshape import for_each_column, melt
@@ -88,14 +89,20 @@ def count_correlations(bronze: DataFrame) -> DataFrame:
 
     A pair uses all rows in which both are known. It has no correlation if either is constant on them.
     """
-    variables = {name: as_count(name) for name in COUNT_COLUMNS} | {
+    derived = {
         "num_active_diabetes_meds": clinical.active_drug_count(),
         "readmitted_30d_flag": clinical.readmitted_30d_flag(),
     }
-    firsts, seconds = zip(*combinations(sorted(variables), 2))
-    numbers = bronze.select(*(value.cast("double").alias(name) for name, value in variables.items()))
-    points = melt(numbers.withColumn("partners", array_of(seconds)), firsts, "partners").select(
-        "position", F.col("value").alias("x"), F.get("partners", "position").alias("y")
+    variables = sorted([*COUNT_COLUMNS, *derived])
+    firsts, seconds = zip(*combinations(variables, 2))
+
+    def pick(names: Sequence[str]) -> Column:
+        place = F.get(literal_array(map(variables.index, names)).cast("array<int>"), "position")
+        return F.get("numbers", place).cast("double")
+
+    rows = read_counts(bronze.withColumns(derived), COUNT_COLUMNS).select(array_of(variables).alias("numbers"))
+    points = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1)))).select(
+        "position", pick(firsts).alias("x"), pick(seconds).alias("y")
     )
     spread = F.sqrt(F.var_pop("x") * F.var_pop("y"))
     figures = points.dropna().groupBy("position").agg(

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.feed.versions import DETAIL_COLUMNS, identified, winning
@@ -22,13 +22,16 @@ def corrections_by_column(archive: DataFrame, updates: DataFrame) -> DataFrame:
     """For each column, how many archive rows the winning messages leave alone, fill in, clear or change."""
     messages = identified(updates).withColumn("corrected", array_of(DETAIL_COLUMNS))
     winners = messages.groupBy("encounter_id").agg(winning("corrected")["corrected"].alias("corrected"))
-    compared = join_salted(archive.dropna(subset="encounter_id"), winners, ["encounter_id"], "inner")
-    old, new = F.col("value"), F.get("corrected", "position")
-    figures = melt(compared, DETAIL_COLUMNS, "corrected").groupBy("position").agg(
-        F.count_if(old.eqNullSafe(new)).alias("n_same"),
-        F.count_if(old.isNull() & new.isNotNull()).alias("n_filled_in"),
-        F.count_if(old.isNotNull() & new.isNull()).alias("n_cleared"),
-        F.count_if(old != new).alias("n_changed"),
+    archived = archive.dropna(subset="encounter_id").withColumn("archived", array_of(DETAIL_COLUMNS))
+    compared = join_salted(archived, winners, ["encounter_id"], "inner")
+    effects = ("n_same", "n_filled_in", "n_cleared", "n_changed")
+
+    def effect_no(old: Column, new: Column) -> Column:
+        return F.when(old.eqNullSafe(new), 0).when(old.isNull(), 1).when(new.isNull(), 2).otherwise(3)
+
+    cells = compared.select(F.posexplode(F.zip_with("archived", "corrected", effect_no)).alias("position", "effect"))
+    figures = cells.groupBy("position").agg(
+        *(F.count_if(F.col("effect") == number).alias(name) for number, name in enumerate(effects))
     )
     return for_each_column(figures, DETAIL_COLUMNS).drop("column_no").fillna(0)
 

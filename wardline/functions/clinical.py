@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.functions.text import WHITE_SPACE, null_if_in, recode, sql_literal, sql_literals, trimmed
+from wardline.functions.text import array_of, null_if_in, recode, trimmed
 from wardline.schema import DRUG_COLUMNS
 
 # Delivered labels and the values that silver gives them.
@@ -42,10 +42,11 @@ def diagnosis_group(code: Column) -> Column:
     The ranges end on whole numbers, so ``459.9`` is ``other``, like all V and E codes.
     """
     number = F.regexp_substr(code, F.lit(r"^\d+(?:\.\d+)?")).cast("double")
-    group = F.when(code.startswith(DIABETES_PREFIX), "diabetes")
-    for system, (low, high) in ORGAN_SYSTEMS.items():
-        group = group.when(number.between(low, high), system)
-    return group.when(code.isNotNull(), "other")
+    # The ranges come first because Spark shares an expression between branches only if the first one has it.
+    return F.coalesce(
+        *(F.when(number.between(low, high), system) for system, (low, high) in ORGAN_SYSTEMS.items()),
+        F.when(code.startswith(DIABETES_PREFIX), "diabetes").when(code.isNotNull(), "other"),
+    )
 
 
 def dose_status(name: str) -> Column:
@@ -53,24 +54,34 @@ def dose_status(name: str) -> Column:
     return recode(name, DOSE_STATUSES, trim=True)
 
 
+def active_flag(name: str) -> Column:
+    """1 if a drug was given, 0 if not, and null if its status is unknown."""
+    return recode(name, {label: int(label in ACTIVE_DOSES) for label in DOSE_STATUSES}, trim=True)
+
+
 def active_drug_mask() -> Column:
     """The drugs given in a stay, as a bit mask: bit ``i`` stands for ``DRUG_COLUMNS[i]``."""
-    bits = (f"if({_has_dose(drug, ACTIVE_DOSES)}, {1 << bit}, 0)" for bit, drug in enumerate(DRUG_COLUMNS))
-    return F.expr(" | ".join(bits))
+
+    def push(mask: Column, dose: Column) -> Column:
+        return mask * 2 + F.when((dose != "No") & trimmed(dose).isin(*ACTIVE_DOSES), 1).otherwise(0)
+
+    return F.aggregate(array_of(reversed(DRUG_COLUMNS)), F.lit(0), push)
 
 
-def active_drug_count() -> Column:
-    return F.bit_count(active_drug_mask()).cast("bigint")
+def active_drug_count(drugs: Iterable[str] = DRUG_COLUMNS) -> Column:
+    """How many of the drugs were given; never null."""
+    return _count_doses(drugs, ACTIVE_DOSES).cast("bigint")
 
 
 def dose_changed(drugs: Iterable[str] = DRUG_COLUMNS) -> Column:
     """Whether the dose of any of the drugs went up or down; never null."""
-    return F.expr(f"({' OR '.join(_has_dose(drug, CHANGED_DOSES) for drug in drugs)}) IS TRUE")
+    return _count_doses(drugs, CHANGED_DOSES) > 0
 
 
-def _has_dose(drug: str, doses: Iterable[str]) -> str:
-    """SQL for a dose test. Nine values in ten are a plain ``No``, which is ruled out before trimming."""
-    return f"({drug} != 'No' AND btrim({drug}, {sql_literal(WHITE_SPACE)}) IN ({sql_literals(doses)}))"
+def _count_doses(drugs: Iterable[str], doses: Iterable[str]) -> Column:
+    # Nineteen values in twenty are a plain "No", so these are set aside before anything is trimmed.
+    candidates = F.array_remove(array_of(drugs), "No")
+    return F.size(F.filter(candidates, lambda dose: trimmed(dose).isin(*doses)))
 
 
 def lab_result(text: Column | str) -> Column:

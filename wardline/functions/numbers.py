@@ -1,6 +1,8 @@
 """Numbers, counts and age brackets read from text. Unreadable text gives null and never fails a job."""
 
-from pyspark.sql import Column
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.text import quoted
@@ -18,15 +20,28 @@ def as_number(name: str) -> Column:
 
 
 def as_count(name: str) -> Column:
-    """A text column as a bigint if it is a whole number that fits: ``3.0`` and ``1e1`` are, ``3.5`` is not.
+    """A text column as a bigint if it is a whole number that fits: ``3.0`` and ``1e1`` are, ``3.5`` is not."""
+    return F.expr(_sql_count(quoted(name)))
+
 
-    A double cannot tell this for long values. A number is whole exactly when rounding it leaves its
+def read_counts(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace several text columns with ``as_count`` of each.
+
+    They are read in one loop: written out side by side, the generated code would be too long for the JVM
+    to compile, and would run several times slower.
+    """
+    texts = ", ".join(map(quoted, names))
+    read = table.withColumn("_counts", F.expr(f"transform(array({texts}), text -> {_sql_count('text')})"))
+    return read.withColumns({name: F.get("_counts", i) for i, name in enumerate(names)}).drop("_counts")
+
+
+def _sql_count(text: str) -> str:
+    """A double cannot tell whether a long number is whole. It is whole exactly when rounding leaves its
     significant digits unchanged, so these are compared; the double only screens out absurd exponents.
     """
-    text = quoted(name)
     rounded = f"try_cast({text} AS decimal(20, 0))"
     significant_digits = f"btrim(regexp_replace({text}, '[eE].*|[^0-9]', ''), '0')"
-    return F.expr(f"""
+    return f"""
         CASE
             WHEN {text} RLIKE r'{_PLAIN_DIGITS}' THEN cast({text} AS bigint)
             WHEN {text} NOT RLIKE r'{_NUMBER}' THEN NULL
@@ -34,7 +49,7 @@ def as_count(name: str) -> Column:
             WHEN abs(log10(abs(try_cast({text} AS double)))) < 20
                 THEN if({significant_digits} = btrim(cast({rounded} AS string), '-0'),
                         try_cast({rounded} AS bigint), NULL)
-        END""")
+        END"""
 
 
 def bracket_low(name: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
-from wardline.functions.numbers import as_count, bracket_low
+from wardline.functions.numbers import bracket_low
 from wardline.schema import LOOKUP_ID_COLUMNS
 
 # A larger value is taken to be this large, so that a typing error cannot dominate a linear model.
@@ -25,7 +25,7 @@ AGE_CEILING = 100
 
 
 class Features(NamedTuple):
-    """Expressions over bronze, by name. A number may be null; a null label is a label like any other."""
+    """Expressions by name, over bronze with its counts read. Both numbers and labels may be null."""
 
     numbers: dict[str, Column]
     labels: dict[str, Column]
@@ -33,7 +33,7 @@ class Features(NamedTuple):
 
 def case_mix(without: Collection[str] = ()) -> Features:
     """What is known about a stay apart from its ids and its outcome."""
-    numbers = {name: clamped(as_count(name), 0, ceiling) for name, ceiling in COUNT_CEILINGS.items()}
+    numbers = {name: clamped(F.col(name), 0, ceiling) for name, ceiling in COUNT_CEILINGS.items()}
     numbers["age"] = clamped(bracket_low("age"), 0, AGE_CEILING)
     numbers["active_drugs"] = clinical.active_drug_count()
     labels = {name: F.col(name) for name in LOOKUP_ID_COLUMNS} | {

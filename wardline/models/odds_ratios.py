@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
-from wardline.functions.numbers import as_count, total
+from wardline.functions.numbers import read_counts, total
 from wardline.storage import materialize
 
 COUNT_PREDICTORS = ("time_in_hospital", "num_medications", "number_emergency", "number_inpatient", "number_diagnoses")
@@ -19,8 +19,8 @@ def odds_ratios(bronze: DataFrame) -> DataFrame:
     Rows with an unknown outcome or count are left out. Equal rows are fitted as one weighted row, which gives
     the same likelihood, so the iterations run over the distinct patterns and the encounters are read once.
     """
-    rows = bronze.select(
-        *(as_count(name).alias(name) for name in COUNT_PREDICTORS),
+    rows = read_counts(bronze, COUNT_PREDICTORS).select(
+        *COUNT_PREDICTORS,
         clinical.dose_changed(["insulin"]).cast("int").alias("insulin_changed"),
         clinical.readmitted_30d_flag().alias("label"),
     )

@@ -16,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
-from wardline.functions.numbers import as_count
+from wardline.functions.numbers import read_counts
 from wardline.models.features import case_mix, clamped, is_held_out
 from wardline.quality.rules import MAX_STAY, MIN_STAY
+from wardline.schema import COUNT_COLUMNS
 from wardline.sources.sinks import write_json_report, write_parquet
 from wardline.storage import materialize, scratch_scope
 
@@ -71,7 +72,7 @@ class Predictor(ABC):
         """Ids, target and split; each number with its root, for curvature, and a missing flag; the labels."""
         numbers, labels = case_mix(self.unknown_beforehand)
         ids = ("encounter_id", "patient_nbr")
-        read = bronze.select(
+        read = read_counts(bronze, COUNT_COLUMNS).select(
             *ids,
             self._observed().alias(self.target),
             is_held_out().alias("held_out"),
@@ -145,7 +146,7 @@ class ExpectedStay(Predictor):
     unknown_beforehand = ("time_in_hospital",)
 
     def _observed(self) -> Column:
-        days = as_count("time_in_hospital")
+        days = F.col("time_in_hospital")
         return F.when(days.between(*self.target_range), days)
 
     def _learner(self, n_rows: int) -> Estimator:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.numbers import as_count
+from wardline.functions.numbers import read_counts
 from wardline.operators.clustering import k_means
 from wardline.sources.sinks import write_parquet
 from wardline.storage import materialize, scratch_scope
@@ -14,8 +14,8 @@ FEATURES = tuple(f"mean_{name}" for name in SEGMENT_COUNTS)
 
 def patient_profiles(bronze: DataFrame) -> DataFrame:
     """The mean of five counts over each patient's rows, for the patients who have all five."""
-    means = (F.avg(as_count(name)).alias(feature) for name, feature in zip(SEGMENT_COUNTS, FEATURES))
-    return bronze.dropna(subset="patient_nbr").groupBy("patient_nbr").agg(*means).dropna()
+    means = (F.avg(name).alias(feature) for name, feature in zip(SEGMENT_COUNTS, FEATURES))
+    return read_counts(bronze.dropna(subset="patient_nbr"), SEGMENT_COUNTS).groupBy("patient_nbr").agg(*means).dropna()
 
 
 def segment_patients(bronze: DataFrame, folder: str, n_segments: int = 5) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
-from wardline.functions.numbers import as_count, bracket_low
+from wardline.functions.numbers import bracket_low, read_counts
 from wardline.functions.text import literal_array, recode
 from wardline.quality.rules import breaks_any_rule
 from wardline.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS
@@ -39,7 +39,7 @@ def unusual_scores(bronze: DataFrame, n_relations: int = 24) -> DataFrame:
     attributes that clash most, and ``worst_pair_score`` is their part of it.
     """
     attributes = _attribute_levels()
-    levels = bronze.where(~breaks_any_rule()).select(
+    levels = read_counts(bronze.where(~breaks_any_rule()), COUNT_COLUMNS).select(
         "encounter_id", "patient_nbr", *(level.cast("int").alias(name) for name, level in attributes.items())
     )
     levels = materialize(levels, "attribute-levels")
@@ -74,7 +74,7 @@ def _attribute_levels() -> dict[str, Column]:
 
     yes_or_no = {"No": 0, "Yes": 1, "Ch": 1}
     return {
-        **{name: on_log_scale(as_count(name)) for name in COUNT_COLUMNS},
+        **{name: on_log_scale(F.col(name)) for name in COUNT_COLUMNS},
         **{name: group_level(name) for name in DIAGNOSIS_COLUMNS},
         "age": F.width_bucket(bracket_low("age"), F.lit(0), F.lit(100), 10),
         "num_active_diabetes_meds": on_log_scale(clinical.active_drug_count()),

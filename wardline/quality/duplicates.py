@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import count_nulls, literal_array, nulls_last, quoted
-from wardline.operators.joins import join_lookup
-from wardline.operators.reshape import melt
+from wardline.functions.text import array_of, count_nulls, nulls_last, quoted, sql_literal
+from wardline.operators.joins import join_lookup, join_salted
 from wardline.sources.sinks import write_parquet
 from wardline.storage import materialize
 
@@ -18,19 +17,16 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
 
 def explain_repeats(bronze: DataFrame) -> DataFrame:
     """For each repeated id: its rows, its distinct versions and the columns in which these disagree."""
-    columns = bronze.columns
     repeated = join_lookup(bronze, repeated_ids(bronze), ["encounter_id"], "inner")
-    versions = materialize(repeated.distinct(), "versions")
-    disagree = (F.min("value") != F.max("value")) | F.count("value").between(1, F.count("*") - 1)
-    per_column = (
-        melt(versions, columns, "encounter_id", "n_rows")
-        .groupBy("encounter_id", "n_rows", "position")
-        .agg(F.count("*").alias("n_versions"), disagree.alias("differs"))
-    )
-    positions = F.sort_array(F.collect_list(F.when(F.col("differs"), F.col("position"))))
-    names = F.transform(positions, lambda position: literal_array(columns)[position])
-    return per_column.groupBy("encounter_id", "n_rows", "n_versions").agg(
-        F.array_join(names, "|").alias("differing_columns")
+    versions = repeated.select("encounter_id", "n_rows", array_of(bronze.columns).alias("record")).distinct()
+    versions = materialize(versions, "versions")
+    # The versions disagree on a column exactly when one of them differs from the first.
+    firsts = versions.groupBy("encounter_id").agg(F.min("record").alias("first"))
+    differs = F.zip_with("record", "first", lambda mine, first: (~mine.eqNullSafe(first)).cast("int"))
+    compared = join_salted(versions, firsts, ["encounter_id"], "inner").withColumn("differs", differs)
+    names = (f"if(max(differs[{i}]) = 1, {sql_literal(name)}, NULL)" for i, name in enumerate(bronze.columns))
+    return compared.groupBy("encounter_id", "n_rows").agg(
+        F.count("*").alias("n_versions"), F.expr(f"concat_ws('|', {', '.join(names)}) AS differing_columns")
     )
 
 
@@ -41,9 +37,8 @@ def keep_most_complete(bronze: DataFrame) -> DataFrame:
     Being a minimum, the choice is made before the shuffle too, and an id with many rows costs no more.
     """
     ranked = F.struct(count_nulls(bronze.columns).alias("_n_nulls"), *nulls_last(bronze.columns))
-    best = bronze.dropna(subset="encounter_id").groupBy("encounter_id").agg(
-        F.min(ranked).alias("kept"), F.count("*").alias("n_rows")
-    )
+    candidates = bronze.dropna(subset="encounter_id").select("encounter_id", ranked.alias("ranked"))
+    best = candidates.groupBy("encounter_id").agg(F.min("ranked").alias("kept"), F.count("*").alias("n_rows"))
     return best.selectExpr(*(f"kept.{quoted(name)}" for name in bronze.columns), "n_rows")
 
 

@@ -3,6 +3,9 @@
 Each step is a projection from table to table, for use with ``DataFrame.transform``. Counts and ids are
 retyped in place; every other step adds columns and keeps the delivered text. No step removes a row, and
 optional columns that a table lacks are skipped.
+
+Steps read only delivered columns, never each other's. Spark can then merge them all into one projection,
+where a chain would copy the hundred-column row once per link.
 """
 
 from collections import Counter
@@ -14,9 +17,7 @@ from pyspark.sql import functions as F
 from wardline import schema
 from wardline.functions import clinical
 from wardline.functions.numbers import as_count
-from wardline.functions.text import quoted, recode, snake_case_name
-
-_IS_ACTIVE = {status: int(label in clinical.ACTIVE_DOSES) for label, status in clinical.DOSE_STATUSES.items()}
+from wardline.functions.text import recode, snake_case_name
 
 
 def normalize_names(table: DataFrame) -> DataFrame:
@@ -45,8 +46,8 @@ def clean_diagnoses(table: DataFrame) -> DataFrame:
 
 
 def group_main_diagnosis(table: DataFrame) -> DataFrame:
-    """Add ``diag_1_group``. Follows ``clean_diagnoses``."""
-    return table.withColumn("diag_1_group", clinical.diagnosis_group(F.col("diag_1_clean")))
+    """Add ``diag_1_group``."""
+    return table.withColumn("diag_1_group", clinical.diagnosis_group(clinical.diagnosis_code("diag_1")))
 
 
 def clean_medications(table: DataFrame) -> DataFrame:
@@ -56,28 +57,24 @@ def clean_medications(table: DataFrame) -> DataFrame:
 
 
 def flag_active_medications(table: DataFrame) -> DataFrame:
-    """Add ``<drug>_clean_active_flag`` next to each dose status. Follows ``clean_medications``."""
-    statuses = _present(table, (f"{drug}_clean" for drug in schema.DRUG_COLUMNS))
-    flagged = table.withColumns({f"{status}_active_flag": recode(status, _IS_ACTIVE) for status in statuses})
-    order = []
-    for name in table.columns:
-        order += [name, f"{name}_active_flag"] if name in statuses else [name]
-    return flagged.selectExpr(*map(quoted, order))
+    """Add each drug's dose status followed by ``<drug>_clean_active_flag``, which is 1 if it was given."""
+    added = {}
+    for drug in _present(table, schema.DRUG_COLUMNS):
+        added[f"{drug}_clean"] = clinical.dose_status(drug)
+        added[f"{drug}_clean_active_flag"] = clinical.active_flag(drug)
+    return table.withColumns(added)
 
 
 def count_active_medications(table: DataFrame) -> DataFrame:
-    """Add ``num_active_diabetes_meds`` if there are drug columns. Follows ``flag_active_medications``."""
-    flags = _present(table, (f"{drug}_clean_active_flag" for drug in schema.DRUG_COLUMNS))
-    if not flags:
-        return table
-    n_active = F.expr(" + ".join(f"coalesce({flag}, 0)" for flag in flags))
-    return table.withColumn("num_active_diabetes_meds", n_active)
+    """Add ``num_active_diabetes_meds`` if there are drug columns. Unknown statuses add nothing to it."""
+    drugs = _present(table, schema.DRUG_COLUMNS)
+    return table.withColumn("num_active_diabetes_meds", clinical.active_drug_count(drugs)) if drugs else table
 
 
 def encode_gender(table: DataFrame) -> DataFrame:
     """Add ``gender_clean`` and ``gender_female_flag``, which is null unless the gender is F or M."""
-    coded = table.withColumn("gender_clean", clinical.gender_code())
-    return coded.withColumn("gender_female_flag", recode("gender_clean", {"F": 1, "M": 0}))
+    is_female = recode("gender", {"Female": 1, "Male": 0})
+    return table.withColumns({"gender_clean": clinical.gender_code(), "gender_female_flag": is_female})
 
 
 def encode_race(table: DataFrame) -> DataFrame:
@@ -102,10 +99,8 @@ def clean_labs(table: DataFrame) -> DataFrame:
 
 STEPS = (
     cast_counts,
-    cast_ids,
     clean_diagnoses,
     group_main_diagnosis,
-    clean_medications,
     flag_active_medications,
     count_active_medications,
     encode_gender,

@@ -89,12 +89,12 @@ def medication_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def medication_active_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each drug's dose status with whether the drug was given."""
-    return cleaning.flag_active_medications(medication_status(spark, data_dir).drop(*schema.DRUG_COLUMNS))
+    return _show(spark, data_dir, schema.DRUG_COLUMNS, cleaning.flag_active_medications).drop(*schema.DRUG_COLUMNS)
 
 
 def active_medication_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many diabetes drugs were given in each encounter."""
-    counted = cleaning.count_active_medications(medication_active_flags(spark, data_dir))
+    counted = cleaning.count_active_medications(read_bronze(spark, data_dir))
     return counted.select("encounter_id", "num_active_diabetes_meds")
 
 

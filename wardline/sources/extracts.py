@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.functions.csv import count_fields, is_blank, split_fields, without_byte_order_mark
-from wardline.functions.text import MISSING_MARKERS, literal_array, null_if_in, null_markers, quoted, snake_case
+from wardline.functions.text import MISSING_MARKERS, literal_array, quoted, snake_case, sql_null_if_in
 from wardline.operators.joins import join_lookup
 from wardline.schema import ENCOUNTER_COLUMNS
 from wardline.sources.sinks import write_json_list, write_parquet
@@ -83,11 +83,14 @@ class Delivery:
             _is_loaded().alias("loaded"), "line_text",
         )
 
-    def raw_rows(self, columns: Sequence[str] = ENCOUNTER_COLUMNS) -> DataFrame:
-        """One row of unchanged text per loadable line: ``file_id``, ``line_no``, ``columns``, ``extra_fields``.
+    def bronze(
+        self, columns: Sequence[str] = ENCOUNTER_COLUMNS, markers: Sequence[str] = MISSING_MARKERS
+    ) -> DataFrame:
+        """One row per loadable line: ``file_id``, ``line_no``, the given columns and ``extra_fields``.
 
         Fields go to columns by their snake-case header name, and of equal names the first wins. Columns that
         a file lacks are null. Its other fields are kept in the map ``extra_fields``, null if it has none.
+        Markers become null; all other text stays as it is.
         """
         names, wanted = F.col("column_names"), literal_array(columns)
         extra_names = F.array_except(names, wanted)
@@ -105,18 +108,17 @@ class Delivery:
             .where(_is_loaded())
             .select("file_id", "line_no", *layout, split_fields(F.col("line_text")).alias("fields"))
         )
+
+        def field(position: str) -> str:
+            return sql_null_if_in(f"get(fields, {position})", markers)
+
         return split.selectExpr(
             "file_id",
             "line_no",
-            *(f"get(fields, get(positions, {i})) AS {quoted(name)}" for i, name in enumerate(columns)),
-            "map_from_arrays(extra_names, transform(extra_positions, i -> get(fields, i))) AS extra_fields",
+            *(f"{field(f'get(positions, {i})')} AS {quoted(name)}" for i, name in enumerate(columns)),
+            f"map_from_arrays(extra_names, transform(extra_positions, i -> {field('i')})) AS extra_fields",
         )
 
-    def bronze(self, columns: Sequence[str] = ENCOUNTER_COLUMNS) -> DataFrame:
-        """``raw_rows`` with missing-value markers as nulls."""
-        extra_fields = F.transform_values("extra_fields", lambda _, text: null_if_in(text, MISSING_MARKERS))
-        return null_markers(self.raw_rows(columns), columns=columns).withColumn("extra_fields", extra_fields)
-
     def preview(self, n_rows: int = 5) -> DataFrame:
         """The first bronze rows in file and line order. Only the lines shown are split into fields."""
         first = self.loadable_lines().orderBy("file_id", "line_no").limit(n_rows)

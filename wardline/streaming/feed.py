@@ -14,6 +14,7 @@ from wardline.functions.clinical import is_readmitted_30d
 from wardline.functions.dates import change_time, utc_day
 from wardline.functions.text import null_markers
 from wardline.operators.joins import join_lookup
+from wardline.operators.reshape import union_all
 from wardline.quality.rules import failed_fields
 from wardline.schema import ENCOUNTER_SCHEMA, FEED_SCHEMA
 from wardline.storage import materialize
@@ -65,8 +66,10 @@ class CurrentEncounters(StreamJob):
         return identified(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        messages = self._replays.first_deliveries(batch, batch_id)
-        self._current.upsert(self._merge(messages.withColumn("n_updates", F.lit(1))), batch_id)
+        # A replay cannot change the winner, so only the ids, and not whole records, go through the filter.
+        counted = self._replays.first_deliveries(batch.select("update_id", "received_at", "encounter_id"), batch_id)
+        parts = [batch.withColumn("n_updates", F.lit(0)), counted.withColumn("n_updates", F.lit(1))]
+        self._current.upsert(self._merge(union_all(parts)), batch_id)
 
     def result(self) -> DataFrame:
         return self._current.read()
