@@ -87,8 +87,9 @@ def test_diagnosis_groups(check):
         "other": ["389.9", "459.9", "519.1", "579.1", "v57", "E885", "0250", "9" * 400],
         None: [None, " ? ", "  "],
     }
-    group = clinical.diagnosis_group(clinical.diagnosis_code("value"))
-    check(group, {code: name for name, members in codes.items() for code in members})
+    expected = {code: name for name, members in codes.items() for code in members}
+    check(clinical.diagnosis_group("value"), expected)
+    check(clinical.diagnosis_group(clinical.diagnosis_code("value")), expected)
 
 
 def test_dose_statuses_allow_padding_but_not_another_case(check):

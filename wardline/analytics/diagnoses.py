@@ -20,7 +20,7 @@ def long_diagnoses(bronze: DataFrame) -> DataFrame:
         (F.col("position") + 1).alias("diag_no"),
         clinical.diagnosis_code("value").alias("diag_code"),
     )
-    return codes.dropna(subset="diag_code").withColumn("diag_group", clinical.diagnosis_group(F.col("diag_code")))
+    return codes.dropna(subset="diag_code").withColumn("diag_group", clinical.diagnosis_group("diag_code"))
 
 
 def patient_codes(bronze: DataFrame) -> DataFrame:
@@ -30,8 +30,7 @@ def patient_codes(bronze: DataFrame) -> DataFrame:
 
 def by_diagnosis_group(bronze: DataFrame) -> DataFrame:
     """Encounters, distinct patients, mean stay and both rates by the group of the main diagnosis."""
-    coded = bronze.withColumn("diag_1_clean", clinical.diagnosis_code("diag_1"))
-    groups = coded.groupBy(clinical.diagnosis_group(F.col("diag_1_clean")).alias("diag_1_group")).agg(
+    groups = bronze.groupBy(clinical.diagnosis_group("diag_1").alias("diag_1_group")).agg(
         *measures.tallies(bronze), F.count_distinct("patient_nbr").alias("n_unique_patients")
     )
     return groups.select("diag_1_group", "n_encounters", "n_unique_patients", *measures.figures())

@@ -1,17 +1,16 @@
 """Exact statistics over the whole table: percentiles, standardisation, association and correlation."""
 
-from collections.abc import Sequence
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.analytics import measures
 from wardline.functions import clinical
 from wardline.functions.numbers import as_count, read_counts, total
-from wardline.functions.text import array_of, literal_array
+from wardline.functions.text import literal_array
 from wardline.operators.joins import join_lookup, join_null_safe
-from wardline.operators.reshape import for_each_column, melt
+from wardline.operators.reshape import for_each_column, melt, melt_pairs
 from wardline.schema import COUNT_COLUMNS
 from wardline.storage import materialize
 
@@ -47,9 +46,7 @@ def standardized_by_specialty(bronze: DataFrame) -> DataFrame:
     its age and diagnosis group.
     """
     stratum = ["age", "diag_1_group"]
-    grouped = bronze.withColumn("code", clinical.diagnosis_code("diag_1")).withColumn(
-        "diag_1_group", clinical.diagnosis_group(F.col("code"))
-    )
+    grouped = bronze.withColumn("diag_1_group", clinical.diagnosis_group("diag_1"))
     cells = measures.tally(grouped, "medical_specialty", *stratum)
     cells = materialize(cells.select("medical_specialty", *stratum, "n_encounters", "n_readmitted_30d"), "cells")
     rates = cells.groupBy(*stratum).agg((F.sum("n_readmitted_30d") / F.sum("n_encounters")).alias("rate"))
@@ -93,17 +90,9 @@ def count_correlations(bronze: DataFrame) -> DataFrame:
         "num_active_diabetes_meds": clinical.active_drug_count(),
         "readmitted_30d_flag": clinical.readmitted_30d_flag(),
     }
-    variables = sorted([*COUNT_COLUMNS, *derived])
-    firsts, seconds = zip(*combinations(variables, 2))
-
-    def pick(names: Sequence[str]) -> Column:
-        place = F.get(literal_array(map(variables.index, names)).cast("array<int>"), "position")
-        return F.get("numbers", place).cast("double")
-
-    rows = read_counts(bronze.withColumns(derived), COUNT_COLUMNS).select(array_of(variables).alias("numbers"))
-    points = rows.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(firsts) - 1)))).select(
-        "position", pick(firsts).alias("x"), pick(seconds).alias("y")
-    )
+    pairs = list(combinations(sorted([*COUNT_COLUMNS, *derived]), 2))
+    firsts, seconds = zip(*pairs)
+    points = melt_pairs(read_counts(bronze.withColumns(derived), COUNT_COLUMNS), pairs)
     spread = F.sqrt(F.var_pop("x") * F.var_pop("y"))
     figures = points.dropna().groupBy("position").agg(
         F.count("*").alias("n_pairs"), F.try_divide(F.covar_pop("x", "y"), spread).alias("correlation")

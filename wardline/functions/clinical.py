@@ -36,16 +36,18 @@ def diagnosis_code(text: Column | str) -> Column:
     return F.upper(null_if_in(trimmed(text), ("", "?")))
 
 
-def diagnosis_group(code: Column) -> Column:
-    """The broad group of a cleaned code, by its leading number.
+def diagnosis_group(text: Column | str) -> Column:
+    """The broad group of a code, cleaned or not, by its leading number; null where ``diagnosis_code`` is.
 
     The ranges end on whole numbers, so ``459.9`` is ``other``, like all V and E codes.
     """
-    number = F.regexp_substr(code, F.lit(r"^\d+(?:\.\d+)?")).cast("double")
+    leading = F.regexp_extract(text, r"(?U)^\s*+([0-9]+(?:\.[0-9]+)?)", 1)
+    number = F.concat(F.lit("0"), leading).cast("double")
+    is_code = ~F.regexp_like(text, F.lit(r"(?U)^\s*+\??\s*+\z"))
     # The ranges come first because Spark shares an expression between branches only if the first one has it.
     return F.coalesce(
         *(F.when(number.between(low, high), system) for system, (low, high) in ORGAN_SYSTEMS.items()),
-        F.when(code.startswith(DIABETES_PREFIX), "diabetes").when(code.isNotNull(), "other"),
+        F.when(leading.startswith(DIABETES_PREFIX), "diabetes").when(is_code, "other"),
     )
 
 

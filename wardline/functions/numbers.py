@@ -54,12 +54,12 @@ def _sql_count(text: str) -> str:
 
 def bracket_low(name: str) -> Column:
     """The first bound of a bracket such as ``[60-70)``; null for any other text."""
-    return F.nullif(F.regexp_extract(name, _BRACKET, 1), F.lit("")).cast("bigint")
+    return F.get(F.regexp_extract_all(name, F.lit(_BRACKET), 1), 0).cast("bigint")
 
 
 def bracket_high(name: str) -> Column:
     """The second bound of a bracket, which need not be the larger one; null for any other text."""
-    return F.nullif(F.regexp_extract(name, _BRACKET, 2), F.lit("")).cast("bigint")
+    return F.get(F.regexp_extract_all(name, F.lit(_BRACKET), 2), 0).cast("bigint")
 
 
 def total(value: Column | str) -> Column:

@@ -1,10 +1,13 @@
 """Expressions over delivered text: markers, trimming, recoding, ordering and whole-record comparison."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+Constant = str | int | float
+
 # Spellings of "no value" that spreadsheets and export tools leave in CSV files.
 EXPORT_MARKERS = (
     "", "NA", "N/A", "n/a", "<NA>", "#NA", "#N/A", "#N/A N/A", "NULL", "null", "None",
@@ -29,18 +32,18 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def sql_literal(value: str | int) -> str:
-    """Text as a SQL string, or a whole number as a SQL bigint."""
-    if isinstance(value, int):
-        return f"{value}L"
+def sql_literal(value: Constant) -> str:
+    """A constant as a SQL string, bigint or double."""
+    if not isinstance(value, str):
+        return f"{value}{'L' if isinstance(value, int) else 'D'}"
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def sql_literals(values: Iterable[str | int]) -> str:
+def sql_literals(values: Iterable[Constant]) -> str:
     return ", ".join(map(sql_literal, values))
 
 
-def literal_array(values: Iterable[str | int]) -> Column:
+def literal_array(values: Iterable[Constant]) -> Column:
     return F.expr(f"array({sql_literals(values)})")
 
 
@@ -88,14 +91,14 @@ def count_nulls(names: Iterable[str]) -> Column:
     return F.expr(" + ".join(f"int({quoted(name)} IS NULL)" for name in names))
 
 
-def recode(name: str, codes: Mapping[str | int, str | int], trim: bool = False) -> Column:
+def recode(name: str, codes: Mapping[Constant, Constant], trim: bool = False) -> Column:
     """Translate the labels of a column, case-sensitively; unlisted labels give null.
 
     With ``trim``, padded labels match too. Trimming is tried last because nearly all values are clean.
     """
-    branches = " ".join(f"WHEN {sql_literal(old)} THEN {sql_literal(new)}" for old, new in codes.items())
-    padded = f"ELSE CASE btrim({quoted(name)}, {sql_literal(WHITE_SPACE)}) {branches} END" if trim else ""
-    return F.expr(f"CASE {quoted(name)} {branches} {padded} END")
+    table = f"map({sql_literals(chain.from_iterable(codes.items()))})"
+    exact, padded = f"{table}[{quoted(name)}]", f"{table}[btrim({quoted(name)}, {sql_literal(WHITE_SPACE)})]"
+    return F.expr(f"coalesce({exact}, {padded})" if trim else exact)
 
 
 def id_order(name: str) -> Column:

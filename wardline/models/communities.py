@@ -39,7 +39,7 @@ def code_communities(bronze: DataFrame, min_stays: int = 3, min_z: float = 3.0,
     )
     return join_lookup(members, communities, ["label"], "inner").select(
         F.col("code").alias("diag_code"),
-        clinical.diagnosis_group(F.col("code")).alias("diag_group"),
+        clinical.diagnosis_group("code").alias("diag_group"),
         F.col("n").alias("n_encounters"),
         "community",
         "community_size",

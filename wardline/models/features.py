@@ -37,7 +37,7 @@ def case_mix(without: Collection[str] = ()) -> Features:
     numbers["age"] = clamped(bracket_low("age"), 0, AGE_CEILING)
     numbers["active_drugs"] = clinical.active_drug_count()
     labels = {name: F.col(name) for name in LOOKUP_ID_COLUMNS} | {
-        "diagnosis_group": clinical.diagnosis_group(clinical.diagnosis_code("diag_1")),
+        "diagnosis_group": clinical.diagnosis_group("diag_1"),
         "gender": clinical.gender_code(),
         "insulin": clinical.dose_status("insulin"),
         "a1cresult": clinical.lab_result("a1cresult"),

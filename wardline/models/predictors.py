@@ -1,15 +1,18 @@
 """Learning and applying the readmission risk and the expected length of stay.
 
-Both are ridge-penalised linear models on the case mix. Labels are hashed, so fitting needs no pass to list
-them, and a label first seen in a later load can still be scored.
+Both are ridge-penalised linear models on the case mix. A label enters as the smoothed mean of the target over
+the training rows that carry it, so a rare or new label counts as average. Labels are hashed first, which
+bounds the model's size however dirty they are.
 """
 
+import json
 from abc import ABC, abstractmethod
 
+import numpy as np
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -18,12 +21,16 @@ from pyspark.sql import functions as F
 from wardline.functions import clinical
 from wardline.functions.numbers import read_counts
 from wardline.models.features import case_mix, clamped, is_held_out
+from wardline.operators.reshape import melt
 from wardline.quality.rules import MAX_STAY, MIN_STAY
 from wardline.schema import COUNT_COLUMNS
 from wardline.sources.sinks import write_json_report, write_parquet
 from wardline.storage import materialize, scratch_scope
 
-_LABEL_BUCKETS = 512
+_LABEL_BUCKETS = 1_024
+# A label needs this many rows before its own mean weighs as much as the overall one.
+_LABEL_PRIOR_ROWS = 200
+_RIDGE = 1e-3
 
 
 class Predictor(ABC):
@@ -57,8 +64,8 @@ class Predictor(ABC):
         """The target as recorded; null where it cannot be learned from."""
 
     @abstractmethod
-    def _learner(self, n_rows: int) -> Estimator:
-        """The estimator. Its penalty is a fixed prior, and so shrinks as the training rows grow."""
+    def _learner(self) -> Estimator:
+        """The estimator, which finds its inputs in ``features``."""
 
     @abstractmethod
     def _estimated(self) -> Column:
@@ -69,38 +76,39 @@ class Predictor(ABC):
         """One row that says how well the held-out scores match their targets."""
 
     def _inputs(self, bronze: DataFrame) -> DataFrame:
-        """Ids, target and split; each number with its root, for curvature, and a missing flag; the labels."""
+        """Ids, target and split; each number with a flag for when it is missing; each label's hash."""
         numbers, labels = case_mix(self.unknown_beforehand)
-        ids = ("encounter_id", "patient_nbr")
-        read = read_counts(bronze, COUNT_COLUMNS).select(
-            *ids,
-            self._observed().alias(self.target),
-            is_held_out().alias("held_out"),
-            *(value.alias(name) for name, value in (numbers | labels).items()),
+        inputs = {self.target: self._observed(), "held_out": is_held_out()}
+        for name, value in numbers.items():
+            inputs |= {f"number_{name}": F.zeroifnull(value), f"number_{name}_missing": value.isNull().cast("int")}
+        for name, value in labels.items():
+            inputs[f"label_{name}"] = F.pmod(F.hash(value), F.lit(_LABEL_BUCKETS))
+        return read_counts(bronze, COUNT_COLUMNS).select(
+            "encounter_id", "patient_nbr", *(value.alias(name) for name, value in inputs.items())
         )
-        terms = [f"coalesce({name}, '') AS label_{name}" for name in labels]
-        for name in numbers:
-            terms += [
-                f"double(coalesce({name}, 0)) AS number_{name}",
-                f"sqrt(coalesce({name}, 0)) AS number_{name}_root",
-                f"double({name} IS NULL) AS number_{name}_missing",
-            ]
-        return read.selectExpr(*ids, self.target, "held_out", *terms)
 
     def _fit(self, training: DataFrame) -> PipelineModel:
         labels = [name for name in training.columns if name.startswith("label_")]
         numbers = [name for name in training.columns if name.startswith("number_")]
-        n_rows = training.count()
-        if n_rows == 0:
+        if training.isEmpty():
             # With nothing to learn from, the model answers with the middle of the target's range.
-            ends = training.sparkSession.range(1).select(F.explode(F.lit(list(self.target_range))).alias(self.target))
-            training = training.unionByName(ends, allowMissingColumns=True).fillna(0.0, numbers)
-        stages = [
-            FeatureHasher(inputCols=labels, outputCol="hashed", numFeatures=_LABEL_BUCKETS),
-            VectorAssembler(inputCols=[*numbers, "hashed"], outputCol="features"),
-            self._learner(max(n_rows, 1)),
-        ]
-        return Pipeline(stages=stages).fit(training)
+            ends = training.sparkSession.createDataFrame([(end,) for end in self.target_range], [self.target])
+            training = training.unionByName(ends, allowMissingColumns=True).fillna(0)
+        assembler = VectorAssembler(inputCols=numbers + [f"mean_by_{name}" for name in labels], outputCol="features")
+        return Pipeline(stages=[self._label_means(training, labels), assembler, self._learner()]).fit(training)
+
+    def _label_means(self, training: DataFrame, labels: list[str]) -> SQLTransformer:
+        """A stage that adds each label's smoothed mean. Spark's ``TargetEncoder`` would search a list per row."""
+        buckets = melt(training, labels, self.target).groupBy("position", "value")
+        n_rows, sums = np.zeros((2, len(labels), _LABEL_BUCKETS))
+        for position, bucket, n, total in buckets.agg(F.count("*"), F.sum(self.target)).collect():
+            n_rows[position, bucket], sums[position, bucket] = n, total
+        means = (sums + _LABEL_PRIOR_ROWS * sums.sum() / n_rows.sum()) / (n_rows + _LABEL_PRIOR_ROWS)
+        lookups = (
+            f"from_json('{json.dumps(by_bucket.round(6).tolist())}', 'array<double>')[{name}] AS mean_by_{name}"
+            for name, by_bucket in zip(labels, means)
+        )
+        return SQLTransformer(statement=f"SELECT *, {', '.join(lookups)} FROM __THIS__")
 
     def _scores(self, inputs: DataFrame) -> DataFrame:
         model = PipelineModel.load(f"{self.folder}/model")
@@ -118,10 +126,8 @@ class ReadmissionRisk(Predictor):
     def _observed(self) -> Column:
         return clinical.readmitted_30d_flag()
 
-    def _learner(self, n_rows: int) -> Estimator:
-        return LogisticRegression(
-            labelCol=self.target, family="binomial", regParam=20 / n_rows, standardization=False, tol=1e-5
-        )
+    def _learner(self) -> Estimator:
+        return LogisticRegression(labelCol=self.target, family="binomial", regParam=_RIDGE, tol=1e-4)
 
     def _estimated(self) -> Column:
         return vector_to_array(F.col("probability"))[1]
@@ -149,8 +155,8 @@ class ExpectedStay(Predictor):
         days = F.col("time_in_hospital")
         return F.when(days.between(*self.target_range), days)
 
-    def _learner(self, n_rows: int) -> Estimator:
-        return LinearRegression(labelCol=self.target, regParam=20 / n_rows, standardization=False, solver="normal")
+    def _learner(self) -> Estimator:
+        return LinearRegression(labelCol=self.target, regParam=_RIDGE, solver="normal")
 
     def _estimated(self) -> Column:
         return clamped(F.col("prediction"), *self.target_range)

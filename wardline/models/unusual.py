@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from wardline.functions import clinical
 from wardline.functions.numbers import bracket_low, read_counts
 from wardline.functions.text import literal_array, recode
+from wardline.operators.reshape import melt_pairs
 from wardline.quality.rules import breaks_any_rule
 from wardline.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS
 from wardline.storage import materialize
@@ -31,6 +32,11 @@ class _Relation(NamedTuple):
     information: float
     surprises: list[float]
 
+    def surprise(self) -> Column:
+        """The surprise of a row's own levels; 0 if either is unknown."""
+        first, second = map(F.col, self.pair)
+        return F.zeroifnull(F.get(literal_array(self.surprises), first * _LEVELS + second))
+
 
 def unusual_scores(bronze: DataFrame, n_relations: int = 24) -> DataFrame:
     """One row per encounter that breaks no quality rule, with how implausible its values are in combination.
@@ -45,11 +51,7 @@ def unusual_scores(bronze: DataFrame, n_relations: int = 24) -> DataFrame:
     levels = materialize(levels, "attribute-levels")
     relations = sorted(_relations(levels, list(attributes)), key=lambda r: -r.information)[:n_relations]
 
-    lookups = (
-        f"coalesce(get(array({', '.join(f'{bits:.6f}D' for bits in relation.surprises)}), {_cell(relation.pair)}), 0)"
-        for relation in relations
-    )
-    scored = levels.withColumn("surprises", F.expr(f"array({', '.join(lookups)})"))
+    scored = levels.withColumn("surprises", F.array(*(relation.surprise() for relation in relations)))
     worst = F.array_max("surprises")
     pair_names = literal_array("|".join(relation.pair) for relation in relations)
     worst_pair = F.element_at(pair_names, F.array_position("surprises", worst).cast("int"))
@@ -69,8 +71,7 @@ def _attribute_levels() -> dict[str, Column]:
         return F.width_bucket(F.log1p(count), F.lit(0.0), F.lit(math.log(128)), _LEVELS - 2)
 
     def group_level(name: str) -> Column:
-        group = clinical.diagnosis_group(clinical.diagnosis_code(name))
-        return F.array_position(literal_array(clinical.DIAGNOSIS_GROUPS), group)
+        return F.array_position(literal_array(clinical.DIAGNOSIS_GROUPS), clinical.diagnosis_group(name))
 
     yes_or_no = {"No": 0, "Yes": 1, "Ch": 1}
     return {
@@ -85,19 +86,14 @@ def _attribute_levels() -> dict[str, Column]:
     }
 
 
-def _cell(pair: tuple[str, str]) -> str:
-    """SQL for the number of a row's combination of levels."""
-    return f"{pair[0]} * {_LEVELS} + {pair[1]}"
-
-
 def _relations(levels: DataFrame, attributes: list[str]) -> list[_Relation]:
     """Count the combinations of every two attributes in one pass; at most 256 counts each come back."""
     pairs = list(combinations(attributes, 2))
-    cells = levels.selectExpr(f"posexplode(array({', '.join(map(_cell, pairs))})) AS (pair_no, cell)")
-    observed = np.zeros((len(pairs), _LEVELS * _LEVELS))
-    for pair_no, cell, n_rows in cells.dropna().groupBy("pair_no", "cell").count().collect():
-        observed[pair_no, cell] = n_rows
-    return [_relation(pair, counts.reshape(_LEVELS, _LEVELS)) for pair, counts in zip(pairs, observed)]
+    points = melt_pairs(levels, pairs).dropna()
+    observed = np.zeros((len(pairs), _LEVELS, _LEVELS))
+    for position, x, y, n_rows in points.groupBy("position", "x", "y").count().collect():
+        observed[position, x, y] = n_rows
+    return [_relation(pair, counts) for pair, counts in zip(pairs, observed)]
 
 
 def _relation(pair: tuple[str, str], observed: np.ndarray) -> _Relation:

@@ -12,6 +12,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wardline.functions.text import literal_array
+
 _SAMPLE_POINTS = 8_000
 _STARTS = 12
 _MAX_PASSES = 100
@@ -55,7 +57,7 @@ def k_means(points: DataFrame, features: Sequence[str], k: int) -> Column:
 
 def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
     # Centres are read from one array literal, so all passes share their generated code.
-    coordinates = F.lit(centres.astype(float).ravel())
+    coordinates = literal_array(centres.ravel().tolist())
     distances = F.array(*(
         sum(F.pow(axis - coordinates[row * len(axes) + i], 2) for i, axis in enumerate(axes))
         for row in range(len(centres))

@@ -22,7 +22,22 @@ def side_by_side(*results: DataFrame) -> DataFrame:
 
 def melt(table: DataFrame, columns: Sequence[str], *kept: str) -> DataFrame:
     """One row per cell of the given columns: ``position`` (from 0), ``value`` and the kept columns."""
-    return table.select(F.posexplode(array_of(columns)).alias("position", "value"), *kept)
+    # The array is never empty, but a plain explode would have Spark build it a second time to check that.
+    cells = table.select(array_of(columns).alias("_cells"), *kept)
+    return cells.select(F.posexplode_outer("_cells").alias("position", "value"), *kept)
+
+
+def melt_pairs(table: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """One row per row and listed pair of columns: the pair's ``position`` and its values ``x`` and ``y``."""
+    columns = sorted({name for pair in pairs for name in pair})
+
+    def value(side: int) -> Column:
+        places = literal_array(columns.index(pair[side]) for pair in pairs).cast("array<int>")
+        return F.get("_cells", F.get(places, "position"))
+
+    cells = table.select(array_of(columns).alias("_cells"))
+    numbered = cells.withColumn("position", F.explode(F.sequence(F.lit(0), F.lit(len(pairs) - 1))))
+    return numbered.select("position", value(0).alias("x"), value(1).alias("y"))
 
 
 def name_at_position(columns: Sequence[str]) -> Column:

@@ -33,6 +33,8 @@ _DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Encounter tables compress about tenfold, so even a small Parquet file is worth several tasks.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
+    # The JVM does not compile longer methods, so a wide stage is better off without whole-stage code.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Capturing a Python call site per expression triples the time to build a 112-column plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

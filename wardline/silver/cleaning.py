@@ -47,7 +47,7 @@ def clean_diagnoses(table: DataFrame) -> DataFrame:
 
 def group_main_diagnosis(table: DataFrame) -> DataFrame:
     """Add ``diag_1_group``."""
-    return table.withColumn("diag_1_group", clinical.diagnosis_group(clinical.diagnosis_code("diag_1")))
+    return table.withColumn("diag_1_group", clinical.diagnosis_group("diag_1"))
 
 
 def clean_medications(table: DataFrame) -> DataFrame:

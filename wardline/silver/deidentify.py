@@ -25,7 +25,7 @@ def deidentify(bronze: DataFrame, secret: str, min_patients: int = 10) -> DataFr
         "age",
         clinical.gender_code().alias("gender_clean"),
         clinical.race_label().alias("race_clean"),
-        clinical.diagnosis_code("diag_1").alias("diag_1_clean"),
+        clinical.diagnosis_group("diag_1").alias("diag_1_group"),
         as_count("time_in_hospital").alias("time_in_hospital"),
         clinical.active_drug_count().alias("num_active_diabetes_meds"),
         clinical.readmitted_30d_flag().alias("readmitted_30d_flag"),
@@ -37,7 +37,7 @@ def deidentify(bronze: DataFrame, secret: str, min_patients: int = 10) -> DataFr
         keyed_token(bronze.sparkSession, F.col("patient_nbr"), secret).alias("patient_token"),
         *(F.when(~F.col("suppressed"), F.col(name)).alias(name) for name in QUASI_IDENTIFIERS),
         "suppressed",
-        clinical.diagnosis_group(F.col("diag_1_clean")).alias("diag_1_group"),
+        "diag_1_group",
         "time_in_hospital",
         "num_active_diabetes_meds",
         "readmitted_30d_flag",
