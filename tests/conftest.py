@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.awkward import write_awkward_tables
+from tests.support import AS_IF_LARGE, january, write_tables
 from wardline.session import build_session
 
 
@@ -38,6 +39,12 @@ def awkward_data(tmp_path_factory):
     return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_data(tmp_path_factory):
+    only_headers = {"release_id": 1, "released_at": january(1), "file_text": "a,text\n,\nb,text\n,\nc,text"}
+    return write_tables(tmp_path_factory.mktemp("empty"), mapping_files=[only_headers])
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -58,10 +65,4 @@ def configure(spark):
 
 @pytest.fixture
 def as_if_large(configure):
-    """Make small tables take the paths meant for large ones: nothing is broadcast, and hot keys are split."""
-    configure({
-        "spark.wardline.broadcastBytes": 0,
-        "spark.wardline.minSliceRows": 5,
-        "spark.wardline.stream.rewriteBytes": 0,
-        "spark.sql.autoBroadcastJoinThreshold": -1,
-    })
+    configure(AS_IF_LARGE)

@@ -13,6 +13,14 @@ import pyarrow.parquet as pq
 from wardline.schema import DRUG_COLUMNS, ENCOUNTER_COLUMNS
 from wardline.sources.tables import LOOKUP_TABLES
 
+# Makes small tables take the paths meant for large ones: nothing is broadcast, and hot keys are split.
+AS_IF_LARGE = {
+    "spark.wardline.broadcastBytes": "0",
+    "spark.wardline.minSliceRows": "5",
+    "spark.wardline.stream.rewriteBytes": "0",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 _TIME = pa.timestamp("us", "UTC")
 _RECORD = [(name, pa.string()) for name in ENCOUNTER_COLUMNS]
 TABLES = {

@@ -1,6 +1,8 @@
 import csv
 import gzip
+import io
 import json
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,19 +40,30 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path, configu
     assert tuples(read_lines(spark, str(tmp_path)), "line_no", "line_text") == sorted([*enumerate(lines, 1)] * 3)
 
 
-@pytest.mark.parametrize(
-    ("encoding", "word"), [("utf-8", "\xe9t\xe9"), ("latin-1", "\xe9t\xe9"), ("cp1250", "\N{EURO SIGN}\xe9")]
-)
-def test_files_are_read_in_the_given_encoding(spark, tmp_path, encoding, word):
-    (tmp_path / "file.csv").write_bytes(f"race\n{word}\n".encode(encoding))
+@pytest.mark.parametrize("encoding", ["utf-8", "latin-1", "cp1250", "utf-16-le", "utf-16-be"])
+def test_files_are_read_in_the_given_encoding(spark, tmp_path, encoding):
+    word = "\xe9t\xe9" if encoding == "latin-1" else "\N{EURO SIGN}\xe9"
+    mark = "\ufeff" if encoding.startswith("utf") else ""
+    (tmp_path / "file.csv").write_bytes(f"{mark}race\r\n{word}\r\n".encode(encoding))
     assert tuples(Delivery.from_files(spark, str(tmp_path), encoding).bronze(), "race") == [(word,)]
 
 
-def test_an_encoding_with_other_line_ends_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="convert the files"):
+def test_an_encoding_without_a_byte_order_is_refused(spark, tmp_path):
+    with pytest.raises(ValueError, match="utf-16-le or utf-16-be"):
         read_lines(spark, str(tmp_path), "utf-16")
 
 
+def test_records_that_span_lines_are_read_as_pythons_csv_reader_reads_them(spark, tmp_path, as_if_large):
+    rng = random.Random(8)
+    fields = ["x", "y", '5"', '"a,b"', '"two\nlines"', '"\n"', '"gap\n\n""here""\n,"', '"\n,"""', 'a""b']
+    text = "a,b,c\n" + "".join(",".join(rng.choices(fields, k=3)) + "\n" for _ in range(300))
+    (tmp_path / "notes.csv").write_text(text + 'x,"never closed\ny,y,y\n')
+    delivery = Delivery.from_files(spark, str(tmp_path), multiline=True)
+    *rows, unclosed, last = (list(row[1:]) for row in tuples(delivery.bronze("abc"), "line_no", *"abc"))
+    assert rows == list(csv.reader(io.StringIO(text)))[1:]
+    assert unclosed[0] == "x" and last == ["y", "y", "y"]
+
+
 def test_ingestion_replaces_bronze_keeps_unknown_columns_and_reports_as_json(spark, tmp_path):
     def load(files):
         delivery = Delivery(frame(spark, "extract_lines", numbered_lines(files)))
@@ -91,7 +104,8 @@ def test_a_long_list_becomes_several_valid_json_files(spark, tmp_path):
 
 def test_the_last_mapping_file_supplies_the_lookups(spark, tmp_path, caplog):
     (tmp_path / "2024.csv").write_text("admission_type_id,description\n1,Old\n")
-    (tmp_path / "2025.csv").write_bytes(b'a,text\r\n1,"New, urgent"\r\n,\r\n\r\nb,text\r\n2,NULL\r\n,\r\nc,text\r\n, ?\r\n')
+    newest = 'a,text\n1,"New, urgent"\n,\n\nb,text\n2,NULL\n,\nc,text\n, ?\n'
+    (tmp_path / "2025.csv").write_text(newest, newline="\r\n")
     releases = mappings.read_mapping_releases(spark, str(tmp_path))
     lookups = mappings.lookups_by_position(mappings.newest_entries(releases))
     assert {name: tuples(lookup) for name, lookup in lookups.items()} == {

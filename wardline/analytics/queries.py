@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.analytics import breakdowns, diagnoses, patients, sketches, statistics, summaries, treatment
-from wardline.functions.text import id_order
 from wardline.layout import Layout
 from wardline.operators.reshape import union_all
 from wardline.session import run_concurrently
@@ -40,8 +39,7 @@ def sorted_race_gender_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archive's five earliest encounters, for a quick look at what it holds."""
-    bronze = read_bronze(spark, data_dir)
-    return bronze.orderBy(id_order("encounter_id").asc_nulls_last(), *summaries.report_order(bronze.columns)).limit(5)
+    return summaries.first_encounters(read_bronze(spark, data_dir))
 
 
 def summary_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

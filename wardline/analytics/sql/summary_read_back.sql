@@ -6,14 +6,15 @@ WITH layouts(stored_as, report, labels, figures) AS (
            ('readmission_by_insulin', 'readmission_by_insulin', ['insulin'], ['n_encounters', 'readmission_rate']),
            ('race_gender_summary', 'race_gender_summary', ['race', 'gender'],
             ['n_encounters', 'mean_los_days', 'readmission_rate'])
+), listed AS (
+    SELECT *, unnest(labels || figures) AS column_name FROM layouts
 ), cells AS (
-    SELECT l.*, c.* EXCLUDE (report) FROM layouts l JOIN summary_cells c ON stored_as = c.report
+    SELECT l.*, row_no, if(column_name IN figures, metric_value, NULL) AS number,
+           [group_1, group_2][list_position(labels, column_name)] AS label
+    FROM listed l LEFT JOIN summary_cells c
+        ON stored_as = c.report AND metric = if(column_name IN figures, column_name, 'n_encounters')
 )
-SELECT report, metric AS column_name, list_position(labels || figures, metric) AS column_no,
-       if(metric ^@ 'n_', 'integer', 'float') AS value_kind, count(*) AS n_rows,
-       count(*) - count(metric_value) AS n_null, sum(metric_value) AS total
-FROM cells GROUP BY ALL
-UNION ALL
-SELECT report, label, list_position(labels, label), 'text', count(*),
-       count(*) - count([group_1, group_2][list_position(labels, label)]), NULL
-FROM cells, unnest(labels) AS listed(label) WHERE metric = 'n_encounters' GROUP BY ALL
+SELECT report, column_name, list_position(labels || figures, column_name) AS column_no,
+       CASE WHEN count(number) = 0 THEN 'text' WHEN column_name ^@ 'n_' THEN 'integer' ELSE 'float' END AS value_kind,
+       count(row_no) AS n_rows, count(row_no) - count(number) - count(label) AS n_null, sum(number) AS total
+FROM cells GROUP BY report, column_name, column_no

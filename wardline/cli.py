@@ -50,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     if (options.stage or options.stop_after) and not options.run_id:
         raise SystemExit("wardline: --stage and --stop-after need --run-id")
-    inputs = FileInputs(options.extracts, options.mappings, options.encoding)
+    inputs = FileInputs(options.extracts, options.mappings, options.encoding, options.multiline)
     refresh = Refresh(build_session(), inputs, Layout(options.output), options.extra_column)
     if not options.run_id:
         run_all(refresh).show(vertical=True)
@@ -96,7 +96,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--extracts", required=True, help="encounter CSV file, folder or glob")
     refresh.add_argument("--mappings", required=True, help="mapping file; of several, the last by name is used")
     refresh.add_argument("--output", required=True, help="folder whose tables and reports are replaced")
-    refresh.add_argument("--encoding", default="utf-8", help="encoding of the input files")
+    refresh.add_argument("--encoding", default="utf-8", help="encoding of the encounter files")
+    refresh.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
     refresh.add_argument("--extra-column", action="append", default=[], help="further column to carry into silver")
     refresh.add_argument("--run-id", help="record finished stages under this name, and skip them when run again")
     partly = refresh.add_mutually_exclusive_group()

@@ -9,7 +9,7 @@ from wardline.feed.versions import DETAIL_COLUMNS, identified, winning
 from wardline.functions.dates import SECONDS_PER_DAY, change_time, utc_day, utc_week_start
 from wardline.functions.text import array_of
 from wardline.operators.joins import join_lookup, join_null_safe, join_salted
-from wardline.operators.reshape import for_each_column, melt, name_at_position, value_counts
+from wardline.operators.reshape import for_each_column, name_at_position, value_counts
 from wardline.operators.sequences import KeyedSequence, max_before
 from wardline.silver.lookups import ENTRY_KEY, id_usage
 from wardline.sources.mappings import split_blocks

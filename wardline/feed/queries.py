@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feed import audits
 from wardline.feed.incremental import refresh_weekly_summary
-from wardline.feed.versions import version_history
+from wardline.feed.versions import apply_updates, version_history
 from wardline.layout import Layout
 from wardline.sources.sinks import write_parquet
 from wardline.sources.tables import read_bronze, read_mapping_files, read_updates
@@ -23,6 +23,12 @@ def encounter_version_history(spark: SparkSession, data_dir: str, output_dir: st
     return write_parquet(version_history(read_updates(spark, data_dir)), path)
 
 
+def corrected_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the archive with the feed applied, as the bronze from which up-to-date silver and reports are built."""
+    corrected = apply_updates(read_bronze(spark, data_dir), read_updates(spark, data_dir))
+    return write_parquet(corrected, Layout.at(spark, output_dir).path("bronze/corrected"))
+
+
 def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each column, how many archived values the feed confirms, fills in, clears or changes."""
     return audits.corrections_by_column(read_bronze(spark, data_dir), read_updates(spark, data_dir))

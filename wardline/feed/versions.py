@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from wardline.functions.dates import change_time
 from wardline.functions.text import pack_record, unpack_record
+from wardline.operators.joins import join_lookup
 from wardline.operators.sequences import KeyedSequence, following, previous, sum_before
 from wardline.schema import ENCOUNTER_COLUMNS
+from wardline.storage import materialize
 
 # What a message can change: everything but the id that it is filed under.
 DETAIL_COLUMNS = tuple(name for name in ENCOUNTER_COLUMNS if name != "encounter_id")
@@ -22,6 +24,15 @@ def winning(*fields: str) -> Column:
     return F.expr(f"max(struct({', '.join(('changed_at', 'update_id', *fields))}))")
 
 
+def apply_updates(archive: DataFrame, updates: DataFrame) -> DataFrame:
+    """The archive as it stands now: each winning message replaces all rows with its id, or is added."""
+    messages = identified(updates)
+    winners = messages.groupBy("encounter_id").agg(winning(*DETAIL_COLUMNS).alias("won"))
+    fed_ids = materialize(messages.select("encounter_id").distinct(), "fed-ids")
+    untouched = join_lookup(archive, fed_ids, ["encounter_id"], "left_anti")
+    return untouched.unionByName(winners.selectExpr("encounter_id", *(f"won.{name}" for name in DETAIL_COLUMNS)))
+
+
 def version_history(updates: DataFrame) -> DataFrame:
     """Every version of each encounter with its period of validity, as a type 2 slowly changing table.
 

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 # One field and the comma after it. Only a quote at the very start of a field protects commas.
 _FIELD = r'((?:"(?:[^"]++|"")*+")?[^,]*+),'
+# Whole fields, and then a quoted one that runs to the end of the line.
+_UNFINISHED_LINE = r'^(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
 
 def is_blank(line: Column) -> Column:
@@ -34,6 +36,11 @@ def count_fields(line: Column) -> Column:
     return F.when(line.contains('"'), matches).otherwise(commas + 1)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line's last field opens a quote and does not close it."""
+    return line.rlike(_UNFINISHED_LINE)
+
+
 def _unquote(field: Column) -> Column:
     inner_length = F.length(field) - 2
     inner = F.replace(F.substring(field, 2, inner_length), F.lit('""'), F.lit('"'))

@@ -9,12 +9,12 @@ then run over all rows, one aggregation each.
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.text import literal_array
 
-_SAMPLE_POINTS = 8_000
+_STRATA, _POINTS_PER_STRATUM = 32, 250
 _STARTS = 12
 _MAX_PASSES = 100
 _SETTLED_SHARE = 0.005
@@ -66,19 +66,23 @@ def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
 
 
 def _weighted_sample(points: DataFrame, axes: list[Column]) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct points with unbiased weights, by priority sampling that favours frequent and outlying ones."""
+    """Distinct points with unbiased weights, by priority sampling that favours frequent and outlying ones.
+
+    Points are ranked within strata, so that no single task has to merge the best of every partition.
+    """
     distinct = points.groupBy(F.array(*axes).alias("point")).count()
     remoteness = F.aggregate("point", F.lit(0.0), lambda so_far, x: so_far + x * x) / len(axes)
+    importance = F.col("count") * (1 + remoteness)
     uniform = (F.shiftrightunsigned(F.xxhash64("point"), 11) + 1) / 2.0**53
-    drawn = (
-        distinct.withColumn("importance", F.col("count") * (1 + remoteness))
-        .withColumn("priority", F.col("importance") / uniform)
-        .orderBy(F.desc("priority"), "point")
-        .take(_SAMPLE_POINTS + 1)
-    )
-    threshold = drawn.pop().priority if len(drawn) > _SAMPLE_POINTS else 0
-    weights = [row["count"] * max(1, threshold / row.importance) for row in drawn]
-    return np.array([row.point for row in drawn]), np.array(weights, float)
+    candidates = distinct.withColumns({
+        "importance": importance, "priority": importance / uniform, "stratum": F.pmod(F.hash("point"), _STRATA)
+    })
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy(F.desc("priority"), "point"))
+    drawn = sorted(candidates.withColumn("rank", rank).where(F.col("rank") <= _POINTS_PER_STRATUM + 1).collect())
+    thresholds = {row.stratum: row.priority for row in drawn if row.rank > _POINTS_PER_STRATUM}
+    kept = [row for row in drawn if row.rank <= _POINTS_PER_STRATUM]
+    weights = [row["count"] * max(1, thresholds.get(row.stratum, 0) / row.importance) for row in kept]
+    return np.array([row.point for row in kept]), np.array(weights, float)
 
 
 def _best_seeds(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:

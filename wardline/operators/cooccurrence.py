@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.operators.joins import join_lookup
+from wardline.session import shuffle_partitions
 from wardline.storage import materialize
 
 
@@ -28,7 +29,7 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_size: int = 128
     items = materialize(items.where(F.col("n") >= min_groups), "frequent-items")
 
     listed = join_lookup(marked.where(F.col("bit") == 0), items.select("item"), ["item"], "left_semi")
-    pairs = _count_pairs(listed, tile_size).where(F.col("n_listed") >= min_groups - len(widest))
+    pairs = _count_pairs(listed, tile_size)
     for end in ("a", "b"):
         pairs = join_lookup(pairs, items.toDF(f"item_{end}", f"n_{end}", f"wide_{end}"), [f"item_{end}"], "inner")
     n_both = F.col("n_listed") + F.bit_count(F.col("wide_a").bitwiseAND(F.col("wide_b")))
@@ -52,7 +53,7 @@ def _count_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
     across = (
         earlier.join(later, "group")
         .where(F.col("tile") < F.col("later_tile"))
-        .repartition(int(memberships.sparkSession.conf.get("spark.sql.shuffle.partitions")), "group", "tile", "later_tile")
+        .repartition(shuffle_partitions(memberships.sparkSession), "group", "tile", "later_tile")
         .select(F.explode("items").alias("item_a"), "later_items")
         .select("item_a", F.explode("later_items").alias("item_b"))
     )

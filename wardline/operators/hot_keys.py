@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from wardline.functions.text import literal_array
-from wardline.session import MIN_SLICE_ROWS
+from wardline.session import MIN_SLICE_ROWS, shuffle_partitions
 
 _SLICES_PER_PARTITION = 4
 _SAMPLES_PER_SLICE = 16
@@ -60,8 +60,7 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]
     """
     spark = rows.sparkSession
     n_rows = rows.count()
-    n_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    n_slices = min(n_partitions * _SLICES_PER_PARTITION, n_rows // MIN_SLICE_ROWS.value(spark))
+    n_slices = min(shuffle_partitions(spark) * _SLICES_PER_PARTITION, n_rows // MIN_SLICE_ROWS.value(spark))
     if n_slices < 2:
         return None
 

@@ -1,4 +1,4 @@
-"""Splitting bronze into the encounters that meet every rule and those that need review."""
+"""Splitting bronze into the encounters that meet every rule and those that are held back."""
 
 from typing import NamedTuple
 

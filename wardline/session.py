@@ -35,7 +35,9 @@ _DEFAULTS = {
     "spark.sql.files.openCostInBytes": str(256 * 1024),
     # The JVM does not compile longer methods, so a wide stage is better off without whole-stage code.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # Capturing a Python call site per expression triples the time to build a 112-column plan.
+    # A refresh generates more classes than the default cache holds, and would compile them again each time.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Capturing a Python call site per expression slows down building a 112-column plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -46,6 +48,12 @@ def build_session(master: str | None = None, settings: dict[str, str] | None = N
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session's shuffles divide their rows."""
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def run_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

@@ -15,5 +15,5 @@ WITH names AS (
     GROUP BY column_name
 )
 SELECT unnest(['parquet', 'csv']) AS file_format, column_name,
-       list_position(in_order, column_name) AS column_no, n_rows, n_filled, total_chars
-FROM totals JOIN listed ON true
+       list_position(in_order, column_name) AS column_no, coalesce(COLUMNS('^(n|total)_'), 0)
+FROM (SELECT in_order, unnest(in_order) AS column_name FROM listed) LEFT JOIN totals USING (column_name)

@@ -1,7 +1,6 @@
 """Loading delivered CSV files into bronze, each under its own header, and accounting for every line."""
 
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +9,7 @@ from wardline.functions.csv import count_fields, is_blank, split_fields, without
 from wardline.functions.text import MISSING_MARKERS, literal_array, quoted, snake_case, sql_null_if_in
 from wardline.operators.joins import join_lookup
 from wardline.schema import ENCOUNTER_COLUMNS
+from wardline.sources.records import join_continued_lines
 from wardline.sources.sinks import write_json_list, write_parquet
 from wardline.sources.text_files import read_lines
 from wardline.storage import materialize
@@ -53,17 +53,20 @@ class Delivery:
     size of a file does not matter.
     """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, headers: DataFrame | None = None):
         self.lines = lines
+        self.headers = materialize(file_headers(lines), "headers") if headers is None else headers
 
     @classmethod
-    def from_files(cls, spark: SparkSession, path: str, encoding: str = "utf-8") -> "Delivery":
-        """The CSV files at a path or glob, identified by their paths. They may be compressed."""
-        return cls(read_lines(spark, path, encoding))
+    def from_files(
+        cls, spark: SparkSession, path: str, encoding: str = "utf-8", multiline: bool = False
+    ) -> "Delivery":
+        """The CSV files at a path or glob, identified by their paths. They may be compressed.
 
-    @cached_property
-    def headers(self) -> DataFrame:
-        return materialize(file_headers(self.lines), "headers")
+        With ``multiline``, a quoted field may hold line breaks, at the cost of further passes over the lines.
+        """
+        lines = read_lines(spark, path, encoding)
+        return cls(join_continued_lines(lines) if multiline else lines)
 
     def loadable_lines(self) -> DataFrame:
         """The lines that become rows, with their number of fields."""
@@ -122,9 +125,7 @@ class Delivery:
     def preview(self, n_rows: int = 5) -> DataFrame:
         """The first bronze rows in file and line order. Only the lines shown are split into fields."""
         first = self.loadable_lines().orderBy("file_id", "line_no").limit(n_rows)
-        shown = Delivery(materialize(first.drop("n_fields"), "preview"))
-        shown.headers = self.headers
-        return shown.bronze().orderBy("file_id", "line_no").limit(n_rows)
+        return Delivery(materialize(first, "preview"), self.headers).bronze().orderBy("file_id", "line_no")
 
     def ingestion_report(self, loaded: DataFrame | None = None) -> DataFrame:
         """One row per file: its lines, the rows loaded and rejected, and its header's names as written.

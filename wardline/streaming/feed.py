@@ -40,17 +40,20 @@ class ReplayFilter:
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages that no earlier batch held, once each."""
+        messages = materialize(batch.distinct(), "messages")
+        if batch_id > 0:
+            replayed = self._seen.read(batch_id, narrow=lambda seen: self._among(seen, messages))
+            messages = materialize(messages.join(replayed, "update_id", "left_anti"), "new-messages")
+        self._seen.upsert(messages.select("update_id", "received_at"), batch_id)
+        return messages
 
-        # A replay keeps its time of receipt, so only that stretch of the history has to be read.
-        def received_alike(seen: DataFrame) -> DataFrame:
-            micros = F.unix_micros("received_at")
-            bounds = batch.agg(F.min(micros), F.max(micros)).first()
-            return seen.where(F.col("received_at").between(*(F.timestamp_micros(F.lit(b)) for b in bounds)))
-
-        seen = self._seen.read(before=batch_id, narrow=received_alike)
-        fresh = materialize(batch.distinct().join(seen, "update_id", "left_anti"), "new-messages")
-        self._seen.upsert(fresh.select("update_id", "received_at"), batch_id)
-        return fresh
+    @staticmethod
+    def _among(seen: DataFrame, messages: DataFrame) -> DataFrame:
+        """A replay keeps its time of receipt, so the history outside the batch's times need not be read."""
+        micros = F.unix_micros("received_at")
+        first, last = (F.timestamp_micros(F.lit(end)) for end in messages.agg(F.min(micros), F.max(micros)).first())
+        candidates = seen.where(F.col("received_at").between(first, last))
+        return join_lookup(candidates, messages.select("update_id"), ["update_id"], "left_semi")
 
 
 class CurrentEncounters(StreamJob):
@@ -197,7 +200,8 @@ class PatientTotals(StreamJob):
         stored = self._assignments.read(
             batch_id, lambda rows: join_lookup(rows, leaders.select("encounter_id"), ["encounter_id"], "left_semi")
         )
-        holders = stored.where("counts").select("encounter_id", F.struct("changed_at", "update_id", *fields).alias("old"))
+        held = F.struct("changed_at", "update_id", *fields).alias("old")
+        holders = stored.where("counts").select("encounter_id", held)
         new, old = F.col("new"), F.col("old")
         overtaking = leaders.join(holders, "encounter_id", "left").where(old.isNull() | (new > old))
         moved = old.isNotNull() & ~old["patient_nbr"].eqNullSafe(new["patient_nbr"])
