@@ -7,7 +7,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, numbered_lines, only_file, plan_of, tuples
+from tests.support import assert_same_rows, frame, numbered_lines, only_file, plan_of, tuples
 from wardline.sources import mappings, sinks
 from wardline.sources.extracts import Delivery, ingest
 from wardline.sources.text_files import read_lines
@@ -95,6 +95,14 @@ def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path)
         assert list(csv.reader(file)) == [["text", "n"], *([value or "", str(number)] for value, number in rows)]
 
 
+def test_random_punctuation_survives_a_csv_copy(spark, tmp_path):
+    rng = random.Random(9)
+    symbols = 'a "\\,\n\r\t#\0\'\ufeff\x85'
+    rows = [tuple("".join(rng.choices(symbols, k=rng.randint(0, 4))) or None for _ in "xyz") for _ in range(3_000)]
+    table = spark.createDataFrame(rows, "x string, y string, z string")
+    assert_same_rows(sinks.write_csv(table, str(tmp_path)), table)
+
+
 def test_a_long_list_becomes_several_valid_json_files(spark, tmp_path):
     stored = sinks.write_json_list(spark.range(100), str(tmp_path), entries_per_file=20)
     files = [json.loads(file.read_text()) for file in tmp_path.glob("part-*")]

@@ -30,7 +30,7 @@ def patient_summary(bronze: DataFrame) -> DataFrame:
         F.try_divide(F.sum("total_days"), F.sum("n_timed")).alias("mean_los_days"),
     )
     codes = patient_codes(bronze).groupBy("patient_nbr").agg(F.count("*").alias("n_diagnosis_codes"))
-    return patients.join(codes, "patient_nbr", "left").fillna(0, "n_diagnosis_codes")
+    return patients.join(codes.hint("merge"), "patient_nbr", "left").fillna(0, "n_diagnosis_codes")
 
 
 def stay_sequence(bronze: DataFrame) -> DataFrame:

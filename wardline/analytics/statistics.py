@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardline.analytics import measures
 from wardline.functions import clinical
-from wardline.functions.numbers import as_count, read_counts, total
+from wardline.functions.numbers import as_count, read_counts, spread, total
 from wardline.functions.text import literal_array
 from wardline.operators.joins import join_lookup, join_null_safe
 from wardline.operators.reshape import for_each_column, melt, melt_pairs
@@ -93,10 +93,8 @@ def count_correlations(bronze: DataFrame) -> DataFrame:
     pairs = list(combinations(sorted([*COUNT_COLUMNS, *derived]), 2))
     firsts, seconds = zip(*pairs)
     points = melt_pairs(read_counts(bronze.withColumns(derived), COUNT_COLUMNS), pairs)
-    spread = F.sqrt(F.var_pop("x") * F.var_pop("y"))
-    figures = points.dropna().groupBy("position").agg(
-        F.count("*").alias("n_pairs"), F.try_divide(F.covar_pop("x", "y"), spread).alias("correlation")
-    )
+    correlation = F.try_divide(F.covar_pop("x", "y"), spread("x") * spread("y"))
+    figures = points.dropna().groupBy("position").agg(F.count("*").alias("n_pairs"), correlation.alias("correlation"))
     return for_each_column(figures, firsts).select(
         F.col("column_name").alias("variable_a"),
         F.element_at(literal_array(seconds), F.col("column_no")).alias("variable_b"),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wardline.feed.versions import DETAIL_COLUMNS, identified, winning
 from wardline.functions.dates import SECONDS_PER_DAY, change_time, utc_day, utc_week_start
 from wardline.functions.text import array_of
-from wardline.operators.joins import join_lookup, join_null_safe, join_salted
+from wardline.operators.joins import join_lookup, join_null_safe
 from wardline.operators.reshape import for_each_column, name_at_position, value_counts
 from wardline.operators.sequences import KeyedSequence, max_before
 from wardline.silver.lookups import ENTRY_KEY, id_usage
@@ -23,7 +23,7 @@ def corrections_by_column(archive: DataFrame, updates: DataFrame) -> DataFrame:
     messages = identified(updates).withColumn("corrected", array_of(DETAIL_COLUMNS))
     winners = messages.groupBy("encounter_id").agg(winning("corrected")["corrected"].alias("corrected"))
     archived = archive.dropna(subset="encounter_id").withColumn("archived", array_of(DETAIL_COLUMNS))
-    compared = join_salted(archived, winners, ["encounter_id"], "inner")
+    compared = join_lookup(archived, materialize(winners, "winners"), ["encounter_id"], "inner")
     effects = ("n_same", "n_filled_in", "n_cleared", "n_changed")
 
     def effect_no(old: Column, new: Column) -> Column:

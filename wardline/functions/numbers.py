@@ -62,6 +62,11 @@ def bracket_high(name: str) -> Column:
     return F.get(F.regexp_extract_all(name, F.lit(_BRACKET), 2), 0).cast("bigint")
 
 
+def spread(value: Column | str) -> Column:
+    """A population standard deviation that is exactly 0 for a constant. Spark's own may be off by 1e-16."""
+    return F.when(F.min(value) < F.max(value), F.stddev_pop(value)).otherwise(0.0)
+
+
 def total(value: Column | str) -> Column:
     """A sum that is 0, not null, over no values."""
     return F.coalesce(F.sum(value), F.lit(0))

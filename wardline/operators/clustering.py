@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardline.functions.numbers import spread
 from wardline.functions.text import literal_array
 
 _STRATA, _POINTS_PER_STRATUM = 32, 250
@@ -29,12 +30,12 @@ def k_means(points: DataFrame, features: Sequence[str], k: int) -> Column:
     are used if there are ``k`` distinct points. Iteration ends when under 0.5% of the rows would still move.
     """
     n_rows, means, spreads = points.agg(
-        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(F.stddev_pop, features))
+        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(spread, features))
     ).first()
     axes = [
-        (F.col(name) - float(_STABLE(mean))) / float(_STABLE(spread))
-        for name, mean, spread in zip(features, means, spreads)
-        if spread
+        (F.col(name) - float(_STABLE(mean))) / float(_STABLE(scale))
+        for name, mean, scale in zip(features, means, spreads)
+        if scale
     ]
     if not axes:
         return F.lit(0)

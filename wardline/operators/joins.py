@@ -34,10 +34,18 @@ def join_salted(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str
     """
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return join_null_safe(rows, side, keys, how)
+        return join_shuffled(rows, side, keys, how)
     dealt = rows.withColumn("_salt", F.spark_partition_id() % hot.n_slices)
     copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.n_slices - 1)))
-    return join_null_safe(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+    return join_shuffled(dealt, copied, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_shuffled(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Sort-merge join, for a side that grows with the data.
+
+    Left alone, Spark would judge a broadcast by file size, and encounters are 30 times larger in memory.
+    """
+    return join_null_safe(rows, side.hint("merge"), keys, how)
 
 
 def join_null_safe(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:

@@ -49,8 +49,8 @@ class Delivery:
     Lines after a file's header are data, even repeats of the header. Blank lines and lines with more
     fields than the header are dropped; shorter lines are padded with nulls.
 
-    Headers are found once and joined to the lines, so a line is parsed in the task that reads it and the
-    size of a file does not matter.
+    Headers are found once, when the delivery is made, and joined to the lines. So a line is parsed in the task
+    that reads it, and the size of a file does not matter.
     """
 
     def __init__(self, lines: DataFrame, headers: DataFrame | None = None):

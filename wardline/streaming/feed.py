@@ -13,7 +13,7 @@ from wardline.feed.versions import DETAIL_COLUMNS, identified, winning
 from wardline.functions.clinical import is_readmitted_30d
 from wardline.functions.dates import change_time, utc_day
 from wardline.functions.text import null_markers
-from wardline.operators.joins import join_lookup
+from wardline.operators.joins import join_lookup, join_shuffled
 from wardline.operators.reshape import union_all
 from wardline.quality.rules import failed_fields
 from wardline.schema import ENCOUNTER_SCHEMA, FEED_SCHEMA
@@ -43,7 +43,7 @@ class ReplayFilter:
         messages = materialize(batch.distinct(), "messages")
         if batch_id > 0:
             replayed = self._seen.read(batch_id, narrow=lambda seen: self._among(seen, messages))
-            messages = materialize(messages.join(replayed, "update_id", "left_anti"), "new-messages")
+            messages = materialize(join_shuffled(messages, replayed, ["update_id"], "left_anti"), "new-messages")
         self._seen.upsert(messages.select("update_id", "received_at"), batch_id)
         return messages
 
@@ -181,7 +181,7 @@ class PatientTotals(StreamJob):
 
         affected = changes.select("patient_nbr").dropna().distinct()
         held = self._assignments.read(batch_id, lambda rows: join_lookup(rows, affected, ["patient_nbr"], "left_semi"))
-        unchanged = held.join(changes, ["encounter_id", "patient_nbr"], "left_anti")
+        unchanged = join_shuffled(held, changes, ["encounter_id", "patient_nbr"], "left_anti")
         counts = F.col("counts")
         totals = unchanged.unionByName(changes).dropna(subset="patient_nbr").groupBy("patient_nbr").agg(
             F.count_if(counts).alias("n_encounters"),
@@ -203,7 +203,7 @@ class PatientTotals(StreamJob):
         held = F.struct("changed_at", "update_id", *fields).alias("old")
         holders = stored.where("counts").select("encounter_id", held)
         new, old = F.col("new"), F.col("old")
-        overtaking = leaders.join(holders, "encounter_id", "left").where(old.isNull() | (new > old))
+        overtaking = join_shuffled(leaders, holders, ["encounter_id"], "left").where(old.isNull() | (new > old))
         moved = old.isNotNull() & ~old["patient_nbr"].eqNullSafe(new["patient_nbr"])
         rows = F.array(new.withField("counts", F.lit(True)), F.when(moved, old.withField("counts", F.lit(False))))
         return overtaking.select("encounter_id", F.inline(rows)).dropna(subset="counts")
