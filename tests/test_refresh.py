@@ -5,11 +5,11 @@ import pytest
 from tests.awkward import MAPPING_FILES
 from tests.support import assert_same_rows, only_file, run_sql, tuples, write_extract_files
 from wardline import cli
+from wardline.errors import MappingFileError, StageOrderError
 from wardline.layout import Layout
 from wardline.plans import refresh as refresh_module
-from wardline.plans.progress import StagedRefresh, StageOrderError
+from wardline.plans.progress import StagedRefresh
 from wardline.plans.refresh import FileInputs, Refresh, run_all
-from wardline.sources.mappings import MappingFileError
 from wardline.statements import statement
 from wardline.storage import write_note
 
@@ -40,6 +40,15 @@ def test_a_faulty_mapping_file_stops_the_load_before_anything_is_written(refresh
     assert not (tmp_path / "out").exists()
 
 
+@pytest.mark.parametrize(("folder", "complaint"), [("empty", "no encounter files"), ("absent", "does not exist")])
+def test_a_missing_delivery_leaves_bronze_alone(refresh, tmp_path, folder, complaint):
+    (tmp_path / "empty").mkdir()
+    others = [f"--mappings={refresh.inputs.mappings}", f"--output={refresh.layout.root}"]
+    with pytest.raises(SystemExit, match=complaint):
+        cli.main(["refresh", f"--extracts={tmp_path / folder}", *others])
+    assert not (tmp_path / "out/bronze/encounters").exists()
+
+
 def test_a_crashed_run_resumes_and_replaces_what_was_half_written(refresh, awkward_data, tmp_path, monkeypatch):
     def crash_while_publishing(silver, parquet_path, *_):
         silver.select("encounter_id").limit(3).write.parquet(parquet_path)

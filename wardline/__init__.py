@@ -6,5 +6,3 @@ Three words recur throughout:
 * **bronze** is that text split into columns, with missing-value markers turned into nulls;
 * **silver** is bronze with typed counts, cleaned codes, drug features and lookup descriptions.
 """
-
-__version__ = "0.1.0"

@@ -6,13 +6,14 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
+from wardline.errors import UsageError
 from wardline.layout import Layout
-from wardline.plans.progress import StagedRefresh, StageOrderError
+from wardline.plans.progress import StagedRefresh
 from wardline.plans.refresh import STAGES, FileInputs, Refresh, run_all
 from wardline.session import build_session
-from wardline.sources.mappings import MappingFileError
 from wardline.sources.sinks import write_parquet
 from wardline.streaming import feed, landing
 
@@ -43,13 +44,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("wardline").setLevel(logging.INFO)
     try:
         options.command(options)
-    except (MappingFileError, StageOrderError) as error:
+    except (UsageError, AnalysisException) as error:
+        if isinstance(error, AnalysisException) and error.getCondition() != "PATH_NOT_FOUND":
+            raise
         raise SystemExit(f"wardline: {error}") from error
 
 
 def _refresh(options: argparse.Namespace) -> None:
     if (options.stage or options.stop_after) and not options.run_id:
-        raise SystemExit("wardline: --stage and --stop-after need --run-id")
+        raise UsageError("--stage and --stop-after need --run-id")
     inputs = FileInputs(options.extracts, options.mappings, options.encoding, options.multiline)
     refresh = Refresh(build_session(), inputs, Layout(options.output), options.extra_column)
     if not options.run_id:

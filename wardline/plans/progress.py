@@ -6,16 +6,13 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from wardline.errors import StageOrderError
 from wardline.plans.refresh import STAGES, Refresh
 from wardline.storage import read_note, write_note
 
 log = logging.getLogger(__name__)
 
 
-class StageOrderError(RuntimeError):
-    """A stage was started before one that it depends on had finished."""
-
-
 class Finished(NamedTuple):
     run_id: str
     stage: str

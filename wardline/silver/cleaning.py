@@ -15,17 +15,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline import schema
+from wardline.errors import UsageError
 from wardline.functions import clinical
 from wardline.functions.numbers import as_count
 from wardline.functions.text import recode, snake_case_name
 
 
 def normalize_names(table: DataFrame) -> DataFrame:
-    """Rename all columns to snake case; raises ``ValueError`` if two would get the same name."""
+    """Rename all columns to snake case; raises ``UsageError`` if two would get the same name."""
     names = [snake_case_name(name) for name in table.columns]
     colliding = [name for name, uses in Counter(names).items() if uses > 1]
     if colliding:
-        raise ValueError(f"Several columns would be named {', '.join(colliding)}")
+        raise UsageError(f"Several columns would be named {', '.join(colliding)}")
     return table.toDF(*names)
 
 

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.errors import UsageError
 from wardline.functions import clinical
 from wardline.functions.numbers import as_count
 from wardline.operators.joins import join_lookup
@@ -50,7 +51,7 @@ def keyed_token(spark: SparkSession, text: Column, secret: str) -> Column:
     The key enters the query as a row of data. As a literal it would be printed in plans and event logs.
     """
     if not secret:
-        raise ValueError("Patient tokens need a secret")
+        raise UsageError("Patient tokens need a secret")
     key, block_size = secret.encode(), hashlib.sha256().block_size
     key = (hashlib.sha256(key).digest() if len(key) > block_size else key).ljust(block_size, b"\0")
 

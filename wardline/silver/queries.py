@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline import schema
+from wardline.errors import UsageError
 from wardline.functions import clinical
 from wardline.layout import Layout
 from wardline.operators.reshape import union_all
@@ -57,7 +58,7 @@ def deidentified_export(
     """
     secret = secret or spark.conf.get(TOKEN_SECRET_SETTING, None)
     if not secret:
-        raise ValueError(f"Pass a secret or set {TOKEN_SECRET_SETTING}")
+        raise UsageError(f"Pass a secret or set {TOKEN_SECRET_SETTING}")
     export = deidentify(read_bronze(spark, data_dir), secret)
     return write_parquet(export, Layout.at(spark, output_dir).path("deidentified"))
 

@@ -8,6 +8,8 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardline.errors import UsageError
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -35,7 +37,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
-            raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
+            raise UsageError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp())
         folder = context.getCheckpointDir()
     return f"{folder.rstrip('/')}/wardline"
