@@ -169,10 +169,11 @@ def test_implausible_combinations_score_highest_and_rare_values_do_not(spark):
         stay("rushed", 1, "No") | {"num_medications": "55"},
         stay("contradictory", 5, "Steady") | {"diabetesmed": "No"},
         stay("merely rare", 5, "No") | {"number_emergency": "40"},
+        stay("merely misspelt", 5, "STEADY"),
         stay("breaks a rule", 20, "No"),
     ]
     scores = unusual_scores(frame(spark, "encounters", rows)).toPandas().set_index("encounter_id")
     assert len(scores) == len(rows) - 1 and "breaks a rule" not in scores.index
     assert set(scores.score.nlargest(2).index) == {"rushed", "contradictory"}
     assert scores.worst_pair["rushed"] == "time_in_hospital|num_medications"
-    assert scores.score["merely rare"] < 1
+    assert scores.score["merely rare"] < 1 and scores.score["merely misspelt"] < 1

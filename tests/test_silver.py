@@ -96,6 +96,7 @@ def test_tokens_are_hmacs_whose_key_stays_out_of_the_plan(spark, secret):
     assert secret not in plan and "363636" not in plan
 
 
-def test_there_is_no_default_secret(spark, small_data):
+def test_there_is_no_default_secret(spark, small_data, monkeypatch):
+    monkeypatch.delenv(queries.TOKEN_SECRET_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="secret"):
         queries.deidentified_export(spark, small_data)

@@ -39,12 +39,14 @@ def cohort_summary(bronze: DataFrame) -> DataFrame:
 
 def column_cardinality(bronze: DataFrame) -> DataFrame:
     """For each column, its exact number of values and an estimate of the distinct ones."""
+    names = [quoted(name) for name in bronze.columns]
+    # A sketch takes a number as it is, but would copy every text twice.
+    hashes = bronze.selectExpr(*(f"if({name} IS NULL, NULL, xxhash64({name})) AS {name}" for name in names))
     per_column = ", ".join(
-        f"struct(count({name}) AS n_filled, hll_sketch_agg({name}, {_HLL_BITS}) AS sketch)"
-        for name in map(quoted, bronze.columns)
+        f"struct(count({name}) AS n_filled, hll_sketch_agg({name}, {_HLL_BITS}) AS sketch)" for name in names
     )
     partial = (
-        bronze.withColumn("merge_task", _merge_task())
+        hashes.withColumn("merge_task", _merge_task())
         .groupBy("merge_task")
         .agg(F.expr(f"array({per_column}) AS columns"))
         .select(F.posexplode("columns").alias("position", "column"))

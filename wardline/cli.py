@@ -19,11 +19,11 @@ from wardline.streaming import feed, landing
 
 _JOB_PACKAGES = ("plans", "sources", "silver", "quality", "analytics", "feed", "streaming", "models")
 _STREAMS = {
-    "bronze": (landing.BronzeIngest, landing.read_landing),
-    "current_encounters": (feed.CurrentEncounters, feed.read_feed),
-    "daily_readmission": (feed.DailyReadmission, feed.read_feed),
-    "quality_monitor": (feed.QualityMonitor, feed.read_feed),
-    "patient_totals": (feed.PatientTotals, feed.read_feed),
+    "bronze": landing.BronzeIngest,
+    "current_encounters": feed.CurrentEncounters,
+    "daily_readmission": feed.DailyReadmission,
+    "quality_monitor": feed.QualityMonitor,
+    "patient_totals": feed.PatientTotals,
 }
 
 
@@ -76,9 +76,13 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _stream(options: argparse.Namespace) -> None:
-    spark, (job, read) = build_session(), _STREAMS[options.stream]
-    folder = Layout(options.output).path(f"live/{options.stream}")
-    job(spark, folder).start(read(spark, options.source), options.every).awaitTermination()
+    spark = build_session()
+    if options.stream == "bronze":
+        source = landing.read_landing(spark, options.source, options.encoding)
+    else:
+        source = feed.read_feed(spark, options.source)
+    job = _STREAMS[options.stream](spark, Layout(options.output).path(f"live/{options.stream}"))
+    job.start(source, options.every).awaitTermination()
 
 
 def _list(_: argparse.Namespace) -> None:
@@ -117,6 +121,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=_STREAMS)
     stream.add_argument("--source", required=True, help="folder of CSV files for bronze, else of feed Parquet files")
     stream.add_argument("--output", required=True, help="folder for the tables and the checkpoint")
+    stream.add_argument("--encoding", default="utf-8", help="encoding of the CSV files")
     stream.add_argument("--every", help="interval such as '1 minute'; without it, stop once up to date")
 
     command("list", _list, "List the jobs.")

@@ -1,5 +1,7 @@
 """The current and the earlier versions of each fed encounter."""
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -57,3 +59,9 @@ def version_history(updates: DataFrame) -> DataFrame:
         "record",
     )
     return unpack_record(versions, "record", DETAIL_COLUMNS)
+
+
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The fed encounters as they stood at a moment, in bronze's columns, to rebuild a past report from."""
+    was_valid = (F.col("valid_from") <= moment) & (F.col("is_current") | (F.col("valid_to") > moment))
+    return history.where(was_valid).select(*ENCOUNTER_COLUMNS)

@@ -5,7 +5,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from wardline.functions.text import array_of, null_if_in, recode, trimmed
+from wardline.functions.text import array_of, literal_array, null_if_in, recode, trimmed
 from wardline.schema import DRUG_COLUMNS
 
 # Delivered labels and the values that silver gives them.
@@ -72,18 +72,22 @@ def active_drug_mask() -> Column:
 
 def active_drug_count(drugs: Iterable[str] = DRUG_COLUMNS) -> Column:
     """How many of the drugs were given; never null."""
-    return _count_doses(drugs, ACTIVE_DOSES).cast("bigint")
+    return F.size(F.filter(_notable_doses(drugs), lambda dose: dose.isin(*ACTIVE_DOSES))).cast("bigint")
 
 
 def dose_changed(drugs: Iterable[str] = DRUG_COLUMNS) -> Column:
     """Whether the dose of any of the drugs went up or down; never null."""
-    return _count_doses(drugs, CHANGED_DOSES) > 0
+    return F.arrays_overlap(_notable_doses(drugs), literal_array(CHANGED_DOSES)).eqNullSafe(True)
 
 
-def _count_doses(drugs: Iterable[str], doses: Iterable[str]) -> Column:
-    # Nineteen values in twenty are a plain "No", so these are set aside before anything is trimmed.
-    candidates = F.array_remove(array_of(drugs), "No")
-    return F.size(F.filter(candidates, lambda dose: trimmed(dose).isin(*doses)))
+def all_doses_known() -> Column:
+    """Whether every drug has a readable status. If not, the two figures above may be too low."""
+    return F.size(F.array_except(_notable_doses(DRUG_COLUMNS), literal_array(DOSE_STATUSES))) == 0
+
+
+def _notable_doses(drugs: Iterable[str]) -> Column:
+    """A row's trimmed drug values, less the nineteen in twenty that are a plain ``No`` and need no trimming."""
+    return F.transform(F.array_remove(array_of(drugs), "No"), trimmed)
 
 
 def lab_result(text: Column | str) -> Column:

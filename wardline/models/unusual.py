@@ -73,13 +73,15 @@ def _attribute_levels() -> dict[str, Column]:
     def group_level(name: str) -> Column:
         return F.array_position(literal_array(clinical.DIAGNOSIS_GROUPS), clinical.diagnosis_group(name))
 
-    yes_or_no = {"No": 0, "Yes": 1, "Ch": 1}
+    yes_or_no = {"No": 0, "Yes": 1}
+    # A misspelt drug status must not look like a drug that was not given.
+    doses_known = clinical.all_doses_known()
     return {
         **{name: on_log_scale(F.col(name)) for name in COUNT_COLUMNS},
         **{name: group_level(name) for name in DIAGNOSIS_COLUMNS},
         "age": F.width_bucket(bracket_low("age"), F.lit(0), F.lit(100), 10),
-        "num_active_diabetes_meds": on_log_scale(clinical.active_drug_count()),
-        "dose_changed": clinical.dose_changed(),
+        "num_active_diabetes_meds": F.when(doses_known, on_log_scale(clinical.active_drug_count())),
+        "dose_changed": F.when(doses_known, clinical.dose_changed()),
         "insulin": recode("insulin", {label: i for i, label in enumerate(clinical.DOSE_STATUSES)}, trim=True),
         "change": recode("change", yes_or_no, trim=True),
         "diabetesmed": recode("diabetesmed", yes_or_no, trim=True),

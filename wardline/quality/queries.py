@@ -7,7 +7,7 @@ from wardline.quality import deliveries, duplicates, identities, profiles, repor
 from wardline.quality.quarantine import quarantine
 from wardline.quality.rules import with_age_bounds
 from wardline.sources.extracts import Delivery, file_headers
-from wardline.sources.sinks import write_json_list, write_json_report
+from wardline.sources.sinks import write_json_report
 from wardline.sources.tables import read_bronze, read_extract_lines, read_lookups, read_raw_encounters
 
 
@@ -24,13 +24,13 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number and fraction of missing values in each column of the archive."""
-    return report.missing_profile(read_bronze(spark, data_dir))
+    return report.missing_profile(report.missing_values(read_bronze(spark, data_dir)))
 
 
 def missing_profile_to_json(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the missing values per column as indented JSON; returns what was stored."""
     path = Layout.at(spark, output_dir).path("reports/missing_values")
-    return write_json_list(missing_profile(spark, data_dir), path)
+    return report.missing_profile(write_json_report(report.missing_values(read_bronze(spark, data_dir)), path))
 
 
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Besides the whole table and its exports, each cleaning step can be run alone. It
 text next to what silver makes of it, for every encounter.
 """
 
+import os
 from collections.abc import Callable, Sequence
 from functools import reduce
 
@@ -22,7 +23,7 @@ from wardline.silver.star import load_star
 from wardline.sources.sinks import write_parquet
 from wardline.sources.tables import read_bronze, read_lookup, read_lookups
 
-TOKEN_SECRET_SETTING = "spark.wardline.token.secret"
+TOKEN_SECRET_VARIABLE = "WARDLINE_TOKEN_SECRET"
 
 
 def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,11 +55,11 @@ def deidentified_export(
 ) -> DataFrame:
     """Export encounters with tokens for patient numbers and with rare demographic combinations hidden.
 
-    The secret defaults to the session's ``spark.wardline.token.secret``; there is no built-in one.
+    The secret defaults to the environment variable ``WARDLINE_TOKEN_SECRET``; there is no built-in one.
     """
-    secret = secret or spark.conf.get(TOKEN_SECRET_SETTING, None)
+    secret = secret or os.environ.get(TOKEN_SECRET_VARIABLE)
     if not secret:
-        raise UsageError(f"Pass a secret or set {TOKEN_SECRET_SETTING}")
+        raise UsageError(f"Pass a secret or set {TOKEN_SECRET_VARIABLE}")
     export = deidentify(read_bronze(spark, data_dir), secret)
     return write_parquet(export, Layout.at(spark, output_dir).path("deidentified"))
 
