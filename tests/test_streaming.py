@@ -43,12 +43,19 @@ def test_a_feed_stream_ends_with_the_batch_result(spark, awkward_data, tmp_path,
     assert_same_rows(result, run_sql(statement(STATEMENT_OF[job]), awkward_data))
 
 
-def test_a_correction_takes_an_encounter_away_from_its_patient(spark, tmp_path):
+@pytest.mark.parametrize("crashes", [False, True])
+def test_a_correction_takes_an_encounter_away_from_its_patient(spark, tmp_path, monkeypatch, crashes):
+    def catch_up():
+        job = feed.PatientTotals(spark, str(tmp_path / "out"))
+        return job.catch_up(feed.read_feed(spark, str(tmp_path / "feed")))
+
     def deliver(*messages):
         write_rows(tmp_path / f"feed/{messages[0]['update_id']}.parquet", "encounter_updates", messages)
-        job = feed.PatientTotals(spark, str(tmp_path / "out"))
-        totals = job.catch_up(feed.read_feed(spark, str(tmp_path / "feed")))
-        return sorted(tuple(row.values()) for row in totals.toArrow().to_pylist())
+        if crashes:
+            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+                patch.setattr(feed.PatientTotals, "apply", crashing_after(feed.PatientTotals.apply))
+                catch_up()
+        return sorted(tuple(row.values()) for row in catch_up().toArrow().to_pylist())
 
     assert deliver(
         message(1, january(1), encounter_id="a", patient_nbr="p"),

@@ -52,8 +52,7 @@ class ReplayFilter:
         """A replay keeps its time of receipt, so the history outside the batch's times need not be read."""
         micros = F.unix_micros("received_at")
         first, last = (F.timestamp_micros(F.lit(end)) for end in messages.agg(F.min(micros), F.max(micros)).first())
-        candidates = seen.where(F.col("received_at").between(first, last))
-        return join_lookup(candidates, messages.select("update_id"), ["update_id"], "left_semi")
+        return _matching(seen.where(F.col("received_at").between(first, last)), messages, "update_id")
 
 
 class CurrentEncounters(StreamJob):
@@ -148,67 +147,94 @@ class QualityMonitor(StreamJob):
 class PatientTotals(StreamJob):
     """Each patient's encounters, 30-day readmissions and latest change, over the winning messages.
 
-    A correction can move an encounter to another patient, and a latest time cannot be subtracted. So the job
-    also keeps whom each encounter counts for, and recounts just the patients that a batch affects.
+    A message that takes the lead is added to its patient, and the one that it displaces is subtracted, so
+    the work follows the batch and not the size of the patient. Only a latest time cannot be subtracted: it is
+    looked up again for the few patients who lose the very encounter that held it.
     """
 
+    _FIELDS = ("patient_nbr", "readmitted_30d")
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._assignments = MergedTable(
+        self._winners = MergedTable(
             spark,
-            f"{folder}/assignments",
-            "encounter_id string, patient_nbr string, changed_at timestamp, update_id bigint, "
-            "readmitted_30d boolean, counts boolean, batch_id bigint",
-            merge=lambda rows: _latest(rows, "encounter_id", "patient_nbr"),
+            f"{folder}/winners",
+            "encounter_id string, changed_at timestamp, update_id bigint, patient_nbr string, readmitted_30d int",
+            merge=self._winner_per_encounter,
         )
         self._totals = MergedTable(
             spark,
             f"{folder}/patient_totals",
             "patient_nbr string, n_encounters bigint, n_readmitted_30d bigint, last_changed_at timestamp, "
             "batch_id bigint",
-            merge=lambda rows: _latest(rows, "patient_nbr"),
+            merge=self._latest_per_patient,
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return identified(stream).select(
-            "encounter_id", "patient_nbr", "changed_at", "update_id", is_readmitted_30d().alias("readmitted_30d")
-        )
+        flagged = identified(stream).withColumn("readmitted_30d", is_readmitted_30d().cast("int"))
+        return flagged.select("encounter_id", "changed_at", "update_id", *self._FIELDS)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        version = F.lit(batch_id).cast("bigint")
-        changes = materialize(self._reassignments(batch, batch_id).withColumn("batch_id", version), "assignments")
-        self._assignments.upsert(changes, batch_id)
-
-        affected = changes.select("patient_nbr").dropna().distinct()
-        held = self._assignments.read(batch_id, lambda rows: join_lookup(rows, affected, ["patient_nbr"], "left_semi"))
-        unchanged = join_shuffled(held, changes, ["encounter_id", "patient_nbr"], "left_anti")
-        counts = F.col("counts")
-        totals = unchanged.unionByName(changes).dropna(subset="patient_nbr").groupBy("patient_nbr").agg(
-            F.count_if(counts).alias("n_encounters"),
-            F.count_if(counts & F.col("readmitted_30d")).alias("n_readmitted_30d"),
-            F.max(F.when(counts, F.col("changed_at"))).alias("last_changed_at"),
-        )
-        self._totals.upsert(totals.withColumn("batch_id", version), batch_id)
+        leads = materialize(self._changes_of_lead(batch, batch_id), "leads")
+        self._winners.upsert(leads.select("encounter_id", "new.*"), batch_id)
+        totals = self._with_latest_changes_restored(self._adjusted_totals(leads, batch_id))
+        self._totals.upsert(totals.withColumn("batch_id", F.lit(batch_id).cast("bigint")), batch_id)
 
     def result(self) -> DataFrame:
         return self._totals.read().where(F.col("n_encounters") > 0).drop("batch_id")
 
-    def _reassignments(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """A counting row for each message that takes the lead, and a void one for a patient who loses by it."""
-        fields = ("patient_nbr", "readmitted_30d")
-        leaders = batch.groupBy("encounter_id").agg(winning(*fields).alias("new"))
-        stored = self._assignments.read(
-            batch_id, lambda rows: join_lookup(rows, leaders.select("encounter_id"), ["encounter_id"], "left_semi")
+    def _changes_of_lead(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The encounters that get a ``new`` winner, with the ``old`` one if they had any."""
+        contenders = materialize(batch.groupBy("encounter_id").agg(winning(*self._FIELDS).alias("new")), "contenders")
+        stored = self._winners.read(batch_id, narrow=lambda rows: _matching(rows, contenders, "encounter_id"))
+        holders = stored.select("encounter_id", F.struct("changed_at", "update_id", *self._FIELDS).alias("old"))
+        return join_shuffled(contenders, holders, ["encounter_id"]).where("old IS NULL OR new > old")
+
+    def _adjusted_totals(self, leads: DataFrame, batch_id: int) -> DataFrame:
+        """The affected patients' totals, with the latest change that each lost to another patient."""
+        added = leads.selectExpr(
+            "new.patient_nbr",
+            "1L AS n_encounters",
+            "new.readmitted_30d AS n_readmitted_30d",
+            "new.changed_at AS last_changed_at",
+        )
+        taken_back = leads.selectExpr(
+            "old.patient_nbr",
+            "-1L AS n_encounters",
+            "-old.readmitted_30d AS n_readmitted_30d",
+            "if(old.patient_nbr <=> new.patient_nbr, NULL, old.changed_at) AS lost_change",
         )
-        held = F.struct("changed_at", "update_id", *fields).alias("old")
-        holders = stored.where("counts").select("encounter_id", held)
-        new, old = F.col("new"), F.col("old")
-        overtaking = join_shuffled(leaders, holders, ["encounter_id"], "left").where(old.isNull() | (new > old))
-        moved = old.isNotNull() & ~old["patient_nbr"].eqNullSafe(new["patient_nbr"])
-        rows = F.array(new.withField("counts", F.lit(True)), F.when(moved, old.withField("counts", F.lit(False))))
-        return overtaking.select("encounter_id", F.inline(rows)).dropna(subset="counts")
-
-
-def _latest(rows: DataFrame, *key: str) -> DataFrame:
-    """Each key's row from the latest batch."""
-    return rows.groupBy(*key).agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+        entries = union_all([added, taken_back]).dropna(subset="patient_nbr")
+        stored = self._totals.read(batch_id, narrow=lambda rows: _matching(rows, entries, "patient_nbr"))
+        return union_all([entries, stored]).groupBy("patient_nbr").agg(
+            *measures.sums("n_encounters", "n_readmitted_30d"),
+            F.max("last_changed_at").alias("last_changed_at"),
+            F.max("lost_change").alias("lost_change"),
+        )
+
+    def _with_latest_changes_restored(self, adjusted: DataFrame) -> DataFrame:
+        totals = materialize(adjusted, "totals")
+        lost_latest = totals.where("lost_change = last_changed_at AND n_encounters > 0")
+        if lost_latest.isEmpty():
+            return totals.drop("lost_change")
+
+        def ever_held(rows: DataFrame) -> DataFrame:
+            return _matching(rows, _matching(rows, lost_latest, "patient_nbr"), "encounter_id")
+
+        still_held = _matching(self._winners.read(narrow=ever_held), lost_latest, "patient_nbr")
+        latest = still_held.groupBy("patient_nbr").agg(F.max("changed_at").alias("restored"))
+        restored = join_shuffled(totals, latest, ["patient_nbr"])
+        last_change = F.coalesce("restored", "last_changed_at")
+        return restored.withColumn("last_changed_at", last_change).drop("lost_change", "restored")
+
+    def _winner_per_encounter(self, rows: DataFrame) -> DataFrame:
+        return rows.groupBy("encounter_id").agg(winning(*self._FIELDS).alias("won")).select("encounter_id", "won.*")
+
+    @staticmethod
+    def _latest_per_patient(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("patient_nbr").agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+
+
+def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    return join_lookup(rows, wanted.select(key).distinct(), [key], "left_semi")
