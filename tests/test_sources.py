@@ -19,7 +19,7 @@ RAGGED = 'a,b,c\n1,x,y\n2,x\n3,x,y,z\n\n4,"p,q","r""s"\n5,?,""\n7, x ,None\n'
 def test_a_ragged_file_loads_the_same_rows_whatever_is_selected(spark, tmp_path):
     (tmp_path / "ragged.csv").write_text(RAGGED)
     delivery = Delivery.from_files(spark, str(tmp_path))
-    bronze = delivery.bronze(["a", "b", "c"])
+    bronze = delivery.bronze(delivery.column_names())
     assert tuples(bronze, "line_no", "a", "b", "c") == [
         (2, "1", "x", "y"), (3, "2", "x", None), (6, "4", "p,q", 'r"s'), (7, "5", None, None), (8, "7", " x ", None),
     ]
@@ -81,6 +81,13 @@ def test_ingestion_replaces_bronze_keeps_unknown_columns_and_reports_as_json(spa
     ]
 
 
+def test_columns_are_discovered_across_files_unless_they_are_absurdly_many(spark):
+    delivery = Delivery(frame(spark, "extract_lines", numbered_lines({1: ["Race,Bed/Room"], 2: ["race,age,x"]})))
+    assert delivery.column_names() == ["race", "age", "bed_room", "x"]
+    with pytest.raises(ValueError, match="may have no header"):
+        delivery.column_names(at_most=3)
+
+
 def test_lines_are_parsed_without_a_shuffle(spark):
     plan = plan_of(Delivery(frame(spark, "extract_lines", numbered_lines({1: ["race", "Asian"]}))).bronze())
     assert "hashpartitioning" not in plan and "Python" not in plan

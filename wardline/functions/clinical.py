@@ -81,7 +81,7 @@ def dose_changed(drugs: Iterable[str] = DRUG_COLUMNS) -> Column:
 
 
 def all_doses_known() -> Column:
-    """Whether every drug has a readable status. If not, the two figures above may be too low."""
+    """Whether every drug has a readable status. If not, a drug given or a dose changed may have been missed."""
     return F.size(F.array_except(_notable_doses(DRUG_COLUMNS), literal_array(DOSE_STATUSES))) == 0
 
 

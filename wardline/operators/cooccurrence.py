@@ -7,6 +7,8 @@ from wardline.operators.joins import join_lookup
 from wardline.session import shuffle_partitions
 from wardline.storage import materialize
 
+_MASK_BITS = 63
+
 
 def frequent_pairs(memberships: DataFrame, min_groups: int, tile_size: int = 128) -> DataFrame:
     """The pairs ``item_a < item_b`` found in at least ``min_groups`` groups, with ``n_both``, ``n_a``, ``n_b``.
@@ -19,16 +21,13 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_size: int = 128
       listed. Each item carries a bit per such group, and the bits that two items share are added to the count;
     * other groups are cut into tiles of ``tile_size`` items, so no row or task expands a whole wide group.
     """
-    sizes = memberships.groupBy("group").count()
-    widest = [row.group for row in sizes.sort(F.desc("count"), "group").take(min(min_groups - 1, 63))]
-    bit = F.array_position(F.lit(widest).cast(f"array<{dict(memberships.dtypes)['group']}>"), F.col("group"))
-    marked = memberships.withColumn("bit", bit.cast("int"))
+    marked = _rank_widest(memberships, min(min_groups - 1, _MASK_BITS))
     items = marked.groupBy("item").agg(
-        F.count("*").alias("n"), F.bit_or(F.expr("if(bit > 0, shiftleft(1L, bit - 1), 0)")).alias("wide")
+        F.count("*").alias("n"), F.bit_or(F.expr("if(rank > 0, shiftleft(1L, rank - 1), 0)")).alias("wide")
     )
     items = materialize(items.where(F.col("n") >= min_groups), "frequent-items")
 
-    listed = join_lookup(marked.where(F.col("bit") == 0), items.select("item"), ["item"], "left_semi")
+    listed = join_lookup(marked.where(F.col("rank") == 0), items.select("item"), ["item"], "left_semi")
     pairs = _count_pairs(listed, tile_size)
     for end in ("a", "b"):
         pairs = join_lookup(pairs, items.toDF(f"item_{end}", f"n_{end}", f"wide_{end}"), [f"item_{end}"], "inner")
@@ -36,6 +35,13 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_size: int = 128
     return pairs.select("item_a", "item_b", n_both.alias("n_both"), "n_a", "n_b").where(F.col("n_both") >= min_groups)
 
 
+def _rank_widest(memberships: DataFrame, n_groups: int) -> DataFrame:
+    """Add ``rank``: 1 to ``n_groups`` on the rows of the groups with the most items, and 0 on all others."""
+    widest = memberships.groupBy("group").count().sort(F.desc("count"), "group").take(n_groups)
+    ranks = (F.when(F.col("group") == row.group, rank) for rank, row in enumerate(widest, start=1))
+    return memberships.withColumn("rank", F.coalesce(*ranks, F.lit(0)))
+
+
 def _count_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
     """Count pairs inside each tile where it is built, and pairs across two tiles in any task that is free."""
     place = F.row_number().over(Window.partitionBy("group").orderBy("item")) - 1
@@ -51,7 +57,7 @@ def _count_pairs(memberships: DataFrame, tile_size: int) -> DataFrame:
     earlier = tiles.where(F.size("items") == tile_size)
     later = tiles.where(F.col("tile") > 0).toDF("group", "later_tile", "later_items")
     across = (
-        earlier.join(later, "group")
+        earlier.join(later.hint("merge"), "group")
         .where(F.col("tile") < F.col("later_tile"))
         .repartition(shuffle_partitions(memberships.sparkSession), "group", "tile", "later_tile")
         .select(F.explode("items").alias("item_a"), "later_items")

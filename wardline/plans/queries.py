@@ -10,7 +10,10 @@ from wardline.plans.refresh import Refresh, TableInputs, run_all
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace bronze, silver and all reports from the raw files; returns the load's figures as one row."""
+    """Replace bronze, silver and all reports from the raw files; returns the load's figures as one row.
+
+    For CSV and mapping files on disk, give the same ``Refresh`` a ``FileInputs``, as ``wardline refresh`` does.
+    """
     return run_all(Refresh(spark, TableInputs(data_dir), Layout.at(spark, output_dir)))
 
 

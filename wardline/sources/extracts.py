@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wardline.errors import UsageError
 from wardline.functions.csv import count_fields, is_blank, split_fields, without_byte_order_mark
 from wardline.functions.text import MISSING_MARKERS, literal_array, quoted, snake_case, sql_null_if_in
 from wardline.operators.joins import join_lookup
@@ -68,6 +69,14 @@ class Delivery:
         lines = read_lines(spark, path, encoding)
         return cls(join_continued_lines(lines) if multiline else lines)
 
+    def column_names(self, at_most: int = 2_000) -> list[str]:
+        """Every snake-case name in the headers, in header order, to load files whose columns are not known."""
+        fields = self.headers.select(F.posexplode("column_names").alias("place", "name"))
+        names = fields.groupBy("name").agg(F.min("place").alias("place")).sort("place", "name").take(at_most + 1)
+        if len(names) > at_most:
+            raise UsageError(f"The headers name over {at_most} columns; some files may have no header")
+        return [row.name for row in names]
+
     def loadable_lines(self) -> DataFrame:
         """The lines that become rows, with their number of fields."""
         return self._measured_lines().where(_is_loaded()).select("file_id", "line_no", "n_fields", "line_text")

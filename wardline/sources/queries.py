@@ -10,7 +10,11 @@ from wardline.sources.tables import read_bronze, read_extract_lines, read_mappin
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load the raw files into bronze and write the ingestion report; returns bronze's known columns."""
+    """Load the raw files into bronze and write the ingestion report; returns bronze's known columns.
+
+    The files are those of the ``extract_lines`` table. For CSV files on disk, in any encoding, pass
+    ``Delivery.from_files`` to the same ``extracts.ingest``.
+    """
     layout = Layout.at(spark, output_dir)
     delivery = Delivery(read_extract_lines(spark, data_dir))
     return extracts.ingest(delivery, layout.bronze, layout.ingestion_report).drop("extra_fields")
