@@ -92,12 +92,12 @@ def test_odds_ratios_maximise_the_likelihood(spark, request, data):
 
     found = queries.readmission_odds_ratios(spark, data_dir).collect()
     expected = dict(zip((*PREDICTORS, "intercept"), np.exp(coefficients)))
-    assert {row.term: row.odds_ratio for row in found} == pytest.approx(expected, rel=1e-6)
+    assert {row.term: row.odds_ratio for row in found} == pytest.approx(expected, rel=1e-9)
     assert {row.n_rows for row in found} == {len(rows)}
 
 
-@pytest.mark.parametrize("outcomes", [[], ["NO", "NO"], ["NO", "<30"]])
-def test_odds_ratios_list_every_term_even_without_a_maximum(spark, outcomes):
+@pytest.mark.parametrize("outcomes", [[], ["<30"], ["NO", "NO"], ["NO", "<30"], ["NO", "<30", "NO"]])
+def test_odds_ratios_list_every_term_even_without_a_unique_maximum(spark, outcomes):
     rows = [encounter(**dict.fromkeys(COUNT_PREDICTORS, str(n)), readmitted=label) for n, label in enumerate(outcomes)]
     assert tuples(odds_ratios(frame(spark, "encounters", rows)), "n_rows") == [(len(rows),)] * 7
 

@@ -1,10 +1,13 @@
 """Each stream gets its input out of order, over several batches and runs, and crashes on the way."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, january, message, run_sql, tuples, write_extract_files, write_rows
+from wardline import cli
 from wardline.statements import complete, statement
 from wardline.streaming import feed, landing, merged_table
 from wardline.streaming.merged_table import MergedTable
@@ -89,6 +92,17 @@ def test_each_landed_file_is_loaded_exactly_once(spark, awkward_data, tmp_path,
     assert_same_rows(bronze, run_sql(statement("bronze_ingest"), awkward_data))
 
 
+def test_the_command_line_loads_a_file_that_is_far_older_than_the_last(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    for name, modified in (("new", january(20)), ("delayed", january(1))):
+        file = tmp_path / f"landing/{name}.csv"
+        file.write_text(f"race\n{name} \xe9\n", "latin-1")
+        os.utime(file, (modified.timestamp(),) * 2)
+        cli.main(["stream", "bronze", f"--source={file.parent}", f"--output={tmp_path}", "--encoding=latin-1"])
+    bronze = landing.BronzeIngest(spark, str(tmp_path / "live/bronze")).bronze()
+    assert tuples(bronze, "race") == [("delayed \xe9",), ("new \xe9",)]
+
+
 @pytest.fixture
 def counters(spark, tmp_path):
     def add_up(rows):

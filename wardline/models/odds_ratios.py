@@ -1,7 +1,7 @@
 """The adjusted effect of prior visits, the stay itself and insulin changes on 30-day readmission."""
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,6 +34,7 @@ def odds_ratios(bronze: DataFrame) -> DataFrame:
 
 
 def _fit(patterns: DataFrame) -> list[float]:
+    """Newton's method, which reaches the maximum to ten digits in a handful of passes."""
     assembled = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(patterns)
-    model = LogisticRegression(family="binomial", weightCol="count", maxIter=200, tol=1e-15).fit(assembled)
+    model = GeneralizedLinearRegression(family="binomial", weightCol="count", maxIter=50, tol=1e-10).fit(assembled)
     return [*model.coefficients.toArray().tolist(), model.intercept]
