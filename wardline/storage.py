@@ -84,10 +84,14 @@ def stored_bytes(spark: SparkSession, folder: str) -> int:
 
 def write_note(spark: SparkSession, file: str, text: str) -> None:
     """Write or replace a small bookkeeping file."""
+    write_file(spark, file, text.encode())
+
+
+def write_file(spark: SparkSession, file: str, contents: bytes) -> None:
     file_system, path = _locate(spark, file)
     stream = file_system.create(path, True)
     try:
-        stream.write(text.encode())
+        stream.write(contents)
     finally:
         stream.close()
 
