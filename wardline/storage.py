@@ -20,6 +20,11 @@ class OwnFolder:
         self.path = f"{parent}/{name}-{uuid.uuid4().hex}"
         self._file_system, self._hadoop_path = _locate(spark, self.path)
 
+    def create(self) -> str:
+        """Make the folder, for tasks that write their own files. Returns its full URI."""
+        self._file_system.mkdirs(self._hadoop_path)
+        return self._file_system.makeQualified(self._hadoop_path).toUri().toASCIIString()
+
     def remove(self) -> None:
         self._file_system.cancelDeleteOnExit(self._hadoop_path)
         self._file_system.delete(self._hadoop_path, True)
