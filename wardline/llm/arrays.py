@@ -23,6 +23,10 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def shard_of(hashes: np.ndarray, n_shards: int) -> np.ndarray:
+    return (hashes % np.uint64(n_shards)).view(np.int64)
+
+
 def bounds_of(lengths: np.ndarray) -> np.ndarray:
     bounds = np.zeros(len(lengths) + 1, np.int64)
     np.cumsum(lengths, out=bounds[1:])
@@ -67,10 +71,16 @@ def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
 
 
-def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The starts and ends of the longest intervals in which all flags are set."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
+def true_runs(flags: np.ndarray, *groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and ends of the longest intervals in which all flags are set and no group changes."""
+    bounds = equal_runs(flags, *groups)
+    chosen = flags[bounds[:-1]]
+    return bounds[:-1][chosen], bounds[1:][chosen]
+
+
+def first_places(codes: np.ndarray) -> np.ndarray:
+    """Where each code first occurs, for codes that were given out in order of appearance."""
+    return np.flatnonzero(changes(np.maximum.accumulate(codes)))
 
 
 def stable_order(*columns: np.ndarray) -> np.ndarray:

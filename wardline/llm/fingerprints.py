@@ -49,9 +49,8 @@ def likeness(first: Column, second: Column) -> Column:
 def sample_terms(terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, n_samples: int) -> np.ndarray:
     """For each bag of term hashes with positive weights, a row of 32-bit samples; zeros for an empty bag."""
     # A term draws the same numbers in every bag, so each distinct pair of term and weight is worked out once.
-    codes, distinct = pd.factorize(terms ^ arrays.mix(weights.astype(np.float64).view(np.uint64)))
-    example = np.empty(len(distinct), np.int64)
-    example[codes] = np.arange(len(codes))
+    codes, _ = pd.factorize(terms ^ arrays.mix(weights.astype(np.float64).view(np.uint64)))
+    example = arrays.first_places(codes)
     terms, log_weights = terms[example], np.log(weights[example]).astype(np.float32)
 
     samples = np.empty((len(bounds) - 1, n_samples), np.uint32)

@@ -3,11 +3,18 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardline.llm import packing, token_counts, top_k
+from wardline.llm import packing, personal_data, sentence_pieces, token_counts, top_k
+from wardline.llm.jaccard_join import JaccardJoin
 from wardline.llm.language_id import LanguageProfiles, with_languages
+from wardline.llm.language_model import NgramModel
+from wardline.llm.personal_data_examples import made_up_examples
+from wardline.llm.piece_transducer import PieceTransducer
+from wardline.llm.substring_dedup import remove_repeated_passages
 from wardline.llm.token_ids import TextEncoder, tokenizer_file
+from wardline.llm.vocabulary import Vocabulary
 from wardline.sources.tables import table_path
 
+SENTENCEPIECE_MODEL = "piece_bpe_32k.model"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 PACKING_TOKENIZER = "word_bpe_49k.json"
 SEQUENCE_TOKENS = 4096
@@ -18,6 +25,30 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's SentencePiece ids, and whether decoding them gives its text back."""
+    transducer = PieceTransducer.from_file(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
+    encoded = sentence_pieces.with_piece_ids(read_documents(spark, data_dir), transducer)
+    return sentence_pieces.with_decoded_text(encoded, transducer).select(
+        "doc_id",
+        "ids",
+        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
+        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
+    )
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and the number of documents whose shingles are 0.8 or more alike."""
+    return JaccardJoin().with_classes(read_documents(spark, data_dir)).select("doc_id", "class_id", "n_links")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each document loses to runs of 13 words that an earlier one holds, with a digest of the words that stay."""
+    cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"), window=13)
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[ \x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"), "removed")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's languages, learnt from four fifths of the labels so that the rest can measure accuracy."""
     docs = read_documents(spark, data_dir).withColumn("held_out", _in_fifth(0))
@@ -31,12 +62,38 @@ def token_length_histogram(spark: SparkSession, data_dir: str, tokenizer_dir: st
     return token_counts.length_histogram(read_documents(spark, data_dir), encoder)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under unigram and trigram models of four fifths of the corpus."""
+    docs = read_documents(spark, data_dir).select("doc_id", "text", _in_fifth(1).alias("held_out"))
+    vocabulary = Vocabulary.fit(docs.where(~F.col("held_out")))
+    encoded = vocabulary.encode(docs)
+    scored = NgramModel.fit(encoded.where(~F.col("held_out")), vocabulary).score(encoded)
+    train_tokens = F.lit(vocabulary.totals.n_tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product."""
     vectors = top_k.quantise(spark.read.parquet(table_path(data_dir, "embeddings")))
     return top_k.top_k_by_inner_product(vectors.where(F.col("vec_id") % 100 == 0), vectors, k=10)
 
 
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds personal data, with counts and a digest of what the strict patterns verify."""
+    tagger = personal_data.fit_tagger(made_up_examples(spark))
+    found = personal_data.with_personal_data(read_documents(spark, data_dir), tagger)
+    verified = F.filter("spans", lambda span: span["by_pattern"])
+
+    def count(kind: str) -> Column:
+        return F.array_size(F.filter(verified, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    digest = F.sha2(joined(verified), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, personal_data.PATTERN_KINDS), digest, joined(F.col("spans")).alias("spans"))
+
+
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens."""
     return packing_plan(read_documents(spark, data_dir), tokenizer_dir)

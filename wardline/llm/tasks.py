@@ -16,12 +16,13 @@ from pyspark.sql import functions as F
 
 from wardline.llm import arrays
 from wardline.session import Setting
-from wardline.storage import OwnFolder, shared_folder, write_file
+from wardline.storage import OwnFolder, materialize, shared_folder, write_file
 
 # Python works on about this many bytes of text at once, and needs some 50 times as much memory for them.
 BLOCK_BYTES = Setting("spark.wardline.llm.blockBytes", 4 * 1024 * 1024)
 
 _ROW_OVERHEAD_BYTES = 64
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = WeakSet()
 
 
@@ -42,6 +43,17 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def materialize_and_release(table: DataFrame, purpose: str) -> DataFrame:
+    """Store a table, and free the disk of its shuffles at once instead of at the next garbage collection."""
+    settings = table.sparkSession.conf
+    before = settings.get(_RELEASE_SHUFFLES)
+    settings.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(table, purpose)
+    finally:
+        settings.set(_RELEASE_SHUFFLES, before)
+
+
 def batches(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive rows with about ``limit`` bytes of text together. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES

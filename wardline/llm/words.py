@@ -70,8 +70,8 @@ class Words:
 
     def passages(self, first: np.ndarray, end: np.ndarray) -> pa.Array:
         """The bytes from word ``first`` up to, but without, word ``end``."""
-        lengths = self.ends[end - 1] - self.starts[first]
-        return arrays.to_binaries(self.data[arrays.ranges(self.starts[first], lengths)], arrays.bounds_of(lengths))
+        data, spans = self.data.tobytes(), map(slice, self.starts[first].tolist(), self.ends[end - 1].tolist())
+        return pa.array([data[span] for span in spans], pa.binary())
 
 
 class SpacedWords:
