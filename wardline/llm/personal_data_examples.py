@@ -43,12 +43,14 @@ _HARMLESS_FORMATS = (
 )
 _FILLER_FORMATS = ("w", "w", "w", "w", "w,", "w.", "Aw", "Aw:", "AAA", "-")
 _PARTS_PER_TEXT = 4
+_SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+_SCHEMA = pa.schema([("text", pa.string()), ("spans", pa.list_(_SPAN))])
 
 
 def made_up_examples(spark: SparkSession, n_texts: int = 600, seed: int = 0) -> DataFrame:
     """Short texts with their ``spans``, in which personal data stands among words and harmless numbers."""
     rng = random.Random(seed)
-    return spark.createDataFrame(pa.Table.from_pylist([_example(rng) for _ in range(n_texts)]))
+    return spark.createDataFrame(pa.Table.from_pylist([_example(rng) for _ in range(n_texts)], _SCHEMA))
 
 
 def _example(rng: random.Random) -> dict:

@@ -19,6 +19,7 @@ from wardline.llm.words import WHITE_SPACE, Words
 
 _SEPARATORS = WHITE_SPACE + b"!\"#$%&'*,;<=>?[\\]^`{|}~"
 _TRAILING_PUNCTUATION = "-./:_"
+_AREA_CODE = re.compile(r"\(\+?9{1,5}\)")
 _LOWER_CASE = string.ascii_lowercase.encode() + bytes(range(0x80, 0x100))
 _SHAPE_OF_BYTE = bytes.maketrans(
     _LOWER_CASE + (string.ascii_uppercase + string.digits).encode(), b"a" * len(_LOWER_CASE) + b"A" * 26 + b"9" * 10
@@ -139,9 +140,10 @@ def _stretches(
 
 
 def _core(shape: str) -> tuple[int, int]:
-    """Where a token starts and ends once closing punctuation and an unmatched bracket are left off."""
-    trimmed = shape.rstrip(_TRAILING_PUNCTUATION + ("" if "(" in shape else ")")) or shape
-    return int(len(trimmed) > 1 and trimmed[0] == "(" and ")" not in trimmed), len(trimmed)
+    """Where a token starts and ends without closing punctuation, and without brackets unless they hold an area code."""
+    brackets = "" if _AREA_CODE.search(shape) else "()"
+    trimmed = shape.rstrip(_TRAILING_PUNCTUATION + brackets)
+    return (len(trimmed) - len(trimmed.lstrip(brackets)), len(trimmed)) if trimmed else (0, len(shape))
 
 
 def _feature_names(shape: str) -> list[str]:
