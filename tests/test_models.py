@@ -1,16 +1,18 @@
 import json
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, encounter, frame, only_file, run_sql, tuples
 from wardline.models import queries
-from wardline.models.communities import code_communities
+from wardline.models.communities import code_communities, propagate_labels
 from wardline.models.odds_ratios import COUNT_PREDICTORS, PREDICTORS, odds_ratios
 from wardline.models.predictors import ExpectedStay, ReadmissionRisk
 from wardline.models.segments import FEATURES, SEGMENT_COUNTS, segment_patients
 from wardline.models.unusual import unusual_scores
+from wardline.operators.clustering import settle_clusters
 from wardline.sources.tables import read_bronze
 from wardline.statements import complete
 
@@ -102,6 +104,18 @@ def test_odds_ratios_list_every_term_even_without_a_unique_maximum(spark, outcom
     assert tuples(odds_ratios(frame(spark, "encounters", rows)), "n_rows") == [(len(rows),)] * 7
 
 
+def test_one_absurd_count_does_not_stop_the_fit_short_of_the_maximum(spark, small_data):
+    def ratios(*outcomes):
+        absurd = encounter(**dict.fromkeys(COUNT_PREDICTORS, "1")) | {"number_inpatient": str(10**15)}
+        added = frame(spark, "encounters", [absurd | {"readmitted": outcome} for outcome in outcomes]).coalesce(1)
+        return dict(tuples(odds_ratios(read_bronze(spark, small_data).unionByName(added)), "term", "odds_ratio"))
+
+    # A readmitted row is fitted perfectly by any positive coefficient; one that was not forces it to zero.
+    usual = ratios()
+    assert usual["number_inpatient"] > 1.1 and ratios("<30") == pytest.approx(usual, rel=1e-9)
+    assert ratios("NO")["number_inpatient"] == pytest.approx(1, rel=1e-9)
+
+
 def squared_distances(points, segments):
     centres = np.array([points[segments == segment].mean(axis=0) for segment in np.unique(segments)])
     return ((points[:, None] - centres) ** 2).sum(axis=2)
@@ -144,6 +158,44 @@ def test_each_of_a_few_distinct_profiles_gets_its_own_segment(spark, tmp_path, n
     assert sorted(segment for _, segment in pairs) == list(range(n_profiles))
 
 
+def test_one_absurd_count_does_not_merge_the_other_patients(spark, tmp_path):
+    stays = ["1", "2", "3", "4", "5", "9" * 18]
+    rows = [encounter(patient_nbr=days, **dict.fromkeys(SEGMENT_COUNTS, "1")) | {"time_in_hospital": days} for days in stays]
+    assert set(tuples(segment_patients(frame(spark, "encounters", rows), str(tmp_path)), "segment")) == set(zip(range(5)))
+
+
+def test_a_cluster_that_falls_empty_starts_again(spark):
+    points = spark.createDataFrame([(x,) for x in (0.0, 1.0, 10.0, 11.0, 30.0)], "x double").coalesce(1)
+    cluster = settle_clusters(points, ["x"], np.ones(1), np.array([[0.0], [500.0], [900.0]]))
+    assert tuples(points.select("x", cluster)) == [(0, 0), (1, 0), (10, 2), (11, 2), (30, 1)]
+
+
+def labels_of(spark, edges):
+    rows = [*edges, *((b, a, weight) for a, b, weight in edges)]
+    return dict(tuples(propagate_labels(spark.createDataFrame(rows, "code int, other int, weight long").coalesce(1))))
+
+
+def is_settled(labels, edges):
+    around = {code: [(a + b - code, weight) for a, b, weight in edges if code in (a, b)] for code in labels}
+    for code, links in around.items():
+        votes = Counter({labels[code]: max(weight for _, weight in links)})
+        for other, weight in links:
+            votes[labels[other]] += weight
+        if min(votes, key=lambda label: (-votes[label], label)) != labels[code]:
+            return False
+    return True
+
+
+def test_a_label_travels_as_many_passes_as_it_needs(spark):
+    chain = [(code, code + 1, 1) for code in range(23)]
+    assert labels_of(spark, chain) == dict.fromkeys(range(24), 0)
+
+
+def test_groups_that_would_swap_labels_for_ever_settle(spark):
+    edges = [(a, b, 2 if a == 0 or b == 5 else 1) for a in range(5) for b in range(5, 10) if (a, b) != (0, 5)]
+    assert is_settled(labels_of(spark, edges), edges)
+
+
 def test_planted_communities_are_found_through_noise(spark):
     rng = random.Random(6)
     families = [[f"{hundred}{n:02}" for n in range(8)] for hundred in range(1, 6)]
@@ -177,3 +229,19 @@ def test_implausible_combinations_score_highest_and_rare_values_do_not(spark):
     assert set(scores.score.nlargest(2).index) == {"rushed", "contradictory"}
     assert scores.worst_pair["rushed"] == "time_in_hospital|num_medications"
     assert scores.score["merely rare"] < 1 and scores.score["merely misspelt"] < 1
+
+
+def test_clashes_among_further_diagnoses_and_rarely_given_drugs_are_found(spark):
+    rng = random.Random(8)
+
+    def stay(name):
+        code, alternatives = rng.choice(["410", "480", "530"]), [("glipizide", "glyburide"), ("acarbose", "miglitol")]
+        drugs = {rng.choice(either): rng.choice(["No", "Steady"]) for either in alternatives}
+        return encounter(encounter_id=name, diag_2=code, diag_3=code, **drugs)
+
+    rows = [stay("usual") for _ in range(2_000)] + [
+        stay("diagnoses") | {"diag_2": "410", "diag_3": "530"},
+        encounter(encounter_id="drugs", glipizide="Steady", glyburide="Steady"),
+    ]
+    worst = unusual_scores(frame(spark, "encounters", rows)).toPandas().nlargest(2, "score")
+    assert dict(zip(worst.encounter_id, worst.worst_pair)) == {"diagnoses": "diag_2|diag_3", "drugs": "glipizide|glyburide"}

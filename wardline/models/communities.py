@@ -4,7 +4,6 @@ Two codes are linked when they share clearly more stays than chance would give.
 the unit: a stay has at most three codes, and a placeholder patient does not tie every code to every other.
 """
 
-import logging
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -15,10 +14,8 @@ from wardline.operators.joins import join_lookup
 from wardline.schema import DIAGNOSIS_COLUMNS
 from wardline.storage import materialize
 
-log = logging.getLogger(__name__)
 
-
-def code_communities(bronze: DataFrame, min_stays: int = 3, min_z: float = 3.0, max_passes: int = 20) -> DataFrame:
+def code_communities(bronze: DataFrame, min_stays: int = 3, min_z: float = 3.0) -> DataFrame:
     """One row per code: its ``community``, named after that community's commonest code, and how well it fits.
 
     ``n_links`` counts the code's links, and ``cohesion`` is the share of their weight that stays inside the
@@ -30,7 +27,7 @@ def code_communities(bronze: DataFrame, min_stays: int = 3, min_z: float = 3.0,
     codes = baskets.select(F.explode("codes").alias("code"), "count").groupBy("code").agg(F.sum("count").alias("n"))
     codes = materialize(codes, "codes")
     links = materialize(_links(baskets, codes, min_stays, min_z), "code-links")
-    labels = _propagate(links, max_passes)
+    labels = propagate_labels(links)
 
     members = codes.join(_cohesion(links, labels), "code", "left").withColumn("label", F.coalesce("label", "code"))
     members = materialize(members, "members")
@@ -55,7 +52,7 @@ def _links(baskets: DataFrame, codes: DataFrame, min_stays: int, min_z: float) -
         for i, j in combinations(range(len(DIAGNOSIS_COLUMNS)), 2)
     ]
     pairs = baskets.select(F.inline(F.array(*ends)), "count").dropna().groupBy("a", "b").agg(F.sum("count").alias("n"))
-    pairs = pairs.where(F.col("n") >= min_stays)
+    pairs = materialize(pairs.where(F.col("n") >= min_stays), "code-pairs")
     for end in ("a", "b"):
         pairs = join_lookup(pairs, codes.toDF(end, f"n_{end}"), [end], "inner")
     n_coded_stays = baskets.where(F.size("codes") > 0).agg(F.sum("count")).scalar()
@@ -65,28 +62,40 @@ def _links(baskets: DataFrame, codes: DataFrame, min_stays: int, min_z: float) -
     return strong.selectExpr("stack(2, a, b, b, a) AS (code, other)", "weight")
 
 
-def _propagate(links: DataFrame, max_passes: int) -> DataFrame:
-    """Weighted label propagation: each code repeatedly takes the label with the most weight around it.
+def propagate_labels(links: DataFrame) -> DataFrame:
+    """Weighted label propagation: each code takes the label with the most weight around it, until none changes.
 
-    A code votes for its own label as strongly as its strongest link does, and ties go to the smaller label.
-    This keeps two linked codes from swapping labels for ever.
+    A code votes for its own label as strongly as its strongest link does, and ties go to the smaller label. All codes
+    move at once, which can make groups swap labels for ever. Once a state recurs, linked codes therefore take turns.
+    Every move then adds to the weight inside communities or lowers a label, so the passes must come to an end.
     """
     own_votes = links.groupBy("code").agg(F.col("code").alias("other"), F.max("weight").alias("weight"))
     voters = materialize(links.unionByName(own_votes), "voters")
-    votes = voters.withColumn("label", F.col("other"))
-    for _ in range(max_passes):
+    votes, states, take_turns = voters.withColumn("label", F.col("other")), set(), False
+    moves = F.col("label") != F.col("held")
+    while True:
         tallies = votes.groupBy("code", "label").agg(
             F.sum("weight").alias("weight"), F.max(F.col("code") == F.col("other")).alias("is_own")
         )
-        chosen = F.min(F.struct(-F.col("weight"), "label", "is_own"))
-        labels = tallies.groupBy("code").agg(chosen["label"].alias("label"), chosen["is_own"].alias("is_settled"))
-        labels = materialize(labels, "labels")
-        if labels.where(~F.col("is_settled")).isEmpty():
-            break
-        votes = join_lookup(voters, labels.select(F.col("code").alias("other"), "label"), ["other"], "inner")
-    else:
-        log.warning("Some codes were still changing community after %d passes", max_passes)
-    return labels.drop("is_settled")
+        chosen, held = F.min_by("label", F.struct(-F.col("weight"), "label")), F.max_by("label", "is_own")
+        choices = materialize(tallies.groupBy("code").agg(chosen.alias("label"), held.alias("held")), "labels")
+        n_moving, state = choices.agg(F.count_if(moves), F.bit_xor(F.xxhash64("code", "label"))).first()
+        if not n_moving:
+            return choices.drop("held")
+        take_turns = take_turns or state in states
+        states.add(state)
+        if take_turns:
+            choices = _hold_back(choices, choices.where(moves), links)
+        votes = join_lookup(voters, choices.select(F.col("code").alias("other"), "label"), ["other"], "inner")
+
+
+def _hold_back(choices: DataFrame, moving: DataFrame, links: DataFrame) -> DataFrame:
+    """Let a code keep its label if a linked code that is ahead of it, in the order of their hashes, wants to move."""
+    own, other = (F.struct(F.xxhash64(name).alias("hash"), F.col(name).alias("name")) for name in ("code", "other"))
+    behind = join_lookup(links.where(other < own), moving.select(F.col("code").alias("other")), ["other"], "left_semi")
+    waiting = materialize(behind.select("code", F.lit(True).alias("waits")).distinct(), "waiting")
+    label = F.when(F.col("waits"), F.col("held")).otherwise(F.col("label"))
+    return materialize(join_lookup(choices, waiting, ["code"]).select("code", label.alias("label")), "labels")
 
 
 def _cohesion(links: DataFrame, labels: DataFrame) -> DataFrame:

@@ -1,23 +1,35 @@
 """The adjusted effect of prior visits, the stay itself and insulin changes on 30-day readmission."""
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+import logging
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
 from wardline.functions.numbers import read_counts, total
+from wardline.functions.text import literal_array
 from wardline.storage import materialize
 
+log = logging.getLogger(__name__)
+
 COUNT_PREDICTORS = ("time_in_hospital", "num_medications", "number_emergency", "number_inpatient", "number_diagnoses")
 PREDICTORS = (*COUNT_PREDICTORS, "insulin_changed")
 
+_TERMS = (*PREDICTORS, "intercept")
+# The gradient has vanished when the rows' pulls on every coefficient cancel to this share of their sum.
+_FLAT = 1e-11
+_ROUNDING = 1e-13
+# Wide enough for a row that holds the largest count there is.
+_STEP_MULTIPLES = [4.0**power for power in range(-34, 9)]
+
 
 def odds_ratios(bronze: DataFrame) -> DataFrame:
     """The odds ratio per unit of each predictor, and the base odds, from a plain logistic regression.
 
     Rows with an unknown outcome or count are left out. Equal rows are fitted as one weighted row, which gives
     the same likelihood, so the iterations run over the distinct patterns and the encounters are read once.
+    The ratios are null if the likelihood has no single finite maximum.
     """
     rows = read_counts(bronze, COUNT_PREDICTORS).select(
         *COUNT_PREDICTORS,
@@ -25,16 +37,65 @@ def odds_ratios(bronze: DataFrame) -> DataFrame:
         clinical.readmitted_30d_flag().alias("label"),
     )
     patterns = materialize(rows.groupBy(*rows.columns).count().dropna(), "patterns")
-    coefficients = [None] * (len(PREDICTORS) + 1) if patterns.isEmpty() else _fit(patterns)
+    if (coefficients := _fit(patterns)) is None:
+        log.warning("No odds ratios: a predictor is constant, follows from the others, or decides the outcome")
+        coefficients = [None] * len(_TERMS)
     terms = [
         F.struct(F.lit(term).alias("term"), F.exp(F.lit(coefficient)).alias("odds_ratio"))
-        for term, coefficient in zip((*PREDICTORS, "intercept"), coefficients)
+        for term, coefficient in zip(_TERMS, coefficients)
     ]
     return patterns.agg(total("count").alias("n_rows")).select(F.inline(F.array(*terms)), "n_rows")
 
 
-def _fit(patterns: DataFrame) -> list[float]:
-    """Newton's method, which reaches the maximum to ten digits in a handful of passes."""
-    assembled = VectorAssembler(inputCols=list(PREDICTORS), outputCol="features").transform(patterns)
-    model = GeneralizedLinearRegression(family="binomial", weightCol="count", maxIter=50, tol=1e-10).fit(assembled)
-    return [*model.coefficients.toArray().tolist(), model.intercept]
+def _fit(patterns: DataFrame) -> list[float] | None:
+    """Newton's method with a line search, until the gradient vanishes.
+
+    A test on the size of the step would stop too early: one huge count makes steps tiny long before the maximum.
+    Without a finite maximum, the search runs off until the curvature is gone or no step helps.
+    """
+    sign = F.col("label") * 2.0 - 1
+    signed = patterns.select("count", *((sign * F.col(name)).alias(name) for name in PREDICTORS), sign.alias("intercept"))
+    coefficients, visited = np.zeros(len(_TERMS)), set()
+    while coefficients.tobytes() not in visited:
+        visited.add(coefficients.tobytes())
+        gradient, pulls, curvature = _derivatives(signed, coefficients)
+        units = np.sqrt(curvature.diagonal())
+        if not (units > 0).all() or np.linalg.cond(scaled := curvature / units / units[:, None]) > 1 / _ROUNDING:
+            break
+        step = np.linalg.solve(scaled, gradient / units) / units
+        if (np.abs(gradient) <= _FLAT * pulls).all():
+            return (coefficients + step).tolist()
+        coefficients = coefficients + step * _best_multiple(signed, coefficients, step)
+    return None
+
+
+def _margin(coefficients: np.ndarray) -> Column:
+    """A row's log-odds for its own outcome. One array literal lets all passes share their generated code."""
+    values = literal_array(coefficients.tolist())
+    return F.aggregate(F.zip_with(F.array(*_TERMS), values, lambda x, value: x * value), F.lit(0.0), lambda a, b: a + b)
+
+
+def _derivatives(signed: DataFrame, coefficients: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The log-likelihood's gradient, the sum of its terms' sizes, and the negative of its Hessian."""
+    residual = F.col("count") / (1 + F.exp("margin"))
+    rows = signed.withColumn("margin", _margin(coefficients))
+    rows = rows.withColumns({"residual": residual, "variance": residual / (1 + F.exp(-F.col("margin")))})
+    sums = (
+        [f"residual * {term}" for term in _TERMS],
+        [f"abs(residual * {term})" for term in _TERMS],
+        [f"variance * ({first} * {second})" for first in _TERMS for second in _TERMS],
+    )
+    found = rows.selectExpr(*(f"array({', '.join(f'sum({term})' for term in terms)})" for terms in sums)).first()
+    gradient, pulls, curvature = (np.array(values, float) for values in found)
+    return gradient, pulls, curvature.reshape(len(_TERMS), -1)
+
+
+def _best_multiple(signed: DataFrame, coefficients: np.ndarray, step: np.ndarray) -> float:
+    """The multiple of a step with the least loss; 1 unless another is better by more than rounding."""
+    rows = signed.select("count", _margin(coefficients).alias("margin"), _margin(step).alias("gain"))
+    trials = rows.withColumn("multiple", F.explode(literal_array(_STEP_MULTIPLES)))
+    margin = F.col("margin") + F.col("multiple") * F.col("gain")
+    loss = F.greatest(-margin, F.lit(0.0)) + F.log1p(F.exp(-F.abs(margin)))
+    losses = dict(trials.groupBy("multiple").agg(F.sum(F.col("count") * loss)).collect())
+    best = min(losses, key=losses.get)
+    return best if losses[best] < losses[1.0] * (1 - _ROUNDING) else 1.0

@@ -1,67 +1,55 @@
 """Encounters whose values are each acceptable, but hardly ever occur together.
 
-Every attribute is reduced to a few levels. For the most strongly related pairs of attributes, a combination
-of levels is surprising by how much rarer it is than the two levels' own frequencies would suggest. A value that
-is merely rare therefore scores nothing, while a one-day stay with 60 medications does.
+Every attribute is reduced to a few levels. For every pair of attributes, a combination of levels is surprising by how
+much rarer it is than the two levels' own frequencies would suggest, beyond what chance explains. A value that is
+merely rare therefore scores nothing, while a one-day stay with 60 medications does.
 """
 
 import math
+from collections.abc import Iterator
 from itertools import combinations
-from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions import clinical
 from wardline.functions.numbers import bracket_low, read_counts
 from wardline.functions.text import literal_array, recode
-from wardline.operators.reshape import melt_pairs
 from wardline.quality.rules import breaks_any_rule
-from wardline.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS
+from wardline.schema import COUNT_COLUMNS, DIAGNOSIS_COLUMNS, DRUG_COLUMNS
 from wardline.storage import materialize
 
-# Every attribute has at most this many levels, which bounds the table of combinations.
-_LEVELS = 16
+# Every attribute has at most this many levels, which bounds the table of combinations. One more means unknown.
+_LEVELS = _UNKNOWN = 16
+# A shortfall counts only beyond this many standard deviations, or hundreds of unrelated pairs would add up to noise.
+_SIGNIFICANT_DEVIATIONS = 3
 
 
-class _Relation(NamedTuple):
-    """Two attributes, their mutual information, and the surprise in bits of each combination of levels."""
-
-    pair: tuple[str, str]
-    information: float
-    surprises: list[float]
-
-    def surprise(self) -> Column:
-        """The surprise of a row's own levels; 0 if either is unknown."""
-        first, second = map(F.col, self.pair)
-        return F.zeroifnull(F.get(literal_array(self.surprises), first * _LEVELS + second))
-
-
-def unusual_scores(bronze: DataFrame, n_relations: int = 24) -> DataFrame:
+def unusual_scores(bronze: DataFrame) -> DataFrame:
     """One row per encounter that breaks no quality rule, with how implausible its values are in combination.
 
-    ``score`` is the total surprise in bits, 0 for a wholly ordinary stay. ``worst_pair`` names the two
+    ``score`` is the total surprise in bits, near 0 for a wholly ordinary stay. ``worst_pair`` names the two
     attributes that clash most, and ``worst_pair_score`` is their part of it.
     """
     attributes = _attribute_levels()
-    levels = read_counts(bronze.where(~breaks_any_rule()), COUNT_COLUMNS).select(
-        "encounter_id", "patient_nbr", *(level.cast("int").alias(name) for name, level in attributes.items())
-    )
-    levels = materialize(levels, "attribute-levels")
-    relations = sorted(_relations(levels, list(attributes)), key=lambda r: -r.information)[:n_relations]
-
-    scored = levels.withColumn("surprises", F.array(*(relation.surprise() for relation in relations)))
-    worst = F.array_max("surprises")
-    pair_names = literal_array("|".join(relation.pair) for relation in relations)
-    worst_pair = F.element_at(pair_names, F.array_position("surprises", worst).cast("int"))
-    return scored.select(
-        "encounter_id",
-        "patient_nbr",
-        F.aggregate("surprises", F.lit(0.0), lambda so_far, bits: so_far + bits).alias("score"),
-        F.when(worst > 0, worst_pair).alias("worst_pair"),
-        worst.alias("worst_pair_score"),
-    )
+    stored = (F.coalesce(level.cast("byte"), F.lit(_UNKNOWN).cast("byte")).alias(name) for name, level in attributes.items())
+    rows = read_counts(bronze.where(~breaks_any_rule()), COUNT_COLUMNS).select("encounter_id", "patient_nbr", *stored)
+    rows = materialize(rows, "attribute-levels")
+    pairs = list(combinations(attributes, 2))
+    surprises = _surprises(_count_combinations(rows.select(*attributes), pairs))
+
+    @F.arrow_udf("score double, worst_pair int, worst_pair_score double")
+    def judge(records: pa.Array) -> pa.Array:
+        levels = {name: records.field(name).to_numpy() for name in records.type.names}
+        bits = np.stack([table[levels[first], levels[second]] for (first, second), table in zip(pairs, surprises)])
+        figures = bits.sum(axis=0), bits.argmax(axis=0).astype(np.int32), bits.max(axis=0)
+        return pa.StructArray.from_arrays(figures, ["score", "worst_pair", "worst_pair_score"])
+
+    judged = rows.withColumn("judged", judge(F.struct(*attributes))).select("encounter_id", "patient_nbr", "judged.*")
+    pair_name = literal_array(map("|".join, pairs))[F.col("worst_pair")]
+    return judged.withColumn("worst_pair", F.when(F.col("worst_pair_score") > 0, pair_name))
 
 
 def _attribute_levels() -> dict[str, Column]:
@@ -73,7 +61,7 @@ def _attribute_levels() -> dict[str, Column]:
     def group_level(name: str) -> Column:
         return F.array_position(literal_array(clinical.DIAGNOSIS_GROUPS), clinical.diagnosis_group(name))
 
-    yes_or_no = {"No": 0, "Yes": 1}
+    yes_or_no, dose_levels = {"No": 0, "Yes": 1}, {label: level for level, label in enumerate(clinical.DOSE_STATUSES)}
     # A misspelt drug status must not look like a drug that was not given.
     doses_known = clinical.all_doses_known()
     return {
@@ -82,25 +70,36 @@ def _attribute_levels() -> dict[str, Column]:
         "age": F.width_bucket(bracket_low("age"), F.lit(0), F.lit(100), 10),
         "num_active_diabetes_meds": F.when(doses_known, on_log_scale(clinical.active_drug_count())),
         "dose_changed": F.when(doses_known, clinical.dose_changed()),
-        "insulin": recode("insulin", {label: i for i, label in enumerate(clinical.DOSE_STATUSES)}, trim=True),
+        **{name: recode(name, dose_levels, trim=True) for name in DRUG_COLUMNS},
         "change": recode("change", yes_or_no, trim=True),
         "diabetesmed": recode("diabetesmed", yes_or_no, trim=True),
     }
 
 
-def _relations(levels: DataFrame, attributes: list[str]) -> list[_Relation]:
-    """Count the combinations of every two attributes in one pass; at most 256 counts each come back."""
-    pairs = list(combinations(attributes, 2))
-    points = melt_pairs(levels, pairs).dropna()
-    observed = np.zeros((len(pairs), _LEVELS, _LEVELS))
-    for position, x, y, n_rows in points.groupBy("position", "x", "y").count().collect():
-        observed[position, x, y] = n_rows
-    return [_relation(pair, counts) for pair, counts in zip(pairs, observed)]
-
-
-def _relation(pair: tuple[str, str], observed: np.ndarray) -> _Relation:
-    n_rows = max(observed.sum(), 1)
-    expected = np.outer(observed.sum(axis=1), observed.sum(axis=0)) / n_rows
-    # Adding one to both counts keeps combinations of rare levels, where little is known, near zero.
-    shortfall = np.log2((expected + 1) / (observed + 1))
-    return _Relation(pair, -(observed * shortfall).sum() / n_rows, shortfall.clip(min=0).ravel().tolist())
+def _count_combinations(rows: DataFrame, pairs: list[tuple[str, str]]) -> np.ndarray:
+    """For each pair of attributes, the rows with each combination of known levels. Tasks add up their own first."""
+    shape = len(pairs), _LEVELS + 1, _LEVELS + 1
+
+    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(shape, np.int64)
+        for batch in batches:
+            levels = {name: batch[name].to_numpy().astype(np.int64) for name in batch.schema.names}
+            for (first, second), table in zip(pairs, counts):
+                table += np.bincount(levels[first] * len(table) + levels[second], minlength=table.size).reshape(table.shape)
+        cells = np.flatnonzero(counts)
+        yield pa.record_batch({"cell": cells, "n_rows": counts.take(cells)})
+
+    totals = rows.mapInArrow(count_in_task, "cell long, n_rows long").groupBy("cell").sum("n_rows").toArrow()
+    observed = np.zeros(shape)
+    observed.put(*(column.to_numpy() for column in totals.columns))
+    observed[:, _UNKNOWN] = observed[:, :, _UNKNOWN] = 0
+    return observed
+
+
+def _surprises(observed: np.ndarray) -> np.ndarray:
+    """The bits by which each combination falls short of independence, even at the most that its count could mean."""
+    n_rows = np.maximum(observed.sum(axis=(1, 2), keepdims=True), 1)
+    expected = observed.sum(axis=2, keepdims=True) * observed.sum(axis=1, keepdims=True) / n_rows
+    # The square root of a count has a standard deviation of one half.
+    at_most = (np.sqrt(observed) + _SIGNIFICANT_DEVIATIONS / 2) ** 2
+    return np.log2(np.maximum(expected / at_most, 1))

@@ -17,7 +17,7 @@ from wardline.functions.text import literal_array
 
 _STRATA, _POINTS_PER_STRATUM = 32, 250
 _STARTS = 12
-_MAX_PASSES = 100
+_SEEDING_PASSES = 100
 _SETTLED_SHARE = 0.005
 # Sums of doubles differ in their last digits from run to run; single precision hides that.
 _STABLE = np.float32
@@ -27,53 +27,59 @@ def k_means(points: DataFrame, features: Sequence[str], k: int) -> Column:
     """An expression that gives each row of a stored table its cluster, from 0 to ``k - 1``.
 
     Distances are Euclidean over the standardised features, and a constant feature has no effect. All clusters
-    are used if there are ``k`` distinct points. Iteration ends when under 0.5% of the rows would still move.
+    are used if there are ``k`` distinct points. Points and centres stay in their own units and only differences are
+    scaled, so that one huge value cannot round away the distances among all the others.
     """
-    n_rows, means, spreads = points.agg(
-        F.count("*"), F.array(*map(F.avg, features)), F.array(*map(spread, features))
-    ).first()
-    axes = [
-        (F.col(name) - float(_STABLE(mean))) / float(_STABLE(scale))
-        for name, mean, scale in zip(features, means, spreads)
-        if scale
-    ]
-    if not axes:
+    means, spreads = points.agg(F.array(*map(F.avg, features)), F.array(*map(spread, features))).first()
+    varying = [place for place, scale in enumerate(spreads) if scale]
+    if not varying:
         return F.lit(0)
+    features = [features[place] for place in varying]
+    middle, scales = (np.array(figures, _STABLE)[varying].astype(float) for figures in (means, spreads))
+    sample, weights = _weighted_sample(points, features, _distances(features, scales, middle[None])[0])
+    return settle_clusters(points, features, scales, _best_seeds(sample, weights, scales, k))
 
-    centres = _best_seeds(*_weighted_sample(points, axes), k)
-    earlier = F.lit(-1)
-    for _ in range(_MAX_PASSES):
-        nearest = _nearest(axes, centres)
-        clusters = (
-            points.select(nearest.alias("cluster"), earlier.alias("earlier"), *features)
-            .groupBy("cluster")
-            .agg(F.count_if(F.expr("cluster != earlier")).alias("moved"), F.array(*map(F.avg, axes)).alias("mean"))
-            .collect()
-        )
-        if len(clusters) < len(centres) or sum(cluster.moved for cluster in clusters) <= _SETTLED_SHARE * n_rows:
-            break
-        centres, earlier = np.array([cluster.mean for cluster in sorted(clusters)], _STABLE), nearest
-    return earlier
-
-
-def _nearest(axes: list[Column], centres: np.ndarray) -> Column:
-    # Centres are read from one array literal, so all passes share their generated code.
+
+def settle_clusters(points: DataFrame, features: Sequence[str], scales: np.ndarray, centres: np.ndarray) -> Column:
+    """Lloyd's iterations, until no cluster is empty and at most 0.5% of the rows are nearer to another's mean.
+
+    There must be as many distinct points as centres. An empty cluster starts again at the worst-served point.
+    """
+    centres, earlier = centres.copy(), None
+    while True:
+        distances = _distances(features, scales, centres)
+        nearest = (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
+        coordinates = literal_array(centres.ravel().tolist())
+        offsets = (F.col(name) - coordinates[F.col("cluster") * len(features) + i] for i, name in enumerate(features))
+        assigned = points.select(nearest.alias("cluster"), F.lit(earlier).alias("earlier"), *features)
+        figures = F.count("*").alias("size"), F.count_if(F.expr("cluster != earlier")).alias("moved")
+        clusters = sorted(assigned.groupBy("cluster").agg(*figures, F.array(*map(F.avg, offsets)).alias("shift")).collect())
+        if empty := set(range(len(centres))) - {row.cluster for row in clusters}:
+            centres[min(empty)] = points.orderBy(F.array_min(distances).desc(), *features).select(*features).first()
+            earlier = None
+        elif earlier is not None and sum(row.moved - _SETTLED_SHARE * row.size for row in clusters) <= 0:
+            return earlier
+        else:
+            centres, earlier = centres + np.array([row.shift for row in clusters], _STABLE), nearest
+
+
+def _distances(features: Sequence[str], scales: np.ndarray, centres: np.ndarray) -> Column:
+    """A row's squared distance to each centre. Centres are one array literal, so passes share their generated code."""
     coordinates = literal_array(centres.ravel().tolist())
-    distances = F.array(*(
-        sum(F.pow(axis - coordinates[row * len(axes) + i], 2) for i, axis in enumerate(axes))
+    axes = list(enumerate(zip(features, scales.tolist())))
+    return F.array(*(
+        sum(F.pow((F.col(name) - coordinates[row * len(axes) + i]) / scale, 2) for i, (name, scale) in axes)
         for row in range(len(centres))
     ))
-    return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")
 
 
-def _weighted_sample(points: DataFrame, axes: list[Column]) -> tuple[np.ndarray, np.ndarray]:
+def _weighted_sample(points: DataFrame, features: Sequence[str], remoteness: Column) -> tuple[np.ndarray, np.ndarray]:
     """Distinct points with unbiased weights, by priority sampling that favours frequent and outlying ones.
 
     Points are ranked within strata, so that no single task has to merge the best of every partition.
     """
-    distinct = points.groupBy(F.array(*axes).alias("point")).count()
-    remoteness = F.aggregate("point", F.lit(0.0), lambda so_far, x: so_far + x * x) / len(axes)
-    importance = F.col("count") * (1 + remoteness)
+    distinct = points.groupBy(F.array(*features).alias("point"), remoteness.alias("remoteness")).count()
+    importance = F.col("count") * (1 + F.col("remoteness") / len(features))
     uniform = (F.shiftrightunsigned(F.xxhash64("point"), 11) + 1) / 2.0**53
     candidates = distinct.withColumns({
         "importance": importance, "priority": importance / uniform, "stratum": F.pmod(F.hash("point"), _STRATA)
@@ -83,39 +89,33 @@ def _weighted_sample(points: DataFrame, axes: list[Column]) -> tuple[np.ndarray,
     thresholds = {row.stratum: row.priority for row in drawn if row.rank > _POINTS_PER_STRATUM}
     kept = [row for row in drawn if row.rank <= _POINTS_PER_STRATUM]
     weights = [row["count"] * max(1, thresholds.get(row.stratum, 0) / row.importance) for row in kept]
-    return np.array([row.point for row in kept]), np.array(weights, float)
+    return np.array([row.point for row in kept], float), np.array(weights, float)
 
 
-def _best_seeds(sample: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+def _best_seeds(sample: np.ndarray, weights: np.ndarray, scales: np.ndarray, k: int) -> np.ndarray:
     """The cheapest of several k-means++ starts on the sample, sorted so that cluster numbers are stable."""
     random = np.random.default_rng(0)
-    starts = (_settle(sample, weights, _spread_seeds(sample, weights, k, random)) for _ in range(_STARTS))
-    best = min(starts, key=lambda centres: weights @ _squared_distances(sample, centres).min(axis=1))
-    return best[np.lexsort(best.T[::-1])]
-
 
-def _spread_seeds(sample: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(sample), p=odds / odds.sum()))
-        odds = weights * _squared_distances(sample, sample[chosen]).min(axis=1)
-    return sample[chosen]
-
-
-def _settle(sample: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """Lloyd's iterations on the sample, for as long as points move and no cluster falls empty."""
-    nearest = _squared_distances(sample, centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        shares = (nearest == np.arange(len(centres))[:, None]) * weights
-        means = shares @ sample / shares.sum(axis=1, keepdims=True)
-        earlier, nearest = nearest, _squared_distances(sample, means).argmin(axis=1)
-        if len(np.unique(nearest)) < len(centres):
-            break
-        centres = means
-        if (nearest == earlier).all():
-            break
-    return centres
-
-
-def _squared_distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return sum((sample[:, [axis]] - centres[:, axis]) ** 2 for axis in range(sample.shape[1]))
+    def distances(centres: np.ndarray) -> np.ndarray:
+        return sum(((sample[:, [axis]] - centres[:, axis]) / scale) ** 2 for axis, scale in enumerate(scales))
+
+    def spread_out() -> np.ndarray:
+        chosen, odds = [], weights
+        while len(chosen) < k and odds.any():
+            chosen.append(random.choice(len(sample), p=odds / odds.sum()))
+            odds = weights * distances(sample[chosen]).min(axis=1)
+        return sample[chosen]
+
+    def improved(centres: np.ndarray) -> np.ndarray:
+        nearest = distances(centres).argmin(axis=1)
+        for _ in range(_SEEDING_PASSES):
+            shares = (nearest == np.arange(len(centres))[:, None]) * weights
+            centres = centres + shares @ (sample - centres[nearest]) / np.maximum(shares.sum(axis=1, keepdims=True), 1)
+            earlier, nearest = nearest, distances(centres).argmin(axis=1)
+            if (nearest == earlier).all():
+                break
+        return centres
+
+    starts = (improved(spread_out()) for _ in range(_STARTS))
+    best = min(starts, key=lambda centres: weights @ distances(centres).min(axis=1))
+    return best[np.lexsort(best.T[::-1])]
