@@ -53,6 +53,7 @@ def test_sliced_windows_equal_plain_ones(skewed, as_if_large):
         "total": F.sum(amount).over(earlier), "top": F.max(amount).over(earlier),
         "last": F.lag(time).over(window), "next": F.lead(time).over(window),
     })
+    assert "Broadcast" not in plan_of(sliced)
     assert_same_rows(sliced.select(*plain.columns), plain)
 
 

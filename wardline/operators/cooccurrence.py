@@ -28,7 +28,7 @@ def frequent_pairs(memberships: DataFrame, min_groups: int, tile_size: int = 128
     items = materialize(items.where(F.col("n") >= min_groups), "frequent-items")
 
     listed = join_lookup(marked.where(F.col("rank") == 0), items.select("item"), ["item"], "left_semi")
-    pairs = _count_pairs(listed, tile_size)
+    pairs = materialize(_count_pairs(listed, tile_size), "pairs")
     for end in ("a", "b"):
         pairs = join_lookup(pairs, items.toDF(f"item_{end}", f"n_{end}", f"wide_{end}"), [f"item_{end}"], "inner")
     n_both = F.col("n_listed") + F.bit_count(F.col("wide_a").bitwiseAND(F.col("wide_b")))

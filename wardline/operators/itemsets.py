@@ -4,9 +4,10 @@ Spark's FP-growth takes neither weights nor other measures, so it would have to
 few distinct baskets, and could not say anything else about a set's rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardline.operators.joins import join_lookup
 from wardline.operators.reshape import union_all
 from wardline.storage import materialize
 
@@ -20,16 +21,15 @@ def frequent_subsets(baskets: DataFrame, n_items: int, weight: str, min_weight:
     """
     measures = [name for name in baskets.columns if name != "items"]
     subset, item = F.col("subset"), F.col("item")
-    support = F.sum(weight).over(Window.partitionBy("subset"))
     occurrences, levels = baskets.withColumn("subset", F.lit(0)), []
-    while not levels or not occurrences.isEmpty():
+    while not levels or not levels[-1].isEmpty():
         # An item above all of the set's own makes every set reachable in exactly one way.
         grown = (
             occurrences.withColumn("item", F.explode(F.lit([1 << bit for bit in range(n_items)])))
             .where((item > subset) & (item.bitwiseAND(F.col("items")) != 0))
             .select("items", *measures, (subset + item).alias("subset"))
         )
-        frequent = grown.withColumn("support", support).where(F.col("support") >= min_weight).drop("support")
-        occurrences = materialize(frequent, "item-sets")
-        levels.append(occurrences)
-    return union_all(levels).groupBy(subset.alias("items")).agg(*(F.sum(name).alias(name) for name in measures))
+        totals = grown.groupBy("subset").agg(*(F.sum(name).alias(name) for name in measures))
+        levels.append(materialize(totals.where(F.col(weight) >= min_weight), "item-sets"))
+        occurrences = materialize(join_lookup(grown, levels[-1].select("subset"), ["subset"], "left_semi"), "baskets")
+    return union_all(levels).withColumnRenamed("subset", "items")

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardline.operators.hot_keys import find_hot_keys
-from wardline.operators.joins import join_null_safe
+from wardline.operators.joins import fits_broadcast, join_null_safe
+from wardline.storage import materialize
 
 _SLICE = "_slice"
 
@@ -67,8 +68,9 @@ class KeyedSequence:
 
         slice_keys = [*self._keys, _SLICE]
         sliced = rows if _SLICE in rows.columns else rows.withColumn(_SLICE, self._hot.slice_no)
-        # One row per slice of a hot key: a few per shuffle partition, whatever the size of the data.
-        outside = F.broadcast(self._from_other_slices(sliced, measures))
+        # Only a few rows per shuffle partition, but their values may be of any length.
+        outside = materialize(self._from_other_slices(sliced, measures), "slice-totals")
+        outside = outside.hint("broadcast" if fits_broadcast(outside) else "merge")
         joined = join_null_safe(self._windowed(sliced, slice_keys, measures), outside, slice_keys)
         merged = {name: m.merge(F.col(name), F.col("_outside")[name]) for name, m in measures.items()}
         return joined.withColumns(merged).drop("_outside")

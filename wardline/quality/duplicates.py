@@ -34,12 +34,16 @@ def keep_most_complete(bronze: DataFrame) -> DataFrame:
     """One whole row per non-null encounter id, the one with the fewest nulls, and the id's ``n_rows``.
 
     Ties go to the smallest row, column by column with null last, so the input's order does not matter.
-    Being a minimum, the choice is made before the shuffle too, and an id with many rows costs no more.
+    Only the rows of repeated ids are ranked. Being a minimum, the choice is made before the shuffle too, and an id
+    with many rows costs no more.
     """
     ranked = F.struct(count_nulls(bronze.columns).alias("_n_nulls"), *nulls_last(bronze.columns))
-    candidates = bronze.dropna(subset="encounter_id").select("encounter_id", ranked.alias("ranked"))
+    identified, repeated = bronze.dropna(subset="encounter_id"), repeated_ids(bronze).select("encounter_id")
+    single, several = (join_lookup(identified, repeated, ["encounter_id"], how) for how in ("left_anti", "left_semi"))
+    candidates = several.select("encounter_id", ranked.alias("ranked"))
     best = candidates.groupBy("encounter_id").agg(F.min("ranked").alias("kept"), F.count("*").alias("n_rows"))
-    return best.selectExpr(*(f"kept.{quoted(name)}" for name in bronze.columns), "n_rows")
+    chosen = best.selectExpr(*(f"kept.{quoted(name)}" for name in bronze.columns), "n_rows")
+    return chosen.unionByName(single.withColumn("n_rows", F.lit(1)))
 
 
 def deduplicate(bronze: DataFrame, kept_path: str, without_id_path: str) -> DataFrame:
