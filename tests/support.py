@@ -17,7 +17,6 @@ from wardline.sources.tables import LOOKUP_TABLES
 AS_IF_LARGE = {
     "spark.wardline.broadcastBytes": "0",
     "spark.wardline.minSliceRows": "5",
-    "spark.wardline.stream.rewriteBytes": "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 

@@ -1,12 +1,23 @@
 """Each stream gets its input out of order, over several batches and runs, and crashes on the way."""
 
 import os
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, january, message, run_sql, tuples, write_extract_files, write_rows
+from tests.support import (
+    assert_same_rows,
+    frame,
+    january,
+    message,
+    plan_of,
+    run_sql,
+    tuples,
+    write_extract_files,
+    write_rows,
+)
 from wardline import cli
 from wardline.statements import complete, statement
 from wardline.streaming import feed, landing, merged_table
@@ -108,26 +119,44 @@ def counters(spark, tmp_path):
     def add_up(rows):
         return rows.groupBy("id").agg(F.sum("n").alias("n"))
 
-    return MergedTable(spark, str(tmp_path), "id bigint, n bigint", add_up)
+    return MergedTable(spark, str(tmp_path), "id bigint, n bigint", "id", add_up)
 
 
 def ones(spark, n_keys):
     return spark.range(n_keys, numPartitions=1).selectExpr("id", "1L AS n")
 
 
-def test_small_batches_do_not_rewrite_a_large_table(spark, counters, tmp_path, as_if_large):
+def test_small_batches_do_not_rewrite_a_large_table(spark, counters, tmp_path):
     counters.upsert(ones(spark, 50_000), 0)
     for batch_id in (1, 2, 2, 3):
         counters.upsert(ones(spark, batch_id), batch_id)
     assert len(list(tmp_path.glob("*-snapshot-*"))) == 1
     assert tuples(counters.read().where("n > 1")) == [(0, 4), (1, 3), (2, 2)]
-    assert tuples(counters.read(before=2, narrow=lambda rows: rows.where("id < 2"))) == [(0, 2), (1, 1)]
+    assert tuples(counters.look_up(spark.range(2), before=2)) == [(0, 2), (1, 1)]
+
+
+def test_a_lookup_shuffles_the_keys_and_not_the_stored_rows(spark, counters, as_if_large, configure):
+    counters.upsert(ones(spark, 50_000), 0)
+    configure({"spark.sql.shuffle.partitions": 20})
+    counters.upsert(ones(spark, 3), 1)
+    found = counters.look_up(spark.range(2, 5))
+    stored_side = re.search(r"SortMergeJoin(.*?)FileScan[^\n]*Bucketed: true", plan_of(found), re.DOTALL)
+    assert "Exchange" not in stored_side[1]
+    assert tuples(found) == [(2, 2), (3, 1), (4, 1)]
+
+
+def test_an_old_replay_does_not_bring_in_the_days_since(spark):
+    history = frame(spark, "encounter_updates", [message(day, january(day, 23)) for day in range(1, 20)])
+    batch = frame(spark, "encounter_updates", [message(day, january(day)) for day in (2, 17, 18)])
+    assert tuples(history.where(feed.on_days_of(batch)), "update_id") == [(2,), (17,), (18,)]
+    assert history.where(feed.on_days_of(batch.limit(0))).isEmpty()
 
 
 def test_superseded_snapshots_go_and_unfinished_ones_are_ignored(spark, counters, tmp_path):
     ones(spark, 9).write.parquet(str(tmp_path / "0000000002-snapshot-unfinished"))
-    for batch_id in range(4):
+    for batch_id in range(5):
         counters.upsert(ones(spark, 1), batch_id)
-    assert tuples(counters.read()) == [(0, 4)]
-    assert len(list(tmp_path.glob("*/_committed"))) == 2
+    assert tuples(counters.read()) == [(0, 5)]
+    kept = sorted(marker.parent.name[9:].split("-")[:2] for marker in tmp_path.glob("*/_committed"))
+    assert kept == [["2", "snapshot"], ["3", "changes"], ["4", "snapshot"]]
     assert (tmp_path / "0000000002-snapshot-unfinished").exists()

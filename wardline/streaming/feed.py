@@ -5,14 +5,14 @@ deduplication, these combine rows before the shuffle, so a message or encounter
 sent to a single task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.analytics import measures
 from wardline.feed.versions import DETAIL_COLUMNS, identified, winning
 from wardline.functions.clinical import is_readmitted_30d
 from wardline.functions.dates import change_time, utc_day
-from wardline.functions.text import null_markers
+from wardline.functions.text import null_markers, sql_literals
 from wardline.operators.joins import join_lookup, join_shuffled
 from wardline.operators.reshape import union_all
 from wardline.quality.rules import failed_fields
@@ -21,6 +21,9 @@ from wardline.storage import materialize
 from wardline.streaming.job import StreamJob, file_stream
 from wardline.streaming.merged_table import MergedTable
 
+_SECONDS_PER_DAY = 86_400
+_PATIENT_SLOTS = 1 << 16
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int = 1_000) -> DataFrame:
     """The Parquet files of the feed at a folder or glob, as a stream, with markers as nulls."""
@@ -35,24 +38,28 @@ class ReplayFilter:
             spark,
             f"{folder}/seen_messages",
             "update_id bigint, received_at timestamp",
-            merge=lambda rows: rows.sortWithinPartitions("received_at"),
+            key="update_id",
+            merge=lambda rows: rows,
+            sort_by="received_at",
         )
 
     def first_deliveries(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The batch's messages that no earlier batch held, once each."""
         messages = materialize(batch.distinct(), "messages")
         if batch_id > 0:
-            replayed = self._seen.read(batch_id, narrow=lambda seen: self._among(seen, messages))
+            replayed = self._seen.look_up(messages, batch_id, among=on_days_of(messages))
             messages = materialize(join_shuffled(messages, replayed, ["update_id"], "left_anti"), "new-messages")
         self._seen.upsert(messages.select("update_id", "received_at"), batch_id)
         return messages
 
-    @staticmethod
-    def _among(seen: DataFrame, messages: DataFrame) -> DataFrame:
-        """A replay keeps its time of receipt, so the history outside the batch's times need not be read."""
-        micros = F.unix_micros("received_at")
-        first, last = (F.timestamp_micros(F.lit(end)) for end in messages.agg(F.min(micros), F.max(micros)).first())
-        return _matching(seen.where(F.col("received_at").between(first, last)), messages, "update_id")
+
+def on_days_of(messages: DataFrame) -> Column:
+    """Whether ``received_at`` falls on a day of these messages. A replay keeps it, so other days need not be read."""
+    days = {row[0] for row in messages.select(F.unix_date(utc_day("received_at"))).distinct().collect()}
+    firsts, ends = sorted(day for day in days if day - 1 not in days), sorted(day + 1 for day in days if day + 1 not in days)
+    period = "received_at >= timestamp_seconds({}) AND received_at < timestamp_seconds({})"
+    periods = (period.format(first * _SECONDS_PER_DAY, end * _SECONDS_PER_DAY) for first, end in zip(firsts, ends))
+    return F.expr(" OR ".join(periods) or "false")
 
 
 class CurrentEncounters(StreamJob):
@@ -62,7 +69,7 @@ class CurrentEncounters(StreamJob):
         super().__init__(spark, folder)
         self._replays = ReplayFilter(spark, folder)
         schema = f"{ENCOUNTER_SCHEMA}, update_id bigint, changed_at timestamp, n_updates bigint"
-        self._current = MergedTable(spark, f"{folder}/current_encounters", schema, self._merge)
+        self._current = MergedTable(spark, f"{folder}/current_encounters", schema, "encounter_id", self._merge)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return identified(stream)
@@ -95,6 +102,7 @@ class DailyReadmission(StreamJob):
             spark,
             f"{folder}/daily_readmission",
             f"changed_on date, insulin string, {measures.TALLIES_SCHEMA}",
+            key="changed_on",
             merge=lambda rows: rows.groupBy(*self._KEY).agg(*measures.sums(*measures.TALLIES)),
         )
 
@@ -125,6 +133,7 @@ class QualityMonitor(StreamJob):
             spark,
             f"{folder}/daily_quality",
             "received_on date, " + ", ".join(f"{name} bigint" for name in self._COUNTS),
+            key="received_on",
             merge=lambda rows: rows.groupBy("received_on").agg(*(F.max(n).alias(n) for n in self._COUNTS)),
         )
 
@@ -160,6 +169,7 @@ class PatientTotals(StreamJob):
             spark,
             f"{folder}/winners",
             "encounter_id string, changed_at timestamp, update_id bigint, patient_nbr string, readmitted_30d int",
+            key="encounter_id",
             merge=self._winner_per_encounter,
         )
         self._totals = MergedTable(
@@ -167,6 +177,7 @@ class PatientTotals(StreamJob):
             f"{folder}/patient_totals",
             "patient_nbr string, n_encounters bigint, n_readmitted_30d bigint, last_changed_at timestamp, "
             "batch_id bigint",
+            key="patient_nbr",
             merge=self._latest_per_patient,
         )
 
@@ -186,7 +197,7 @@ class PatientTotals(StreamJob):
     def _changes_of_lead(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The encounters that get a ``new`` winner, with the ``old`` one if they had any."""
         contenders = materialize(batch.groupBy("encounter_id").agg(winning(*self._FIELDS).alias("new")), "contenders")
-        stored = self._winners.read(batch_id, narrow=lambda rows: _matching(rows, contenders, "encounter_id"))
+        stored = self._winners.look_up(contenders, batch_id)
         holders = stored.select("encounter_id", F.struct("changed_at", "update_id", *self._FIELDS).alias("old"))
         return join_shuffled(contenders, holders, ["encounter_id"]).where("old IS NULL OR new > old")
 
@@ -205,7 +216,7 @@ class PatientTotals(StreamJob):
             "if(old.patient_nbr <=> new.patient_nbr, NULL, old.changed_at) AS lost_change",
         )
         entries = union_all([added, taken_back]).dropna(subset="patient_nbr")
-        stored = self._totals.read(batch_id, narrow=lambda rows: _matching(rows, entries, "patient_nbr"))
+        stored = self._totals.look_up(entries, batch_id)
         return union_all([entries, stored]).groupBy("patient_nbr").agg(
             *measures.sums("n_encounters", "n_readmitted_30d"),
             F.max("last_changed_at").alias("last_changed_at"),
@@ -218,10 +229,12 @@ class PatientTotals(StreamJob):
         if lost_latest.isEmpty():
             return totals.drop("lost_change")
 
-        def ever_held(rows: DataFrame) -> DataFrame:
-            return _matching(rows, _matching(rows, lost_latest, "patient_nbr"), "encounter_id")
-
-        still_held = _matching(self._winners.read(narrow=ever_held), lost_latest, "patient_nbr")
+        # Winners are not bucketed by patient, so a filter of bounded size picks out the rows worth shuffling.
+        slot = f"pmod(xxhash64(patient_nbr), {_PATIENT_SLOTS})"
+        slots = sql_literals(row[0] for row in lost_latest.selectExpr(slot).distinct().collect())
+        ever_held = self._winners.stored_rows().where(f"{slot} IN ({slots})")
+        candidates = materialize(self._winners.look_up(ever_held), "candidates")
+        still_held = join_lookup(candidates, lost_latest.select("patient_nbr"), ["patient_nbr"], "left_semi")
         latest = still_held.groupBy("patient_nbr").agg(F.max("changed_at").alias("restored"))
         restored = join_shuffled(totals, latest, ["patient_nbr"])
         last_change = F.coalesce("restored", "last_changed_at")
@@ -233,8 +246,3 @@ class PatientTotals(StreamJob):
     @staticmethod
     def _latest_per_patient(rows: DataFrame) -> DataFrame:
         return rows.groupBy("patient_nbr").agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
-
-
-def _matching(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose key occurs in ``wanted``."""
-    return join_lookup(rows, wanted.select(key).distinct(), [key], "left_semi")

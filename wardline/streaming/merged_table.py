@@ -1,18 +1,16 @@
 """Exactly-once upserts into plain Parquet, for clusters that have no table format with ``MERGE``."""
 
-from collections.abc import Callable
+import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from wardline.session import Setting
+from wardline.functions.text import sql_literal
+from wardline.session import shuffle_partitions
 from wardline.storage import OwnFolder, find, stored_bytes, write_note
 
-Transform = Callable[[DataFrame], DataFrame]
-
-# A table up to this size is rewritten by every batch, so that it is always one plain Parquet folder.
-REWRITE_BYTES = Setting("spark.wardline.stream.rewriteBytes", 64 * 1024 * 1024)
-
 _MAX_CHANGE_SHARE = 0.25
 _MAX_CHANGE_PARTS = 100
 _COMMITTED = "_committed"
@@ -21,34 +19,52 @@ _COMMITTED = "_committed"
 class _Part(NamedTuple):
     batch_id: int
     is_snapshot: bool
-    path: str
+    n_buckets: int
+    name: str
 
 
 class MergedTable:
     """A snapshot and the changes since, where ``merge`` reduces the rows of a key to one.
 
-    A batch adds only its own changes to a large table. They are folded into a new snapshot once they reach a
-    quarter of its size or a hundred parts, so the cost of rewriting is spread over many batches. Every part
-    is a new folder that counts only when marked complete, which makes a retried batch harmless.
+    A batch adds only its own changes, whatever the size of the table. They are folded into a new snapshot once they
+    reach a quarter of its size or a hundred parts, so the cost of rewriting is spread over many batches. Every part
+    is a new folder that counts only when marked complete, which makes a retried batch harmless. A snapshot and its
+    changes are bucketed alike by ``key``, so looking keys up never shuffles them.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str, merge: Transform):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schema: str,
+        key: str,
+        merge: Callable[[DataFrame], DataFrame],
+        sort_by: str | None = None,
+    ):
         self._spark = spark
         self._folder = folder
         self._schema = schema
+        self._key = key
         self._merge = merge
+        self._sort_by = sort_by or key
         self._written: dict[int, OwnFolder] = {}
 
-    def read(self, before: int | None = None, narrow: Transform | None = None) -> DataFrame:
-        """The table, or the table as it was before a batch.
+    def read(self) -> DataFrame:
+        parts = self._live_parts()
+        return self._merged(self._rows(parts), parts)
+
+    def stored_rows(self) -> DataFrame:
+        """The rows of the snapshot and of every change since, not merged."""
+        return self._rows(self._live_parts())
 
-        ``narrow`` selects keys ahead of the merge, so that looking up a few of them shuffles no others.
-        """
+    def look_up(self, wanted: DataFrame, before: int | None = None, among: Column | str = "true") -> DataFrame:
+        """The rows whose key is in ``wanted``, now or before a batch. ``among`` tells which need to be read at all."""
         parts = self._live_parts(before)
-        rows = self._rows(parts)
-        if parts and narrow:
-            rows = narrow(rows)
-        return self._merge(rows) if len(parts) > 1 else rows
+        rows = self._rows(parts).where(among)
+        if parts:
+            keys = wanted.select(self._key).distinct().repartition(parts[0].n_buckets, self._key)
+            rows = rows.join(keys.hint("merge"), self._key, "left_semi")
+        return self._merged(rows, parts)
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Merge in a batch's rows, one per key, unless that batch is already in the table."""
@@ -58,8 +74,11 @@ class MergedTable:
         as_snapshot = not parts or self._is_due_for_snapshot(parts)
         if parts and as_snapshot:
             changes = self._merge(self._rows(parts).unionByName(changes))
-        folder = OwnFolder(self._spark, self._folder, f"{batch_id:010d}-{'snapshot' if as_snapshot else 'changes'}")
-        changes.write.parquet(folder.path)
+        kind, n_buckets = ("snapshot", shuffle_partitions(self._spark)) if as_snapshot else ("changes", parts[0].n_buckets)
+        folder = OwnFolder(self._spark, self._folder, f"{batch_id:010d}-{kind}-{n_buckets}")
+        writer = changes.repartition(n_buckets, self._key).write.bucketBy(n_buckets, self._key).sortBy(self._sort_by)
+        with self._passing_name() as name:
+            writer.saveAsTable(name, "parquet", path=folder.create())
         write_note(self._spark, f"{folder.path}/{_COMMITTED}", "")
         self._written[batch_id] = folder
         if parts and as_snapshot:
@@ -67,21 +86,20 @@ class MergedTable:
             for superseded in [written for written in self._written if written < parts[0].batch_id]:
                 self._written.pop(superseded).remove()
 
+    def _merged(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
+        return self._merge(rows) if len(parts) > 1 else rows
+
     def _is_due_for_snapshot(self, parts: list[_Part]) -> bool:
-        snapshot_bytes, *change_bytes = (stored_bytes(self._spark, part.path) for part in parts)
-        return (
-            snapshot_bytes <= REWRITE_BYTES.value(self._spark)
-            or sum(change_bytes) >= snapshot_bytes * _MAX_CHANGE_SHARE
-            or len(change_bytes) >= _MAX_CHANGE_PARTS
-        )
+        snapshot_bytes, *change_bytes = (stored_bytes(self._spark, f"{self._folder}/{part.name}") for part in parts)
+        return sum(change_bytes) >= snapshot_bytes * _MAX_CHANGE_SHARE or len(change_bytes) >= _MAX_CHANGE_PARTS
 
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The latest snapshot and the changes after it, oldest first."""
         live: list[_Part] = []
         for marker in find(self._spark, f"{self._folder}/*/{_COMMITTED}"):
-            path = marker.rpartition("/")[0]
-            batch_id, kind, _ = path.rpartition("/")[2].split("-")
-            part = _Part(int(batch_id), kind == "snapshot", path)
+            name = marker.split("/")[-2]
+            batch_id, kind, n_buckets, _ = name.split("-")
+            part = _Part(int(batch_id), kind == "snapshot", int(n_buckets), name)
             if before is None or part.batch_id < before:
                 live = [part] if part.is_snapshot else [*live, part]
         return live
@@ -89,4 +107,18 @@ class MergedTable:
     def _rows(self, parts: list[_Part]) -> DataFrame:
         if not parts:
             return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*(part.path for part in parts))
+        (folder,) = find(self._spark, self._folder)
+        location = sql_literal(folder + "/{" + ",".join(part.name for part in parts) + "}")
+        buckets = f"CLUSTERED BY ({self._key}) SORTED BY ({self._sort_by}) INTO {parts[0].n_buckets} BUCKETS"
+        with self._passing_name() as name:
+            self._spark.sql(f"CREATE TABLE {name} ({self._schema}) USING parquet {buckets} LOCATION {location}")
+            return self._spark.table(name)
+
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        """Spark knows about buckets only through its catalog. Dropping an entry that has a location keeps the files."""
+        name = f"wardline_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
