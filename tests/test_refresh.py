@@ -5,11 +5,13 @@ import pytest
 from tests.awkward import MAPPING_FILES
 from tests.support import assert_same_rows, only_file, run_sql, tuples, write_extract_files
 from wardline import cli
-from wardline.errors import MappingFileError, StageOrderError
+from wardline.errors import DeliveryError, MappingFileError, StageOrderError
 from wardline.layout import Layout
 from wardline.plans import refresh as refresh_module
+from wardline.plans.inputs import LOAD, FileInputs
 from wardline.plans.progress import StagedRefresh
-from wardline.plans.refresh import FileInputs, Refresh, run_all
+from wardline.plans.refresh import Refresh, run_all
+from wardline.schema import SUMMARY_REQUIRED_COLUMNS
 from wardline.statements import statement
 from wardline.storage import write_note
 
@@ -18,7 +20,7 @@ from wardline.storage import write_note
 def refresh(spark, awkward_data, tmp_path):
     write_extract_files(awkward_data, tmp_path / "extracts")
     (tmp_path / "mapping.csv").write_bytes(MAPPING_FILES[max(MAPPING_FILES)].encode())
-    inputs = FileInputs(str(tmp_path / "extracts"), str(tmp_path / "mapping.csv"))
+    inputs = FileInputs(str(tmp_path / "extracts"), str(tmp_path / "mapping.csv"), unusable=LOAD)
     return Refresh(spark, inputs, Layout(str(tmp_path / "out")))
 
 
@@ -71,7 +73,7 @@ def test_stages_run_alone_but_never_on_stale_or_missing_inputs(refresh, tmp_path
         monkeypatch.setitem(refresh_module.STAGES, name, lambda _: 0)
     monday, tuesday = StagedRefresh(refresh, "monday"), StagedRefresh(refresh, "tuesday")
     monday.resume()
-    with pytest.raises(StageOrderError, match="ingest_lookup_csv, ingest_main_csv"):
+    with pytest.raises(StageOrderError, match="ingest_main_csv, ingest_lookup_csv"):
         tuesday.run_stage("run_validation")
 
     monday.run_stage("ingest_main_csv")
@@ -82,16 +84,57 @@ def test_stages_run_alone_but_never_on_stale_or_missing_inputs(refresh, tmp_path
     assert not monday.is_finished("ingest_main_csv")
 
 
-def test_the_command_line_refreshes_and_carries_an_extra_column(spark, tmp_path, capsys):
-    (tmp_path / "stays.csv").write_text("age,readmitted,Ward Name\n[60-70),<30,East\n?,NO,West\n[100-110),NO,?\n")
-    (tmp_path / "mapping.csv").write_text("a,description\n,\nb,description\n,\nc,description\n")
-    locations = {"--extracts": "stays.csv", "--mappings": "mapping.csv", "--output": "out"}
-    cli.main(["refresh", "--extra-column=ward_name", *(f"{flag}={tmp_path / n}" for flag, n in locations.items())])
+def refresh_from_command_line(folder, *options):
+    (folder / "mapping.csv").write_text("a,description\n,\nb,description\n,\nc,description\n")
+    locations = {"--extracts": "extracts", "--mappings": "mapping.csv", "--output": "out"}
+    cli.main(["refresh", *options, *(f"{flag}={folder / name}" for flag, name in locations.items())])
+
+
+def report(folder, name):
+    return json.loads(only_file(folder / "out/reports" / name).read_text())
+
+
+def test_unknown_columns_reach_silver_and_an_unusable_delivery_then_replaces_nothing(spark, tmp_path, capsys):
+    others = ",".join(name for name in SUMMARY_REQUIRED_COLUMNS if name not in ("age", "readmitted"))
+    extracts = tmp_path / "extracts"
+    extracts.mkdir()
+    (extracts / "stays.csv").write_text(
+        f"age,readmitted,Ward Name,File ID,a.b,Race Clean,,{others}\n[60-70),<30,East,7,,x,x\n?,NO,West\n?,NO,?\n"
+    )
+    (extracts / "nothing.csv").touch()
+    (extracts / "_draft.csv").write_text("age\nold\n")
+    refresh_from_command_line(tmp_path)
 
     assert "rows_loaded" in capsys.readouterr().out
     silver = spark.read.parquet(str(tmp_path / "out/silver/encounters"))
-    assert tuples(silver, "ward_name") == [("East",), ("West",), (None,)]
-    assert json.loads(only_file(tmp_path / "out/reports/silver_export").read_text())["columns"] == 113
+    assert silver.columns[112:] == ["ward_name", "file_id", "a.b"] and report(tmp_path, "silver_export")["columns"] == 115
+    assert tuples(silver, "ward_name", "file_id", "race_clean") == [("East", "7", None), ("West", None, None), (None,) * 3]
+    assert only_file(tmp_path / "out/reports/summaries/readmission_by_age").read_text().splitlines() == [
+        "age,n_encounters,readmission_rate", "[60-70),1,1.0", ",2,0.0",
+    ]
+    assert report(tmp_path, "quality")["missing_and_duplicates"]["duplicates_all_rows"] == 1
+    files = {entry["file"].rpartition("/")[2]: entry for entry in report(tmp_path, "ingestion")}
+    assert {name: file["skipped"] for name, file in files.items()} == {
+        "_draft.csv": "hidden name", "nothing.csv": "empty", "stays.csv": None,
+    }
+    assert len(files["stays.csv"]["absent_columns"]) == 50 - len(SUMMARY_REQUIRED_COLUMNS)
+
+    published = set((tmp_path / "out").rglob("*"))
+    (extracts / "semicolons.csv").write_text(";".join(SUMMARY_REQUIRED_COLUMNS) + "\n" + "NO;" * 12 + "NO\n")
+    inputs = FileInputs(str(extracts), str(tmp_path / "mapping.csv"))
+    with pytest.raises(DeliveryError, match="1 of 2 file.*semicolons.csv lacks encounter_id, patient_nbr") as refusal:
+        run_all(Refresh(spark, inputs, Layout(str(tmp_path / "out"))))
+    assert [len(file.missing_columns) for file in refusal.value.unusable_files.collect()] == [13]
+    assert set((tmp_path / "out").rglob("*")) == published
+
+
+def test_columns_that_no_file_has_are_named_instead_of_checked(spark, tmp_path):
+    (tmp_path / "extracts").write_text("age,readmitted\n[60-70),<30\n?,NO\n[100-110),NO\n")
+    refresh_from_command_line(tmp_path, "--unusable=load")
+    quality = report(tmp_path, "quality")
+    assert len(quality["absent_columns"]) == 48 and quality["missing_and_duplicates"]["column_count"] == 2
+    assert quality["missing_and_duplicates"]["duplicates_by_encounter_id"] is None
+    assert all(name.startswith("age_") for name in quality["logical_checks"])
     assert only_file(tmp_path / "out/reports/summaries/readmission_by_age").read_text().splitlines() == [
         "age,n_encounters,readmission_rate", "[100-110),1,0.0", "[60-70),1,1.0", ",1,0.0",
     ]

@@ -3,13 +3,17 @@ import gzip
 import io
 import json
 import random
+import re
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, numbered_lines, only_file, plan_of, tuples
-from wardline.sources import mappings, sinks
+from wardline.sources import extracts, mappings, sinks
 from wardline.sources.extracts import Delivery, ingest
+from wardline.sources.records import join_continued_lines
+from wardline.sources.tables import read_extract_lines
 from wardline.sources.text_files import read_lines
 
 # Made up for the test, with a short, a long and a blank line put in on purpose.
@@ -67,7 +71,7 @@ def test_records_that_span_lines_are_read_as_pythons_csv_reader_reads_them(spark
 def test_ingestion_replaces_bronze_keeps_unknown_columns_and_reports_as_json(spark, tmp_path):
     def load(files):
         delivery = Delivery(frame(spark, "extract_lines", numbered_lines(files)))
-        return ingest(delivery, str(tmp_path / "bronze"), str(tmp_path / "report"))
+        return ingest(delivery, str(tmp_path / "bronze"), str(tmp_path / "report"))[0]
 
     load({1: ["race", "Other"]})
     bronze = load({2: ["Bed/Room,Race,race,Ward Name", "4a,Asian,Other,?"], 3: ["age", "old"]})
@@ -88,9 +92,45 @@ def test_columns_are_discovered_across_files_unless_they_are_absurdly_many(spark
         delivery.column_names(at_most=3)
 
 
-def test_lines_are_parsed_without_a_shuffle(spark):
-    plan = plan_of(Delivery(frame(spark, "extract_lines", numbered_lines({1: ["race", "Asian"]}))).bronze())
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The plans of the tables that ingestion stores on the way, by purpose."""
+    plans, store = {}, extracts.materialize_observed
+
+    def record(table, purpose, **figures):
+        plans.setdefault(purpose, plan_of(table, "formatted"))
+        return store(table, purpose, **figures)
+
+    monkeypatch.setattr(extracts, "materialize_observed", record)
+    return plans
+
+
+def test_the_lines_of_very_many_files_are_neither_sorted_nor_shuffled(spark, stored_plans):
+    lines = spark.range(400_000).selectExpr(
+        "concat('store://landing/a-sender-with-a-long-name/2025-01-01/extract-', id DIV 2, '.csv') AS file_id",
+        "id % 2 + 1 AS line_no",
+        "if(id % 2 = 0, 'race,age', 'Asian,old') AS line_text",
+    )
+    plan = plan_of(Delivery(lines).bronze()) + stored_plans["headers"]
     assert "hashpartitioning" not in plan and "Python" not in plan
+    assert "Sort" not in plan + stored_plans["header-places"]
+
+
+def test_a_preview_reads_text_from_the_first_file_only(spark, small_data, stored_plans):
+    assert extracts.preview(read_extract_lines(spark, small_data)).count() == 5
+    for purpose in ("header-places", "headers", "preview"):
+        assert re.search(r"PushedFilters: .*LessThanOrEqual\(file_id,", stored_plans[purpose])
+
+
+def test_a_header_is_never_a_malformed_line(spark):
+    delivery = Delivery(frame(spark, "extract_lines", numbered_lines({1: ['\ufeff"ward, bed",race', "a,Asian"]})))
+    assert delivery.malformed_lines().isEmpty()
+
+
+def test_two_stray_quotes_far_apart_fail_the_load(spark):
+    lines = frame(spark, "extract_lines", numbered_lines({1: ["a", '"stray', "x", "x", "x", 'stray"']}))
+    with pytest.raises(PySparkException, match="from line 2 to 6"):
+        join_continued_lines(lines, max_lines=4)
 
 
 def test_csv_keeps_awkward_text_for_spark_and_for_other_readers(spark, tmp_path):

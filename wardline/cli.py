@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from wardline.errors import UsageError
 from wardline.layout import Layout
+from wardline.plans.inputs import REFUSE, UNUSABLE_POLICIES, FileInputs
 from wardline.plans.progress import StagedRefresh
-from wardline.plans.refresh import STAGES, FileInputs, Refresh, run_all
+from wardline.plans.refresh import STAGES, Refresh, run_all
 from wardline.session import build_session
 from wardline.sources.sinks import write_parquet
 from wardline.streaming import feed, landing
@@ -53,8 +54,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _refresh(options: argparse.Namespace) -> None:
     if (options.stage or options.stop_after) and not options.run_id:
         raise UsageError("--stage and --stop-after need --run-id")
-    inputs = FileInputs(options.extracts, options.mappings, options.encoding, options.multiline)
-    refresh = Refresh(build_session(), inputs, Layout(options.output), options.extra_column)
+    inputs = FileInputs(options.extracts, options.mappings, options.encoding, options.multiline, options.unusable)
+    refresh = Refresh(build_session(), inputs, Layout(options.output))
     if not options.run_id:
         run_all(refresh).show(vertical=True)
         return
@@ -105,7 +106,9 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--output", required=True, help="folder whose tables and reports are replaced")
     refresh.add_argument("--encoding", default="utf-8", help="encoding of the encounter files")
     refresh.add_argument("--multiline", action="store_true", help="allow line breaks inside quoted fields")
-    refresh.add_argument("--extra-column", action="append", default=[], help="further column to carry into silver")
+    refresh.add_argument(
+        "--unusable", choices=UNUSABLE_POLICIES, default=REFUSE, help="what to do about files that lack needed columns"
+    )
     refresh.add_argument("--run-id", help="record finished stages under this name, and skip them when run again")
     partly = refresh.add_mutually_exclusive_group()
     partly.add_argument("--stage", choices=STAGES, help="run only this stage")

@@ -9,5 +9,16 @@ class MappingFileError(UsageError):
     """The newest mapping file cannot supply the three lookups."""
 
 
+class DeliveryError(UsageError):
+    """A delivery has no files, or has some from which silver and the summaries cannot be built.
+
+    ``unusable_files`` is then a stored table of every such ``file_id`` with its ``missing_columns``.
+    """
+
+    def __init__(self, message: str, unusable_files=None):
+        super().__init__(message)
+        self.unusable_files = unusable_files
+
+
 class StageOrderError(UsageError):
     """A stage was started before one that it depends on had finished."""

@@ -11,6 +11,7 @@ class Layout:
     def __init__(self, root: str):
         self.root = root.rstrip("/")
         self.bronze = self.path("bronze/encounters")
+        self.delivered_columns = self.path("bronze/encounters/_columns.json")
         self.lookups = self.path("bronze/lookups")
         self.silver = self.path("silver/encounters")
         self.silver_csv = self.path("silver/encounters_csv")

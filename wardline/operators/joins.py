@@ -6,22 +6,26 @@ inner, left, semi and anti joins.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.functions.numbers import total
+from wardline.functions.text import quoted
 from wardline.operators.hot_keys import find_hot_keys
 from wardline.session import BROADCAST_BYTES
+from wardline.storage import observed
 
 _ROW_OVERHEAD_BYTES = 64
 
 
-def join_lookup(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", side_bytes: int | None = None
+) -> DataFrame:
     """Join a side that is usually small: by broadcast if it is measured to fit, otherwise by salting.
 
-    The side is read twice, so it should be a stored table or cheap to compute.
+    The side is read twice, so it should be a stored table or cheap to compute, unless its ``total_bytes`` are given.
     """
-    if fits_broadcast(side):
+    if fits_broadcast(side, side_bytes):
         return join_null_safe(rows, F.broadcast(side), keys, how)
     return join_salted(rows, side, keys, how)
 
@@ -55,7 +59,15 @@ def join_null_safe(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: s
     return rows.join(side.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def fits_broadcast(side: DataFrame) -> bool:
+def fits_broadcast(side: DataFrame, side_bytes: int | None = None) -> bool:
     """Whether the uncompressed rows of a table are within the broadcast limit."""
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    return side.agg(total(row_bytes)).first()[0] <= BROADCAST_BYTES.value(side.sparkSession)
+    if side_bytes is None:
+        measured, observation = observed(side, n_bytes=total_bytes(*side.columns))
+        measured.write.format("noop").mode("append").save()
+        side_bytes = observation.get["n_bytes"]
+    return side_bytes <= BROADCAST_BYTES.value(side.sparkSession)
+
+
+def total_bytes(*columns: str) -> Column:
+    """An aggregate: the uncompressed size of some columns as the side of a join."""
+    return total(F.octet_length(F.struct(*map(quoted, columns)).cast("string")) + _ROW_OVERHEAD_BYTES)

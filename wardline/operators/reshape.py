@@ -16,7 +16,7 @@ def union_all(tables: Iterable[DataFrame]) -> DataFrame:
 
 def side_by_side(*results: DataFrame) -> DataFrame:
     """Combine one-row results, which must not share column names, into a single row."""
-    stacked = union_all(results)
+    stacked = union_all(results).coalesce(1)
     return stacked.agg(*(F.first(name, ignorenulls=True).alias(name) for name in stacked.columns))
 
 

@@ -1,12 +1,27 @@
 """The refresh over the raw files that a data folder keeps as tables."""
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from wardline.errors import DeliveryError, MappingFileError
+from wardline.functions.text import array_of, literal_array
 from wardline.layout import Layout
+from wardline.plans.inputs import REFUSE, SKIP, TableInputs, missing_columns
 from wardline.plans.progress import StagedRefresh
-from wardline.plans.refresh import Refresh, TableInputs, run_all
+from wardline.plans.refresh import Refresh, run_all
+from wardline.schema import ENCOUNTER_COLUMNS
+from wardline.silver.lookups import DESCRIPTION_COLUMNS
+from wardline.storage import find
+
+log = logging.getLogger(__name__)
+
+_RUNS_SCHEMA = (
+    "run_no int, published boolean, n_files bigint, n_unusable_files bigint, missing_columns string, "
+    "bronze_rows bigint, silver_rows bigint, readmission_rate_any double"
+)
 
 
 def full_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -28,3 +43,54 @@ def staged_refresh_restart(spark: SparkSession, data_dir: str, output_dir: str |
     restarted = StagedRefresh(refresh, run_id)
     restarted.resume()
     return restarted.finished_stages()
+
+
+def gated_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the usable files, then the whole delivery if it passes the check; returns what each run left published.
+
+    A run is refused, and replaces nothing, if it has no file, has one that cannot make silver and the summaries, or
+    finds a faulty mapping file. The reason is logged.
+    """
+    layout, delivery = Layout.at(spark, output_dir), TableInputs(data_dir).delivery(spark)
+    unusable = delivery.headers.select(missing_columns().alias("names")).where(F.size("names") > 0)
+    n_unusable, lacking = unusable.count(), {row[0] for row in unusable.select(F.explode("names")).distinct().collect()}
+    given_files = {
+        SKIP: (delivery.n_files - n_unusable, 0, ""),
+        REFUSE: (delivery.n_files, n_unusable, "|".join(name for name in ENCOUNTER_COLUMNS if name in lacking)),
+    }
+    runs = []
+    for run_no, (policy, files) in enumerate(given_files.items(), start=1):
+        refresh = Refresh(spark, TableInputs(data_dir, policy), layout)
+        runs.append((run_no, _try_to_publish(refresh), *files, *_published_figures(refresh)))
+    return spark.createDataFrame(runs, _RUNS_SCHEMA)
+
+
+def silver_extra_columns(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store silver with every column that senders have added to their files; returns the values that arrived."""
+    refresh = Refresh(spark, TableInputs(data_dir, follow_headers=True), Layout.at(spark, output_dir))
+    refresh.ingest_main_csv()
+    refresh.ingest_lookup_csv()
+    refresh.transform_to_silver()
+    silver = spark.read.parquet(refresh.layout.silver)
+    extras = silver.columns[silver.columns.index(DESCRIPTION_COLUMNS[-1]) + 1 :]
+    values = F.map_from_arrays(*(part.cast("array<string>") for part in (literal_array(extras), array_of(extras))))
+    context = ("encounter_id", "patient_nbr", "diag_1_group", "discharge_disposition_desc")
+    return silver.select(*context, F.explode(values).alias("column_name", "column_value")).dropna(subset="column_value")
+
+
+def _try_to_publish(refresh: Refresh) -> bool:
+    try:
+        run_all(refresh)
+    except (DeliveryError, MappingFileError) as refusal:
+        log.warning("The refresh was refused: %s", refusal)
+        return False
+    return True
+
+
+def _published_figures(refresh: Refresh) -> tuple[int | None, int | None, float | None]:
+    """The rows of stored bronze and silver and the stored readmission rate; all None if nothing is published."""
+    spark, layout = refresh.spark, refresh.layout
+    if not find(spark, layout.summaries):
+        return None, None, None
+    n_bronze, n_silver = (spark.read.parquet(path).count() for path in (layout.bronze, layout.silver))
+    return n_bronze, n_silver, refresh.stored_overall_summary().first().readmission_rate_any

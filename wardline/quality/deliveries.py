@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardline.functions.text import count_nulls, literal_array
+from wardline.functions.text import array_of, count_nulls, literal_array
 from wardline.quality.rules import failed_fields
 from wardline.schema import ENCOUNTER_COLUMNS, SILVER_REQUIRED_COLUMNS, SUMMARY_REQUIRED_COLUMNS
 from wardline.sources.extracts import Delivery
+from wardline.storage import materialize
+
+# The columns that have a rule of their own, by the name of its count.
+_CHECKED_COLUMNS = {"age_failures": "age", "stay_failures": "time_in_hospital", "gender_failures": "gender"}
 
 
 def header_names(headers: DataFrame) -> DataFrame:
@@ -57,3 +61,41 @@ def file_scores(delivery: Delivery) -> DataFrame:
         F.sum(F.when(F.col("seen_earlier"), F.col("row_count"))).alias("seen_in_earlier_file"),
     )
     return delivery.headers.select("file_id").join(per_file, "file_id", "left").fillna(0)
+
+
+def column_scores(delivery: Delivery) -> DataFrame:
+    """For each file, its ``absent_columns`` and the quality of its ``columns``, the usual 50 and any others.
+
+    A column that the header lacks is named as absent and gets no figures, so that it does not pass for bad values.
+    """
+    nulls = F.zip_with(literal_array(ENCOUNTER_COLUMNS), array_of(ENCOUNTER_COLUMNS), lambda n, v: F.when(v.isNull(), n))
+    extra_nulls = F.coalesce(F.map_keys(F.map_filter("extra_fields", lambda _, value: value.isNull())), F.array())
+    findings = {"null_columns": F.concat(F.array_compact(nulls), extra_nulls)} | failed_fields()
+    rows = materialize(delivery.bronze().withColumns(findings).select("file_id", "encounter_id", *findings), "findings")
+
+    by_column = rows.select("file_id", F.explode("null_columns").alias("name")).groupBy("file_id", "name").count()
+    missing = by_column.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "count"))).alias("missing"))
+    failures = {column: F.count_if(name) for name, column in _CHECKED_COLUMNS.items()}
+    failures["encounter_id"] = F.count("*") - F.count_distinct(F.struct("encounter_id"))
+    totals = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"), *(n.alias(name) for name, n in failures.items()))
+    n_failures = F.map_from_arrays(literal_array(failures), F.array(*map(F.zeroifnull, failures)))
+
+    def describe(name: Column) -> Column:
+        is_delivered = F.array_contains("column_names", name)
+        n_missing = F.when(is_delivered, F.zeroifnull(F.try_element_at("missing", name)))
+        status = F.when(~is_delivered, "absent").when(name.isin(*ENCOUNTER_COLUMNS), "delivered").otherwise("unknown")
+        return F.struct(
+            name.alias("column_name"),
+            status.alias("status"),
+            F.zeroifnull("n_rows").alias("n_rows"),
+            n_missing.alias("missing_count"),
+            F.try_divide(n_missing, F.col("n_rows")).alias("missing_pct"),
+            F.when(is_delivered, F.try_element_at(n_failures, name)).alias("n_failures"),
+        )
+
+    expected = literal_array(ENCOUNTER_COLUMNS)
+    return delivery.headers.join(totals, "file_id", "left").join(missing, "file_id", "left").select(
+        "file_id",
+        F.array_except(expected, "column_names").alias("absent_columns"),
+        F.transform(F.array_union(expected, "column_names"), describe).alias("columns"),
+    )

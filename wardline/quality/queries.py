@@ -7,7 +7,7 @@ from wardline.quality import deliveries, duplicates, identities, profiles, repor
 from wardline.quality.quarantine import quarantine
 from wardline.quality.rules import with_age_bounds
 from wardline.sources.extracts import Delivery, file_headers
-from wardline.sources.sinks import write_json_report
+from wardline.sources.sinks import write_json_list, write_json_report
 from wardline.sources.tables import read_bronze, read_extract_lines, read_lookups, read_raw_encounters
 
 
@@ -114,6 +114,13 @@ def quality_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.file_scores(Delivery(read_extract_lines(spark, data_dir)))
 
 
+def delivered_column_quality(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish as JSON the quality of the columns that each raw file really has, naming those that it lacks."""
+    delivery, path = Delivery(read_extract_lines(spark, data_dir)), Layout.at(spark, output_dir).path("reports/columns")
+    stored = write_json_list(deliveries.column_scores(delivery), path, entries_per_file=200, n_entries=delivery.n_files)
+    return stored.selectExpr("file_id", "inline(columns)")
+
+
 def patient_demographic_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient numbers whose records disagree on gender, race or age."""
     return identities.demographic_conflicts(read_bronze(spark, data_dir))

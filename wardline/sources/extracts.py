@@ -1,6 +1,7 @@
 """Loading delivered CSV files into bronze, each under its own header, and accounting for every line."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,15 +9,21 @@ from pyspark.sql import functions as F
 from wardline.errors import UsageError
 from wardline.functions.csv import count_fields, is_blank, split_fields, without_byte_order_mark
 from wardline.functions.text import MISSING_MARKERS, literal_array, quoted, snake_case, sql_null_if_in
-from wardline.operators.joins import join_lookup
+from wardline.operators.joins import join_lookup, total_bytes
+from wardline.operators.reshape import union_all
 from wardline.schema import ENCOUNTER_COLUMNS
 from wardline.sources.records import join_continued_lines
-from wardline.sources.sinks import write_json_list, write_parquet
-from wardline.sources.text_files import read_lines
-from wardline.storage import materialize
+from wardline.sources.sinks import write_json_list, write_parquet_counted
+from wardline.sources.text_files import read_lines, skipped_files
+from wardline.storage import materialize_observed
+
+log = logging.getLogger(__name__)
 
 LINE_FIGURES = ("rows_in_file", "rows_loaded", "rows_rejected_estimated")
 
+# All that a line needs to know about its file, in a few numbers, so that 300,000 files still fit a broadcast.
+_FILE_FACTS = ("file_key", "header_line_no", "header_fields", "layout")
+
 
 def count_data_lines(lines: DataFrame) -> DataFrame:
     """Each file's physical lines less one for the header. Blank lines count."""
@@ -27,20 +34,24 @@ def file_headers(lines: DataFrame) -> DataFrame:
     """One row per file, about its first non-blank line.
 
     ``source_names`` are the header's fields as written and ``column_names`` the same in snake case. Both
-    are empty, and ``header_line_no`` is null, for a file of blank lines.
+    are empty, and ``header_line_no`` is null, for a file of blank lines. Files with the same names have the same
+    ``layout``. One pass finds the headers' line numbers, and a second fetches just those lines.
     """
-    first_filled = F.min(F.when(~is_blank(F.col("line_text")), F.struct("line_no", "line_text")))
-    names = split_fields(without_byte_order_mark(F.col("header.line_text")))
+    line_no, line = F.col("line_no"), F.col("line_text")
+    first_filled = F.min(F.when(~is_blank(line), line_no))
+    places = lines.groupBy(_file_key()).agg(
+        (F.count("*") - 1).alias("rows_in_file"),
+        first_filled.alias("header_line_no"),
+        F.coalesce(first_filled, F.min(line_no)).alias("line_no"),
+    )
+    places, found = materialize_observed(places, "header-places", n_bytes=total_bytes(*places.columns), last=F.max(line_no))
+    early = lines.where(line_no <= F.lit(found["last"])).select("*", _file_key())
+    names = F.when(is_blank(line), F.array()).otherwise(split_fields(without_byte_order_mark(line)))
     return (
-        lines.groupBy("file_id")
-        .agg((F.count("*") - 1).alias("rows_in_file"), first_filled.alias("header"))
-        .select(
-            "file_id",
-            "rows_in_file",
-            F.col("header.line_no").alias("header_line_no"),
-            F.coalesce(names, F.array()).alias("source_names"),
-        )
-        .withColumn("column_names", F.transform("source_names", snake_case))
+        join_lookup(early, places, ["file_key", "line_no"], "inner", found["n_bytes"])
+        .select("file_id", "file_key", "rows_in_file", "header_line_no", names.alias("source_names"))
+        .withColumns({"column_names": F.transform("source_names", snake_case), "header_fields": F.size("source_names")})
+        .withColumn("layout", F.xxhash64("column_names"))
     )
 
 
@@ -54,9 +65,12 @@ class Delivery:
     that reads it, and the size of a file does not matter.
     """
 
-    def __init__(self, lines: DataFrame, headers: DataFrame | None = None):
-        self.lines = lines
-        self.headers = materialize(file_headers(lines), "headers") if headers is None else headers
+    def __init__(self, lines: DataFrame, headers: DataFrame | None = None, skipped: Mapping[str, str] | None = None):
+        self.lines, self.skipped = lines, skipped or {}
+        headers = file_headers(lines) if headers is None else headers
+        figures = {"n_files": F.count("*"), "n_bytes": total_bytes(*_FILE_FACTS)}
+        self.headers, found = materialize_observed(headers, "headers", **figures)
+        self.n_files, self._facts_bytes = found["n_files"], found["n_bytes"]
 
     @classmethod
     def from_files(
@@ -65,9 +79,16 @@ class Delivery:
         """The CSV files at a path or glob, identified by their paths. They may be compressed.
 
         With ``multiline``, a quoted field may hold line breaks, at the cost of further passes over the lines.
+        Empty and hidden files are ``skipped``, with a warning and an entry in the ingestion report.
         """
         lines = read_lines(spark, path, encoding)
-        return cls(join_continued_lines(lines) if multiline else lines)
+        if skipped := skipped_files(spark, path):
+            log.warning("%d file(s) are empty or hidden and were not read, such as %s", len(skipped), min(skipped))
+        return cls(join_continued_lines(lines) if multiline else lines, skipped=skipped)
+
+    def only(self, condition: Column) -> "Delivery":
+        """The files whose row in ``headers`` meets a condition."""
+        return Delivery(self.lines, self.headers.where(condition), self.skipped)
 
     def column_names(self, at_most: int = 2_000) -> list[str]:
         """Every snake-case name in the headers, in header order, to load files whose columns are not known."""
@@ -89,7 +110,8 @@ class Delivery:
             .when(n_fields > header_fields, "too_many_fields")
             .otherwise("too_few_fields")
         )
-        faulty = self._measured_lines().where((n_fields != header_fields) | (header_fields == 0))
+        is_header = F.col("line_no").eqNullSafe(F.col("header_line_no"))
+        faulty = self._measured_lines().where(~is_header & ((n_fields != header_fields) | (header_fields == 0)))
         return faulty.select(
             "file_id", "line_no", problem.alias("problem"), n_fields, header_fields,
             _is_loaded().alias("loaded"), "line_text",
@@ -115,11 +137,10 @@ class Delivery:
             "extra_names": extra_names,
             "extra_positions": F.when(F.size(extra_names) > 0, positions(extra_names)),
         }
-        split = (
-            self._measured_lines(**layout)
-            .where(_is_loaded())
-            .select("file_id", "line_no", *layout, split_fields(F.col("line_text")).alias("fields"))
-        )
+        layouts = self.headers.select("layout", names).distinct().withColumns(layout).drop("column_names")
+        layouts, found = materialize_observed(layouts, "layouts", n_bytes=total_bytes(*layouts.columns))
+        placed = join_lookup(self._measured_lines().where(_is_loaded()), layouts, ["layout"], "inner", found["n_bytes"])
+        split = placed.select("file_id", "line_no", *layout, split_fields(F.col("line_text")).alias("fields"))
 
         def field(position: str) -> str:
             return sql_null_if_in(f"get(fields, {position})", markers)
@@ -131,11 +152,6 @@ class Delivery:
             f"map_from_arrays(extra_names, transform(extra_positions, i -> {field('i')})) AS extra_fields",
         )
 
-    def preview(self, n_rows: int = 5) -> DataFrame:
-        """The first bronze rows in file and line order. Only the lines shown are split into fields."""
-        first = self.loadable_lines().orderBy("file_id", "line_no").limit(n_rows)
-        return Delivery(materialize(first, "preview"), self.headers).bronze().orderBy("file_id", "line_no")
-
     def ingestion_report(self, loaded: DataFrame | None = None) -> DataFrame:
         """One row per file: its lines, the rows loaded and rejected, and its header's names as written.
 
@@ -152,17 +168,29 @@ class Delivery:
             F.col("source_names").alias("column_names"),
         )
 
-    def _measured_lines(self, **from_header: Column) -> DataFrame:
-        """Every line with its number of fields, 0 if it is blank, and what is needed of its header."""
+    def _measured_lines(self) -> DataFrame:
+        """Every line with its number of fields, 0 if it is blank, and the facts about its file."""
         line = F.col("line_text")
-        lines = self.lines.withColumn("n_fields", F.when(is_blank(line), 0).otherwise(count_fields(line)))
-        headers = self.headers.select(
-            "file_id",
-            "header_line_no",
-            F.size("source_names").alias("header_fields"),
-            *(value.alias(name) for name, value in from_header.items()),
-        )
-        return join_lookup(lines, headers, ["file_id"], "inner")
+        n_fields = F.when(is_blank(line), 0).otherwise(count_fields(line)).alias("n_fields")
+        lines = self.lines.select("file_id", "line_no", line, n_fields, _file_key())
+        return join_lookup(lines, self.headers.select(*_FILE_FACTS), ["file_key"], "inner", self._facts_bytes)
+
+
+def preview(lines: DataFrame, n_rows: int = 5) -> DataFrame:
+    """The first bronze rows in file and line order. Text is read only from as many files as it takes."""
+    file_ids, n_files = lines.select("file_id").distinct().orderBy("file_id"), 1
+    while True:
+        lowest = [row.file_id for row in file_ids.take(n_files)]
+        delivery = Delivery(lines.where(F.col("file_id") <= F.lit(lowest[-1] if lowest else None)))
+        first = delivery.loadable_lines().orderBy("file_id", "line_no").limit(n_rows)
+        first, found = materialize_observed(first, "preview", n_rows=F.count("*"))
+        if found["n_rows"] == n_rows or len(lowest) < n_files:
+            return Delivery(first, delivery.headers).bronze().orderBy("file_id", "line_no")
+        n_files *= 8
+
+
+def _file_key() -> Column:
+    return F.xxhash64("file_id").alias("file_key")
 
 
 def _is_loaded() -> Column:
@@ -172,16 +200,30 @@ def _is_loaded() -> Column:
     return (fits & (F.col("line_no") > F.col("header_line_no"))).eqNullSafe(True)
 
 
-def write_ingestion_report(report: DataFrame, path: str) -> DataFrame:
-    """Write an ingestion report as JSON, with each entry naming its ``file``; return the stored copy."""
-    stored = write_json_list(report.withColumnRenamed("file_id", "file"), path)
+def write_ingestion_report(delivery: Delivery, path: str, loaded: DataFrame | None = None) -> DataFrame:
+    """Write the ingestion report as JSON and return the stored copy.
+
+    Each entry names its ``file`` and the encounter columns that it lacks, or else why the file was ``skipped``.
+    """
+    absent = F.array_except(literal_array(ENCOUNTER_COLUMNS), F.transform("column_names", snake_case))
+    report = delivery.ingestion_report(loaded).withColumn("absent_columns", absent)
+    if delivery.skipped:
+        skipped = report.sparkSession.createDataFrame(delivery.skipped.items(), "file_id string, skipped string")
+        report = union_all([report, skipped])
+    n_entries = delivery.n_files + len(delivery.skipped)
+    stored = write_json_list(report.withColumnRenamed("file_id", "file"), path, n_entries=n_entries)
     return stored.withColumnRenamed("file", "file_id")
 
 
-def ingest(
-    delivery: Delivery, bronze_path: str, report_path: str, columns: Sequence[str] = ENCOUNTER_COLUMNS
-) -> DataFrame:
-    """Replace the bronze table and its ingestion report, and return the stored bronze."""
-    bronze = write_parquet(delivery.bronze(columns), bronze_path)
-    write_ingestion_report(delivery.ingestion_report(bronze), report_path)
-    return bronze
+def ingest(delivery: Delivery, bronze_path: str, report_path: str) -> tuple[DataFrame, int]:
+    """Replace the bronze table and its ingestion report; returns the stored bronze and its number of rows."""
+    bronze, n_rows = write_parquet_counted(delivery.bronze(), bronze_path)
+    write_ingestion_report(delivery, report_path, bronze)
+    return bronze, n_rows
+
+
+def with_extra_columns(table: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace ``extra_fields`` with a text column for each non-empty name that the table does not have already."""
+    own = [name for name in table.columns if name != "extra_fields"]
+    extras = (F.col("extra_fields")[name].alias(name) for name in names if name and name not in own)
+    return table.select(*map(quoted, own), *extras)

@@ -17,19 +17,20 @@ def bronze_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """
     layout = Layout.at(spark, output_dir)
     delivery = Delivery(read_extract_lines(spark, data_dir))
-    return extracts.ingest(delivery, layout.bronze, layout.ingestion_report).drop("extra_fields")
+    bronze, _ = extracts.ingest(delivery, layout.bronze, layout.ingestion_report)
+    return bronze.drop("extra_fields")
 
 
 def ingestion_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Account for each raw file's lines and columns without loading it, and write the account as JSON."""
-    report = Delivery(read_extract_lines(spark, data_dir)).ingestion_report()
-    stored = extracts.write_ingestion_report(report, Layout.at(spark, output_dir).ingestion_report)
-    return stored.withColumn("column_names", F.array_join("column_names", "|"))
+    delivery = Delivery(read_extract_lines(spark, data_dir))
+    stored = extracts.write_ingestion_report(delivery, Layout.at(spark, output_dir).ingestion_report)
+    return stored.drop("absent_columns").withColumn("column_names", F.array_join("column_names", "|"))
 
 
 def bronze_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows that the raw files would load, for a quick look at a delivery."""
-    return Delivery(read_extract_lines(spark, data_dir)).preview().drop("extra_fields")
+    return extracts.preview(read_extract_lines(spark, data_dir)).drop("extra_fields")
 
 
 def malformed_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardline.storage import observed
+
 # Spark's defaults trim values and escape quotes with a backslash; reporting tools expect neither.
 _CSV_DIALECT = {
     "header": True,
@@ -24,6 +26,12 @@ def write_parquet(table: DataFrame, path: str) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def write_parquet_counted(table: DataFrame, path: str) -> tuple[DataFrame, int]:
+    """``write_parquet``, together with the number of rows written."""
+    table, observation = observed(table, n_rows=F.count("*"))
+    return write_parquet(table, path), observation.get["n_rows"]
+
+
 def write_csv(table: DataFrame, path: str) -> DataFrame:
     """Write headered UTF-8 CSV files, in parallel, and return the stored copy. Null is an empty field."""
     table.write.mode("overwrite").csv(path, emptyValue="", **_CSV_DIALECT)
@@ -31,8 +39,8 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
 
 
 def write_sorted_csv(report: DataFrame, path: str, order: list[Column]) -> DataFrame:
-    """Write an aggregated report as a single CSV file in the given order, and return the stored copy."""
-    gathered = report.repartition(1)
+    """Write a stored or one-row report as a single CSV file in the given order, and return the stored copy."""
+    gathered = report.coalesce(1)
     return write_csv(gathered.sortWithinPartitions(*order) if order else gathered, path)
 
 
@@ -47,12 +55,15 @@ def write_json_report(report: DataFrame, path: str) -> DataFrame:
     return read_json(report.sparkSession, path, report.schema)
 
 
-def write_json_list(entries: DataFrame, path: str, entries_per_file: int = 5_000) -> DataFrame:
+def write_json_list(
+    entries: DataFrame, path: str, entries_per_file: int = 5_000, n_entries: int | None = None
+) -> DataFrame:
     """Write rows as indented JSON lists, about ``entries_per_file`` to a file, and return the stored copy.
 
-    The first column must be unique: it assigns entries to files and orders them there.
+    The first column must be unique: it assigns entries to files and orders them there. ``n_entries`` saves
+    counting them.
     """
-    n_files = max(1, math.ceil(entries.count() / entries_per_file))
+    n_files = max(1, math.ceil((entries.count() if n_entries is None else n_entries) / entries_per_file))
     lists = entries.groupBy(F.pmod(F.xxhash64(entries.columns[0]), F.lit(n_files))).agg(
         F.to_json(F.sort_array(F.collect_list(F.struct("*"))), _INDENTED_JSON).alias("json")
     )

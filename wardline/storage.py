@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from wardline.errors import UsageError
 
@@ -63,6 +63,18 @@ def materialize(table: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(table.schema).parquet(folder.path)
 
 
+def observed(table: DataFrame, **figures: Column) -> tuple[DataFrame, Observation]:
+    """The table, and aggregates that will be known once it has been written, without a pass of their own."""
+    observation = Observation()
+    return table.observe(observation, *(figure.alias(name) for name, figure in figures.items())), observation
+
+
+def materialize_observed(table: DataFrame, purpose: str, **figures: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, together with aggregates taken on the way."""
+    table, observation = observed(table, **figures)
+    return materialize(table, purpose), observation.get
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the tables materialized inside the block at its end. For streams and other long applications."""
@@ -82,6 +94,17 @@ def find(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(path) or ())
 
 
+def list_files(spark: SparkSession, pattern: str) -> Iterator[tuple[str, list[str], int]]:
+    """Every file at or under a glob pattern: its path, the names that lead to it from there, and its length."""
+    file_system, path = _locate(spark, pattern)
+    for match in file_system.globStatus(path) or ():
+        root, files = match.getPath().toString(), file_system.listFiles(match.getPath(), True)
+        while files.hasNext():
+            status = files.next()
+            file = status.getPath().toString()
+            yield file, file.removeprefix(root).split("/")[1:] or [file.rpartition("/")[2]], status.getLen()
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     file_system, path = _locate(spark, folder)
     return file_system.getContentSummary(path).getLength()
