@@ -1,9 +1,13 @@
-from tests.support import assert_same_rows, frame, january, message, run_sql, tuples
+from datetime import date
+
+from tests.support import assert_same_rows, encounter, frame, january, message, run_sql, tuples
 from wardline.feed.audits import lateness_by_day
 from wardline.feed.incremental import refresh_weekly_summary
-from wardline.feed.versions import as_of, version_history
+from wardline.feed.silver_load import WeeklySilver
+from wardline.feed.versions import apply_updates, as_of, version_history
 from wardline.functions.text import null_markers
-from wardline.sources.tables import read_bronze, read_updates
+from wardline.silver.encounters import build_silver
+from wardline.sources.tables import read_bronze, read_lookups, read_updates
 from wardline.statements import statement
 
 
@@ -23,6 +27,42 @@ def test_weeks_added_one_refresh_at_a_time_equal_a_full_recount(spark, awkward_d
     assert first_week and all(file.exists() for file in first_week)
 
 
+def test_a_reused_folder_is_recomputed_from_the_first_input_that_changed(spark, tmp_path):
+    archive = [encounter(encounter_id="archived")]
+    feed = [message(day, january(day), encounter_id=str(day)) for day in (1, 8, 15)]
+
+    def totals():
+        tables = frame(spark, "encounters", archive), frame(spark, "encounter_updates", feed)
+        return [n for _, n in tuples(refresh_weekly_summary(*tables, str(tmp_path)), "week_start", "n_encounters")]
+
+    def files(week="*"):
+        return set(tmp_path.glob(f"week_start={week}/part-*"))
+
+    assert totals() == [2, 3, 4]
+    first_week, all_weeks = files("2024-12-30"), files()
+    assert totals() == [2, 3, 4] and files() == all_weeks
+    feed.append(message(12, january(12, 23), encounter_id="late"))
+    assert totals() == [2, 4, 5] and files() & all_weeks == first_week
+    archive[0]["encounter_id"] = "8"
+    assert totals() == [2, 3, 4]
+    del feed[2]
+    assert totals() == [2, 3]
+
+
+def test_weekly_silver_equals_silver_built_anew_and_applies_no_batch_twice(spark, awkward_data, tmp_path):
+    archive, updates, lookups = (read(spark, awkward_data) for read in (read_bronze, read_updates, read_lookups))
+    early, silver = updates.where(updates.received_at < january(13)), WeeklySilver(spark, str(tmp_path))
+    silver.load(archive, early, lookups)
+    written_first = set(tmp_path.rglob("part-*"))
+    silver.load(archive, updates, lookups)
+    written = set(tmp_path.rglob("part-*"))
+    silver.load(archive, updates, lookups)
+
+    assert written_first < written == set(tmp_path.rglob("part-*"))
+    assert_same_rows(silver.read(), build_silver(apply_updates(archive, updates), lookups))
+    assert_same_rows(silver.read(date(2025, 1, 6)), build_silver(apply_updates(archive, early), lookups))
+
+
 def test_history_follows_change_time_and_reproduces_any_moment(spark):
     feed = [
         message(1, january(9), january(8), age="[80-90)"),

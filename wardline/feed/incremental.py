@@ -1,18 +1,17 @@
 """Readmission by age, brought forward week by week from what each batch adds and takes back."""
 
-from itertools import takewhile
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardline.analytics import measures
-from wardline.feed.versions import identified, winning
+from wardline.feed.versions import identified, weekly_leads
+from wardline.feed.weeks import WeeklyTable, in_weeks
 from wardline.functions.clinical import is_readmitted
-from wardline.functions.dates import utc_week_start
 from wardline.functions.text import literal_array
 from wardline.operators.joins import join_lookup, join_salted
-from wardline.storage import find, materialize
+from wardline.storage import materialize
 
+_FIELDS = ("encounter_id", "age", "readmitted")
 _COUNTS = ("n_encounters", "n_readmitted")
 _STORED_SCHEMA = "age string, n_encounters bigint, n_readmitted bigint, readmission_rate double, week_start date"
 
@@ -20,31 +19,26 @@ _STORED_SCHEMA = "age string, n_encounters bigint, n_readmitted bigint, readmiss
 def refresh_weekly_summary(archive: DataFrame, updates: DataFrame, folder: str) -> DataFrame:
     """Store the summary as of each weekly batch under ``folder/week_start=...``, and return all of them.
 
-    Weeks that an earlier call stored are kept, except the last, which may have been incomplete then. The
+    Weeks that an earlier call stored are kept as long as the archive and the batches up to them are unchanged. The
     others are derived from the stored figures in one pass, which shuffles only the encounters that they touch.
     """
     spark = archive.sparkSession
-    batches = updates.withColumn("week_start", utc_week_start("received_at").cast("string"))
-    weeks = sorted(row.week_start for row in batches.select("week_start").distinct().collect())
-    if not weeks:
-        return spark.createDataFrame([], _STORED_SCHEMA)
-    stored_weeks = {path.rpartition("=")[2] for path in find(spark, f"{folder}/week_start=*")}
-    settled = list(takewhile(stored_weeks.__contains__, weeks))[:-1]
-    pending = weeks[len(settled):]
-
-    if settled:
-        opening = spark.read.schema(_STORED_SCHEMA).parquet(folder).where(F.col("week_start") == settled[-1])
-        touched = identified(batches).where(F.col("week_start") >= pending[0]).select("encounter_id")
-        touched = materialize(touched.distinct(), "touched-ids")
+    archive, batches = archive.select(*_FIELDS), in_weeks(updates.select("update_id", "received_at", "updated_at", *_FIELDS))
+    weeks = WeeklyTable(folder, [archive], batches)
+    if not weeks.pending:
+        weeks.replace_pending(spark.createDataFrame([], _STORED_SCHEMA).limit(0))
+        return spark.read.schema(_STORED_SCHEMA).parquet(folder)
+
+    is_pending = F.col("week_start") >= weeks.pending[0]
+    if weeks.settled:
+        opening = spark.read.schema(_STORED_SCHEMA).parquet(folder).where(F.col("week_start") == weeks.settled[-1])
+        touched = materialize(identified(batches).where(is_pending).select("encounter_id").distinct(), "touched-ids")
         archive, batches = (join_lookup(rows, touched, ["encounter_id"], "left_semi") for rows in (archive, batches))
     else:
-        opening = measures.tally(archive, "age")
-    opening = opening.select(F.lit(pending[0]).alias("week_start"), "age", *_COUNTS)
-    changes = weekly_changes(archive, batches).where(F.col("week_start") >= pending[0])
-
-    summaries = _accumulate(opening.unionByName(changes), pending)
-    writer = summaries.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy("week_start").parquet(folder)
+        opening = archive.groupBy("age").agg(F.count("*"), F.count_if(is_readmitted())).toDF("age", *_COUNTS)
+    opening = opening.select(F.lit(weeks.pending[0]).alias("week_start"), "age", *_COUNTS)
+    changes = weekly_changes(archive, batches).where(is_pending)
+    weeks.replace_pending(_accumulate(opening.unionByName(changes), weeks.pending))
     return spark.read.schema(_STORED_SCHEMA).parquet(folder)
 
 
@@ -54,13 +48,8 @@ def weekly_changes(archive: DataFrame, batches: DataFrame) -> DataFrame:
     A message that takes the lead for its encounter is added, and what it displaces is taken back: the
     message that led before it or, the first time, all the archive's rows with that id.
     """
-    messages = identified(batches).withColumn("readmitted", is_readmitted())
-    weekly_best = messages.groupBy("encounter_id", "week_start").agg(winning("age", "readmitted").alias("best"))
-    # An encounter now has one row per week, however many messages it got.
-    earlier = Window.partitionBy("encounter_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    leads = weekly_leads(identified(batches).withColumn("readmitted", is_readmitted()), "age", "readmitted")
     best, displaced = F.col("best"), F.col("displaced")
-    leads = weekly_best.withColumn("displaced", F.max("best").over(earlier))
-    leads = leads.where(displaced.isNull() | (best > displaced))
 
     def entry(sign: int, record: Column) -> Column:
         return F.struct(F.lit(sign).alias("sign"), record["age"].alias("age"), record["readmitted"].alias("readmitted"))

@@ -4,19 +4,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wardline.feed import audits
 from wardline.feed.incremental import refresh_weekly_summary
+from wardline.feed.silver_load import WeeklySilver
 from wardline.feed.versions import apply_updates, version_history
 from wardline.layout import Layout
 from wardline.sources.sinks import write_parquet
-from wardline.sources.tables import read_bronze, read_mapping_files, read_updates
+from wardline.sources.tables import read_bronze, read_lookups, read_mapping_files, read_updates
 
 
 def incremental_summary_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store readmission by age as of each weekly batch. In a folder used before, only new weeks are computed."""
+    """Store readmission by age as of each weekly batch. In a folder used before, only changed weeks are computed."""
     folder = Layout.at(spark, output_dir).path("feed/readmission_by_age")
     summaries = refresh_weekly_summary(read_bronze(spark, data_dir), read_updates(spark, data_dir), folder)
     return summaries.select("week_start", "age", "n_encounters", "readmission_rate")
 
 
+def incremental_silver_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the feed's weekly batches to stored silver; returns what each batch did and the totals after it."""
+    silver, updates = WeeklySilver(spark, Layout.at(spark, output_dir).path("silver/weekly")), read_updates(spark, data_dir)
+    silver.load(read_bronze(spark, data_dir), updates, read_lookups(spark, data_dir))
+    return silver.account(updates)
+
+
 def encounter_version_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every version of each fed encounter with its validity, so that past reports can be rebuilt."""
     path = Layout.at(spark, output_dir).path("feed/version_history")

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.functions.dates import change_time
@@ -26,6 +26,14 @@ def winning(*fields: str) -> Column:
     return F.expr(f"max(struct({', '.join(('changed_at', 'update_id', *fields))}))")
 
 
+def weekly_leads(messages: DataFrame, *fields: str) -> DataFrame:
+    """For each encounter and ``week_start`` that gave it a new winner: that ``best`` message and the ``displaced``."""
+    weekly_best = messages.groupBy("encounter_id", "week_start").agg(winning(*fields).alias("best"))
+    # An encounter now has one row per week, however many messages it got.
+    earlier = Window.partitionBy("encounter_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
+    return weekly_best.withColumn("displaced", F.max("best").over(earlier)).where("displaced IS NULL OR best > displaced")
+
+
 def apply_updates(archive: DataFrame, updates: DataFrame) -> DataFrame:
     """The archive as it stands now: each winning message replaces all rows with its id, or is added."""
     messages = identified(updates)
