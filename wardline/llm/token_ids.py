@@ -1,11 +1,13 @@
 """Encoding texts with a tokenizer file of the ``tokenizers`` library."""
 
 import os
+import string
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardline.errors import UsageError
@@ -16,7 +18,9 @@ TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 # The more text is encoded at once, the more of its words are repeats. Encoding needs little memory per byte.
 ENCODING_BLOCKS = 8
 
-_PARTS_PER_CALL = 4096
+_PARTS_AT_ONCE = 512
+_PUNCTUATION = b"!#$%&)*,.:;?"
+_LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 _AWKWARD_TEXT = "One of the  two,\n\nit's 12 345\tcafé ünd   x;\r\nin the end. "
 
 
@@ -39,7 +43,7 @@ class TextEncoder:
     def from_file(cls, path: str, by_word: bool = True) -> "TextEncoder":
         """Load a tokenizer. ``by_word`` encodes each distinct word of a batch once, which is several times faster.
 
-        Turn it off for a tokenizer whose tokens reach from a word into the white space after it.
+        Turn it off for a tokenizer whose tokens reach from a word into the white space or punctuation after it.
         """
         definition = Path(path).read_text("utf-8")
         sample = pa.array([_AWKWARD_TEXT])
@@ -51,16 +55,24 @@ class TextEncoder:
         """The list of ids of each whole text, with no special tokens added. A null text has no ids."""
         if not self.by_word:
             return self._encode_each(texts.fill_null(""))
-        words = SpacedWords(texts, WHITE_SPACE)
+        words = SpacedWords(texts, WHITE_SPACE, _PUNCTUATION)
         return words.join(self._encode_each(words.distinct))
 
     def _encode_each(self, parts: pa.Array) -> pa.Array:
-        tokenizer, id_lists = _tokenizer(self.definition), pa.list_(pa.uint32())
+        """A space and a run of Latin letters go straight to the model, at a quarter of the whole tokenizer's cost."""
+        tokenizer, spelling = _tokenizer(self.definition), self.by_word and _model_spelling(self.definition)
+        tokenize, id_lists = tokenizer.model.tokenize, pa.list_(pa.uint32())
+        is_plain = pc.match_substring_regex(parts, f"^ [{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
+
+        def ids_of(part: str, plain: bool) -> list[int]:
+            if plain and spelling:
+                return [token.id for token in tokenize(part.translate(spelling))]
+            return tokenizer.encode(part, add_special_tokens=False).ids
+
         encoded = [pa.array([], id_lists)]
-        for start in range(0, len(parts), _PARTS_PER_CALL):
-            texts = parts[start : start + _PARTS_PER_CALL].to_numpy(zero_copy_only=False).tolist()
-            encodings = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            encoded.append(pa.array([encoding.ids for encoding in encodings], id_lists))
+        for start in range(0, len(parts), _PARTS_AT_ONCE):
+            some = slice(start, start + _PARTS_AT_ONCE)
+            encoded.append(pa.array(map(ids_of, parts[some].to_numpy(zero_copy_only=False), is_plain[some]), id_lists))
         return pa.concat_arrays(encoded)
 
 
@@ -72,3 +84,20 @@ def _tokenizer(definition: str) -> Tokenizer:
     tokenizer.no_truncation()
     tokenizer.no_padding()
     return tokenizer
+
+
+@lru_cache(maxsize=2)
+def _model_spelling(definition: str) -> dict[int, str] | None:
+    """How the model is shown each character of a plain word; None if the tokenizer might split such a word."""
+    tokenizer = _tokenizer(definition)
+
+    def shown(text: str) -> list[str]:
+        text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+
+    opening = "".join(shown(" a"))
+    spelling = {ord(letter): "".join(shown(" a" + letter)).removeprefix(opening) for letter in _LATIN_LETTERS}
+    spelling[ord(" ")] = opening.removesuffix(spelling[ord("a")])
+    word = " " + _LATIN_LETTERS + _LATIN_LETTERS[::-1]
+    has_plain_extras = any(set(token.content) <= set(word) for token in tokenizer.get_added_tokens_decoder().values())
+    return spelling if shown(word) == [word.translate(spelling)] and not has_plain_extras else None

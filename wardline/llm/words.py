@@ -1,5 +1,6 @@
 """Splitting a batch of texts into words without making a Python object per word."""
 
+import string
 from functools import cached_property
 
 import numpy as np
@@ -77,10 +78,11 @@ class Words:
 class SpacedWords:
     """Texts cut, without losing a byte, before each separator that directly follows a visible character.
 
-    Tokenizers never join across such a cut, so each distinct part needs to be encoded only once.
+    ``punctuation`` is cut off likewise where it directly follows an ASCII letter. For a tokenizer that never joins
+    across such cuts, each distinct part needs to be encoded only once.
     """
 
-    def __init__(self, texts: pa.Array, separators: bytes):
+    def __init__(self, texts: pa.Array, separators: bytes, punctuation: bytes = b""):
         data, text_bounds = arrays.from_binaries(texts)
         cuts = np.flatnonzero(is_one_of(data, separators)[2:]).astype(np.int32)
         lead, last = data[cuts], data[1:][cuts]
@@ -88,6 +90,8 @@ class SpacedWords:
         visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
         is_edge = np.zeros(len(data) + 1, bool)
         is_edge[cuts[visible] + 2] = is_edge[text_bounds] = True
+        marks = np.flatnonzero(is_one_of(data, punctuation)[1:])
+        is_edge[marks[is_one_of(data[marks], string.ascii_letters.encode())] + 1] = True
         edges = np.flatnonzero(is_edge)
         self._bounds = np.searchsorted(edges, text_bounds)
         parts, self._codes = dictionary(arrays.to_binaries(data, edges))
