@@ -3,6 +3,8 @@
 ``bounds`` always has one entry more than there are runs: run ``i`` is ``values[bounds[i]:bounds[i + 1]]``.
 """
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -66,6 +68,12 @@ def equal_runs(*columns: np.ndarray) -> np.ndarray:
     return np.append(np.flatnonzero(changes(*columns)), len(columns[0]))
 
 
+def slices(*columns: np.ndarray) -> Iterator[slice]:
+    """The runs of equal rows."""
+    bounds = equal_runs(*columns).tolist()
+    return map(slice, bounds, bounds[1:])
+
+
 def covered(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
     """Whether each position below ``size`` lies in one of the half-open intervals."""
     return np.cumsum(np.bincount(starts, minlength=size + 1) - np.bincount(ends, minlength=size + 1))[:size] > 0
