@@ -16,13 +16,14 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import arrays
+from wardline.llm.tasks import join_stored
 from wardline.llm.words import dictionary
-from wardline.operators.joins import join_lookup, join_shuffled
-from wardline.storage import materialize
+from wardline.operators.joins import join_lookup, join_shuffled, total_bytes
+from wardline.storage import materialize, materialize_observed
 
 _N_TOKENS = 128
 _TOKEN = np.dtype("<u2")
@@ -132,11 +133,16 @@ class ChosenPath:
         """The members of all buckets of two or more, with signatures. Most sets are alone, and move no signature."""
         branches = materialize(branches, "branches")
         sizes = branches.groupBy("path", "depth").count().where(F.col("count") > 1)
-        buckets, found = sizes.withColumn("is_large", F.col("count") > self.bucket_size), Observation()
-        figures = F.sum("count").alias("n_members"), F.max(F.when(F.col("is_large"), F.col("depth"))).alias("deepest_large")
-        buckets = materialize(buckets.observe(found, *figures).select("path", "is_large"), "buckets")
-        members = join_lookup(branches, buckets, ["path"], "inner")
-        return materialize(join_shuffled(members, sets.select("node", "signature"), ["node"], "inner"), "members"), found.get
+        buckets, found = materialize_observed(
+            sizes.withColumn("is_large", F.col("count") > self.bucket_size),
+            "buckets",
+            n_bytes=total_bytes("path", "is_large"),
+            n_members=F.sum("count"),
+            deepest_large=F.max(F.when(F.col("is_large"), F.col("depth"))),
+        )
+        members = join_lookup(branches, buckets.select("path", "is_large"), ["path"], "inner", found["n_bytes"])
+        signed = join_shuffled(members, sets.select("node", "signature"), ["node"], "inner")
+        return materialize(signed, "bucket-members"), found
 
     def _compare_in_buckets(self, members: DataFrame, n_members: int | None) -> DataFrame:
         needed = self._agreement_needed
@@ -167,9 +173,8 @@ def _compare_with_pivots(members: DataFrame) -> DataFrame:
         return pa.array(_agreement(_tokens(first), _tokens(second)), pa.int32())
 
     chosen = F.min_by(F.struct("node", "signature"), F.xxhash64("node", "path")).alias("chosen")
-    pivots = materialize(members.groupBy("path").agg(chosen), "pivots")
     compared = {"pivot": F.col("chosen.node"), "agreement": agreement("signature", "chosen.signature")}
-    return join_lookup(members, pivots, ["path"], "inner").withColumns(compared).drop("chosen")
+    return join_stored(members, members.groupBy("path").agg(chosen), "path").withColumns(compared).drop("chosen")
 
 
 def _tokens(packed: pa.Array | pa.ChunkedArray) -> np.ndarray:

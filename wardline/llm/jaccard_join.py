@@ -1,29 +1,25 @@
 """A self-join of documents on the Jaccard similarity of their word shingles, reported per document.
 
 Exact copies are joined as one text. The chosen-path recursion gathers the texts into candidate groups, and within a
-group the similarities are then computed from the whole shingle sets. No pair is ever a row: a large group is cut into
-slices, and each task compares two slices and returns only link counts and a spanning forest.
+group the links are then established from the whole shingle sets.
 """
 
 from dataclasses import dataclass
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
-from wardline.llm import arrays
-from wardline.llm.chosen_path import ChosenPath, join_labels, signatures
-from wardline.llm.tasks import BLOCK_BYTES, carry, map_texts, restore
-from wardline.llm.words import Words
+from wardline.llm.chosen_path import ChosenPath, signatures
+from wardline.llm.group_links import GroupLinks
+from wardline.llm.shingles import shingle_hashes
+from wardline.llm.tasks import BLOCK_BYTES, carry, join_stored, map_texts, restore
 from wardline.operators.components import connected_components
-from wardline.operators.joins import join_lookup, join_shuffled
+from wardline.operators.joins import join_shuffled
+from wardline.operators.reshape import union_all
 from wardline.storage import materialize
 
-_TEXTS_PER_SLICE = 1024
-_SHINGLES_AT_ONCE = 4096
-
 
 @dataclass(frozen=True)
 class JaccardJoin:
@@ -62,98 +58,45 @@ class JaccardJoin:
     def _classify(self, docs: DataFrame) -> DataFrame:
         text = F.col("text").cast("string")
         keyed = [F.col("doc_id").cast("long").alias("doc_id"), _digest(text).alias("node")]
-        rows = docs.select(*keyed, text.alias("text"))
+        rows = docs.select(*keyed, F.octet_length(text).alias("n_bytes"), text.alias("text"))
         texts = self._distinct_texts(rows)
         candidates = ChosenPath(self.threshold, self.recall, self.bucket_size).candidate_links(texts)
         groups = connected_components(candidates).withColumnRenamed("component", "group")
-        members = materialize(join_shuffled(groups, texts.drop("signature"), ["node"], "inner"), "groups")
-        links = materialize(self._compare_in_groups(members, rows), "links")
-        classes = _classes(texts.drop("signature"), links)
-        classified = join_lookup(docs.select(*keyed, carry(docs)), classes, ["node"])
-        return classified.withColumns(
+        groups = join_shuffled(groups, texts.select("node", "copies"), ["node"], "inner")
+        members = materialize(join_stored(rows.drop("doc_id"), groups, "node").dropDuplicates(["node"]), "members")
+        exact = GroupLinks(self.threshold, self.shingle_words, BLOCK_BYTES.value(docs.sparkSession))
+        classes = _classes(texts, materialize(exact.find(members), "links"))
+        return join_stored(docs.select(*keyed, carry(docs)), classes, "node", "left").withColumns(
             {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
         )
 
     def _distinct_texts(self, rows: DataFrame) -> DataFrame:
         """One stored row per text that has words, with its number of copies, its smallest id and its signature."""
-        signature = map_texts(rows.sparkSession, F.col("text"), lambda texts: signatures(*self._shingles(texts)), "binary")
-        signed = rows.select("doc_id", "node", F.octet_length("text").alias("n_bytes"), signature.alias("signature"))
-        texts = signed.groupBy("node", "n_bytes").agg(
+
+        def sign(texts: pa.Array) -> pa.Array:
+            return signatures(*shingle_hashes(texts, self.shingle_words))
+
+        signed = rows.withColumn("signature", map_texts(rows.sparkSession, F.col("text"), sign, "binary"))
+        texts = signed.groupBy("node").agg(
             F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")
         )
         return materialize(texts.where(F.col("signature").isNotNull()), "texts")
 
-    def _shingles(self, texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        starts_shingle = (words.remaining >= self.shingle_words) | arrays.changes(words.text_numbers)
-        return words.gram_hashes(self.shingle_words)[starts_shingle], arrays.bounds_of(starts_shingle)[words.bounds]
-
-    def _compare_in_groups(self, members: DataFrame, rows: DataFrame) -> DataFrame:
-        """For each text and pair of slices: the documents linked to it there, and the ``root`` that the links reach."""
-        spark = members.sparkSession
-        slice_bytes, found = BLOCK_BYTES.value(spark), Observation()
-        load = F.sum(F.greatest("n_bytes", F.lit(slice_bytes // _TEXTS_PER_SLICE))) / slice_bytes
-        sizes = members.groupBy("group").agg(load.alias("load"), F.ceil(load).alias("n_slices"))
-        sizes = sizes.observe(found, F.sum(F.col("load") * F.col("n_slices")).alias("blocks"))
-        sizes = materialize(sizes.drop("load"), "slices")
-        n_tasks = max(spark.sparkContext.defaultParallelism, round(found.get["blocks"] or 0))
-
-        wanted = join_lookup(rows.drop("doc_id"), members.select("node", "group", "copies"), ["node"], "inner")
-        own, other = F.pmod(F.xxhash64("node"), F.col("n_slices")), F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1))
-        sliced = join_lookup(wanted.dropDuplicates(["node"]), sizes, ["group"], "inner")
-        sliced = sliced.select("*", own.alias("own"), other.alias("other"))
-        pair = F.least("own", "other") * F.col("n_slices") + F.greatest("own", "other")
-        tiled = sliced.select("group", pair.alias("pair"), F.sign(F.col("own") - F.col("other")).alias("side"), "node", "copies", "text")
-        tasks = tiled.withColumn("task", F.pmod(F.xxhash64("group", "pair"), F.lit(n_tasks))).groupBy("task")
-        return tasks.applyInArrow(lambda table: self._compare_tiles(table), "node binary, root binary, n_links long")
-
-    def _compare_tiles(self, table: pa.Table) -> pa.Table:
-        table = table.sort_by([(name, "ascending") for name in ("group", "pair", "node")]).combine_chunks()
-        groups = table["group"].dictionary_encode().chunk(0).indices.to_numpy()
-        sides, copies = table["side"].to_numpy(), table["copies"].to_numpy()
-        labels, n_links = np.arange(len(table)), np.zeros(len(table), np.int64)
-        tiles = arrays.equal_runs(groups, table["pair"].to_numpy()).tolist()
-        for start, end in zip(tiles, tiles[1:]):
-            left, right = np.flatnonzero(sides[start:end] <= 0), np.flatnonzero(sides[start:end] >= 0)
-            linked = _similarities(*self._shingles(table["text"][start:end]), left, right) >= self.threshold
-            linked &= left[:, None] != right
-            n_links[start + left] = linked @ copies[start + right]
-            n_links[start + right] = copies[start + left] @ linked
-            first, second = np.nonzero(linked)
-            labels[start:end] = start + join_labels(np.arange(end - start), left[first], right[second])
-        return pa.table({"node": table["node"], "root": table["node"].take(labels), "n_links": n_links}).filter(n_links > 0)
-
 
 def _digest(text: Column) -> Column:
     """128 bits that stand for a text."""
     return F.unhex(F.substring(F.sha2(text, 256), 1, 32))
 
 
-def _similarities(shingles: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The Jaccard similarity of each ``left`` set to each ``right`` set, other than itself."""
-    n_sets = len(bounds) - 1
-    cells = np.sort(np.unique_inverse(shingles).inverse_indices * n_sets + arrays.run_numbers(bounds))
-    columns, holders = np.divmod(cells[arrays.changes(cells)], n_sets)
-    sizes = np.bincount(holders, minlength=n_sets)
-    is_shared = np.bincount(columns)[columns] > 1
-    columns, holders = np.cumsum(arrays.changes(columns[is_shared])) - 1, holders[is_shared]
-
-    shared = np.zeros((len(left), len(right)))
-    chunks = arrays.equal_runs(columns // _SHINGLES_AT_ONCE)
-    for start, end in zip(chunks, chunks[1:]):
-        holds = np.zeros((n_sets, columns[end - 1] - columns[start] + 1), np.float32)
-        holds[holders[start:end], columns[start:end] - columns[start]] = 1
-        shared += holds[left] @ holds[right].T
-    return shared / (sizes[left, None] + sizes[right] - shared)
-
-
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """``component``, ``class_id`` and ``n_links`` for each text that has a link or a copy, as a stored table."""
-    degrees = links.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    linked = join_shuffled(connected_components(links.select("node", "root")), degrees, ["node"], "inner")
-    n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
-    members = join_shuffled(texts, linked, ["node"]).where(n_links > 0)
-    members = members.select("node", "first_id", F.coalesce("component", "node").alias("component"), n_links.alias("n_links"))
-    members = materialize(members, "members")
-    names = materialize(members.groupBy("component").agg(F.min("first_id").alias("class_id")), "class-ids")
-    return materialize(join_lookup(members.drop("first_id"), names, ["component"], "inner"), "classes")
+    """``component``, ``class_id`` and ``n_links`` for each text that has a link or a copy."""
+    own_copies = texts.select("node", "first_id", (F.col("copies") - 1).alias("n_links"))
+    facts = union_all([own_copies, links.drop("root"), connected_components(links.select("node", "root"))])
+    members = facts.groupBy("node").agg(
+        F.min("first_id").alias("first_id"),
+        F.sum("n_links").alias("n_links"),
+        F.coalesce(F.min("component"), "node").alias("component"),
+    )
+    members = materialize(members.where(F.col("n_links") > 0), "linked-texts")
+    names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
+    return join_stored(members.drop("first_id"), names, "component")

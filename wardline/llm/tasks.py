@@ -15,8 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import arrays
+from wardline.operators.joins import join_lookup, total_bytes
 from wardline.session import Setting
-from wardline.storage import OwnFolder, materialize, shared_folder, write_file
+from wardline.storage import OwnFolder, materialize, materialize_observed, shared_folder, write_file
 
 # Python works on about this many bytes of text at once, and needs some 50 times as much memory for them.
 BLOCK_BYTES = Setting("spark.wardline.llm.blockBytes", 4 * 1024 * 1024)
@@ -54,6 +55,12 @@ def materialize_and_release(table: DataFrame, purpose: str) -> DataFrame:
         settings.set(_RELEASE_SHUFFLES, before)
 
 
+def join_stored(rows: DataFrame, side: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Store and measure a side, then join it: by broadcast if it fits, and otherwise with hot keys salted."""
+    side, found = materialize_observed(side, f"by-{key}", n_bytes=total_bytes(*side.columns))
+    return join_lookup(rows, side, [key], how, found["n_bytes"])
+
+
 def batches(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive rows with about ``limit`` bytes of text together. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
