@@ -79,6 +79,11 @@ def test_odd_rows_are_encoded_and_decoded(spark, small_blocks, transducer, proce
     assert with_decoded_text(with_piece_ids(documents(spark, []), transducer), transducer).collect() == []
 
 
+def test_verifying_tells_which_texts_the_normaliser_changes(spark, transducer):
+    encoded = with_piece_ids(documents(spark, enumerate([None, "", " a  b", "a▁b"])), transducer, verify=True)
+    assert [row.round_trip for row in encoded.collect()] == [True, True, True, False]
+
+
 def test_ids_that_no_encoding_gives_still_decode(spark, transducer, processor):
     the, lone_byte = processor.piece_to_id("▁the"), processor.piece_to_id("<0xFF>")
     lists = [[1, the, the, 2], [the, None, -5, 10**6], [lone_byte], [], [1]]

@@ -28,13 +28,9 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, and whether decoding them gives its text back."""
     transducer = PieceTransducer.from_file(tokenizer_file(SENTENCEPIECE_MODEL, tokenizer_dir))
-    encoded = sentence_pieces.with_piece_ids(read_documents(spark, data_dir), transducer)
-    return sentence_pieces.with_decoded_text(encoded, transducer).select(
-        "doc_id",
-        "ids",
-        F.coalesce(F.array_size("ids"), F.lit(0)).cast("long").alias("n_tokens"),
-        F.col("decoded").eqNullSafe(F.col("text")).alias("round_trip"),
-    )
+    encoded = sentence_pieces.with_piece_ids(read_documents(spark, data_dir), transducer, verify=True)
+    n_tokens = F.zeroifnull(F.array_size("ids")).cast("long").alias("n_tokens")
+    return encoded.select("doc_id", "ids", n_tokens, "round_trip")
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,25 +2,37 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import arrays
 from wardline.llm.piece_transducer import PieceTransducer
-from wardline.llm.tasks import BLOCK_BYTES, map_texts, ship_library
-from wardline.llm.token_ids import ENCODING_BLOCKS
+from wardline.llm.tasks import BLOCK_BYTES, map_texts, ship_library, to_structs
 
 _BYTES_PER_ID = 4
+# The more text is encoded at once, the more of its words are repeats.
+_ENCODING_BLOCKS = 4
 
 
-def with_piece_ids(docs: DataFrame, transducer: PieceTransducer) -> DataFrame:
+def with_piece_ids(docs: DataFrame, transducer: PieceTransducer, verify: bool = False) -> DataFrame:
     """Add ``ids``, the pieces of the whole text as SentencePiece itself would choose them, with no marks added.
 
-    They are null for a null text and empty for an empty one. Equal texts get equal ids.
+    They are null for a null text and empty for an empty one. Equal texts get equal ids. With ``verify``, the ids are
+    decoded on the spot, and ``round_trip`` tells whether that gives the text back; it does for a null text.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(transducer)
-    ids = map_texts(docs.sparkSession, F.col("text"), lambda texts: shared.value.encode(texts), "array<int>", ENCODING_BLOCKS)
-    return docs.withColumn("ids", F.when(F.col("text").isNotNull(), ids))
+    spark = docs.sparkSession
+    shared, limit = spark.sparkContext.broadcast(transducer), BLOCK_BYTES.value(spark)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        ids, restored = shared.value.encode(texts), pa.nulls(len(texts), pa.bool_())
+        if verify:
+            restored = pc.equal(_decode_in_batches(shared.value, ids, limit), texts).fill_null(True)
+        return to_structs(ids=ids, round_trip=restored)
+
+    encoded = map_texts(spark, F.col("text"), encode, "struct<ids: array<int>, round_trip: boolean>", _ENCODING_BLOCKS)
+    results = {"ids": F.when(F.col("text").isNotNull(), encoded["ids"])}
+    return docs.withColumns(results | ({"round_trip": encoded["round_trip"]} if verify else {}))
 
 
 def with_decoded_text(encoded: DataFrame, transducer: PieceTransducer) -> DataFrame:
@@ -36,8 +48,11 @@ def with_decoded_text(encoded: DataFrame, transducer: PieceTransducer) -> DataFr
 
     @F.arrow_udf("string")
     def decode(id_lists: pa.Array) -> pa.Array:
-        n_bytes = _BYTES_PER_ID * np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
-        parts = arrays.equal_runs(n_bytes // limit).tolist()
-        return pa.concat_arrays([shared.value.decode(id_lists[start:end]) for start, end in zip(parts, parts[1:])])
+        return _decode_in_batches(shared.value, id_lists, limit)
 
     return encoded.withColumn("decoded", F.when(F.col("ids").isNotNull(), decode("ids")))
+
+
+def _decode_in_batches(transducer: PieceTransducer, id_lists: pa.Array, limit: int) -> pa.Array:
+    n_bytes = _BYTES_PER_ID * np.cumsum(id_lists.value_lengths().fill_null(0).to_numpy())
+    return pa.concat_arrays([transducer.decode(id_lists[rows]) for rows in arrays.slices(n_bytes // limit)])
