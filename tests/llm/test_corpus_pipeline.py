@@ -5,6 +5,7 @@ import pytest
 
 import corpus_pipeline
 from tests.llm.corpora import ODD_TEXTS, keeps_clashing_columns, with_clashing_columns
+from tests.llm.test_packing import plain_pieces
 from wardline.storage import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -44,8 +45,10 @@ def test_each_stage_takes_effect_on_what_the_last_one_kept(spark):
     assert [row.doc_id for row in kept["language_id"]] == [1, 1, 2, 3, 6, 7, 8, 9, 10]
     assert [row.doc_id for row in kept["near_duplicates"]] == [1, 2, 3, 7, 8, 9, 10]
     assert [row.doc_id for row in kept["substring_dedup"]] == [1, 2, 3, 7, 9, 10]
-    assert [row.text for row in kept["personal_data"]] == [first, texts[2][0], texts[3][0], own, f"{second} [EMAIL]", other]
-    assert {row.doc_id for row in corpus_pipeline.pack_sequences(spark, docs, "unused").collect()} == {1, 2, 3, 7, 9, 10}
+    final_texts = [first, texts[2][0], texts[3][0], own, f"{second} [EMAIL]", other]
+    assert [row.text for row in kept["personal_data"]] == final_texts
+    packed = corpus_pipeline.pack_sequences(spark, docs, "unused").collect()
+    assert Counter(row[:5] for row in packed) == Counter(plain_pieces(zip([1, 2, 3, 7, 9, 10], final_texts), 4096))
 
 
 @pytest.mark.parametrize(

@@ -16,7 +16,8 @@ from wardline.errors import UsageError
 from wardline.llm import arrays
 from wardline.llm.tasks import carry, map_texts, restore, ship_library
 from wardline.llm.token_ids import ENCODING_BLOCKS, TextEncoder
-from wardline.storage import materialize
+from wardline.operators.joins import join_shuffled
+from wardline.storage import materialize_observed
 
 _ID = np.dtype("<u4")
 _SEQUENCE_BITS = 32
@@ -56,27 +57,29 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000
 
     Pieces are dealt by hash to groups of about ``pieces_per_group``, each a fair sample of the lengths. A group is
     packed in one task, longest piece first and ties by ``doc_id`` and ``piece``, so the result does not depend on the
-    input's partitioning. Every row is placed, repeated ones too; no rows give no sequences.
+    input's partitioning. Only lengths go there; other columns are joined back. Every row is placed, repeated ones too,
+    and no rows give no sequences.
     """
     ship_library(pieces.sparkSession)
-    content = F.xxhash64(carry(pieces)).alias("content")
-    rows = materialize(pieces.select("doc_id", "piece", "length", content, carry(pieces)), "pieces")
-    n_pieces, n_fitting = rows.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if n_fitting < n_pieces:
+    content, row = F.xxhash64(carry(pieces).cast("string")), F.monotonically_increasing_id()
+    keyed = pieces.select("length", "doc_id", "piece", content.alias("content"), row.alias("row"), carry(pieces))
+    n_misfits = F.count("*") - F.count_if(F.col("length").between(1, capacity))
+    rows, found = materialize_observed(keyed, "pieces", n_pieces=F.count("*"), n_misfits=n_misfits)
+    if found["n_misfits"]:
         raise UsageError(f"Every piece must be 1 to {capacity} tokens long")
 
     def pack_group(key, group):
-        ties = [(name, "ascending") for name in ("doc_id", "piece", "content")]
+        ties = [(name, "ascending") for name in ("doc_id", "piece", "content", "row")]
         group = group.sort_by([("length", "descending"), *ties])
         sequences, offsets = place_by_sum_of_squares(group["length"].to_numpy(), capacity)
         sequences += key[0].as_py() << _SEQUENCE_BITS
-        return pa.table({"carried": group["carried"], "sequence_id": sequences, "offset": offsets})
+        return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
 
-    n_groups = max(1, math.ceil(n_pieces / pieces_per_group))
-    schema = rows.select("carried").schema.add("sequence_id", "long").add("offset", "long")
-    groups = rows.withColumn("group", F.pmod("content", F.lit(n_groups))).groupBy("group")
-    placement = {name: F.col(name) for name in ("sequence_id", "offset")}
-    return restore(groups.applyInArrow(pack_group, schema), pieces.columns, placement)
+    n_groups = max(1, math.ceil(found["n_pieces"] / pieces_per_group))
+    groups = rows.drop("carried").withColumn("group", F.pmod("content", F.lit(n_groups))).groupBy("group")
+    places = groups.applyInArrow(pack_group, "row long, sequence_id long, offset long")
+    placed = join_shuffled(rows.select("row", "carried"), places, ["row"], "inner")
+    return restore(placed, pieces.columns, {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -87,19 +87,19 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     digest = F.sha2(joined(verified), 256).alias("base_sha256")
-    return found.select("doc_id", *map(count, personal_data.PATTERN_KINDS), digest, joined(F.col("spans")).alias("spans"))
+    counts = map(count, personal_data.PATTERN_KINDS)
+    return found.select("doc_id", *counts, digest, joined(F.col("spans")).alias("spans"))
 
 
 def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of each document lies in sequences of 4,096 tokens."""
-    return packing_plan(read_documents(spark, data_dir), tokenizer_dir)
+    """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum in place of its ids."""
+    pieces = document_pieces(read_documents(spark, data_dir), tokenizer_dir)
+    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
-def packing_plan(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Pack documents, with a checksum in place of each piece's ids so that no token is shuffled."""
+def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     encoder = TextEncoder.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
-    pieces = packing.cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
-    return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
+    return packing.cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
 
 
 def _in_fifth(number: int) -> Column:
