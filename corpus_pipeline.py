@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from wardline.llm import personal_data
 from wardline.llm.jaccard_join import JaccardJoin
 from wardline.llm.language_id import LanguageProfiles, with_languages
+from wardline.llm.packing import pack_pieces
 from wardline.llm.personal_data_examples import made_up_examples
-from wardline.llm.queries import packing_plan, read_documents
+from wardline.llm.queries import SEQUENCE_TOKENS, document_pieces, read_documents
 from wardline.llm.substring_dedup import remove_repeated_passages
 from wardline.llm.tasks import carry, materialize_and_release, restore
 
@@ -58,8 +59,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its place in a sequence of 4,096 tokens. A null text is an empty one."""
-    return packing_plan(docs)
+    """One row per piece of a document, with its token ids and its place in a sequence of 4,096 tokens.
+
+    A null text is an empty one, and every row is packed whatever its id. No column but ``doc_id`` is kept.
+    """
+    return pack_pieces(document_pieces(docs), SEQUENCE_TOKENS)
 
 
 STAGES = [
