@@ -13,7 +13,7 @@ ODD_TEXTS = [
     "one",
     "  two  words ",
     "12345 !!! 67",
-    "café café no break  wide  梦の中 \U0001f600 nul\x00inside İΣ",
+    "café cafe\u0301 no\u00a0break \u2003wide\u2003 梦の中 \U0001f600 nul\x00inside İΣ",
     "x" * 5000,
     "again " * 3000,
 ]
@@ -27,11 +27,14 @@ def documents(spark, rows):
 
 
 def with_clashing_columns(table, *result_names):
-    return table.withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, *result_names]})
+    """Add columns whose names clash, and one of the types that are the hardest to pass through Arrow."""
+    nested = F.expr("named_struct('at', timestamp_seconds(5), 'tags', map('k', array(1.5)), 'day', DATE '2025-01-01')")
+    return table.withColumns({name: F.lit("mine") for name in [*CLASHING_NAMES, *result_names]} | {"nested": nested})
 
 
 def keeps_clashing_columns(rows):
-    return all(row[name] == "mine" for row in rows for name in CLASHING_NAMES)
+    names_kept = all(row[name] == "mine" for row in rows for name in CLASHING_NAMES)
+    return names_kept and all((row.nested.at.timestamp(), row.nested.tags) == (5, {"k": [1.5]}) for row in rows)
 
 
 def words_of(text):

@@ -13,6 +13,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     words_of,
 )
+from tests.test_recovery import lose_one_map_output_of_each_shuffle
 from wardline.llm import queries
 from wardline.llm.substring_dedup import remove_repeated_passages
 
@@ -59,6 +60,13 @@ def test_the_text_that_stays_keeps_its_spacing(spark):
     assert [row.removed for row in result] == [[], [(1, 4), (6, 9)], [(0, 3)], [], []]
 
 
+def test_passes_that_run_again_after_a_loss_still_agree_on_positions(spark, small_blocks):
+    result = remove_repeated_passages(documents(spark, tangled_corpus()), hot_count=10).drop("removed")
+    first = Counter(result.collect())
+    lose_one_map_output_of_each_shuffle(spark)
+    assert Counter(result.collect()) == first
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from wardline.errors import UsageError
 from wardline.llm import arrays, parcels
 from wardline.llm.ngram_trie import Level, NgramTrie
-from wardline.llm.tasks import BLOCK_BYTES, Blocks, batches, count_blocks, materialize_and_release, restore
+from wardline.llm.tasks import BLOCK_BYTES, Blocks, batches, count_blocks, materialize_and_release
 from wardline.llm.vocabulary import FIRST_RARE, UNKNOWN, Totals, Vocabulary
 from wardline.storage import OwnFolder, shared_folder
 
@@ -30,6 +30,7 @@ _CROWN_SHAPE = (FIRST_RARE, FIRST_RARE + 1)
 _CROWN_CELLS = math.prod(_CROWN_SHAPE)
 _CROWN_DEPTH = 2
 _NOT_IN_CROWN = -1
+_CELLS = "cell long, n double"
 
 _CERTAIN, _LEAST_LIKELY, _IMPOSSIBLE = 0, 254, 255
 
@@ -121,11 +122,11 @@ class NgramModel:
         folder.remove_at_exit()
         limit = BLOCK_BYTES.value(spark)
 
-        crown_counts = _sum_cells(ids.mapInArrow(lambda tables: _count_crown(tables, design, limit), "cell long, n double"))
+        crown_counts = _sum_cells(ids.mapInArrow(lambda tables: _count_crown(tables, design, limit), _CELLS))
         counted = ids.mapInArrow(lambda tables: _count_grams(tables, design, limit), parcels.SCHEMA)
         shards = counted.groupBy("target").cogroup(spark.range(design.n_shards).groupBy("id"))
         built = shards.applyInArrow(
-            lambda key, received, _: _build_shard(key[0].as_py(), received, design, crown_counts), "cell long, n double"
+            lambda key, received, _: _build_shard(key[0].as_py(), received, design, crown_counts), _CELLS
         )
         kept = _sum_cells(materialize_and_release(built, "crown"))
         return cls(design, *_smooth_crown(crown_counts, kept, design))
@@ -139,8 +140,7 @@ class NgramModel:
         blocks = Blocks.of(encoded, "word_ids")
         asked = blocks.apply(self._ask, parcels.SCHEMA).groupBy("target")
         answered = asked.applyInArrow(lambda key, received: self._answer(key[0].as_py(), received), parcels.SCHEMA)
-        scored = blocks.receive(answered, self._add_up, blocks.rows.select("carried").schema.add("score", "double"))
-        return restore(scored, encoded.drop("word_ids").columns, {"score": F.col("score")})
+        return blocks.finish(answered, self._add_up, "score double")
 
     def _ask(self, block: int, rows: pa.Table) -> pa.Table:
         grams = self.design.distinct_grams(rows["payload"])[0]
@@ -154,7 +154,7 @@ class NgramModel:
         NgramTrie.open(self.design.file_of(shard)).look_up(grams["ids"], codes["probabilities"], codes["backoffs"])
         return parcels.send(shard, blocks, codes)
 
-    def _add_up(self, _block: int, rows: pa.Table, received: pa.Table) -> pa.Table:
+    def _add_up(self, rows: pa.Table, received: pa.Table) -> dict:
         grams, places, bounds = self.design.distinct_grams(rows["payload"])
         codes = parcels.answers(received, self.design.shards_of(grams), self.design.answer_type)
         for k in range(_CROWN_DEPTH):
@@ -169,7 +169,7 @@ class NgramModel:
             own, backoff = codes["probabilities"][places[:-k], k], codes["backoffs"][places[:-k], k - 1]
             probability[k:] = value_of[own] + value_of[backoff] * probability[k:]
         probability[bounds[:-1]] = 1
-        return pa.table({"carried": rows["carried"], "score": arrays.reduce_runs(np.add, np.log10(probability), bounds)})
+        return {"score": arrays.reduce_runs(np.add, np.log10(probability), bounds)}
 
 
 def _crown_cells(prefixes: np.ndarray) -> np.ndarray:
@@ -235,13 +235,15 @@ def _build_shard(shard: int, received: pa.Table, design: _Design, crown_counts:
             kept = node_counts - design.discount
             probabilities = kept / context_counts[parents]
             crown_kept += _total_by_cell(context_cells[parents], kept * (cells == _NOT_IN_CROWN))
-            levels[-1].backoffs[:] = design.quantise(1 - np.bincount(parents, kept, len(context_counts)) / context_counts)
+            kept_by_context = np.bincount(parents, kept, len(context_counts))
+            levels[-1].backoffs[:] = design.quantise(1 - kept_by_context / context_counts)
         codes = design.quantise(probabilities), np.full(len(first), _CERTAIN, np.uint8)
         levels.append(Level.of(parents, len(context_counts), grams[first, k].astype(np.int64), *codes))
 
         context_counts, context_cells = np.where(cells == _NOT_IN_CROWN, node_counts, crown_counts[cells]), cells
         below = np.repeat(is_stored, np.diff(runs))
-        grams, counts, contexts = grams[below], counts[below], np.repeat(np.arange(len(first)), np.diff(runs)[is_stored])
+        grams, counts = grams[below], counts[below]
+        contexts = np.repeat(np.arange(len(first)), np.diff(runs)[is_stored])
     NgramTrie(levels).write(design.file_of(shard))
     return _filled_cells(crown_kept)
 

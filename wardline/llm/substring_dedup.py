@@ -16,12 +16,11 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardline.errors import UsageError
 from wardline.llm import arrays, parcels
 from wardline.llm.fm_index import FmIndex
-from wardline.llm.tasks import Blocks, restore, to_structs
+from wardline.llm.tasks import Blocks, to_structs
 from wardline.llm.words import Words, dictionary
 
 _ANCHOR = np.dtype([("anchor", "<u8"), ("stretch", "<u4"), ("count", "<u4")])
@@ -49,14 +48,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hot_count: int =
     if window < 1:
         raise UsageError("A window needs at least one word")
     blocks = Blocks.of(docs.withColumn("text", F.col("text").cast("string")))
-    steps = _Steps(window, hot_count, blocks.count)
+    steps = _Steps(window, hot_count, blocks.n_blocks)
     anchors = blocks.apply(steps.announce_anchors, parcels.SCHEMA)
     routes = anchors.groupBy("target").applyInArrow(lambda key, rows: steps.route(key[0].as_py(), rows), parcels.SCHEMA)
     passages = blocks.receive(routes, steps.cut_passages, _PASSAGES)
     repeats = passages.groupBy("shard").applyInArrow(lambda rows: steps.search_shard(rows), _INTERVALS)
-    results = StructType.fromDDL(_RESULTS)
-    cleaned = blocks.receive(repeats, _cut_out, StructType([blocks.rows.schema["carried"], *results]))
-    return restore(cleaned, docs.columns, {name: F.col(name) for name in results.names})
+    return blocks.finish(repeats, _cut_out, _RESULTS)
 
 
 class _Windows(NamedTuple):
@@ -158,7 +155,9 @@ class _Steps:
         anchors["stretch"] = starts[runs[arrays.first_places(codes)]] // _STRETCH_WORDS
         return _Windows(words, starts, np.repeat(codes, np.diff(runs)), anchors)
 
-    def _repeats_in_block(self, words: Words, starts: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    def _repeats_in_block(
+        self, words: Words, starts: np.ndarray, hashes: np.ndarray, doc_ids: np.ndarray
+    ) -> np.ndarray:
         """Whether each of some windows has the same words as another of them in a document with a smaller id."""
         by_id = np.argsort(doc_ids, kind="stable")
         codes, _ = pd.factorize(hashes[by_id])
@@ -177,25 +176,23 @@ def _limit_runs(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndar
     return starts, np.minimum(starts + _STRETCH_WORDS, np.repeat(end, n_parts))
 
 
-def _cut_out(_block: int, rows: pa.Table, repeats: pa.Table) -> pa.Table:
+def _cut_out(rows: pa.Table, repeats: pa.Table) -> dict:
     """Take the repeated words, and the white space after them, out of a block's texts."""
     words = Words(rows["payload"])
     removed = arrays.covered(repeats["start"].to_numpy(), repeats["end"].to_numpy(), len(words))
     first, end = arrays.true_runs(removed, words.text_numbers)
     doc = words.text_numbers[first]
     per_doc = np.searchsorted(first, words.bounds)
+    intervals = to_structs(start=first - words.bounds[doc], end=end - words.bounds[doc])
 
     cut_from = words.starts[first]
     cut_to = np.minimum(np.append(words.starts, len(words.data))[end], words.text_bounds[doc + 1])
     spans = np.diff(np.column_stack([cut_from, cut_to]).ravel(), prepend=0, append=len(words.data))
     kept_bytes = words.data[np.repeat(np.arange(len(spans)) % 2 == 0, spans)]
     kept = arrays.to_binaries(kept_bytes, words.text_bounds - arrays.bounds_of(cut_to - cut_from)[per_doc])
-    return pa.table(
-        {
-            "carried": rows["carried"],
-            "text": pc.if_else(rows["payload"].is_null(), None, kept.cast(pa.string())),
-            "n_words": np.diff(words.bounds),
-            "n_removed": arrays.reduce_runs(np.add, end - first, per_doc),
-            "removed": arrays.to_lists(to_structs(start=first - words.bounds[doc], end=end - words.bounds[doc]), per_doc),
-        }
-    )
+    return {
+        "text": pc.if_else(rows["payload"].is_null(), None, kept.cast(pa.string())),
+        "n_words": np.diff(words.bounds),
+        "n_removed": arrays.reduce_runs(np.add, end - first, per_doc),
+        "removed": arrays.to_lists(intervals, per_doc),
+    }

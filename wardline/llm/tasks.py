@@ -13,7 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import StructType
 
+from wardline.functions.text import quoted
 from wardline.llm import arrays
 from wardline.operators.joins import join_lookup, total_bytes
 from wardline.session import Setting
@@ -64,8 +67,7 @@ def join_stored(rows: DataFrame, side: DataFrame, key: str, how: str = "inner")
 def batches(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive rows with about ``limit`` bytes of text together. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-    bounds = arrays.equal_runs(arrays.bounds_of(sizes)[:-1] // limit).tolist()
-    return map(slice, bounds, bounds[1:])
+    return arrays.slices(arrays.bounds_of(sizes)[:-1] // limit)
 
 
 def map_texts(
@@ -90,14 +92,9 @@ def with_fields(table: DataFrame, struct: Column, *names: str) -> DataFrame:
     return table.withColumns({name: struct[name] for name in names})
 
 
-def column_named(name: str) -> Column:
-    """The column of exactly this name, dots and backticks included."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def carry(table: DataFrame, *left_out: str) -> Column:
     """The table's columns as one struct, ``carried``, in which they cannot clash with working columns."""
-    kept = (column_named(name).alias(name) for name in table.columns if name.lower() not in left_out)
+    kept = (F.col(quoted(name)).alias(name) for name in table.columns if name.lower() not in left_out)
     return F.struct(*kept).alias("carried")
 
 
@@ -123,15 +120,17 @@ class Blocks(NamedTuple):
     """
 
     rows: DataFrame
-    count: int
+    n_blocks: int
+    columns: list[str]
 
     @classmethod
     def of(cls, docs: DataFrame, payload: str = "text") -> "Blocks":
         ship_library(docs.sparkSession)
         doc_id = F.col("doc_id").cast("long").alias("doc_id")
         rows = docs.select(doc_id, F.col(payload).alias("payload"), carry(docs, payload))
-        count = count_blocks(rows, "payload")
-        return cls(rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "payload"), F.lit(count))), count)
+        n_blocks = count_blocks(rows, "payload")
+        block = F.pmod(F.xxhash64("doc_id", "payload"), F.lit(n_blocks))
+        return cls(rows.withColumn("block", block), n_blocks, docs.columns)
 
     def apply(self, compute: Callable[[int, pa.Table], pa.Table], schema) -> DataFrame:
         """Call ``compute`` with the number and the rows of each block."""
@@ -149,6 +148,22 @@ class Blocks(NamedTuple):
 
         return self.rows.groupBy("block").cogroup(messages.groupBy("target")).applyInArrow(receive_in_block, schema)
 
+    def finish(self, messages: DataFrame, compute: Callable[[pa.Table, pa.Table], dict], results: str) -> DataFrame:
+        """The documents again, with the columns that ``compute`` makes of a block's rows and messages.
+
+        The payload is gone, unless it is among those ``results``.
+        """
+        carried, fields = self.rows.schema["carried"], StructType.fromDDL(results)
+        # Times arrive labelled with the session's zone, but must go back labelled as UTC.
+        carried_type = to_arrow_type(carried.dataType)
+
+        def finish_block(_block: int, rows: pa.Table, received: pa.Table) -> pa.Table:
+            return pa.table({"carried": rows["carried"].cast(carried_type), **compute(rows, received)})
+
+        finished = self.receive(messages, finish_block, StructType([carried, *fields]))
+        columns = [name for name in self.columns if name in carried.dataType.names + fields.names]
+        return restore(finished, columns, {name: F.col(name) for name in fields.names})
+
 
 def _in_order(rows: pa.Table) -> pa.Table:
     return rows.sort_by([("doc_id", "ascending"), ("payload", "ascending")]).combine_chunks()

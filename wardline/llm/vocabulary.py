@@ -16,10 +16,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from wardline.llm import arrays, parcels
-from wardline.llm.tasks import BLOCK_BYTES, Blocks, batches, count_blocks, materialize_and_release, restore, ship_library
+from wardline.llm.tasks import BLOCK_BYTES, Blocks, batches, count_blocks, materialize_and_release, ship_library
 from wardline.llm.words import Words
 
 UNKNOWN, START, END, _FIRST_WORD = range(4)
@@ -64,7 +63,8 @@ class Vocabulary:
         count = partial(_count_words, n_shards=n_shards, limit=BLOCK_BYTES.value(docs.sparkSession))
         shards = texts.mapInArrow(count, parcels.SCHEMA).groupBy("target")
         numbered = shards.applyInArrow(
-            lambda key, rows: _number_words(key[0].as_py(), rows, n_shards), "shard long, word long, word_id long, n long"
+            lambda key, rows: _number_words(key[0].as_py(), rows, n_shards),
+            "shard long, word long, word_id long, n long",
         )
         entries = materialize_and_release(numbered, "vocabulary")
 
@@ -88,11 +88,8 @@ class Vocabulary:
 
         asked = blocks.apply(ask, parcels.SCHEMA).groupBy("target").cogroup(self.entries.groupBy("shard"))
         answered = asked.applyInArrow(_look_up, parcels.SCHEMA)
-        results = StructType.fromDDL(_ENCODED)
         translate = partial(_translate, n_shards=n_shards, frequent=self.frequent, totals=self.totals)
-        encoded = blocks.receive(answered, translate, StructType([blocks.rows.schema["carried"], *results]))
-        restored = restore(encoded, docs.drop("text").columns, {name: F.col(name) for name in results.names})
-        return materialize_and_release(restored, "word-ids")
+        return materialize_and_release(blocks.finish(answered, translate, _ENCODED), "word-ids")
 
 
 def _distinct_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,9 +129,7 @@ def _look_up(key, received, entries):
     return parcels.send(key[0].as_py(), blocks, numbered)
 
 
-def _translate(
-    _block: int, rows: pa.Table, received: pa.Table, n_shards: int, frequent: np.ndarray, totals: Totals
-) -> pa.Table:
+def _translate(rows: pa.Table, received: pa.Table, n_shards: int, frequent: np.ndarray, totals: Totals) -> dict:
     words, places, bounds = _distinct_words(rows["payload"])
     numbered = parcels.answers(received, arrays.shard_of(words, n_shards), _NUMBERED)
     rank = pd.Index(frequent).get_indexer(words)
@@ -149,12 +144,9 @@ def _translate(
     known = (numbered["count"] > 0).astype(np.int64)[places]
     scores = np.log10(totals.unigram_probability(numbered["count"]))[places]
     end_score = math.log10(totals.unigram_probability(totals.n_docs))
-    return pa.table(
-        {
-            "carried": rows["carried"],
-            "word_ids": arrays.to_binaries(marked, marked_bounds),
-            "n_tokens": n_words + 1,
-            "n_known": arrays.reduce_runs(np.add, known, bounds) + min(totals.n_docs, 1),
-            "base_score": arrays.reduce_runs(np.add, scores, bounds) + end_score,
-        }
-    )
+    return {
+        "word_ids": arrays.to_binaries(marked, marked_bounds),
+        "n_tokens": n_words + 1,
+        "n_known": arrays.reduce_runs(np.add, known, bounds) + min(totals.n_docs, 1),
+        "base_score": arrays.reduce_runs(np.add, scores, bounds) + end_score,
+    }
