@@ -27,7 +27,8 @@ def test_samples_collide_at_the_generalised_jaccard_similarity(first, second):
 def test_likeness_estimates_the_similarity_of_the_word_counts(spark):
     rng = random.Random(0)
     base = random_words(rng, 400, 60)
-    pairs = [(base, base[:kept] + random_words(rng, 400 - kept, 600)) for kept in (0, 100, 250, 380, 400)] + [(base, base * 3)]
+    pairs = [(base, base[:kept] + random_words(rng, 400 - kept, 600)) for kept in (0, 100, 250, 380, 400)]
+    pairs.append((base, base * 3))
     exact = [(Counter(a) & Counter(b)).total() / (Counter(a) | Counter(b)).total() for a, b in pairs]
     assert estimated(spark, pairs, n_samples=1024) == pytest.approx(exact, abs=0.05)
 
@@ -40,7 +41,8 @@ def test_longer_terms_notice_word_order(spark):
 
 def test_odd_rows(spark, small_blocks):
     texts = ODD_TEXTS + ODD_TEXTS[::-1]
-    result = with_fingerprint(with_clashing_columns(documents(spark, [(None, t) for t in texts]), "fingerprint")).collect()
+    docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]), "fingerprint")
+    result = with_fingerprint(docs).collect()
     prints = [row.fingerprint for row in result]
     assert prints == prints[::-1] and prints[:3] == ["0" * 512] * 3 and len(set(prints)) == len(ODD_TEXTS) - 2
     assert keeps_clashing_columns(result)

@@ -47,7 +47,8 @@ def odd_corpus():
     # 80 of 100 shingles is exactly the threshold, and 79 is just below it.
     texts = [exact, exact[:84], exact[21:], *chain]
     rows = [*enumerate(ODD_TEXTS * 2), *enumerate(map(" ".join, texts), 100)]
-    return rows + [(None, "one"), (None, "only nulls"), (None, "only  nulls"), (50, "twice"), (50, "twice"), (50, "else")]
+    rows += [(None, "one"), (None, "only nulls"), (None, "only  nulls")]
+    return rows + [(50, "twice"), (50, "twice"), (50, "else")]
 
 
 def test_odd_rows_chains_and_the_threshold(spark):

@@ -45,7 +45,8 @@ class PlainModel:
         assert (row.n_tokens, row.n_known) == (len(grams), sum(self.counts[gram[-1:]] > 0 for gram in grams))
         assert row.base_score == pytest.approx(sum(math.log10(self.probability(gram[-1:])) for gram in grams))
         # A code is off by up to 0.025, at random between n-grams but alike for the repeats of one.
-        tolerance = 0.04 * math.hypot(*Counter(gram[-1] if self.counts[gram[-1:]] > 9 else 0 for gram in grams).values())
+        repeats = Counter(gram[-1] if self.counts[gram[-1:]] > 9 else "rare" for gram in grams)
+        tolerance = 0.04 * math.hypot(*repeats.values())
         assert row.score == pytest.approx(sum(math.log10(self.probability(gram)) for gram in grams), abs=tolerance)
 
 
@@ -60,7 +61,8 @@ def chained_texts(seed, n_texts):
     for _ in range(n_texts):
         words = []
         for _ in range(rng.randrange(60)):
-            word = int(900 ** random.Random(4 * word + rng.randrange(4) if rng.random() < 0.7 else rng.random()).random())
+            successor = 4 * word + rng.randrange(4) if rng.random() < 0.7 else rng.random()
+            word = int(900 ** random.Random(successor).random())
             words.append(rng.choice("wW") + str(word))
         texts.append(" ".join(words))
     return texts

@@ -72,7 +72,8 @@ def test_the_gradient_is_that_of_the_conditional_likelihood(tiny_field):
 
     steps = 1e-6 * np.eye(21).reshape(21, 7, 3)
     slopes = [(likelihood(parameters + step) - likelihood(parameters - step)) / 2e-6 for step in steps]
-    assert Crf(parameters[:4], parameters[4:]).gradient(tokens, np.array(labels)).ravel() == pytest.approx(slopes, abs=1e-6)
+    gradient = Crf(parameters[:4], parameters[4:]).gradient(tokens, np.array(labels))
+    assert gradient.ravel() == pytest.approx(slopes, abs=1e-6)
 
 
 def test_the_linear_time_patterns_match_what_the_plain_ones_do():
@@ -87,7 +88,8 @@ def test_the_linear_time_patterns_match_what_the_plain_ones_do():
 def test_held_out_examples_are_tagged(spark, tagger):
     examples = made_up_examples(spark, seed=1).collect()
     wanted = {(n, *span) for n, row in enumerate(examples) for span in row.spans}
-    found = {(n, *span) for n, spans in enumerate(tagger.tag(pa.array([row.text for row in examples]))) for span in spans}
+    tagged = tagger.tag(pa.array([row.text for row in examples]))
+    found = {(n, *span) for n, spans in enumerate(tagged) for span in spans}
     assert len(found & wanted) >= 0.93 * max(len(found), len(wanted))
 
 
@@ -108,7 +110,8 @@ def test_the_tagger_adds_to_the_patterns_and_leaves_harmless_numbers(spark, tagg
 
 
 def test_other_labels_teach_other_kinds(spark):
-    labelled = [(f"we met {name} today", [("person", 7, 7 + len(name))]) for name in ("Ann Lee", "Omar Haddad", "Li Wu")]
+    names = ("Ann Lee", "Omar Haddad", "Li Wu")
+    labelled = [(f"we met {name} today", [("person", 7, 7 + len(name))]) for name in names]
     labelled += [("Then we met nobody", None), (None, []), ("Odd one", [None, ("person", None, 3)])]
     tagger = fit_tagger(spark.createDataFrame(labelled, SPANS_SCHEMA))
     assert tagger.tag(pa.array(["Later they saw Kim Novak there"])) == [[("person", 15, 24)]]

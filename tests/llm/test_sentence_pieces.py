@@ -51,7 +51,8 @@ def test_the_shortest_path_is_the_byte_pair_encoding(transducer, processor, jumb
 def test_the_normaliser_follows_the_model(jumbled_texts, squeeze, prefix):
     model = load_model()
     model.normalizer_spec.remove_extra_whitespaces, model.normalizer_spec.add_dummy_prefix = squeeze, prefix
-    assert PieceTransducer(model).encode(pa.array(jumbled_texts)).to_pylist() == processor_of(model).encode(jumbled_texts)
+    encoded = PieceTransducer(model).encode(pa.array(jumbled_texts))
+    assert encoded.to_pylist() == processor_of(model).encode(jumbled_texts)
 
 
 def test_the_shortest_path_is_the_likeliest_unigram_segmentation(jumbled_texts):
@@ -59,7 +60,8 @@ def test_the_shortest_path_is_the_likeliest_unigram_segmentation(jumbled_texts):
     model.trainer_spec.model_type = TrainerSpec.UNIGRAM
     for piece in model.pieces[259:]:
         piece.score = -rng.randint(8, 40) / 4
-    assert PieceTransducer(model).encode(pa.array(jumbled_texts)).to_pylist() == processor_of(model).encode(jumbled_texts)
+    encoded = PieceTransducer(model).encode(pa.array(jumbled_texts))
+    assert encoded.to_pylist() == processor_of(model).encode(jumbled_texts)
 
 
 def test_a_model_that_cannot_be_compiled_is_refused():
@@ -89,7 +91,7 @@ def test_ids_that_no_encoding_gives_still_decode(spark, transducer, processor):
     lists = [[1, the, the, 2], [the, None, -5, 10**6], [lone_byte], [], [1]]
     encoded = spark.createDataFrame([(ids,) for ids in lists], "ids array<int>")
     decoded = [row.decoded for row in with_decoded_text(encoded, transducer).collect()]
-    assert decoded == ["the the", "the" + " ⁇ " * 3, "�", "", ""]
+    assert decoded == ["the the", "the" + " ⁇ " * 3, "\ufffd", "", ""]
 
 
 def test_the_job_agrees_with_sentencepiece(spark, medium_data, given_documents, processor):

@@ -42,7 +42,7 @@ def encoder():
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
     rng = random.Random(0)
     # Made up for the test: fragments that meet in every awkward way.
-    fragments = [*" \t\n\r\x0b\x0c\x1c\x00\u0085  ́é×Σ梦.,'1", "  ", "'s", "'LL", "The"]
+    fragments = [*" \t\n\r\x0b\x0c\x1c\x00\u0085\u00a0\u2003\u0301é×Σ梦.,'1", "  ", "'s", "'LL", "The"]
     fragments += ["ing", "a", "<|endoftext|>", "\U0001f600", " ", " ", "ß", "İ"]
     texts = ODD_TEXTS + ["".join(rng.choices(fragments, k=rng.randrange(20))) for _ in range(5000)]
     assert TextEncoder.from_file(tokenizer_file(name)).encode(pa.array(texts)).to_pylist() == plain_ids(name, texts)
@@ -71,7 +71,7 @@ def test_the_histogram_answers_every_limit_and_share(spark, small_blocks, encode
 
 def test_an_empty_table(spark, encoder):
     histogram = length_histogram(documents(spark, []), encoder)
-    assert histogram.collect() == truncated_totals(histogram, [5]).collect() == length_quantiles(histogram, [1]).collect() == []
+    assert all(t.isEmpty() for t in (histogram, truncated_totals(histogram, [5]), length_quantiles(histogram, [1])))
 
 
 def test_the_job_agrees_with_the_tokenizer(spark, medium_data, given_documents):

@@ -26,12 +26,13 @@ def brute_force(rows, k, every):
 def search(spark, rows, k, every, **options):
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>").coalesce(2)
     vectors = with_clashing_columns(quantise(with_clashing_columns(table, "vector")), "score", "row", "query_id")
-    return Counter(map(tuple, top_k_by_inner_product(vectors.where(f"vec_id % {every} = 0"), vectors, k, **options).collect()))
+    found = top_k_by_inner_product(vectors.where(f"vec_id % {every} = 0"), vectors, k, **options)
+    return Counter(map(tuple, found.collect()))
 
 
 def test_a_hot_vector_and_odd_rows_over_many_tiles(spark):
     rng = random.Random(0)
-    rows = [(i, [0.5, 0.5, 0.5] if i % 3 == 0 else [rng.uniform(-0.6, 0.6) for _ in range(3)]) for i in range(-100, 500)]
+    rows = [(i, [0.5] * 3 if i % 3 == 0 else [rng.uniform(-0.6, 0.6) for _ in range(3)]) for i in range(-100, 500)]
     rows += [(520, None), (540, [1.0, None, 1.0]), (560, [math.nan] * 3), (561, [math.inf] * 3), (562, [1e30] * 3)]
     rows += [(None, [9.0] * 3), (600, [0.0] * 3), (620, []), (640, [0.9]), (641, [0.1, 0.1, 0.1, 7.0])]
     rows += [(660, [0.2, -0.9, 0.3])] * 30 + [(660, [0.0, 0.3, -0.8])]
@@ -52,4 +53,5 @@ def test_the_job_agrees_with_brute_force(spark, medium_data):
     rows = pq.read_table(f"{medium_data}/embeddings.parquet").to_pylist()
     result = queries.nearest_embeddings(spark, medium_data)
     assert result.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
-    assert Counter(map(tuple, result.collect())) == brute_force([(row["vec_id"], row["embedding"]) for row in rows], 10, 100)
+    expected = brute_force([(row["vec_id"], row["embedding"]) for row in rows], 10, 100)
+    assert Counter(map(tuple, result.collect())) == expected

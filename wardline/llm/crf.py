@@ -51,8 +51,8 @@ class Crf(NamedTuple):
         return model
 
     def emissions(self, tokens: Tokens) -> np.ndarray:
-        scores = arrays.reduce_runs(np.add, self.weights.take(tokens.features, axis=0), tokens.feature_bounds)
-        return np.where(tokens.allowed, scores, -np.inf)
+        scores = [arrays.reduce_runs(np.add, own[tokens.features], tokens.feature_bounds) for own in self.weights.T]
+        return np.where(tokens.allowed, np.column_stack(scores), -np.inf)
 
     def gradient(self, tokens: Tokens, labels: np.ndarray) -> np.ndarray:
         """Observed less expected counts, by forward-backward: the rows of the weights, then of the transitions."""

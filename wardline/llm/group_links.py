@@ -91,7 +91,8 @@ class GroupLinks:
             return rows.select(columns[:-1]).append_column("in_core", [similarities >= near])
 
         first_slices = sliced.where(is_large & (F.col("slice") == 0)).select("group", "n_slices", "text")
-        centres = first_slices.groupBy("group").applyInArrow(choose_centre, "group binary, n_slices long, centre binary")
+        centre_type = "group binary, n_slices long, centre binary"
+        centres = first_slices.groupBy("group").applyInArrow(choose_centre, centre_type)
         centres = centres.withColumn("slice", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
         large = sliced.where(is_large).select(*columns, "slice").groupBy("group", "slice")
         marked = large.cogroup(centres.groupBy("group", "slice")).applyInArrow(mark, members.schema)

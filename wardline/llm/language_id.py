@@ -196,7 +196,8 @@ def _count_grams(rows: DataFrame, languages: list[str]) -> DataFrame:
         counts = np.zeros((len(languages), 1 << _BUCKET_BITS))
         for table in tables:
             for lang in pc.unique(table["lang"]):
-                texts, totals = table["text"].filter(pc.equal(table["lang"], lang)), counts[languages.index(lang.as_py())]
+                texts = table["text"].filter(pc.equal(table["lang"], lang))
+                totals = counts[languages.index(lang.as_py())]
                 for part in batches(texts, limit):
                     distinct, codes = Words(texts[part]).distinct()
                     frequencies = np.bincount(codes)
@@ -211,7 +212,8 @@ def _count_grams(rows: DataFrame, languages: list[str]) -> DataFrame:
 
 def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each n-gram length, the buckets of the lower-cased words between two spaces, and the words' bounds."""
-    data, bounds = arrays.from_binaries(pc.binary_join_element_wise("", pc.utf8_lower(words.cast(pa.string())), "", " "))
+    lower_case = pc.utf8_lower(words.cast(pa.string()))
+    data, bounds = arrays.from_binaries(pc.binary_join_element_wise("", lower_case, "", " "))
     ahead = arrays.eight_bytes_at(np.append(data, np.zeros(8, np.uint8)), np.arange(len(data)))
     remaining = np.repeat(bounds[1:], np.diff(bounds)) - np.arange(len(data))
     for length in _GRAM_LENGTHS:

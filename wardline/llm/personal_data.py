@@ -101,5 +101,6 @@ def _find(texts: pa.Array, tagger: ShapeTagger) -> pa.Array:
 def _mask(text: str, spans: list[Span]) -> str:
     spans = sorted(spans, key=lambda span: (span.start, -span.end))
     masked_up_to = list(accumulate((span.end for span in spans), max, initial=0))
-    parts = (f"{text[done : span.start]}[{span.kind.upper()}]" for span, done in zip(spans, masked_up_to) if span.start >= done)
+    opening = [(span, done) for span, done in zip(spans, masked_up_to) if span.start >= done]
+    parts = (f"{text[done : span.start]}[{span.kind.upper()}]" for span, done in opening)
     return "".join(parts) + text[masked_up_to[-1] :]

@@ -75,8 +75,8 @@ class PieceTransducer:
         """The list of ids of each text. Every path passes the root between words, so equal words are solved once."""
         words = SpacedWords(self._normalise(texts), self._word_separators)
         acceptor = self._filter and ExpandedFilter(self._filter)
-        parts = arrays.equal_runs(arrays.from_binaries(words.distinct)[1][:-1] // _BYTES_PER_LATTICE).tolist()
-        encoded = [self._transduce(words.distinct[start:end], acceptor) for start, end in zip(parts, parts[1:])]
+        parts = arrays.slices(arrays.from_binaries(words.distinct)[1][:-1] // _BYTES_PER_LATTICE)
+        encoded = [self._transduce(words.distinct[part], acceptor) for part in parts]
         return words.join(pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded]))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
@@ -111,7 +111,8 @@ class PieceTransducer:
         is_fallback = path.pieces == _NO_PIECE
         n_ids = np.where(is_fallback, byte_offsets[path.ends] - byte_offsets[path.starts], 1)
         ids = np.repeat(path.pieces.astype(np.int32), n_ids)
-        ids[ids == _NO_PIECE] = self._byte_ids[data[arrays.ranges(byte_offsets[path.starts[is_fallback]], n_ids[is_fallback])]]
+        fallback_bytes = data[arrays.ranges(byte_offsets[path.starts[is_fallback]], n_ids[is_fallback])]
+        ids[ids == _NO_PIECE] = self._byte_ids[fallback_bytes]
         return arrays.to_lists(ids, arrays.bounds_of(n_ids)[np.searchsorted(path.starts, bounds)])
 
     def _compose(self, characters: np.ndarray, bounds: np.ndarray) -> _Lattice:
@@ -193,7 +194,8 @@ def _compile_lexicon(ids: dict[str, int]) -> tuple[pd.Index, np.ndarray]:
         for character in piece:
             state = arcs.setdefault(state << _CHARACTER_BITS | ord(character), len(arcs) + 1)
         ends[state] = number
-    return pd.Index(list(arcs), dtype=np.int64), np.array([ends.get(state, _NO_PIECE) for state in range(len(arcs) + 1)])
+    piece_of_state = [ends.get(state, _NO_PIECE) for state in range(len(arcs) + 1)]
+    return pd.Index(list(arcs), dtype=np.int64), np.array(piece_of_state)
 
 
 def _surface(piece: _Piece, model: ModelProto) -> bytes:
@@ -201,4 +203,6 @@ def _surface(piece: _Piece, model: ModelProto) -> bytes:
         return bytes([int(piece.piece[1:-1], 16)])
     if piece.type == _Piece.CONTROL:
         return b""
-    return (model.trainer_spec.unk_surface if piece.type == _Piece.UNKNOWN else piece.piece.replace(_SPACE_MARK, " ")).encode()
+    if piece.type == _Piece.UNKNOWN:
+        return model.trainer_spec.unk_surface.encode()
+    return piece.piece.replace(_SPACE_MARK, " ").encode()

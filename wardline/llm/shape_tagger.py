@@ -112,14 +112,14 @@ class ShapeTagger:
         shaped = _ShapedTexts(texts)
         labels = np.full(len(shaped.words), OUTSIDE, np.int16)
         first, end = _open_stretches(shaped, self.labels_of_class)
-        parts = arrays.equal_runs(np.cumsum(end - first) // _TOKENS_AT_ONCE)
-        for part in map(slice, parts, parts[1:]):
+        for part in arrays.slices(np.cumsum(end - first) // _TOKENS_AT_ONCE):
             places, tokens = _stretches(shaped, first[part], end[part], self.feature_numbers, self.labels_of_class)
             labels[places] = self.crf.decode(tokens)
 
         kinds = (labels - 1) // 2
         first, end = arrays.true_runs(labels != OUTSIDE, kinds, np.cumsum(labels & 1), shaped.words.text_numbers)
-        found = shaped.words.text_numbers[first], kinds[first], shaped.extents(first)[:, 0], shaped.extents(end - 1)[:, 1]
+        starts, ends = shaped.extents(first)[:, 0], shaped.extents(end - 1)[:, 1]
+        found = shaped.words.text_numbers[first], kinds[first], starts, ends
         spans = [[] for _ in range(len(texts))]
         for text, kind, start, stop in np.column_stack(found).tolist():
             spans[text].append(Span(self.kinds[kind], start, stop))

@@ -21,7 +21,7 @@ ENCODING_BLOCKS = 8
 _PARTS_AT_ONCE = 512
 _PUNCTUATION = b"!#$%&)*,.:;?"
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
-_AWKWARD_TEXT = "One of the  two,\n\nit's 12 345\tcafé ünd   x;\r\nin the end. "
+_AWKWARD_TEXT = "One of the  two,\n\nit's 12 345\tcafé ünd \u00a0 x;\r\nin the end. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -93,7 +93,8 @@ def _model_spelling(definition: str) -> dict[int, str] | None:
 
     def shown(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
-        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)] if tokenizer.pre_tokenizer else [text]
+        splitter = tokenizer.pre_tokenizer
+        return [word for word, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
     opening = "".join(shown(" a"))
     spelling = {ord(letter): "".join(shown(" a" + letter)).removeprefix(opening) for letter in _LATIN_LETTERS}

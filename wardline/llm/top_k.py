@@ -43,7 +43,7 @@ def quantise(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 def top_k_by_inner_product(
     queries: DataFrame, candidates: DataFrame, k: int = 10, block_components: int = 1 << 19
 ) -> DataFrame:
-    """For each query its ``k`` best candidates, or all if there are fewer: ``query_id``, ``rank``, ``vec_id``, ``score``.
+    """Each query's ``k`` best candidates, or all if fewer, as ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
     Both tables come from ``quantise``; other columns are ignored. Ties go to the smaller id, and a candidate with the
     query's own id is skipped. A repeated query is answered once, a repeated candidate counts each time, and a shorter
@@ -61,7 +61,7 @@ def top_k_by_inner_product(
     n_candidate_blocks, candidate_norm, id_bits = _measure(candidates, "vec_id", block_components)
     score_bits = (math.ceil(query_norm * candidate_norm * 1.001) + 1).bit_length()
 
-    def in_tiles(floors: DataFrame, compute: Callable[[pa.Table, pa.Table], Iterator[dict]], *results: str) -> DataFrame:
+    def in_tiles(floors: DataFrame, compute: Callable[..., Iterator[dict]], *results: str) -> DataFrame:
         schema = pa.schema([(name, pa.int64()) for name in (*_QUERY_KEY, *results)])
 
         def compute_tile(tile_queries, tile_candidates):
@@ -95,7 +95,8 @@ def _squared_norm(vector: Column) -> Column:
 def _measure(vectors: DataFrame, id_column: str, block_components: int) -> tuple[int, float, int]:
     """A table's number of blocks, its largest norm, and the bits that its ids need besides a sign."""
     magnitude = F.greatest(F.col(id_column), F.bitwise_not(id_column))
-    figures = vectors.agg(F.count("*"), F.max(F.size("vector")), F.max(_squared_norm(F.col("vector"))), F.max(magnitude))
+    largest = map(F.max, (F.size("vector"), _squared_norm(F.col("vector")), magnitude))
+    figures = vectors.agg(F.count("*"), *largest)
     n_rows, width, squared_norm, largest_id = (figure or 0 for figure in figures.first())
     return max(1, math.ceil(n_rows * (width + 1) / block_components)), math.sqrt(squared_norm), largest_id.bit_length()
 
@@ -164,7 +165,7 @@ def _above_floors(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple]:
     step = max(1, _SCORES_AT_ONCE // max(len(ids), _N_BINS))
     for start in range(0, len(queries), step):
         part = queries.slice(start, step)
-        own, score_floor, tie_floor = (part[name].to_numpy()[:, None] for name in ("query_id", "score_floor", "tie_floor"))
+        own, score_floor, tie_floor = (part[n].to_numpy()[:, None] for n in ("query_id", "score_floor", "tie_floor"))
         scores = (asked[start : start + step, :width] @ offered[:, :width].T).astype(np.int64)
         reaches = ((scores > score_floor) | ((scores == score_floor) & (~ids >= tie_floor))) & (ids != own)
         query, candidate = np.nonzero(reaches)
