@@ -160,8 +160,10 @@ def test_each_of_a_few_distinct_profiles_gets_its_own_segment(spark, tmp_path, n
 
 def test_one_absurd_count_does_not_merge_the_other_patients(spark, tmp_path):
     stays = ["1", "2", "3", "4", "5", "9" * 18]
-    rows = [encounter(patient_nbr=days, **dict.fromkeys(SEGMENT_COUNTS, "1")) | {"time_in_hospital": days} for days in stays]
-    assert set(tuples(segment_patients(frame(spark, "encounters", rows), str(tmp_path)), "segment")) == set(zip(range(5)))
+    usual = encounter(**dict.fromkeys(SEGMENT_COUNTS, "1"))
+    rows = [usual | {"patient_nbr": days, "time_in_hospital": days} for days in stays]
+    segmented = segment_patients(frame(spark, "encounters", rows), str(tmp_path))
+    assert {row.segment for row in segmented.collect()} == set(range(5))
 
 
 def test_a_cluster_that_falls_empty_starts_again(spark):
@@ -244,4 +246,6 @@ def test_clashes_among_further_diagnoses_and_rarely_given_drugs_are_found(spark)
         encounter(encounter_id="drugs", glipizide="Steady", glyburide="Steady"),
     ]
     worst = unusual_scores(frame(spark, "encounters", rows)).toPandas().nlargest(2, "score")
-    assert dict(zip(worst.encounter_id, worst.worst_pair)) == {"diagnoses": "diag_2|diag_3", "drugs": "glipizide|glyburide"}
+    assert set(zip(worst.encounter_id, worst.worst_pair)) == {
+        ("diagnoses", "diag_2|diag_3"), ("drugs", "glipizide|glyburide"),
+    }

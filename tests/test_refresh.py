@@ -107,8 +107,11 @@ def test_unknown_columns_reach_silver_and_an_unusable_delivery_then_replaces_not
 
     assert "rows_loaded" in capsys.readouterr().out
     silver = spark.read.parquet(str(tmp_path / "out/silver/encounters"))
-    assert silver.columns[112:] == ["ward_name", "file_id", "a.b"] and report(tmp_path, "silver_export")["columns"] == 115
-    assert tuples(silver, "ward_name", "file_id", "race_clean") == [("East", "7", None), ("West", None, None), (None,) * 3]
+    assert silver.columns[112:] == ["ward_name", "file_id", "a.b"]
+    assert report(tmp_path, "silver_export")["columns"] == 115
+    assert tuples(silver, "ward_name", "file_id", "race_clean") == [
+        ("East", "7", None), ("West", None, None), (None, None, None),
+    ]
     assert only_file(tmp_path / "out/reports/summaries/readmission_by_age").read_text().splitlines() == [
         "age,n_encounters,readmission_rate", "[60-70),1,1.0", ",2,0.0",
     ]

@@ -10,7 +10,10 @@ from wardline.schema import ENCOUNTER_COLUMNS, ID_COLUMNS, SILVER_REQUIRED_COLUM
 from wardline.silver import cleaning, lookups
 
 TWO_FILES = numbered_lines({
-    9: ["Encounter ID,age,gender,time_in_hospital,Ward", "1,old,male,0,?", "1,[0-130),Male,3,East", "2", "?,?,?,x,", "?"],
+    9: [
+        "Encounter ID,age,gender,time_in_hospital,Ward",
+        "1,old,male,0,?", "1,[0-130),Male,3,East", "2", "?,?,?,x,", "?",
+    ],
     4: ["", "encounter_id", "1", "1,too many", "7"],
     12: [" "],
 })
@@ -35,7 +38,7 @@ def test_integer_ids_become_text_and_match_as_text(spark):
 
 
 def test_the_sorted_summary_is_in_text_order_with_missing_labels_last(run):
-    groups = [("Asian", "Female"), ("Asian", "Male"), ("Asian", None), ("Other", "Male"), ("asian", "Male"), (None, "Male")]
+    groups = [("Asian", "F"), ("Asian", "M"), ("Asian", None), ("Other", "M"), ("asian", "M"), (None, "M")]
     result = run("sorted_race_gender_summary", encounters=stays("race gender", *groups[::-1]))
     assert [(row.race, row.gender) for row in result.collect()] == groups
 
@@ -46,25 +49,30 @@ def test_age_checks(run):
 
 
 def test_gender_domain_check(run):
-    result = run("gender_domain_check", encounters=stays("gender", *zip(["Male", "male", "Male ", "Male", "?", "Female"])))
+    labels = ["Male", "male", "Male ", "Male", "?", "Female"]
+    result = run("gender_domain_check", encounters=stays("gender", *zip(labels)))
     assert tuples(result) == [("Female|Male|Male |male", "Male |male")]
 
 
 def test_the_cube_tells_a_missing_value_from_a_subtotal(run):
     rows = [("a", "1", "2", "<30"), ("a", "1", "4", "no"), ("?", "2", "x", ">30"), ("?", "?", "9", "maybe")]
     cube = run("readmission_cube", encounters=stays("age patient_nbr time_in_hospital readmitted", *rows))
-    figures = ("n_encounters", "n_unique_patients", "mean_los_days", "n_known_outcome", "any_flag_rate", "flag_30d_rate")
+    figures = "n_encounters n_unique_patients mean_los_days n_known_outcome any_flag_rate flag_30d_rate".split()
     found = tuples(cube, "grouped_by", "age", *figures)
     assert len(found) == 8 + 8 * 2
     assert [row for row in found if row[0] in ("age", "all")] == [
-        ("age", "a", 2, 1, 3.0, 2, 0.5, 0.5), ("age", None, 2, 1, 9.0, 1, 1.0, 0.0), ("all", None, 4, 2, 5.0, 3, 2 / 3, 1 / 3),
+        ("age", "a", 2, 1, 3.0, 2, 0.5, 0.5),
+        ("age", None, 2, 1, 9.0, 1, 1.0, 0.0),
+        ("all", None, 4, 2, 5.0, 3, 2 / 3, 1 / 3),
     ]
 
 
 def test_the_narrowest_range_then_the_smallest_id_gives_the_category(run):
     names = ("range_id", "code_kind", "low_code", "high_code", "chapter", "category")
-    ranges = [(1, "N", 400, 499, "c", "wide"), (3, "N", 420, 429, "c", "late"), (2, "N", 425, 434, "c", "tie"), (4, "V", 1, 9, "v", "v")]
-    rows = [("428.9", "2", "<30"), ("434", "6", "NO"), ("420", "1", None), ("499", "?", ">30"), (" v05", "1", "NO"), ("E428", "5", "NO")]
+    ranges = [(1, "N", 400, 499, "c", "wide"), (3, "N", 420, 429, "c", "late"), (2, "N", 425, 434, "c", "tie")]
+    ranges.append((4, "V", 1, 9, "v", "v"))
+    rows = [("428.9", "2", "<30"), ("434", "6", "NO"), ("420", "1", None), ("499", "?", ">30")]
+    rows += [(" v05", "1", "NO"), ("E428", "5", "NO")]
     result = run(
         "clinical_category_summary",
         encounters=stays("diag_1 time_in_hospital readmitted", *rows),
@@ -86,13 +94,14 @@ def test_association_counts_empty_cells_and_null_as_a_level(run):
 
 
 def test_expected_readmissions_come_from_the_rates_of_the_strata(run):
-    rows = [("A", "young", "<30"), ("B", "young", "NO"), ("A", "old", "<30"), *[("B", "old", None)] * 3, ("?", "?", "NO")]
+    rows = [("A", "teen", "<30"), ("B", "teen", "NO"), ("A", "old", "<30"), *[("B", "old", None)] * 3, ("?", "?", "NO")]
     result = run("standardized_readmission_by_specialty", encounters=stays("medical_specialty age readmitted", *rows))
     assert tuples(result) == [("A", 2, 2, 0.75, 2 / 0.75), ("B", 4, 0, 1.25, 0.0), (None, 1, 0, 0.0, None)]
 
 
 def test_drift_is_half_the_summed_difference_of_shares(run):
-    feed = [message(1, january(5, 23), race="a"), *[message(2, january(6), race="a")] * 2, message(3, january(7), race="new")]
+    feed = [message(1, january(5, 23), race="a"), message(3, january(7), race="new")]
+    feed += [message(2, january(6), race="a")] * 2
     result = run("weekly_distribution_drift", encounters=stays("race", *zip("aab?")), encounter_updates=feed)
     assert tuples(result.where("column_name IN ('race', 'age')")) == [
         (date(2024, 12, 30), "age", 1, 0, 0.0), (date(2024, 12, 30), "race", 1, 0, 0.5),
@@ -101,24 +110,32 @@ def test_drift_is_half_the_summed_difference_of_shares(run):
 
 
 def test_each_archived_row_is_compared_with_the_winning_correction(run):
-    archive = stays("encounter_id race weight", ("1", "Asian", "?"), ("1", "?", "heavy"), ("1", "Other", "?"), ("2", "x", "x"))
+    rows = [("1", "Asian", "?"), ("1", "?", "heavy"), ("1", "Other", "?"), ("2", "x", "x")]
+    archive = stays("encounter_id race weight", *rows)
     feed = [message(1, january(2), january(9), race="Other"), message(2, january(8), race="Loses")]
     result = run("correction_audit", encounters=archive, encounter_updates=feed)
-    found = {row[0]: row[1:] for row in tuples(result, "column_name", "n_same", "n_filled_in", "n_cleared", "n_changed")}
+    counts = tuples(result, "column_name", "n_same", "n_filled_in", "n_cleared", "n_changed")
+    found = {row[0]: row[1:] for row in counts}
     assert (len(found), found["race"], found["weight"], found["age"]) == (49, (1, 1, 0, 1), (2, 0, 1, 0), (3, 0, 0, 0))
 
 
 def test_each_mapping_file_is_compared_with_the_one_before(run):
     texts = {2: "1,Old\n2,Gone\n3,Same", 5: "1,New\n1,Old\n3,Same\n4,NULL"}
-    releases = [{"release_id": n, "released_at": january(n), "file_text": f"admission_type_id,d\n{t}"} for n, t in texts.items()]
-    result = run("lookup_release_changes", mapping_files=releases, encounters=stays("admission_type_id", *zip(["1", "1", "01", "2"])))
-    assert tuples(result, "release_id", "lookup_id", "change_kind", "old_description", "new_description", "n_encounters") == [
+    releases = [
+        {"release_id": number, "released_at": january(number), "file_text": f"admission_type_id,description\n{text}"}
+        for number, text in texts.items()
+    ]
+    archive = stays("admission_type_id", *zip(["1", "1", "01", "2"]))
+    result = run("lookup_release_changes", mapping_files=releases, encounters=archive)
+    columns = "release_id lookup_id change_kind old_description new_description n_encounters".split()
+    assert tuples(result, *columns) == [
         (5, "1", "reworded", "Old", "New", 2), (5, "2", "removed", "Gone", None, 1), (5, "4", "added", None, None, 0),
     ]
 
 
 def test_header_drift(run):
-    files = {1: ["﻿" + ",".join(ENCOUNTER_COLUMNS).upper() + ",Bed/Room"], 2: [",".join(SILVER_REQUIRED_COLUMNS)], 3: [""]}
+    full_header = "\ufeff" + ",".join(ENCOUNTER_COLUMNS).upper() + ",Bed/Room"
+    files = {1: [full_header], 2: [",".join(SILVER_REQUIRED_COLUMNS)], 3: [""]}
     whole, partial, blank = run("header_drift_check", extract_lines=numbered_lines(files)).orderBy("file_id").collect()
     assert whole == (1, "", "bed_room", False, True, True)
     assert partial[1].startswith("encounter_id|patient_nbr|age|weight|time") and partial[2:] == ("", True, True, False)
@@ -148,7 +165,8 @@ def test_the_preview_goes_on_into_later_files(run):
 
 
 def test_cleaning_losses(run):
-    rows = [("?", "3.5", " Male", " no ", "odd"), ("?", "3.0", "Male", "later", "NULL"), (" Asian", "3.5", "Male", "NO", " ? ")]
+    rows = [("?", "3.5", " Male", " no ", "odd"), ("?", "3.0", "Male", "later", "NULL")]
+    rows.append((" Asian", "3.5", "Male", "NO", " ? "))
     result = run("cleaning_loss_audit", encounters=stays("race time_in_hospital gender readmitted payer_code", *rows))
     assert tuples(result, "column_name", "raw_value", "lost_at", "n_rows") == [
         ("gender", " Male", "silver", 1), ("payer_code", "NULL", "bronze", 1), ("race", "?", "bronze", 2),
@@ -157,13 +175,15 @@ def test_cleaning_losses(run):
 
 
 def test_column_profile(run):
-    result = run("column_value_profile", encounters=stays("race", *zip(["b", "b", "Zz", "Zz", "\U0001fa7a" * 3, "?", "?", "?"])))
+    values = ["b", "b", "Zz", "Zz", "\U0001fa7a" * 3, "?", "?", "?"]
+    result = run("column_value_profile", encounters=stays("race", *zip(values)))
     figures = ("n_filled", "n_distinct", "top_value", "top_count", "min_length", "max_length")
     found = {row[0]: row[1:] for row in tuples(result, "column_name", *figures)}
     assert (len(found), found["race"], found["weight"]) == (50, (5, 3, "Zz", 2, 1, 3), (0, 0, None, None, None, None))
 
 
 def test_repeated_ids_are_copies_or_conflicts(run):
-    rows = [("1", "?", "a"), ("1", "NULL", "a"), ("2", "x", "a"), ("2", "x", "a"), ("2", "?", "b"), ("3", "x", "a"), *[("?", "x", "a")] * 2]
+    rows = [("1", "?", "a"), ("1", "NULL", "a"), ("2", "x", "a"), ("2", "x", "a"), ("2", "?", "b"), ("3", "x", "a")]
+    rows += [("?", "x", "a")] * 2
     result = run("duplicate_encounter_conflicts", encounters=stays("encounter_id weight race", *rows))
     assert tuples(result) == [("1", 2, 1, ""), ("2", 3, 2, "race|weight")]

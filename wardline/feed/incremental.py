@@ -23,7 +23,8 @@ def refresh_weekly_summary(archive: DataFrame, updates: DataFrame, folder: str)
     others are derived from the stored figures in one pass, which shuffles only the encounters that they touch.
     """
     spark = archive.sparkSession
-    archive, batches = archive.select(*_FIELDS), in_weeks(updates.select("update_id", "received_at", "updated_at", *_FIELDS))
+    archive = archive.select(*_FIELDS)
+    batches = in_weeks(updates.select("update_id", "received_at", "updated_at", *_FIELDS))
     weeks = WeeklyTable(folder, [archive], batches)
     if not weeks.pending:
         weeks.replace_pending(spark.createDataFrame([], _STORED_SCHEMA).limit(0))

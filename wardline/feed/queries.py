@@ -20,7 +20,8 @@ def incremental_summary_refresh(spark: SparkSession, data_dir: str, output_dir:
 
 def incremental_silver_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply the feed's weekly batches to stored silver; returns what each batch did and the totals after it."""
-    silver, updates = WeeklySilver(spark, Layout.at(spark, output_dir).path("silver/weekly")), read_updates(spark, data_dir)
+    updates = read_updates(spark, data_dir)
+    silver = WeeklySilver(spark, Layout.at(spark, output_dir).path("silver/weekly"))
     silver.load(read_bronze(spark, data_dir), updates, read_lookups(spark, data_dir))
     return silver.account(updates)
 

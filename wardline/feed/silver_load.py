@@ -65,7 +65,9 @@ class WeeklySilver:
             *((F.col(name) - F.lag(name, default=0).over(in_turn)).alias(name) for name in _TOTALS),
         )
         stored = changes.groupBy("week_start").agg(
-            F.count_if("is_new").alias("n_inserted"), F.count_if(~F.col("is_new")).alias("n_replaced"), *measures.sums(*_TOTALS)
+            F.count_if("is_new").alias("n_inserted"),
+            F.count_if(~F.col("is_new")).alias("n_replaced"),
+            *measures.sums(*_TOTALS),
         )
         messages = in_weeks(updates).select(F.col("week_start").cast("date"), "update_id", "encounter_id").distinct()
         received = messages.groupBy("week_start").agg(

@@ -1,6 +1,7 @@
 -- with bronze as all_records
 WITH messages AS (
-    SELECT date_trunc('week', received_on)::DATE AS week_start, update_id, changed_at, encounter_id FROM distinct_updates
+    SELECT date_trunc('week', received_on)::DATE AS week_start, update_id, changed_at, encounter_id
+    FROM distinct_updates
 ), weeks AS (
     SELECT week_start, count(*) AS n_updates, count(*) - count(encounter_id) AS n_without_id FROM messages GROUP BY ALL
 ), winners AS (
@@ -11,7 +12,8 @@ WITH messages AS (
 ), outcomes AS (
     SELECT week_start,
            CASE WHEN won_in < week_start THEN 'stale'
-                WHEN first_fed_in < week_start OR encounter_id IN (SELECT encounter_id FROM bronze WHERE update_id IS NULL)
+                WHEN first_fed_in < week_start
+                  OR encounter_id IN (SELECT encounter_id FROM bronze WHERE update_id IS NULL)
                 THEN 'replaced' ELSE 'inserted' END AS outcome
     FROM winners SEMI JOIN messages USING (week_start, encounter_id)
 ), versions AS (

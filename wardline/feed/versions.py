@@ -31,7 +31,8 @@ def weekly_leads(messages: DataFrame, *fields: str) -> DataFrame:
     weekly_best = messages.groupBy("encounter_id", "week_start").agg(winning(*fields).alias("best"))
     # An encounter now has one row per week, however many messages it got.
     earlier = Window.partitionBy("encounter_id").orderBy("week_start").rowsBetween(Window.unboundedPreceding, -1)
-    return weekly_best.withColumn("displaced", F.max("best").over(earlier)).where("displaced IS NULL OR best > displaced")
+    compared = weekly_best.withColumn("displaced", F.max("best").over(earlier))
+    return compared.where("displaced IS NULL OR best > displaced")
 
 
 def apply_updates(archive: DataFrame, updates: DataFrame) -> DataFrame:

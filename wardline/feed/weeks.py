@@ -46,7 +46,8 @@ class WeeklyTable:
         writer.partitionBy("week_start").parquet(self._folder)
         for path in find(self._spark, f"{self._folder}/week_start=*"):
             if path.rpartition("=")[2] not in (*self.settled, *written.get["weeks"].split()):
-                self._spark.createDataFrame([], rows.drop("week_start").schema).limit(0).write.parquet(path, "overwrite")
+                nothing = self._spark.createDataFrame([], rows.drop("week_start").schema).limit(0)
+                nothing.write.parquet(path, "overwrite")
         self._write_note(self._base, self._weeks)
 
     def _write_note(self, base: list[str] | None, weeks) -> None:

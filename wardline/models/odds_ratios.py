@@ -54,7 +54,7 @@ def _fit(patterns: DataFrame) -> list[float] | None:
     Without a finite maximum, the search runs off until the curvature is gone or no step helps.
     """
     sign = F.col("label") * 2.0 - 1
-    signed = patterns.select("count", *((sign * F.col(name)).alias(name) for name in PREDICTORS), sign.alias("intercept"))
+    signed = patterns.withColumns({name: sign * F.col(name) for name in PREDICTORS} | {"intercept": sign})
     coefficients, visited = np.zeros(len(_TERMS)), set()
     while coefficients.tobytes() not in visited:
         visited.add(coefficients.tobytes())

@@ -34,7 +34,7 @@ def unusual_scores(bronze: DataFrame) -> DataFrame:
     attributes that clash most, and ``worst_pair_score`` is their part of it.
     """
     attributes = _attribute_levels()
-    stored = (F.coalesce(level.cast("byte"), F.lit(_UNKNOWN).cast("byte")).alias(name) for name, level in attributes.items())
+    stored = (F.coalesce(level.cast("int"), F.lit(_UNKNOWN)).alias(name) for name, level in attributes.items())
     rows = read_counts(bronze.where(~breaks_any_rule()), COUNT_COLUMNS).select("encounter_id", "patient_nbr", *stored)
     rows = materialize(rows, "attribute-levels")
     pairs = list(combinations(attributes, 2))
@@ -85,7 +85,8 @@ def _count_combinations(rows: DataFrame, pairs: list[tuple[str, str]]) -> np.nda
         for batch in batches:
             levels = {name: batch[name].to_numpy().astype(np.int64) for name in batch.schema.names}
             for (first, second), table in zip(pairs, counts):
-                table += np.bincount(levels[first] * len(table) + levels[second], minlength=table.size).reshape(table.shape)
+                combined = levels[first] * len(table) + levels[second]
+                table += np.bincount(combined, minlength=table.size).reshape(table.shape)
         cells = np.flatnonzero(counts)
         yield pa.record_batch({"cell": cells, "n_rows": counts.take(cells)})
 

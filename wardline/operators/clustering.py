@@ -53,7 +53,8 @@ def settle_clusters(points: DataFrame, features: Sequence[str], scales: np.ndarr
         offsets = (F.col(name) - coordinates[F.col("cluster") * len(features) + i] for i, name in enumerate(features))
         assigned = points.select(nearest.alias("cluster"), F.lit(earlier).alias("earlier"), *features)
         figures = F.count("*").alias("size"), F.count_if(F.expr("cluster != earlier")).alias("moved")
-        clusters = sorted(assigned.groupBy("cluster").agg(*figures, F.array(*map(F.avg, offsets)).alias("shift")).collect())
+        shift = F.array(*map(F.avg, offsets)).alias("shift")
+        clusters = sorted(assigned.groupBy("cluster").agg(*figures, shift).collect())
         if empty := set(range(len(centres))) - {row.cluster for row in clusters}:
             centres[min(empty)] = points.orderBy(F.array_min(distances).desc(), *features).select(*features).first()
             earlier = None

@@ -68,13 +68,15 @@ def column_scores(delivery: Delivery) -> DataFrame:
 
     A column that the header lacks is named as absent and gets no figures, so that it does not pass for bad values.
     """
-    nulls = F.zip_with(literal_array(ENCOUNTER_COLUMNS), array_of(ENCOUNTER_COLUMNS), lambda n, v: F.when(v.isNull(), n))
+    expected = literal_array(ENCOUNTER_COLUMNS)
+    nulls = F.zip_with(expected, array_of(ENCOUNTER_COLUMNS), lambda name, value: F.when(value.isNull(), name))
     extra_nulls = F.coalesce(F.map_keys(F.map_filter("extra_fields", lambda _, value: value.isNull())), F.array())
     findings = {"null_columns": F.concat(F.array_compact(nulls), extra_nulls)} | failed_fields()
     rows = materialize(delivery.bronze().withColumns(findings).select("file_id", "encounter_id", *findings), "findings")
 
     by_column = rows.select("file_id", F.explode("null_columns").alias("name")).groupBy("file_id", "name").count()
-    missing = by_column.groupBy("file_id").agg(F.map_from_entries(F.collect_list(F.struct("name", "count"))).alias("missing"))
+    counts = F.map_from_entries(F.collect_list(F.struct("name", "count")))
+    missing = by_column.groupBy("file_id").agg(counts.alias("missing"))
     failures = {column: F.count_if(name) for name, column in _CHECKED_COLUMNS.items()}
     failures["encounter_id"] = F.count("*") - F.count_distinct(F.struct("encounter_id"))
     totals = rows.groupBy("file_id").agg(F.count("*").alias("n_rows"), *(n.alias(name) for name, n in failures.items()))
@@ -93,7 +95,6 @@ def column_scores(delivery: Delivery) -> DataFrame:
             F.when(is_delivered, F.try_element_at(n_failures, name)).alias("n_failures"),
         )
 
-    expected = literal_array(ENCOUNTER_COLUMNS)
     return delivery.headers.join(totals, "file_id", "left").join(missing, "file_id", "left").select(
         "file_id",
         F.array_except(expected, "column_names").alias("absent_columns"),

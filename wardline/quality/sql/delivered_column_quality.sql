@@ -4,7 +4,8 @@ WITH listed AS (
     FROM file_headers JOIN encounter_columns ON true
     UNION
     SELECT file_id, column_name, 'unknown'
-    FROM (SELECT file_id, unnest(names) AS column_name FROM file_headers) ANTI JOIN encounter_columns USING (column_name)
+    FROM (SELECT file_id, unnest(names) AS column_name FROM file_headers)
+    ANTI JOIN encounter_columns USING (column_name)
 ), missing AS (
     SELECT file_id, name AS column_name, count(*) AS n_missing FROM delivered_cells WHERE value IS NULL GROUP BY ALL
 )

@@ -44,7 +44,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
         first_filled.alias("header_line_no"),
         F.coalesce(first_filled, F.min(line_no)).alias("line_no"),
     )
-    places, found = materialize_observed(places, "header-places", n_bytes=total_bytes(*places.columns), last=F.max(line_no))
+    figures = {"n_bytes": total_bytes(*places.columns), "last": F.max(line_no)}
+    places, found = materialize_observed(places, "header-places", **figures)
     early = lines.where(line_no <= F.lit(found["last"])).select("*", _file_key())
     names = F.when(is_blank(line), F.array()).otherwise(split_fields(without_byte_order_mark(line)))
     return (

@@ -56,7 +56,8 @@ class ReplayFilter:
 def on_days_of(messages: DataFrame) -> Column:
     """Whether ``received_at`` falls on a day of these messages. A replay keeps it, so other days need not be read."""
     days = {row[0] for row in messages.select(F.unix_date(utc_day("received_at"))).distinct().collect()}
-    firsts, ends = sorted(day for day in days if day - 1 not in days), sorted(day + 1 for day in days if day + 1 not in days)
+    firsts = sorted(day for day in days if day - 1 not in days)
+    ends = sorted(day + 1 for day in days if day + 1 not in days)
     period = "received_at >= timestamp_seconds({}) AND received_at < timestamp_seconds({})"
     periods = (period.format(first * _SECONDS_PER_DAY, end * _SECONDS_PER_DAY) for first, end in zip(firsts, ends))
     return F.expr(" OR ".join(periods) or "false")

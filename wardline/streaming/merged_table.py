@@ -74,7 +74,8 @@ class MergedTable:
         as_snapshot = not parts or self._is_due_for_snapshot(parts)
         if parts and as_snapshot:
             changes = self._merge(self._rows(parts).unionByName(changes))
-        kind, n_buckets = ("snapshot", shuffle_partitions(self._spark)) if as_snapshot else ("changes", parts[0].n_buckets)
+        kind = "snapshot" if as_snapshot else "changes"
+        n_buckets = shuffle_partitions(self._spark) if as_snapshot else parts[0].n_buckets
         folder = OwnFolder(self._spark, self._folder, f"{batch_id:010d}-{kind}-{n_buckets}")
         writer = changes.repartition(n_buckets, self._key).write.bucketBy(n_buckets, self._key).sortBy(self._sort_by)
         with self._passing_name() as name:
