@@ -40,7 +40,8 @@ def tangled_corpus():
     spaced = ["".join(word + rng.choice([" ", " ", "\n", " \t"]) for word in words) for words in texts]
     shuffled = rng.sample(spaced + ODD_TEXTS * 2, len(spaced) + 2 * len(ODD_TEXTS))
     own = " ".join(random_words(rng, 30))
-    return [*enumerate(shuffled, -20), (None, spaced[60]), (None, own), (500, own), (500, own), (2**63 - 1, own)]
+    odd_ids = [(None, spaced[60]), (None, own), (500, own + " more"), *[(500, own), (2**63 - 1, own)] * 40]
+    return [*enumerate(shuffled, -20), *odd_ids]
 
 
 @pytest.mark.parametrize("window, hot_count", [(13, 2048), (13, 3), (4, 20), (1, 5)])

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from wardline.functions.text import quoted
 from wardline.llm import arrays
+from wardline.llm.words import dictionary
 from wardline.operators.joins import join_lookup, total_bytes
 from wardline.session import Setting
 from wardline.storage import OwnFolder, materialize, materialize_observed, shared_folder, write_file
@@ -114,9 +115,9 @@ def count_blocks(table: DataFrame, payload: str) -> int:
 class Blocks(NamedTuple):
     """Documents dealt evenly to blocks, as ``block``, ``doc_id``, ``payload`` and the ``carried`` columns.
 
-    A row's block and its place there follow from its contents. Several passes over a block, retried ones too,
-    therefore see the same rows in the same order, and can speak of them by position. Copies under different ids
-    land in different blocks. Passes that belong to one query share a single shuffle.
+    A row's block follows from its contents and its input partition, so copies are spread out and a retried task deals
+    them as before. Python gets a block's distinct pairs of id and payload, sorted. Several passes over a block thus see
+    the same rows and can speak of them by position. Passes that belong to one query share a single shuffle.
     """
 
     rows: DataFrame
@@ -129,14 +130,14 @@ class Blocks(NamedTuple):
         doc_id = F.col("doc_id").cast("long").alias("doc_id")
         rows = docs.select(doc_id, F.col(payload).alias("payload"), carry(docs, payload))
         n_blocks = count_blocks(rows, "payload")
-        block = F.pmod(F.xxhash64("doc_id", "payload"), F.lit(n_blocks))
+        block = F.pmod(F.xxhash64("doc_id", "payload", F.spark_partition_id()), F.lit(n_blocks))
         return cls(rows.withColumn("block", block), n_blocks, docs.columns)
 
     def apply(self, compute: Callable[[int, pa.Table], pa.Table], schema) -> DataFrame:
         """Call ``compute`` with the number and the rows of each block."""
 
         def apply_to_block(key, rows):
-            return compute(key[0].as_py(), _in_order(rows))
+            return compute(key[0].as_py(), _distinct_rows(rows)[0])
 
         return self.rows.groupBy("block").applyInArrow(apply_to_block, schema)
 
@@ -144,9 +145,9 @@ class Blocks(NamedTuple):
         """Call ``compute`` with the number and the rows of each block, and the messages whose ``target`` it is."""
 
         def receive_in_block(key, rows, received):
-            return compute(key[0].as_py(), _in_order(rows), received)
+            return compute(key[0].as_py(), _distinct_rows(rows)[0], received)
 
-        return self.rows.groupBy("block").cogroup(messages.groupBy("target")).applyInArrow(receive_in_block, schema)
+        return self._with(messages).applyInArrow(receive_in_block, schema)
 
     def finish(self, messages: DataFrame, compute: Callable[[pa.Table, pa.Table], dict], results: str) -> DataFrame:
         """The documents again, with the columns that ``compute`` makes of a block's rows and messages.
@@ -157,13 +158,22 @@ class Blocks(NamedTuple):
         # Times arrive labelled with the session's zone, but must go back labelled as UTC.
         carried_type = to_arrow_type(carried.dataType)
 
-        def finish_block(_block: int, rows: pa.Table, received: pa.Table) -> pa.Table:
-            return pa.table({"carried": rows["carried"].cast(carried_type), **compute(rows, received)})
+        def finish_block(rows, received):
+            distinct, places = _distinct_rows(rows)
+            computed = pa.table(compute(distinct, received)).take(places)
+            return computed.add_column(0, "carried", rows["carried"].cast(carried_type))
 
-        finished = self.receive(messages, finish_block, StructType([carried, *fields]))
+        finished = self._with(messages).applyInArrow(finish_block, StructType([carried, *fields]))
         columns = [name for name in self.columns if name in carried.dataType.names + fields.names]
         return restore(finished, columns, {name: F.col(name) for name in fields.names})
 
+    def _with(self, messages: DataFrame):
+        return self.rows.groupBy("block").cogroup(messages.groupBy("target"))
 
-def _in_order(rows: pa.Table) -> pa.Table:
-    return rows.sort_by([("doc_id", "ascending"), ("payload", "ascending")]).combine_chunks()
+
+def _distinct_rows(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """A block's distinct pairs of id and payload in order, and each row's place among them."""
+    pairs = rows.select(["doc_id", "payload"]).combine_chunks()
+    order = pc.sort_indices(pairs, [(name, "ascending") for name in pairs.column_names]).to_numpy()
+    is_new = arrays.changes(*(dictionary(column.chunk(0))[1][order] for column in pairs.columns))
+    return pairs.take(order[is_new]), (np.cumsum(is_new) - 1)[arrays.stable_order(order)]

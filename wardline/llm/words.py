@@ -105,7 +105,7 @@ class SpacedWords:
 
 def dictionary(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
-    encoded = values.dictionary_encode()
+    encoded = values.dictionary_encode(null_encoding="encode")
     return encoded.dictionary, encoded.indices.to_numpy()
 
 
