@@ -80,15 +80,15 @@ def test_close_copies_of_one_page_are_counted_without_meeting_each_other(spark):
     rng = random.Random(6)
     page = random_words(rng, 150)
     texts = [" ".join(edited(rng, page, n_edits)) for n_edits in [1] * 300 + [3] * 4]
-    rows = [(b"group", b"%d" % number, 1, len(text), text) for number, text in enumerate(texts)]
-    members = spark.createDataFrame(rows, "group binary, node binary, copies long, n_bytes int, text string")
+    rows = [(b"group", b"%d" % number, number, 1, len(text), text) for number, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, "group binary, node binary, rank int, copies long, n_bytes int, text string")
     links = GroupLinks(threshold=0.8, shingle_words=5, slice_bytes=16_000).find(members.coalesce(2)).collect()
     n_links = Counter()
     for link in links:
-        n_links[int(link.node)] += link.n_links
+        n_links[link.rank] += link.n_links
     assert n_links == Counter({doc_id: n for doc_id, _, n in brute_force(list(enumerate(texts)))})
     # A close copy is counted once and meets the one slice of the others. Without the core it would meet 17.
-    assert max(Counter(link.node for link in links if int(link.node) < 300).values()) == 2
+    assert max(Counter(link.rank for link in links if link.rank < 300).values()) == 2
 
 
 def test_pairs_at_the_threshold_are_found_with_the_set_recall(spark):

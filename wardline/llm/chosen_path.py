@@ -142,7 +142,7 @@ class ChosenPath:
         )
         members = join_lookup(branches, buckets.select("path", "is_large"), ["path"], "inner", found["n_bytes"])
         signed = join_shuffled(members, sets.select("node", "signature"), ["node"], "inner")
-        return materialize(signed, "bucket-members"), found
+        return materialize(signed, "bucket-members") if found["deepest_large"] else signed, found
 
     def _compare_in_buckets(self, members: DataFrame, n_members: int | None) -> DataFrame:
         needed = self._agreement_needed

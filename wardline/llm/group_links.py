@@ -31,10 +31,10 @@ class GroupLinks:
     slice_bytes: int
 
     def find(self, members: DataFrame) -> DataFrame:
-        """Rows of ``node``, some of its ``n_links``, and a ``root`` that those links lead to.
+        """Rows of a text's ``rank``, some of its ``n_links``, and the rank of a ``root`` that those links lead to.
 
-        ``members`` is a stored table of distinct texts, with ``group``, ``node``, ``copies``, ``n_bytes`` and ``text``.
-        A link to a text counts once for each of its copies.
+        ``members`` is a stored table of distinct texts, with ``group``, ``node``, ``rank``, ``copies``, ``n_bytes`` and
+        ``text``. A link to a text counts once for each of its copies.
         """
         sliced, most_slices, n_tasks = self._slice(members.withColumn("in_core", F.lit(False)))
         if most_slices > 1:
@@ -45,10 +45,10 @@ class GroupLinks:
         n_met = F.when(F.col("in_core"), F.col("n_outer_slices")).otherwise(n_slices)
         met = sliced.where(n_met > 0).withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         tile = {"pair": F.least(own, other) * n_slices + F.greatest(own, other), "side": F.sign(own - other)}
-        tiled = met.withColumns(tile).select("group", *tile, "node", "copies", "text")
+        tiled = met.withColumns(tile).select("group", *tile, "node", "rank", "copies", "text")
         tasks = tiled.withColumn("task", F.pmod(F.xxhash64("group", "pair"), F.lit(n_tasks))).groupBy("task")
-        compared = tasks.applyInArrow(lambda rows: self._compare_tiles(rows), "node binary, root binary, n_links long")
-        counted = sliced.where("in_core").select("node", "core_root", F.col("core_copies") - F.col("copies"))
+        counted = sliced.where("in_core").selectExpr("rank", "core_root AS root", "core_copies - copies AS n_links")
+        compared = tasks.applyInArrow(lambda rows: self._compare_tiles(rows), counted.schema)
         return compared.union(counted).where(F.col("n_links") > 0)
 
     def _slice(self, members: DataFrame) -> tuple[DataFrame, int, int]:
@@ -64,7 +64,7 @@ class GroupLinks:
             (F.ceil(load(~in_core)) + F.ceil(load(in_core))).alias("n_slices"),
             (load(F.lit(True)) * F.ceil(load(~in_core))).alias("blocks"),
             F.sum(F.when(in_core, F.col("copies"))).alias("core_copies"),
-            F.min(F.when(in_core, F.col("node"))).alias("core_root"),
+            F.min(F.when(in_core, F.col("rank"))).alias("core_root"),
         )
         figures = {"n_bytes": total_bytes(*groups.columns), "most": F.max(n_slices), "blocks": F.sum("blocks")}
         groups, found = materialize_observed(groups, "slices", **figures)
@@ -77,7 +77,7 @@ class GroupLinks:
     def _mark_cores(self, sliced: DataFrame) -> DataFrame:
         """The members again, with ``in_core`` set. Any centre would be right, so a group's first slice chooses it."""
         is_large = F.col("n_slices") > 1
-        members = sliced.where(~is_large).select("group", "node", "copies", "n_bytes", "text", "in_core")
+        members = sliced.where(~is_large).select("group", "node", "rank", "copies", "n_bytes", "text", "in_core")
         columns, n_words, near = members.columns, self.shingle_words, (1 + self.threshold) / 2 + _ROUNDING
 
         def choose_centre(rows):
@@ -109,4 +109,4 @@ class GroupLinks:
             n_links[tile][left], n_links[tile][right] = linked @ copies[tile][right], copies[tile][left] @ linked
             first, second = np.nonzero(linked)
             labels[tile] = tile.start + join_labels(np.arange(len(sets.sizes)), left[first], right[second])
-        return pa.table({"node": rows["node"], "root": rows["node"].take(labels), "n_links": n_links})
+        return pa.table({"rank": rows["rank"], "root": rows["rank"].take(labels), "n_links": n_links})

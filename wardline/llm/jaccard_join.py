@@ -62,7 +62,7 @@ class JaccardJoin:
         texts = self._distinct_texts(rows)
         candidates = ChosenPath(self.threshold, self.recall, self.bucket_size).candidate_links(texts)
         groups = connected_components(candidates).withColumnRenamed("component", "group")
-        groups = join_shuffled(groups, texts.select("node", "copies"), ["node"], "inner")
+        groups = join_shuffled(groups, texts.select("node", "rank", "copies"), ["node"], "inner")
         members = materialize(join_stored(rows.drop("doc_id"), groups, "node").dropDuplicates(["node"]), "members")
         exact = GroupLinks(self.threshold, self.shingle_words, BLOCK_BYTES.value(docs.sparkSession))
         classes = _classes(texts, materialize(exact.find(members), "links"))
@@ -71,14 +71,18 @@ class JaccardJoin:
         )
 
     def _distinct_texts(self, rows: DataFrame) -> DataFrame:
-        """One stored row per text that has words, with its number of copies, its smallest id and its signature."""
+        """One stored row per text that has words, with its ``copies``, ``signature`` and ``rank``.
+
+        Ranks order the texts by their smallest id, so the smallest rank in a class holds the class id.
+        """
 
         def sign(texts: pa.Array) -> pa.Array:
             return signatures(*shingle_hashes(texts, self.shingle_words))
 
         signed = rows.withColumn("signature", map_texts(rows.sparkSession, F.col("text"), sign, "binary"))
+        rank = F.struct(F.min("doc_id").isNull().alias("lacks_id"), F.min("doc_id").alias("first_id"), "node")
         texts = signed.groupBy("node").agg(
-            F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.first("signature").alias("signature")
+            F.count("*").alias("copies"), rank.alias("rank"), F.first("signature").alias("signature")
         )
         return materialize(texts.where(F.col("signature").isNotNull()), "texts")
 
@@ -90,13 +94,10 @@ def _digest(text: Column) -> Column:
 
 def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
     """``component``, ``class_id`` and ``n_links`` for each text that has a link or a copy."""
-    own_copies = texts.select("node", "first_id", (F.col("copies") - 1).alias("n_links"))
-    facts = union_all([own_copies, links.drop("root"), connected_components(links.select("node", "root"))])
-    members = facts.groupBy("node").agg(
-        F.min("first_id").alias("first_id"),
-        F.sum("n_links").alias("n_links"),
-        F.coalesce(F.min("component"), "node").alias("component"),
+    own_copies = texts.select("rank", (F.col("copies") - 1).alias("n_links"))
+    components = connected_components(links.select("rank", "root")).withColumnRenamed("node", "rank")
+    leader = F.coalesce(F.min("component"), "rank")
+    members = union_all([own_copies, links.drop("root"), components]).groupBy("rank").agg(
+        leader["node"].alias("component"), leader["first_id"].alias("class_id"), F.sum("n_links").alias("n_links")
     )
-    members = materialize(members.where(F.col("n_links") > 0), "linked-texts")
-    names = members.groupBy("component").agg(F.min("first_id").alias("class_id"))
-    return join_stored(members.drop("first_id"), names, "component")
+    return members.where(F.col("n_links") > 0).select("rank.node", "component", "class_id", "n_links")
