@@ -194,7 +194,8 @@ def test_a_label_travels_as_many_passes_as_it_needs(spark):
 
 
 def test_groups_that_would_swap_labels_for_ever_settle(spark):
-    edges = [(a, b, 2 if a == 0 or b == 5 else 1) for a in range(5) for b in range(5, 10) if (a, b) != (0, 5)]
+    # Moving all at once, the corners of the square 2-4-3-5 hand two labels back and forth.
+    edges = [(0, 1, 1), (1, 2, 1), (2, 4, 1), (2, 5, 1), (3, 4, 1), (3, 5, 1)]
     assert is_settled(labels_of(spark, edges), edges)
 
 

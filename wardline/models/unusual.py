@@ -41,15 +41,15 @@ def unusual_scores(bronze: DataFrame) -> DataFrame:
     surprises = _surprises(_count_combinations(rows.select(*attributes), pairs))
 
     @F.arrow_udf("score double, worst_pair int, worst_pair_score double")
-    def judge(records: pa.Array) -> pa.Array:
+    def add_up(records: pa.Array) -> pa.Array:
         levels = {name: records.field(name).to_numpy() for name in records.type.names}
         bits = np.stack([table[levels[first], levels[second]] for (first, second), table in zip(pairs, surprises)])
         figures = bits.sum(axis=0), bits.argmax(axis=0).astype(np.int32), bits.max(axis=0)
         return pa.StructArray.from_arrays(figures, ["score", "worst_pair", "worst_pair_score"])
 
-    judged = rows.withColumn("judged", judge(F.struct(*attributes))).select("encounter_id", "patient_nbr", "judged.*")
+    scored = rows.withColumn("sums", add_up(F.struct(*attributes))).select("encounter_id", "patient_nbr", "sums.*")
     pair_name = literal_array(map("|".join, pairs))[F.col("worst_pair")]
-    return judged.withColumn("worst_pair", F.when(F.col("worst_pair_score") > 0, pair_name))
+    return scored.withColumn("worst_pair", F.when(F.col("worst_pair_score") > 0, pair_name))
 
 
 def _attribute_levels() -> dict[str, Column]:
