@@ -7,7 +7,7 @@ from tokenizers import Tokenizer, models
 
 from tests.llm.corpora import ODD_TEXTS, documents, with_clashing_columns
 from wardline.errors import UsageError
-from wardline.llm import queries
+from wardline.llm import queries, words
 from wardline.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from wardline.llm.token_ids import TextEncoder, tokenizer_file
 
@@ -48,6 +48,14 @@ def test_encoding_by_word_gives_the_ids_of_the_whole_text(name):
     assert TextEncoder.from_file(tokenizer_file(name)).encode(pa.array(texts)).to_pylist() == plain_ids(name, texts)
 
 
+@pytest.mark.parametrize("capacity", [0, 100, 10**6])
+def test_remembered_words_change_no_id(encoder, monkeypatch, capacity):
+    monkeypatch.setattr(words, "_REMEMBERED_BYTES", capacity)
+    known = words.KnownParts()
+    for texts in (["one two three"], [None], ["four two", "five one two"], ["four two"], ODD_TEXTS):
+        assert encoder.encode(pa.array(texts, pa.string()), known) == encoder.encode(pa.array(texts, pa.string()))
+
+
 def test_a_tokenizer_that_joins_words_must_get_whole_texts(tmp_path):
     path = str(tmp_path / "joining.json")
     Tokenizer(models.BPE({"e": 0, " ": 1, "e ": 2}, [("e", " ")])).save(path)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
 from wardline.llm import arrays
-from wardline.llm.tasks import BLOCK_BYTES, batches, map_texts, ship_library, to_structs, with_fields
+from wardline.llm.tasks import BLOCK_BYTES, batches, map_texts, prepare_workers, to_structs, with_fields
 from wardline.llm.words import Words
 
 UNDETERMINED = "und"
@@ -31,7 +31,8 @@ _SMOOTHING = 0.01
 # No single word counts for more than this log-likelihood ratio, since names and loan words occur in any language.
 _MAX_WORD_EVIDENCE = 12.0
 _TOLERANCE = 1e-3
-_LANGUAGES_PER_BLOCK = 4
+# Memory grows with the text times the languages, so more languages than this get batches of less than a block.
+_LANGUAGES_PER_BLOCK = 2
 _RESULT_TYPE = "struct<lang_pred: string, score: double, languages: array<struct<lang: string, proportion: double>>>"
 
 
@@ -46,7 +47,7 @@ class LanguageProfiles:
     @classmethod
     def fit(cls, labelled: DataFrame) -> "LanguageProfiles":
         """Count the n-grams of every ``text`` under its ``lang``. Rows in which either is null teach nothing."""
-        ship_library(labelled.sparkSession)
+        prepare_workers(labelled.sparkSession)
         rows = labelled.select(*(F.col(name).cast("string").alias(name) for name in ("lang", "text"))).dropna()
         sizes = rows.groupBy("lang").count().orderBy("lang").take(MAX_LANGUAGES + 1)
         if len(sizes) > MAX_LANGUAGES:

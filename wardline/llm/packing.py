@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
 from wardline.llm import arrays
-from wardline.llm.tasks import carry, map_texts, restore, ship_library
-from wardline.llm.token_ids import ENCODING_BLOCKS, TextEncoder
+from wardline.llm.tasks import carry, map_texts, prepare_workers, restore
+from wardline.llm.token_ids import TextEncoder
+from wardline.llm.words import KnownParts
 from wardline.operators.joins import join_shuffled
 from wardline.storage import materialize_observed
 
@@ -33,16 +34,17 @@ def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id
     """
     if capacity < 1:
         raise UsageError("A sequence must hold at least one token")
+    known = KnownParts()
 
     def cut(texts: pa.Array) -> pa.Array:
-        ids, bounds = arrays.from_lists(encoder.encode(texts))
+        ids, bounds = arrays.from_lists(encoder.encode(texts, known))
         ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
         n_pieces = -(-np.diff(bounds) // capacity)
         starts = np.repeat(bounds[:-1], n_pieces) + capacity * arrays.ranges(0, n_pieces)
         pieces = arrays.to_binaries(ids.astype(_ID, copy=False), np.append(starts, len(ids)))
         return arrays.to_lists(pieces, arrays.bounds_of(n_pieces))
 
-    pieces = map_texts(docs.sparkSession, F.col("text"), cut, "array<binary>", ENCODING_BLOCKS)
+    pieces = map_texts(docs.sparkSession, F.col("text"), cut, "array<binary>")
     return docs.select("doc_id", F.posexplode(pieces).alias("piece", "token_ids")).select(
         "doc_id",
         "piece",
@@ -60,7 +62,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000
     input's partitioning. Only lengths go there; other columns are joined back. Every row is placed, repeated ones too,
     and no rows give no sequences.
     """
-    ship_library(pieces.sparkSession)
+    prepare_workers(pieces.sparkSession)
     content, row = F.xxhash64(carry(pieces).cast("string")), F.monotonically_increasing_id()
     keyed = pieces.select("length", "doc_id", "piece", content.alias("content"), row.alias("row"), carry(pieces))
     n_misfits = F.count("*") - F.count_if(F.col("length").between(1, capacity))

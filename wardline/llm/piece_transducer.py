@@ -23,7 +23,7 @@ from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 from wardline.errors import UsageError
 from wardline.llm import arrays
 from wardline.llm.merge_filter import ExpandedFilter, MergeFilter
-from wardline.llm.words import SpacedWords
+from wardline.llm.words import KnownParts, SpacedWords
 
 _SPACE_MARK = "\N{LOWER ONE EIGHTH BLOCK}"
 _CHARACTER_BITS = 21
@@ -71,13 +71,10 @@ class PieceTransducer:
     def from_file(cls, path: str) -> "PieceTransducer":
         return cls(ModelProto.FromString(Path(path).read_bytes()))
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, known: KnownParts | None = None) -> pa.Array:
         """The list of ids of each text. Every path passes the root between words, so equal words are solved once."""
         words = SpacedWords(self._normalise(texts), self._word_separators)
-        acceptor = self._filter and ExpandedFilter(self._filter)
-        parts = arrays.slices(arrays.from_binaries(words.distinct)[1][:-1] // _BYTES_PER_LATTICE)
-        encoded = [self._transduce(words.distinct[part], acceptor) for part in parts]
-        return words.join(pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded]))
+        return words.join((known or KnownParts()).encode(words.distinct, self._encode_each))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids, by the inverse transducer, which has one path only."""
@@ -100,6 +97,12 @@ class PieceTransducer:
             texts = pc.binary_join_element_wise(pc.if_else(pc.equal(texts, ""), "", " "), texts, "")
         return texts
 
+    def _encode_each(self, words: pa.Array) -> pa.Array:
+        acceptor = self._filter and ExpandedFilter(self._filter)
+        parts = arrays.slices(arrays.from_binaries(words)[1][:-1] // _BYTES_PER_LATTICE)
+        encoded = [self._transduce(words[part], acceptor) for part in parts]
+        return pa.concat_arrays([pa.array([], pa.list_(pa.int32())), *encoded])
+
     def _transduce(self, words: pa.Array, acceptor: ExpandedFilter | None) -> pa.Array:
         data, byte_bounds = arrays.from_binaries(words)
         text = str(data, "utf-8").replace(" ", _SPACE_MARK)

@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from wardline.llm import arrays
 from wardline.llm.piece_transducer import PieceTransducer
-from wardline.llm.tasks import BLOCK_BYTES, map_texts, ship_library, to_structs
+from wardline.llm.tasks import BLOCK_BYTES, map_texts, prepare_workers, to_structs
+from wardline.llm.words import KnownParts
 
 _BYTES_PER_ID = 4
-# The more text is encoded at once, the more of its words are repeats.
-_ENCODING_BLOCKS = 4
 
 
 def with_piece_ids(docs: DataFrame, transducer: PieceTransducer, verify: bool = False) -> DataFrame:
@@ -22,15 +21,15 @@ def with_piece_ids(docs: DataFrame, transducer: PieceTransducer, verify: bool =
     decoded on the spot, and ``round_trip`` tells whether that gives the text back; it does for a null text.
     """
     spark = docs.sparkSession
-    shared, limit = spark.sparkContext.broadcast(transducer), BLOCK_BYTES.value(spark)
+    shared, limit, known = spark.sparkContext.broadcast(transducer), BLOCK_BYTES.value(spark), KnownParts()
 
     def encode(texts: pa.Array) -> pa.Array:
-        ids, restored = shared.value.encode(texts), pa.nulls(len(texts), pa.bool_())
+        ids, restored = shared.value.encode(texts, known), pa.nulls(len(texts), pa.bool_())
         if verify:
             restored = pc.equal(_decode_in_batches(shared.value, ids, limit), texts).fill_null(True)
         return to_structs(ids=ids, round_trip=restored)
 
-    encoded = map_texts(spark, F.col("text"), encode, "struct<ids: array<int>, round_trip: boolean>", _ENCODING_BLOCKS)
+    encoded = map_texts(spark, F.col("text"), encode, "struct<ids: array<int>, round_trip: boolean>")
     results = {"ids": F.when(F.col("text").isNotNull(), encoded["ids"])}
     return docs.withColumns(results | ({"round_trip": encoded["round_trip"]} if verify else {}))
 
@@ -43,7 +42,7 @@ def with_decoded_text(encoded: DataFrame, transducer: PieceTransducer) -> DataFr
     text comes back as a space.
     """
     spark = encoded.sparkSession
-    ship_library(spark)
+    prepare_workers(spark)
     shared, limit = spark.sparkContext.broadcast(transducer), BLOCK_BYTES.value(spark)
 
     @F.arrow_udf("string")

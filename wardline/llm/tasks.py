@@ -27,14 +27,24 @@ from wardline.storage import OwnFolder, materialize, materialize_observed, share
 BLOCK_BYTES = Setting("spark.wardline.llm.blockBytes", 4 * 1024 * 1024)
 
 _ROW_OVERHEAD_BYTES = 64
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_contexts = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make the library importable in the executors' Python workers, once per application."""
-    if spark.sparkContext in _supplied_contexts:
-        return
+def prepare_workers(spark: SparkSession) -> None:
+    """Let the executors' Python workers import the library, and send them batches of a block at most.
+
+    Spark's default of 64 MiB a batch is held several times over, outside the heap. A limit that is set stays.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, BLOCK_BYTES.default)
+    if spark.sparkContext not in _supplied_contexts:
+        _ship_library(spark)
+        _supplied_contexts.add(spark.sparkContext)
+
+
+def _ship_library(spark: SparkSession) -> None:
     package = Path(__file__).parents[1]
     archive = io.BytesIO()
     with zipfile.ZipFile(archive, "w", strict_timestamps=False) as files:
@@ -45,7 +55,6 @@ def ship_library(spark: SparkSession) -> None:
     write_file(spark, path, archive.getvalue())
     folder.remove_at_exit()
     spark.sparkContext.addPyFile(path)
-    _supplied_contexts.add(spark.sparkContext)
 
 
 def materialize_and_release(table: DataFrame, purpose: str) -> DataFrame:
@@ -68,19 +77,22 @@ def join_stored(rows: DataFrame, side: DataFrame, key: str, how: str = "inner")
 def batches(texts: pa.Array, limit: int) -> Iterator[slice]:
     """Consecutive rows with about ``limit`` bytes of text together. No text is cut."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy() + _ROW_OVERHEAD_BYTES
-    return arrays.slices(arrays.bounds_of(sizes)[:-1] // limit)
+    bounds = arrays.bounds_of(sizes)
+    return arrays.slices(bounds[:-1] * round(bounds[-1] / limit) // max(bounds[-1], 1))
 
 
 def map_texts(
     spark: SparkSession, text: Column, compute: Callable[[pa.Array], pa.Array], result_type: str, blocks: float = 1
 ) -> Column:
     """The column that ``compute`` makes from batches of texts, each of about so many blocks."""
-    ship_library(spark)
+    prepare_workers(spark)
     limit = math.ceil(blocks * BLOCK_BYTES.value(spark))
 
     @F.arrow_udf(result_type)
     def compute_in_batches(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[rows]) for rows in batches(texts, limit)])
+        results = pa.concat_arrays([compute(texts[rows]) for rows in batches(texts, limit)])
+        pa.default_memory_pool().release_unused()
+        return results
 
     return compute_in_batches(text.cast("string"))
 
@@ -126,7 +138,7 @@ class Blocks(NamedTuple):
 
     @classmethod
     def of(cls, docs: DataFrame, payload: str = "text") -> "Blocks":
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         doc_id = F.col("doc_id").cast("long").alias("doc_id")
         rows = docs.select(doc_id, F.col(payload).alias("payload"), carry(docs, payload))
         n_blocks = count_blocks(rows, "payload")

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
 from wardline.llm.tasks import map_texts
-from wardline.llm.token_ids import ENCODING_BLOCKS, TextEncoder
+from wardline.llm.token_ids import TextEncoder
+from wardline.llm.words import KnownParts
 
 
 def with_token_count(docs: DataFrame, encoder: TextEncoder) -> DataFrame:
     """Add ``n_tokens``, the encoded length of the whole text; 0 for a null or empty one."""
-    n_tokens = map_texts(
-        docs.sparkSession, F.col("text"), lambda texts: encoder.encode(texts).value_lengths(), "int", ENCODING_BLOCKS
-    )
+    known = KnownParts()
+    n_tokens = map_texts(docs.sparkSession, F.col("text"), lambda t: encoder.encode(t, known).value_lengths(), "int")
     return docs.withColumn("n_tokens", n_tokens.cast("long"))
 
 

@@ -3,7 +3,7 @@
 import os
 import string
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,13 +11,10 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from wardline.errors import UsageError
-from wardline.llm.words import WHITE_SPACE, SpacedWords
+from wardline.llm.words import WHITE_SPACE, KnownParts, SpacedWords
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
-# The more text is encoded at once, the more of its words are repeats. Encoding needs little memory per byte.
-ENCODING_BLOCKS = 8
-
 _PARTS_AT_ONCE = 512
 _PUNCTUATION = b"!#$%&)*,.:;?"
 _LATIN_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
@@ -51,16 +48,16 @@ class TextEncoder:
             raise UsageError(f"The tokens of {path} reach across words; load it with by_word=False")
         return cls(definition, by_word)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
+    def encode(self, texts: pa.Array, known: KnownParts | None = None) -> pa.Array:
         """The list of ids of each whole text, with no special tokens added. A null text has no ids."""
         if not self.by_word:
             return self._encode_each(texts.fill_null(""))
         words = SpacedWords(texts, WHITE_SPACE, _PUNCTUATION)
-        return words.join(self._encode_each(words.distinct))
+        return words.join((known or KnownParts()).encode(words.distinct, self._encode_each))
 
     def _encode_each(self, parts: pa.Array) -> pa.Array:
         """A space and a run of Latin letters go straight to the model, at a quarter of the whole tokenizer's cost."""
-        tokenizer, spelling = _tokenizer(self.definition), self.by_word and _model_spelling(self.definition)
+        tokenizer, spelling = self._tokenizer, self._spelling
         tokenize, id_lists = tokenizer.model.tokenize, pa.list_(pa.uint32())
         is_plain = pc.match_substring_regex(parts, f"^ [{_LATIN_LETTERS}]+$").to_numpy(zero_copy_only=False)
 
@@ -75,21 +72,20 @@ class TextEncoder:
             encoded.append(pa.array(map(ids_of, parts[some].to_numpy(zero_copy_only=False), is_plain[some]), id_lists))
         return pa.concat_arrays(encoded)
 
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: str) -> Tokenizer:
-    # Spark already runs a task on every core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+    @cached_property
+    def _spelling(self) -> dict[int, str] | None:
+        return _model_spelling(self._tokenizer) if self.by_word else None
 
 
-@lru_cache(maxsize=2)
-def _model_spelling(definition: str) -> dict[int, str] | None:
+def _model_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
     """How the model is shown each character of a plain word; None if the tokenizer might split such a word."""
-    tokenizer = _tokenizer(definition)
 
     def shown(text: str) -> list[str]:
         text = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
 from wardline.llm import arrays
-from wardline.llm.tasks import ship_library
+from wardline.llm.tasks import prepare_workers
 from wardline.storage import materialize
 
 _BIN_BITS = 11
@@ -52,7 +52,7 @@ def top_k_by_inner_product(
     """
     if k < 1:
         raise UsageError("k must be at least 1")
-    ship_library(queries.sparkSession)
+    prepare_workers(queries.sparkSession)
     asked = queries.select(F.col("vec_id").alias("query_id"), F.xxhash64("vector").alias("variant"), "vector")
     asked = materialize(asked.distinct(), "queries")
     candidates = candidates.select("vec_id", "vector", F.monotonically_increasing_id().alias("row"))

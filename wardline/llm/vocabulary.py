@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardline.llm import arrays, parcels
-from wardline.llm.tasks import BLOCK_BYTES, Blocks, batches, count_blocks, materialize_and_release, ship_library
+from wardline.llm.tasks import BLOCK_BYTES, Blocks, batches, count_blocks, materialize_and_release, prepare_workers
 from wardline.llm.words import Words
 
 UNKNOWN, START, END, _FIRST_WORD = range(4)
@@ -57,7 +57,7 @@ class Vocabulary:
     @classmethod
     def fit(cls, docs: DataFrame) -> "Vocabulary":
         """Count every word of every ``text``. A null text is an empty one, and a repeated row counts each time."""
-        ship_library(docs.sparkSession)
+        prepare_workers(docs.sparkSession)
         texts = docs.select(F.col("text").cast("string").alias("text"))
         n_shards = count_blocks(texts, "text")
         count = partial(_count_words, n_shards=n_shards, limit=BLOCK_BYTES.value(docs.sparkSession))

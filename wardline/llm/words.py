@@ -1,15 +1,18 @@
 """Splitting a batch of texts into words without making a Python object per word."""
 
 import string
+from collections.abc import Callable
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from wardline.llm import arrays
 
 WHITE_SPACE = b" \t\n\x0b\x0c\r"
 
+_REMEMBERED_BYTES = 16 * 1024 * 1024
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
@@ -103,6 +106,26 @@ class SpacedWords:
         return pa.ListArray.from_arrays(parts.offsets.take(self._bounds), parts.values)
 
 
+class KnownParts:
+    """The ids of the parts that one task has encoded so far. When they outgrow a fixed size, the oldest stay."""
+
+    def __init__(self):
+        self._known: list[pa.RecordBatch] = []
+
+    def encode(self, parts: pa.Array, encode_new: Callable[[pa.Array], pa.Array]) -> pa.Array:
+        """The list of ids of each of some distinct parts."""
+        places, ids = np.empty(0, np.int64), []
+        if self._known:
+            known = pa.Table.from_batches(self._known)
+            found = pc.index_in(known["part"], parts)
+            places, ids = found.drop_null().to_numpy(), known["ids"].filter(found.is_valid()).chunks
+        new = np.delete(np.arange(len(parts)), places)
+        added = pa.record_batch({"part": parts.take(new), "ids": encode_new(parts.take(new))})
+        if sum(batch.nbytes for batch in self._known) < _REMEMBERED_BYTES:
+            self._known.append(added)
+        return pa.concat_arrays([*ids, added["ids"]]).take(arrays.stable_order(np.append(places, new)))
+
+
 def dictionary(values: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The distinct values in order of appearance, and each value's place among them."""
     encoded = values.dictionary_encode(null_encoding="encode")
