@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, random_words, with_clashing_columns
 from wardline.llm import arrays
+from wardline.llm.__main__ import main
 from wardline.llm.fingerprints import likeness, sample_terms, with_fingerprint
 
 
@@ -47,3 +48,10 @@ def test_odd_rows(spark, small_blocks):
     assert prints == prints[::-1] and prints[:3] == ["0" * 512] * 3 and len(set(prints)) == len(ODD_TEXTS) - 2
     assert keeps_clashing_columns(result)
     assert with_fingerprint(documents(spark, [])).collect() == []
+
+
+def test_the_command_line_stores_equal_fingerprints_for_equal_texts(spark, medium_data, given_documents, tmp_path):
+    main(["document_fingerprints", "--data", medium_data, "--output", str(tmp_path)])
+    prints = dict(spark.read.parquet(str(tmp_path)).collect())
+    pairs = {(doc["text"], prints[doc["doc_id"]]) for doc in given_documents}
+    assert len(pairs) == len(dict(pairs)) < len(prints)

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.llm import packing, personal_data, sentence_pieces, token_counts, top_k
+from wardline.llm.fingerprints import with_fingerprint
 from wardline.llm.jaccard_join import JaccardJoin
 from wardline.llm.language_id import LanguageProfiles, with_languages
 from wardline.llm.language_model import NgramModel
@@ -97,6 +98,11 @@ def packed_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return packing.pack_pieces(pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, from which its similarity to any other can be estimated without their texts."""
+    return with_fingerprint(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
 def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     encoder = TextEncoder.from_file(tokenizer_file(PACKING_TOKENIZER, tokenizer_dir))
     return packing.cut_into_pieces(docs, encoder, SEQUENCE_TOKENS, END_OF_DOCUMENT_ID)
@@ -105,3 +111,17 @@ def document_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFr
 def _in_fifth(number: int) -> Column:
     """Whether a document belongs to one of five fixed parts of the corpus. One without an id belongs to none."""
     return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(number)
+
+
+JOBS = (
+    sentence_piece_ids,
+    near_duplicate_classes,
+    repeated_passages,
+    document_languages,
+    token_length_histogram,
+    language_model_scores,
+    nearest_embeddings,
+    personal_data_spans,
+    packed_documents,
+    document_fingerprints,
+)
