@@ -23,8 +23,8 @@ MIN_LANGUAGE_SCORE = 0.5
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are not mainly in one of the languages that the ``lang`` labels teach.
 
-    Null texts and texts without a letter go. A document with a null ``lang`` is judged by its text like any other;
-    if no document has a label there is nothing to judge by, and all that have a letter stay.
+    Null texts and texts without a letter go. A document with a null ``lang`` is identified by its text like any other;
+    if no document has a label no language is known, and all that have a letter stay.
     """
     profiles = LanguageProfiles.fit(docs)
     if not profiles.languages:
