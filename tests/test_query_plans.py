@@ -24,7 +24,9 @@ COLUMNS_READ = {
 
 @pytest.mark.parametrize("job", COLUMNS_READ)
 def test_a_job_reads_only_the_columns_that_it_needs(spark, small_data, as_if_large, job):
-    schemas = re.findall(r"ReadSchema: struct<(.*)>", plan_of(jobs()[job](spark, small_data), "formatted"))
+    plan = plan_of(jobs()[job](spark, small_data), "formatted")
+    scans = re.findall(r"Location: (.*)\n(?:.*\n)*?ReadSchema: struct<(.*)>", plan)
+    schemas = [schema for location, schema in scans if small_data in location]
     assert set(re.findall(r"(\w+):", ",".join(schemas))) == COLUMNS_READ[job]
 
 
