@@ -1,6 +1,7 @@
 """Operators that prepare a text corpus for training language models.
 
 A table of documents has an integer ``doc_id`` and a string ``text``. Unless its docstring says otherwise, an operator
-returns every input row with all its columns, and a result column replaces an input column of the same name.
+returns every input row with all its columns, and a result column replaces an input column of the same name. An empty
+table gives an empty result. A text of any length is handled whole, by one task, which needs memory in proportion.
 Nothing else in the library depends on this package.
 """

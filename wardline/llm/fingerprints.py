@@ -27,6 +27,7 @@ def with_fingerprint(
 
     A term is ``term_words`` consecutive words, unchanged. The fingerprint depends on the text alone, so equal texts
     and repeated rows have equal ones. Null, empty and blank texts share a fingerprint of zeros.
+    Other columns stay unless a result takes their name, and an empty table stays empty.
     """
     if n_samples < 1 or term_words < 1:
         raise UsageError("A fingerprint needs at least one sample, and a term at least one word")

@@ -30,7 +30,8 @@ class JaccardJoin:
     ``bucket_size`` is the largest bucket that is compared by brute force instead of being split again.
 
     Null, empty and blank texts have no links. Every row is a document, so repeated rows are linked to each other, and
-    a row without an id takes part but never names a class that has a member with one.
+    a row without an id takes part but never names a class that has a member with one. Texts of any length are compared
+    whole. Other columns stay unless a result takes their name, and an empty table stays empty.
     """
 
     threshold: float = 0.8

@@ -80,7 +80,7 @@ def with_languages(docs: DataFrame, profiles: LanguageProfiles, penalty: float =
 
     Each language after the first must raise the log-likelihood by ``penalty * log(1 + words)``. A null text, one
     without a letter, and any text if the profiles have no language, gets ``und``, score 0 and no languages.
-    Equal texts get equal results.
+    Equal texts get equal results. Other columns stay unless a result takes their name, and an empty table stays empty.
     """
     shared = docs.sparkSession.sparkContext.broadcast(profiles)
     blocks = _LANGUAGES_PER_BLOCK / max(len(profiles.languages), _LANGUAGES_PER_BLOCK)

@@ -135,7 +135,8 @@ class NgramModel:
         """Put ``score``, the log10 probability of the words and the end, in place of each document's ``word_ids``.
 
         It depends on the text alone, so repeated rows score alike, and a null or empty text scores as its end. A model
-        that was fitted on no documents gives every text 0.
+        that was fitted on no documents gives every text 0. Texts of any length are scored whole, whatever their ids.
+        Other columns stay unless a result takes their name, and an empty table stays empty.
         """
         blocks = Blocks.of(encoded, "word_ids")
         asked = blocks.apply(self._ask, parcels.SCHEMA).groupBy("target")

@@ -66,6 +66,7 @@ def with_personal_data(docs: DataFrame, tagger: ShapeTagger) -> DataFrame:
     ``by_pattern``. The patterns' spans all stay, even where two kinds overlap; the tagger's are added unless those
     cover them. Spans are ordered by kind, the patterns' kinds first, and then by start. Overlapping ones are masked as
     one. A null text has no spans and stays null, and equal texts get equal results.
+    Other columns stay unless a result takes their name, and an empty table stays empty.
     """
     found = map_texts(docs.sparkSession, F.col("text"), lambda texts: _find(texts, tagger), _RESULT_TYPE)
     return docs.withColumns({"spans": found["spans"], "masked": F.coalesce(found["masked"], "text")})

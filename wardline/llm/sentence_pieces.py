@@ -19,6 +19,7 @@ def with_piece_ids(docs: DataFrame, transducer: PieceTransducer, verify: bool =
 
     They are null for a null text and empty for an empty one. Equal texts get equal ids. With ``verify``, the ids are
     decoded on the spot, and ``round_trip`` tells whether that gives the text back; it does for a null text.
+    Other columns stay unless a result takes their name, and an empty table stays empty.
     """
     spark = docs.sparkSession
     shared, limit, known = spark.sparkContext.broadcast(transducer), BLOCK_BYTES.value(spark), KnownParts()
@@ -39,7 +40,7 @@ def with_decoded_text(encoded: DataFrame, transducer: PieceTransducer) -> DataFr
 
     Control ids give nothing, a null id or one outside the vocabulary gives the unknown piece's text, and bytes that are
     not UTF-8 give U+FFFD. Decoding restores an encoded text, except for what the normaliser changed: a ``▁`` in the
-    text comes back as a space.
+    text comes back as a space. Other columns stay unless a result takes their name, and an empty table stays empty.
     """
     spark = encoded.sparkSession
     prepare_workers(spark)

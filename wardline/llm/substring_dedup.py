@@ -43,7 +43,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hot_count: int =
 
     A null text stays null and has no words. A document without an id is left whole and removes nothing elsewhere.
     Rows that share an id, like repeats within one text, do not count against each other. An anchor that occurs over
-    ``hot_count`` times is spread over all shards window by window, which does not change the result.
+    ``hot_count`` times is spread over all shards window by window, which does not change the result. Texts of any
+    length are searched whole. Other columns stay unless a result takes their name, and an empty table stays empty.
     """
     if window < 1:
         raise UsageError("A window needs at least one word")
