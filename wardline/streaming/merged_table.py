@@ -8,11 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from wardline.functions.text import sql_literal
-from wardline.session import shuffle_partitions
 from wardline.storage import OwnFolder, find, stored_bytes, write_note
 
 _MAX_CHANGE_SHARE = 0.25
 _MAX_CHANGE_PARTS = 100
+_BUCKET_BYTES = 64 * 1024 * 1024
 _COMMITTED = "_committed"
 
 
@@ -71,11 +71,13 @@ class MergedTable:
         parts = self._live_parts()
         if parts and parts[-1].batch_id >= batch_id:
             return
-        as_snapshot = not parts or self._is_due_for_snapshot(parts)
+        sizes = [stored_bytes(self._spark, f"{self._folder}/{part.name}") for part in parts]
+        as_snapshot = not parts or sum(sizes[1:]) >= sizes[0] * _MAX_CHANGE_SHARE or len(parts) > _MAX_CHANGE_PARTS
         if parts and as_snapshot:
             changes = self._merge(self._rows(parts).unionByName(changes))
         kind = "snapshot" if as_snapshot else "changes"
-        n_buckets = shuffle_partitions(self._spark) if as_snapshot else parts[0].n_buckets
+        buckets_wanted = max(self._spark.sparkContext.defaultParallelism, sum(sizes) // _BUCKET_BYTES)
+        n_buckets = buckets_wanted if as_snapshot else parts[0].n_buckets
         folder = OwnFolder(self._spark, self._folder, f"{batch_id:010d}-{kind}-{n_buckets}")
         writer = changes.repartition(n_buckets, self._key).write.bucketBy(n_buckets, self._key).sortBy(self._sort_by)
         with self._passing_name() as name:
@@ -90,10 +92,6 @@ class MergedTable:
     def _merged(self, rows: DataFrame, parts: list[_Part]) -> DataFrame:
         return self._merge(rows) if len(parts) > 1 else rows
 
-    def _is_due_for_snapshot(self, parts: list[_Part]) -> bool:
-        snapshot_bytes, *change_bytes = (stored_bytes(self._spark, f"{self._folder}/{part.name}") for part in parts)
-        return sum(change_bytes) >= snapshot_bytes * _MAX_CHANGE_SHARE or len(change_bytes) >= _MAX_CHANGE_PARTS
-
     def _live_parts(self, before: int | None = None) -> list[_Part]:
         """The latest snapshot and the changes after it, oldest first."""
         live: list[_Part] = []
