@@ -21,6 +21,8 @@ from wardline.operators.joins import join_lookup, total_bytes
 from wardline.storage import materialize, materialize_observed
 
 _TEXTS_PER_SLICE = 1024
+# Finding a core takes about as many passes over a group's texts as comparing this many slices does.
+_SLICES_WORTH_A_CORE = 4
 _ROUNDING = 1e-12
 
 
@@ -37,7 +39,7 @@ class GroupLinks:
         ``text``. A link to a text counts once for each of its copies.
         """
         sliced, most_slices, n_tasks = self._slice(members.withColumn("in_core", F.lit(False)))
-        if most_slices > 1:
+        if most_slices > _SLICES_WORTH_A_CORE:
             sliced, _, n_tasks = self._slice(self._mark_cores(sliced))
 
         # The slices outside the core come first. They meet every slice, and those of the core meet only them.
@@ -76,7 +78,7 @@ class GroupLinks:
 
     def _mark_cores(self, sliced: DataFrame) -> DataFrame:
         """The members again, with ``in_core`` set. Any centre would be right, so a group's first slice chooses it."""
-        is_large = F.col("n_slices") > 1
+        is_large = F.col("n_slices") > _SLICES_WORTH_A_CORE
         members = sliced.where(~is_large).select("group", "node", "rank", "copies", "n_bytes", "text", "in_core")
         columns, n_words, near = members.columns, self.shingle_words, (1 + self.threshold) / 2 + _ROUNDING
 
@@ -99,7 +101,8 @@ class GroupLinks:
         return members.union(materialize(marked, "cores"))
 
     def _compare_tiles(self, rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("group", "pair", "node")]).combine_chunks()
+        """A root is the smallest rank that links reach in the tile, so a group of one slice is settled here."""
+        rows = rows.sort_by([(name, "ascending") for name in ("group", "pair", "rank")]).combine_chunks()
         sides, copies = rows["side"].to_numpy(), rows["copies"].to_numpy()
         labels, n_links = np.arange(len(rows)), np.zeros(len(rows), np.int64)
         for tile in arrays.slices(dictionary(rows["group"].chunk(0))[1], rows["pair"].to_numpy()):
