@@ -31,6 +31,8 @@ def test_words_are_split_at_ascii_white_space_and_never_across_texts():
 def test_stable_order_sorts_keys_of_any_width(rng):
     first, second = rng.integers(0, 5, 1000), rng.choice([0, 7, 2**40, 2**62, 2**62 + 1], 1000)
     assert np.array_equal(arrays.stable_order(first, second), np.lexsort((second, first)))
+    assert np.array_equal(arrays.stable_order(second, first * 0, first), np.lexsort((first, second)))
+    assert np.array_equal(arrays.stable_order(first), np.argsort(first, kind="stable"))
 
 
 @pytest.mark.parametrize("n_records", [0, 5, 3000])

@@ -95,19 +95,35 @@ def stable_order(*columns: np.ndarray) -> np.ndarray:
     """The stable order of rows of non-negative integers, by the first column, then the second and so on.
 
     A radix sort whose digits share a machine word with the row number, since numpy sorts values several times
-    faster than it sorts indices.
+    faster than it sorts indices. The exception is 16-bit keys, for which it has a radix sort of its own.
     """
     rows = np.arange(len(columns[0]), dtype=np.uint64)
     row_bits = max(len(rows).bit_length(), 1)
     order = rows.view(np.int64)
-    for column in reversed(columns):
-        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - row_bits):
-            keyed = (column[order].astype(np.uint64) >> shift << row_bits) | rows
-            keyed.sort()
-            order = order[(keyed & ((1 << row_bits) - 1)).view(np.int64)]
+    for digit, n_bits in _digits(columns, 64 - row_bits):
+        if n_bits <= 16:
+            order = order.take(np.argsort(digit.astype(np.uint16).take(order), kind="stable"))
+        else:
+            keyed = np.sort(digit.take(order) << row_bits | rows)
+            order = order.take((keyed & ((1 << row_bits) - 1)).view(np.int64))
     return order
 
 
+def _digits(columns: tuple[np.ndarray, ...], digit_bits: int) -> Iterator[tuple[np.ndarray, int]]:
+    """The bits of all columns as one long number per row, cut into digits from the lowest up, with their widths."""
+    digit, filled = np.uint64(0), 0
+    for column in reversed(columns):
+        done, n_bits = 0, int(column.max(initial=0)).bit_length()
+        while taken := min(n_bits - done, digit_bits - filled):
+            digit = digit | ((column.astype(np.uint64) >> done) & ((1 << taken) - 1)) << filled
+            done, filled = done + taken, filled + taken
+            if filled == digit_bits:
+                yield digit, filled
+                digit, filled = np.uint64(0), 0
+    if filled:
+        yield digit, filled
+
+
 def eight_bytes_at(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit integers at byte offsets, each of which must have eight bytes after it."""
     return np.ndarray((data.nbytes - 7,), "<u8", data, strides=(1,))[offsets]
