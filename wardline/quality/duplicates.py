@@ -3,16 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardline.functions.text import array_of, count_nulls, nulls_last, quoted, sql_literal
-from wardline.operators.joins import join_lookup, join_salted
+from wardline.functions.text import array_of, quoted, sql_literal
+from wardline.operators.joins import join_lookup, join_salted, total_bytes
+from wardline.session import run_together
 from wardline.sources.sinks import write_parquet
-from wardline.storage import materialize
+from wardline.storage import materialize, materialize_observed
 
 
 def repeated_ids(bronze: DataFrame) -> DataFrame:
     """The non-null encounter ids that are on several rows, with ``n_rows``, as a stored table."""
-    counts = bronze.dropna(subset="encounter_id").groupBy("encounter_id").agg(F.count("*").alias("n_rows"))
-    return materialize(counts.where(F.col("n_rows") > 1), "repeated-ids")
+    return materialize(_count_repeats(bronze), "repeated-ids")
 
 
 def explain_repeats(bronze: DataFrame) -> DataFrame:
@@ -37,16 +37,30 @@ def keep_most_complete(bronze: DataFrame) -> DataFrame:
     Only the rows of repeated ids are ranked. Being a minimum, the choice is made before the shuffle too, and an id
     with many rows costs no more.
     """
-    ranked = F.struct(count_nulls(bronze.columns).alias("_n_nulls"), *nulls_last(bronze.columns))
-    identified, repeated = bronze.dropna(subset="encounter_id"), repeated_ids(bronze).select("encounter_id")
-    single, several = (join_lookup(identified, repeated, ["encounter_id"], how) for how in ("left_anti", "left_semi"))
-    candidates = several.select("encounter_id", ranked.alias("ranked"))
-    best = candidates.groupBy("encounter_id").agg(F.min("ranked").alias("kept"), F.count("*").alias("n_rows"))
-    chosen = best.selectExpr(*(f"kept.{quoted(name)}" for name in bronze.columns), "n_rows")
+    identified, repeated = bronze.dropna(subset="encounter_id"), _count_repeats(bronze).select("encounter_id")
+    repeated, found = materialize_observed(repeated, "repeated-ids", n_bytes=total_bytes("encounter_id"))
+    single, several = (
+        join_lookup(identified, repeated, ["encounter_id"], how, found["n_bytes"]) for how in ("left_anti", "left_semi")
+    )
+    cells = F.transform("record", lambda value: F.struct(value.isNull().alias("is_null"), value.alias("value")))
+    ranked = F.struct((-F.size(F.array_compact("record"))).alias("emptiness"), cells.alias("cells"))
+    candidates = several.select("encounter_id", array_of(bronze.columns).alias("record"))
+    best = candidates.groupBy("encounter_id").agg(F.min(ranked).alias("kept"), F.count("*").alias("n_rows"))
+    fields = (f"kept.cells[{place}].value AS {quoted(name)}" for place, name in enumerate(bronze.columns))
+    chosen = best.selectExpr(*fields, "n_rows")
     return chosen.unionByName(single.withColumn("n_rows", F.lit(1)))
 
 
 def deduplicate(bronze: DataFrame, kept_path: str, without_id_path: str) -> DataFrame:
     """Store the most complete row of each encounter, and apart from them the rows that have no id."""
-    write_parquet(bronze.where(F.col("encounter_id").isNull()), without_id_path)
-    return write_parquet(keep_most_complete(bronze), kept_path)
+    kept, _ = run_together(
+        bronze.sparkSession,
+        lambda: write_parquet(keep_most_complete(bronze), kept_path),
+        lambda: write_parquet(bronze.where(F.col("encounter_id").isNull()), without_id_path),
+    )
+    return kept
+
+
+def _count_repeats(bronze: DataFrame) -> DataFrame:
+    counts = bronze.dropna(subset="encounter_id").groupBy("encounter_id").agg(F.count("*").alias("n_rows"))
+    return counts.where(F.col("n_rows") > 1)

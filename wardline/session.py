@@ -61,3 +61,8 @@ def run_concurrently(
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [future.result() for future in running]
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """``run_concurrently`` for actions that differ."""
+    return run_concurrently(spark, lambda action: action(), actions)
