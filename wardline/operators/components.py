@@ -18,7 +18,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     edges = _store(links)
     while not _only_stars(edges):
-        edges = _store(_small_star(_store(_large_star(edges))))
+        edges = _store(_small_star(_large_star(edges), same_high_ends=edges))
     roots = edges.select("low", "low").distinct()
     return edges.union(roots).toDF("node", "component")
 
@@ -33,14 +33,14 @@ def _store(links: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge's low end on to that node's own smallest neighbour, if it has a smaller one."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("target")).withColumnRenamed("high", "low")
-    return join_salted(edges, smallest, ["low"]).select("high", F.coalesce("target", "low"))
+    return join_salted(edges, smallest, ["low"]).select("high", F.coalesce("target", "low").alias("low"))
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, same_high_ends: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the smallest of them."""
     smallest = edges.groupBy("high").agg(F.min("low").alias("target"))
     moved = F.when(F.col("low") == F.col("target"), F.col("high")).otherwise(F.col("low"))
-    return join_salted(edges, smallest, ["high"], "inner").select(moved, "target")
+    return join_salted(edges, smallest, ["high"], "inner", sample_from=same_high_ends).select(moved, "target")
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -30,13 +30,16 @@ def join_lookup(
     return join_salted(rows, side, keys, how)
 
 
-def join_salted(rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def join_salted(
+    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str = "left", sample_from: DataFrame | None = None
+) -> DataFrame:
     """Shuffle join that deals the rows of each hot key to several tasks and copies its side rows to all.
 
     Adaptive skew handling does not apply when a side comes straight from an aggregation, as most do here.
     The salt is the input partition: it separates even identical rows, and is the same when a task is retried.
+    ``sample_from`` is a cheaper table in which the keys are distributed as in ``rows``.
     """
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows if sample_from is None else sample_from, keys)
     if hot is None:
         return join_shuffled(rows, side, keys, how)
     dealt = rows.withColumn("_salt", F.spark_partition_id() % hot.n_slices)
