@@ -1,6 +1,7 @@
 import pyarrow.parquet as pq
 import pytest
 
+from wardline.llm.parcels import DIRECT_SHARDS
 from wardline.llm.tasks import BLOCK_BYTES
 
 
@@ -10,6 +11,12 @@ def small_blocks(configure):
     configure({BLOCK_BYTES.key: 8192})
 
 
+@pytest.fixture
+def through_relays(small_blocks, configure):
+    """Merge records on their way to the shards, as a very large corpus does."""
+    configure({DIRECT_SHARDS.key: 0})
+
+
 @pytest.fixture(scope="session")
 def given_documents(medium_data):
     return pq.read_table(f"{medium_data}/documents.parquet").to_pylist()

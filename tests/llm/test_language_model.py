@@ -10,6 +10,7 @@ import pytest
 from tests.llm.corpora import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns, words_of
 from wardline.llm import queries
 from wardline.llm.language_model import NgramModel
+from wardline.llm.parcels import DIRECT_SHARDS
 from wardline.llm.vocabulary import Vocabulary
 
 START, END = object(), object()
@@ -87,6 +88,14 @@ def test_scores_do_not_depend_on_the_sharding(spark, configure):
     assert dict(score(docs, docs).select("doc_id", "score").collect()) == coarse
 
 
+def test_relays_change_no_count_and_no_score(spark, small_blocks, configure):
+    docs = documents(spark, enumerate(chained_texts(3, 600) + ODD_TEXTS))
+    training = docs.where("doc_id % 5 > 0")
+    direct = sorted(score(training, docs).collect())
+    configure({DIRECT_SHARDS.key: 0})
+    assert sorted(score(training, docs).collect()) == direct
+
+
 def test_empty_tables_and_repeated_rows(spark):
     empty, repeated = documents(spark, []), documents(spark, [(None, "a b"), (None, "a b")])
     assert [row[1:] for row in score(empty, repeated).collect()] == [(3, 0, 0.0, 0.0)] * 2

@@ -54,6 +54,16 @@ def test_agrees_with_brute_force_however_anchors_are_routed(spark, small_blocks,
     assert keeps_clashing_columns(result)
 
 
+@pytest.mark.parametrize("hot_count", [2048, 3])
+def test_relays_change_nothing_even_after_a_loss(spark, through_relays, hot_count):
+    rows = tangled_corpus()
+    result = remove_repeated_passages(documents(spark, rows), hot_count=hot_count)
+    for _ in range(2):
+        found = ((row.doc_id, row.n_words, row.n_removed, " ".join(words_of(row.text))) for row in result.collect())
+        assert Counter(found) == Counter(brute_force(rows, 13))
+        lose_one_map_output_of_each_shuffle(spark)
+
+
 def test_the_text_that_stays_keeps_its_spacing(spark):
     rows = [(1, "a b c d"), (2, " x\ta  b\nc  y\n\nz b c d"), (3, "b c d "), (4, None), (5, "p q r p q r")]
     result = remove_repeated_passages(documents(spark, rows), window=3).orderBy("doc_id").collect()

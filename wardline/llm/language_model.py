@@ -12,10 +12,11 @@ few nodes form the *crown*, a table of fixed size that every task has, and their
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
@@ -57,6 +58,9 @@ class _Design:
     def answer_type(self) -> np.dtype:
         return np.dtype([("probabilities", np.uint8, self.order), ("backoffs", np.uint8, self.order)])
 
+    def post(self, spark: SparkSession, record_type: np.dtype, n_senders: int) -> parcels.Post:
+        return parcels.Post(record_type, self.shards_of, parcels.count_teams(spark, n_senders))
+
     def file_of(self, shard: int) -> str:
         return f"{self.folder}/shard-{shard}.arrow"
 
@@ -120,13 +124,13 @@ class NgramModel:
         folder = OwnFolder(spark, shared_folder(spark), "ngram-trie")
         design = _Design(order, discount, vocabulary.totals, count_blocks(ids, "word_ids"), folder.create())
         folder.remove_at_exit()
-        limit = BLOCK_BYTES.value(spark)
+        limit, post = BLOCK_BYTES.value(spark), design.post(spark, design.counted_type, design.n_shards)
 
         crown_counts = _sum_cells(ids.mapInArrow(lambda tables: _count_crown(tables, design, limit), _CELLS))
-        counted = ids.mapInArrow(lambda tables: _count_grams(tables, design, limit), parcels.SCHEMA)
-        shards = counted.groupBy("target").cogroup(spark.range(design.n_shards).groupBy("id"))
+        counted = ids.mapInArrow(lambda tables: _count_grams(tables, design, post, limit), parcels.SCHEMA)
+        shards = post.deliver(counted).cogroup(spark.range(design.n_shards).groupBy("id"))
         built = shards.applyInArrow(
-            lambda key, received, _: _build_shard(key[0].as_py(), received, design, crown_counts), _CELLS
+            lambda key, rows, _: _build_shard(key[0].as_py(), post.receive(rows)[0], design, crown_counts), _CELLS
         )
         kept = _sum_cells(materialize_and_release(built, "crown"))
         return cls(design, *_smooth_crown(crown_counts, kept, design))
@@ -139,25 +143,28 @@ class NgramModel:
         Other columns stay unless a result takes their name, and an empty table stays empty.
         """
         blocks = Blocks.of(encoded, "word_ids")
-        asked = blocks.apply(self._ask, parcels.SCHEMA).groupBy("target")
-        answered = asked.applyInArrow(lambda key, received: self._answer(key[0].as_py(), received), parcels.SCHEMA)
-        return blocks.finish(answered, self._add_up, "score double")
+        post = self.design.post(encoded.sparkSession, self.design.gram_type, blocks.n_blocks)
+        sent = blocks.apply(partial(self._ask, post), parcels.SCHEMA)
+        answered = post.deliver(sent).applyInArrow(
+            lambda key, received: self._answer(key[0].as_py(), *post.receive(received)), parcels.SCHEMA
+        )
+        returned = post.bring_back(sent, answered, self.design.answer_type)
+        return blocks.finish(returned, partial(self._add_up, post), "score double")
 
-    def _ask(self, block: int, rows: pa.Table) -> pa.Table:
+    def _ask(self, post: parcels.Post, block: int, rows: pa.Table) -> pa.Table:
         grams = self.design.distinct_grams(rows["payload"])[0]
-        return parcels.send(block, self.design.shards_of(grams), grams.ravel().view(self.design.gram_type))
+        return post.send(block, grams.ravel().view(self.design.gram_type))
 
-    def _answer(self, shard: int, received: pa.Table) -> pa.Table:
-        grams, blocks = parcels.receive(received, self.design.gram_type)
+    def _answer(self, shard: int, grams: np.ndarray, senders: np.ndarray) -> pa.Table:
         codes = np.empty(len(grams), self.design.answer_type)
         codes["probabilities"], codes["backoffs"] = _IMPOSSIBLE, _CERTAIN
         codes["probabilities"][:, 0] = _LEAST_LIKELY
         NgramTrie.open(self.design.file_of(shard)).look_up(grams["ids"], codes["probabilities"], codes["backoffs"])
-        return parcels.send(shard, blocks, codes)
+        return parcels.send(shard, senders, codes)
 
-    def _add_up(self, rows: pa.Table, received: pa.Table) -> dict:
+    def _add_up(self, post: parcels.Post, rows: pa.Table, received: pa.Table) -> dict:
         grams, places, bounds = self.design.distinct_grams(rows["payload"])
-        codes = parcels.answers(received, self.design.shards_of(grams), self.design.answer_type)
+        codes = post.answers(received, grams, self.design.answer_type)
         for k in range(_CROWN_DEPTH):
             cells = _crown_cells(grams[:, : k + 1])
             inside = np.flatnonzero(cells != _NOT_IN_CROWN)
@@ -208,18 +215,19 @@ def _count_crown(tables: Iterator[pa.RecordBatch], design: _Design, limit: int)
     yield from _filled_cells(counts).to_batches()
 
 
-def _count_grams(tables: Iterator[pa.RecordBatch], design: _Design, limit: int) -> Iterator[pa.RecordBatch]:
+def _count_grams(
+    tables: Iterator[pa.RecordBatch], design: _Design, post: parcels.Post, limit: int
+) -> Iterator[pa.RecordBatch]:
     for table in tables:
         for part in batches(table["word_ids"], limit):
             grams, places, _ = design.distinct_grams(table["word_ids"][part])
             counted = np.empty(len(grams), design.counted_type)
             counted["ids"], counted["count"] = grams, np.bincount(places)
-            yield from parcels.send(0, design.shards_of(grams), counted).to_batches()
+            yield from post.send_counts(counted)
 
 
-def _build_shard(shard: int, received: pa.Table, design: _Design, crown_counts: np.ndarray) -> pa.Table:
+def _build_shard(shard: int, counted: np.ndarray, design: _Design, crown_counts: np.ndarray) -> pa.Table:
     """Smooth and store one shard. Returns the discounted counts that it keeps under each context of the crown."""
-    counted, _ = parcels.receive(received, design.counted_type)
     counted = counted.take(arrays.stable_order(*counted["ids"].T))
     grams, counts, contexts = counted["ids"], counted["count"].astype(float), np.zeros(len(counted), np.int64)
     levels, crown_kept = [], np.zeros(_CROWN_CELLS)

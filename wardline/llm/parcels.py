@@ -4,16 +4,109 @@ A Spark row per word or n-gram would cost far more than the record in it. A targ
 order received needs to send no keys back, because the sender can work out the same order.
 """
 
+import math
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 
 from wardline.llm import arrays
+from wardline.session import Setting
+
+# Up to this many shards, every sender posts straight to every shard. Beyond it, records are merged on the way.
+DIRECT_SHARDS = Setting("spark.wardline.llm.directShards", 8192)
 
 SCHEMA = "target long, sender long, n_records long, compressed boolean, records binary"
 
 _RECORDS_WORTH_COMPRESSING = 64
 
 
+def count_teams(spark: SparkSession, n_shards: int) -> int:
+    """Into how many teams the senders to so many shards are divided; 0 if they post directly."""
+    return math.ceil(math.sqrt(n_shards)) if n_shards > DIRECT_SHARDS.value(spark) else 0
+
+
+@dataclass(frozen=True)
+class Post:
+    """Takes records to the shard of their key, which is their first field, and brings the answers back.
+
+    A key that occurs everywhere would bring its shard a record from every sender. With ``n_teams``, each team of
+    senders has that many relays, which merge the records of a key: a ``count`` is summed, and the other fields are
+    those of the lowest sender. With the square root of ``n`` teams for ``n`` senders, no task hears from more than
+    that many others, and parcels stay large however many shards there are.
+    """
+
+    record_type: np.dtype
+    shards_of: Callable[[np.ndarray], np.ndarray]
+    n_teams: int
+
+    def send(self, sender: int, records: np.ndarray) -> pa.Table:
+        return send(sender, self._first_stops(sender, self._keys(records)), records)
+
+    def send_counts(self, records: np.ndarray) -> list[pa.RecordBatch]:
+        """Send what needs no answer. The partition is the sender, so a retried task may cut its batches elsewhere."""
+        return self.send(TaskContext.get().partitionId(), records).to_batches()
+
+    def deliver(self, sent: DataFrame) -> GroupedData:
+        """The sent parcels as they arrive, grouped by shard."""
+
+        def forward(key, received):
+            merged, _ = self._merge(receive(received, self.record_type)[0])
+            return send(key[0].as_py(), self.shards_of(self._keys(merged)), merged)
+
+        stops = sent.groupBy("target")
+        return stops.applyInArrow(forward, SCHEMA).groupBy("target") if self.n_teams else stops
+
+    def receive(self, delivered: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """The records delivered to a shard, and whom to answer for each."""
+        return receive(delivered, self._delivered_type)
+
+    def bring_back(self, sent: DataFrame, answered: DataFrame, answer_type: np.dtype) -> DataFrame:
+        """The shards' answers as parcels to the senders, with one answer for each record sent."""
+
+        def hand_out(key, received, replies):
+            records, senders = receive(received, self.record_type)
+            merged, places = self._merge(records)
+            found = answers(replies, self.shards_of(self._keys(merged)), answer_type)
+            return send(key[0].as_py(), senders, found.take(places))
+
+        if not self.n_teams:
+            return answered
+        return sent.groupBy("target").cogroup(answered.groupBy("target")).applyInArrow(hand_out, SCHEMA)
+
+    def answers(self, returned: pa.Table, keys: np.ndarray, answer_type: np.dtype) -> np.ndarray:
+        """The answers that came back to one sender, in the order of the keys that it sent."""
+        return answers(returned, self._first_stops(0, keys), answer_type)
+
+    @property
+    def _delivered_type(self) -> np.dtype:
+        if not self.n_teams:
+            return self.record_type
+        return np.dtype([("count", "<u8") if field[0] == "count" else field for field in self.record_type.descr])
+
+    def _keys(self, records: np.ndarray) -> np.ndarray:
+        return records[self.record_type.names[0]]
+
+    def _first_stops(self, sender: int, keys: np.ndarray) -> np.ndarray:
+        shards, n_teams = self.shards_of(keys), self.n_teams
+        return sender % n_teams * n_teams + shards % n_teams if n_teams else shards
+
+    def _merge(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """One record for each key, and each record's place among those."""
+        columns = self._keys(records).reshape(len(records), -1).T
+        order = arrays.stable_order(*columns)
+        runs = arrays.equal_runs(*(column[order] for column in columns))
+        merged = records.take(order[runs[:-1]]).astype(self._delivered_type)
+        if "count" in self.record_type.names:
+            merged["count"] = arrays.reduce_runs(np.add, records["count"][order].astype(np.uint64), runs)
+        places = np.empty_like(order)
+        places[order] = arrays.run_numbers(runs)
+        return merged, places
+
+
 def send(sender: int, targets: np.ndarray, records: np.ndarray) -> pa.Table:
     """The parcels that take each fixed-size record to its target."""
     order = arrays.stable_order(targets)

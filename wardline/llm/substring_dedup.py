@@ -8,13 +8,14 @@ is decided on the words themselves.
 """
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
@@ -49,10 +50,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, hot_count: int =
     if window < 1:
         raise UsageError("A window needs at least one word")
     blocks = Blocks.of(docs.withColumn("text", F.col("text").cast("string")))
-    steps = _Steps(window, hot_count, blocks.n_blocks)
-    anchors = blocks.apply(steps.announce_anchors, parcels.SCHEMA)
-    routes = anchors.groupBy("target").applyInArrow(lambda key, rows: steps.route(key[0].as_py(), rows), parcels.SCHEMA)
-    passages = blocks.receive(routes, steps.cut_passages, _PASSAGES)
+    steps = _Steps(window, hot_count, blocks.n_blocks, parcels.count_teams(docs.sparkSession, blocks.n_blocks))
+    post, anchors = steps.post, blocks.apply(steps.announce_anchors, parcels.SCHEMA)
+    routes = post.deliver(anchors).applyInArrow(lambda key, rows: steps.route(key[0].as_py(), rows), parcels.SCHEMA)
+    passages = blocks.receive(post.bring_back(anchors, routes, _ROUTE), steps.cut_passages, _PASSAGES)
+    if steps.n_teams:
+        passages = _settle_in_teams(passages, steps.n_teams)
     repeats = passages.groupBy("shard").applyInArrow(lambda rows: steps.search_shard(rows), _INTERVALS)
     return blocks.finish(repeats, _cut_out, _RESULTS)
 
@@ -71,20 +74,27 @@ class _Steps:
     window: int
     hot_count: int
     n_shards: int
+    n_teams: int
+
+    @property
+    def post(self) -> parcels.Post:
+        return parcels.Post(_ANCHOR, partial(arrays.shard_of, n_shards=self.n_shards), self.n_teams)
 
     def announce_anchors(self, block: int, rows: pa.Table) -> pa.Table:
         """Send out each distinct anchor of a block once, with its count and the stretch of text where it first is."""
         anchors = self._windows(rows).anchors
-        return parcels.send(block, arrays.shard_of(anchors["anchor"], self.n_shards), anchors)
+        # Each block numbers its stretches from a point of its own.
+        anchors["stretch"] += arrays.mix(np.array([block])).astype(np.uint32)
+        return self.post.send(block, anchors)
 
     def route(self, target: int, received: pa.Table) -> pa.Table:
         """Answer each anchor with its shard, which is that of the stretch that announced it first."""
-        anchors, blocks = parcels.receive(received, _ANCHOR)
+        anchors, senders = self.post.receive(received)
         codes, _ = pd.factorize(anchors["anchor"])
         first, counts = arrays.first_places(codes), np.bincount(codes, anchors["count"])
-        shards = arrays.shard_of(arrays.mix(blocks[first] << 32 | anchors["stretch"][first]), self.n_shards)
+        shards = arrays.shard_of(arrays.mix(anchors["stretch"][first]), self.n_shards)
         routes = np.select([counts == 1, counts > self.hot_count], [_UNIQUE, _HOT], shards)
-        return parcels.send(target, blocks, routes.astype(_ROUTE)[codes])
+        return parcels.send(target, senders, routes.astype(_ROUTE)[codes])
 
     def cut_passages(self, block: int, rows: pa.Table, received: pa.Table) -> pa.Table:
         """The runs of consecutive windows that are bound for one shard.
@@ -93,7 +103,7 @@ class _Steps:
         for certain, and go on as intervals without a passage.
         """
         words, starts, anchor_places, anchors = self._windows(rows)
-        routes = parcels.answers(received, arrays.shard_of(anchors["anchor"], self.n_shards), _ROUTE)
+        routes = self.post.answers(received, anchors["anchor"], _ROUTE)
         shards = np.full(len(words), _UNIQUE)
         shards[starts] = routes[anchor_places]
         doc_ids = rows["doc_id"].fill_null(0).to_numpy()[words.text_numbers]
@@ -170,6 +180,14 @@ class _Steps:
         return repeats
 
 
+def _settle_in_teams(passages: DataFrame, n_teams: int) -> DataFrame:
+    """Of equal passages, let each team of blocks send on only its first document's. The others are certain repeats."""
+    equal = Window.partitionBy(F.col("target") % n_teams, "shard", "passage")
+    marked = passages.withColumn("is_first", F.col("doc_id") == F.min("doc_id").over(equal))
+    shard = F.when(F.col("is_first"), F.col("shard")).otherwise(F.col("target"))
+    return marked.withColumns({"shard": shard, "passage": F.when(F.col("is_first"), F.col("passage"))}).drop("is_first")
+
+
 def _limit_runs(first: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Cut intervals into stretches, since a shard takes as many search steps as its longest passage needs."""
     n_parts = -((first - end) // _STRETCH_WORDS)

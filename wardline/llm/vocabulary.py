@@ -25,6 +25,7 @@ UNKNOWN, START, END, _FIRST_WORD = range(4)
 # The ids below this one belong to the three above and to the most frequent words of the whole corpus.
 FIRST_RARE = 256
 
+_ASKED = np.dtype([("word", "<u8")])
 _COUNTED = np.dtype([("word", "<u8"), ("count", "<u4")])
 _NUMBERED = np.dtype([("word_id", "<i8"), ("count", "<i8")])
 _ENCODED = "word_ids binary, n_tokens long, n_known long, base_score double"
@@ -60,10 +61,10 @@ class Vocabulary:
         prepare_workers(docs.sparkSession)
         texts = docs.select(F.col("text").cast("string").alias("text"))
         n_shards = count_blocks(texts, "text")
-        count = partial(_count_words, n_shards=n_shards, limit=BLOCK_BYTES.value(docs.sparkSession))
-        shards = texts.mapInArrow(count, parcels.SCHEMA).groupBy("target")
-        numbered = shards.applyInArrow(
-            lambda key, rows: _number_words(key[0].as_py(), rows, n_shards),
+        post = _post(_COUNTED, n_shards, parcels.count_teams(docs.sparkSession, n_shards))
+        count = partial(_count_words, post=post, limit=BLOCK_BYTES.value(docs.sparkSession))
+        numbered = post.deliver(texts.mapInArrow(count, parcels.SCHEMA)).applyInArrow(
+            lambda key, rows: _number_words(key[0].as_py(), post.receive(rows)[0], n_shards),
             "shard long, word long, word_id long, n long",
         )
         entries = materialize_and_release(numbered, "vocabulary")
@@ -80,16 +81,25 @@ class Vocabulary:
         Also adds ``n_tokens`` (the words and the end), ``n_known`` (those seen in training) and ``base_score``, the
         log10 probability of the tokens under the unigram estimate. A null text is an empty one.
         """
-        n_shards, blocks = self.n_shards, Blocks.of(docs.withColumn("text", F.col("text").cast("string")))
+        blocks = Blocks.of(docs.withColumn("text", F.col("text").cast("string")))
+        post = _post(_ASKED, self.n_shards, parcels.count_teams(docs.sparkSession, blocks.n_blocks))
 
         def ask(block: int, rows: pa.Table) -> pa.Table:
-            words = _distinct_words(rows["payload"])[0]
-            return parcels.send(block, arrays.shard_of(words, n_shards), words)
+            return post.send(block, _distinct_words(rows["payload"])[0].view(_ASKED))
 
-        asked = blocks.apply(ask, parcels.SCHEMA).groupBy("target").cogroup(self.entries.groupBy("shard"))
-        answered = asked.applyInArrow(_look_up, parcels.SCHEMA)
-        translate = partial(_translate, n_shards=n_shards, frequent=self.frequent, totals=self.totals)
-        return materialize_and_release(blocks.finish(answered, translate, _ENCODED), "word-ids")
+        def answer(key, received, entries):
+            asked, senders = post.receive(received)
+            return parcels.send(key[0].as_py(), senders, _look_up(asked["word"], entries))
+
+        sent = blocks.apply(ask, parcels.SCHEMA)
+        answered = post.deliver(sent).cogroup(self.entries.groupBy("shard")).applyInArrow(answer, parcels.SCHEMA)
+        translate = partial(_translate, post=post, frequent=self.frequent, totals=self.totals)
+        encoded = blocks.finish(post.bring_back(sent, answered, _NUMBERED), translate, _ENCODED)
+        return materialize_and_release(encoded, "word-ids")
+
+
+def _post(record_type: np.dtype, n_shards: int, n_teams: int) -> parcels.Post:
+    return parcels.Post(record_type, partial(arrays.shard_of, n_shards=n_shards), n_teams)
 
 
 def _distinct_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -99,18 +109,17 @@ def _distinct_words(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.n
     return distinct, places, words.bounds
 
 
-def _count_words(tables: Iterator[pa.RecordBatch], n_shards: int, limit: int) -> Iterator[pa.RecordBatch]:
+def _count_words(tables: Iterator[pa.RecordBatch], post: parcels.Post, limit: int) -> Iterator[pa.RecordBatch]:
     for table in tables:
         for part in batches(table["text"], limit):
             words, places, _ = _distinct_words(table["text"][part])
             counted = np.empty(len(words), _COUNTED)
             counted["word"], counted["count"] = words, np.bincount(places)
-            yield from parcels.send(0, arrays.shard_of(words, n_shards), counted).to_batches()
+            yield from post.send_counts(counted)
 
 
-def _number_words(shard: int, received: pa.Table, n_shards: int) -> pa.Table:
+def _number_words(shard: int, counted: np.ndarray, n_shards: int) -> pa.Table:
     """Shards take turns in giving out ids, each from its most frequent word down."""
-    counted, _ = parcels.receive(received, _COUNTED)
     words, places = np.unique_inverse(counted["word"])
     counts = np.bincount(places, counted["count"]).astype(np.int64)
     order = np.argsort(-counts, kind="stable")
@@ -120,18 +129,17 @@ def _number_words(shard: int, received: pa.Table, n_shards: int) -> pa.Table:
     )
 
 
-def _look_up(key, received, entries):
-    words, blocks = parcels.receive(received, np.dtype(np.int64))
-    places = pd.Index(entries["word"].to_numpy()).get_indexer(words)
+def _look_up(words: np.ndarray, entries: pa.Table) -> np.ndarray:
+    places = pd.Index(entries["word"].to_numpy()).get_indexer(words.view(np.int64))
     numbered = np.empty(len(words), _NUMBERED)
     numbered["word_id"] = np.append(entries["word_id"].to_numpy(), UNKNOWN)[places]
     numbered["count"] = np.append(entries["n"].to_numpy(), 0)[places]
-    return parcels.send(key[0].as_py(), blocks, numbered)
+    return numbered
 
 
-def _translate(rows: pa.Table, received: pa.Table, n_shards: int, frequent: np.ndarray, totals: Totals) -> dict:
+def _translate(rows: pa.Table, received: pa.Table, post: parcels.Post, frequent: np.ndarray, totals: Totals) -> dict:
     words, places, bounds = _distinct_words(rows["payload"])
-    numbered = parcels.answers(received, arrays.shard_of(words, n_shards), _NUMBERED)
+    numbered = post.answers(received, words, _NUMBERED)
     rank = pd.Index(frequent).get_indexer(words)
     ids = np.where(rank >= 0, _FIRST_WORD + rank, numbered["word_id"]).astype(totals.id_type)
 
