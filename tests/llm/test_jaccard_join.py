@@ -15,7 +15,7 @@ from tests.llm.corpora import (
 )
 from wardline.llm import queries
 from wardline.llm.chosen_path import ChosenPath
-from wardline.llm.group_links import GroupLinks
+from wardline.llm.group_links import GroupLinks, SpanningLinks
 from wardline.llm.jaccard_join import JaccardJoin
 
 
@@ -38,6 +38,12 @@ def summary(result):
     return Counter((row.doc_id, row.class_id, row.n_links) for row in result)
 
 
+def one_group(spark, texts):
+    rows = [(b"group", b"%d" % number, number, 1, len(text), text) for number, text in enumerate(texts)]
+    members = spark.createDataFrame(rows, "group binary, node binary, rank int, copies long, n_bytes int, text string")
+    return members.coalesce(2)
+
+
 def odd_corpus():
     rng = random.Random(3)
     exact = [f"u{n}" for n in range(104)]
@@ -80,9 +86,7 @@ def test_close_copies_of_one_page_are_counted_without_meeting_each_other(spark):
     rng = random.Random(6)
     page = random_words(rng, 150)
     texts = [" ".join(edited(rng, page, n_edits)) for n_edits in [1] * 300 + [3] * 4]
-    rows = [(b"group", b"%d" % number, number, 1, len(text), text) for number, text in enumerate(texts)]
-    members = spark.createDataFrame(rows, "group binary, node binary, rank int, copies long, n_bytes int, text string")
-    links = GroupLinks(threshold=0.8, shingle_words=5, slice_bytes=16_000).find(members.coalesce(2)).collect()
+    links = GroupLinks(threshold=0.8, shingle_words=5, slice_bytes=16_000).find(one_group(spark, texts)).collect()
     n_links = Counter()
     for link in links:
         n_links[link.rank] += link.n_links
@@ -91,6 +95,25 @@ def test_close_copies_of_one_page_are_counted_without_meeting_each_other(spark):
     assert max(Counter(link.rank for link in links if link.rank < 300).values()) == 2
 
 
+def test_loose_copies_are_connected_without_meeting_each_other(spark):
+    rng = random.Random(7)
+    page = random_words(rng, 400, 10**9)
+    # Excerpts that start far apart are not linked, so only the ones between them connect the group.
+    texts = [" ".join(edited(rng, page[start : start + 300], 1)) for start in rng.choices(range(100), k=400)]
+    links = SpanningLinks(threshold=0.8, shingle_words=5, slice_bytes=130_000).find(one_group(spark, texts)).collect()
+    assert sorted((link.rank, link.root) for link in links) == [(number, 0) for number in range(400)]
+
+
+def test_deduplicating_a_large_loose_group_keeps_exactly_one_of_each_class(spark, small_blocks):
+    rng = random.Random(8)
+    page = random_words(rng, 120)
+    variant = edited(rng, page, 5)
+    texts = [edited(rng, rng.choice([page, page, variant]), rng.randrange(1, 4)) for _ in range(150)]
+    rows = list(enumerate(map(" ".join, texts + texts[:10])))
+    kept = sorted(row.doc_id for row in JaccardJoin().deduplicate(documents(spark, rows)).collect())
+    assert kept == sorted({class_id for _, class_id, _ in brute_force(rows)}) and 2 < len(kept) < 120
+
+
 def test_pairs_at_the_threshold_are_found_with_the_set_recall(spark):
     rng = random.Random(5)
     originals = [random_words(rng, 104, 10**9) for _ in range(1000)]

@@ -4,6 +4,8 @@ A group is cut into slices of bounded size, and a task that compares two slices
 forest. In a large group, the texts within half the allowed distance of the group's consensus form its *core*. Jaccard
 distance is a metric, so these are all linked to each other and are counted, not compared. The work is therefore linear
 in a group of close copies of one page; it grows with the group's size times its members outside the core.
+
+Where only the classes are wanted, a core need only be connected. It then takes in loose copies too.
 """
 
 from dataclasses import dataclass
@@ -80,17 +82,15 @@ class GroupLinks:
         """The members again, with ``in_core`` set. Any centre would be right, so a group's first slice chooses it."""
         is_large = F.col("n_slices") > _SLICES_WORTH_A_CORE
         members = sliced.where(~is_large).select("group", "node", "rank", "copies", "n_bytes", "text", "in_core")
-        columns, n_words, near = members.columns, self.shingle_words, (1 + self.threshold) / 2 + _ROUNDING
+        columns = members.columns
 
         def choose_centre(rows):
-            centre = ShingleSets.of(rows["text"], n_words).consensus()
-            return rows.select(["group", "n_slices"])[:1].append_column("centre", [[centre.tobytes()]])
+            centre = self._centre_of(rows["text"].cast(pa.binary()).combine_chunks())
+            return rows.select(["group", "n_slices"])[: len(centre)].append_column("centre", centre)
 
         def mark(rows, centre):
-            similarities = ShingleSets.of(rows["text"], n_words).similarities_to(
-                arrays.from_binaries(centre["centre"], np.uint64)[0]
-            )
-            return rows.select(columns[:-1]).append_column("in_core", [similarities >= near])
+            in_core = self._in_core(rows["text"].cast(pa.binary()), centre["centre"])
+            return rows.select(columns[:-1]).append_column("in_core", [in_core])
 
         first_slices = sliced.where(is_large & (F.col("slice") == 0)).select("group", "n_slices", "text")
         centre_type = "group binary, n_slices long, centre binary"
@@ -100,6 +100,14 @@ class GroupLinks:
         marked = large.cogroup(centres.groupBy("group", "slice")).applyInArrow(mark, members.schema)
         return members.union(materialize(marked, "cores"))
 
+    def _centre_of(self, texts: pa.Array) -> pa.Array:
+        """The shingles that most of the texts hold, as one value."""
+        return pa.array([ShingleSets.of(texts, self.shingle_words).consensus().tobytes()])
+
+    def _in_core(self, texts: pa.ChunkedArray, centre: pa.ChunkedArray) -> np.ndarray:
+        consensus, near = arrays.from_binaries(centre, np.uint64)[0], (1 + self.threshold) / 2 + _ROUNDING
+        return ShingleSets.of(texts, self.shingle_words).similarities_to(consensus) >= near
+
     def _compare_tiles(self, rows: pa.Table) -> pa.Table:
         """A root is the smallest rank that links reach in the tile, so a group of one slice is settled here."""
         rows = rows.sort_by([(name, "ascending") for name in ("group", "pair", "rank")]).combine_chunks()
@@ -113,3 +121,23 @@ class GroupLinks:
             first, second = np.nonzero(linked)
             labels[tile] = tile.start + join_labels(np.arange(len(sets.sizes)), left[first], right[second])
         return pa.table({"rank": rows["rank"], "root": rows["rank"].take(labels), "n_links": n_links})
+
+
+class SpanningLinks(GroupLinks):
+    """Enough of the links to connect exactly the same texts. ``n_links`` tells only that a text has some.
+
+    A large group's core is the largest connected set in its first slice, and every text with a link into that set.
+    A link between two of these could connect nothing new, so they never meet.
+    """
+
+    def _centre_of(self, texts: pa.Array) -> pa.Array:
+        """The largest connected set of the texts. They are sorted first, so that a retried task chooses the same."""
+        texts, everyone = texts.sort(), np.arange(len(texts))
+        linked = ShingleSets.of(texts, self.shingle_words).similarities(everyone, everyone) >= self.threshold
+        labels = join_labels(everyone, *np.nonzero(linked))
+        return texts.filter(labels == np.bincount(labels).argmax())
+
+    def _in_core(self, texts: pa.ChunkedArray, centre: pa.ChunkedArray) -> np.ndarray:
+        sets = ShingleSets.of(pa.chunked_array(texts.chunks + centre.cast(texts.type).chunks), self.shingle_words)
+        own, central = np.split(np.arange(len(sets.sizes)), [len(texts)])
+        return (sets.similarities(own, central) >= self.threshold).any(axis=1)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
 from wardline.llm.chosen_path import ChosenPath, signatures
-from wardline.llm.group_links import GroupLinks
+from wardline.llm.group_links import GroupLinks, SpanningLinks
 from wardline.llm.shingles import shingle_hashes
 from wardline.llm.tasks import BLOCK_BYTES, carry, join_stored, map_texts, restore
 from wardline.operators.components import connected_components
@@ -46,17 +46,17 @@ class JaccardJoin:
     def with_classes(self, docs: DataFrame) -> DataFrame:
         """Add ``n_links``, the number of linked documents, and ``class_id``, the smallest id that links lead to."""
         results = {name: F.col(name) for name in ("class_id", "n_links")}
-        return restore(self._classify(docs), docs.columns, results)
+        return restore(self._classify(docs, GroupLinks), docs.columns, results)
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Keep one row of each class, the one with the smallest id."""
-        rows = self._classify(docs)
+        """Keep one row of each class, the one with the smallest id. Links that connect nothing new are skipped."""
+        rows = self._classify(docs, SpanningLinks)
         leading = rows.where(F.col("component").isNotNull() & F.col("doc_id").eqNullSafe(F.col("class_id")))
         place = F.row_number().over(Window.partitionBy("component").orderBy("node", F.to_json("carried")))
         leaders = leading.withColumn("place", place).where(F.col("place") == 1).drop("place")
         return restore(rows.where(F.col("component").isNull()).union(leaders), docs.columns, {})
 
-    def _classify(self, docs: DataFrame) -> DataFrame:
+    def _classify(self, docs: DataFrame, links: type[GroupLinks]) -> DataFrame:
         text = F.col("text").cast("string")
         keyed = [F.col("doc_id").cast("long").alias("doc_id"), _digest(text).alias("node")]
         rows = docs.select(*keyed, F.octet_length(text).alias("n_bytes"), text.alias("text"))
@@ -65,7 +65,7 @@ class JaccardJoin:
         groups = connected_components(candidates).withColumnRenamed("component", "group")
         groups = join_shuffled(groups, texts.select("node", "rank", "copies"), ["node"], "inner")
         members = materialize(join_stored(rows.drop("doc_id"), groups, "node").dropDuplicates(["node"]), "members")
-        exact = GroupLinks(self.threshold, self.shingle_words, BLOCK_BYTES.value(docs.sparkSession))
+        exact = links(self.threshold, self.shingle_words, BLOCK_BYTES.value(docs.sparkSession))
         classes = _classes(texts, materialize(exact.find(members), "links"))
         return join_stored(docs.select(*keyed, carry(docs)), classes, "node", "left").withColumns(
             {"class_id": F.coalesce("class_id", "doc_id"), "n_links": F.coalesce("n_links", F.lit(0))}
