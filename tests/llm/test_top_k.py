@@ -10,15 +10,20 @@ from wardline.llm import queries
 from wardline.llm.top_k import quantise, top_k_by_inner_product
 
 
+def nearest_long(value):
+    return max(-(2**63), min(value, 2**63 - 1))
+
+
 def brute_force(rows, k, every):
     usable = [
-        (vec_id, tuple(math.floor(1024 * x) for x in vector))
+        (vec_id, tuple(math.floor(nearest_long(1024 * x)) for x in vector))
         for vec_id, vector in rows
-        if vec_id is not None and vector is not None and all(x is not None and abs(x) < 1e20 for x in vector)
+        if vec_id is not None and vector is not None and all(x is not None and math.isfinite(x) for x in vector)
     ]
     expected = Counter()
     for query_id, query in {row for row in usable if row[0] % every == 0}:
-        scored = [(-sum(a * b for a, b in zip(query, vector)), i) for i, vector in usable if i != query_id]
+        products = ((sum(a * b for a, b in zip(query, vector)), i) for i, vector in usable if i != query_id)
+        scored = [(-nearest_long(product), i) for product, i in products]
         expected.update((query_id, rank, i, -loss) for rank, (loss, i) in enumerate(sorted(scored)[:k], 1))
     return expected
 
@@ -44,6 +49,14 @@ def test_scores_beyond_doubles_and_extreme_ids_are_exact(spark):
     assert search(spark, rows, 3, 4, block_components=16) == brute_force(rows, 3, 4)
 
 
+def test_very_long_vectors_take_part(spark):
+    rows = [(0, [1.0, 1.0]), (1, [3e9, 1.0]), (2, [2.0**40, -(2.0**40)]), (3, [2.0**40, 2.0**40]), (4, [0.5, -1e308])]
+    found = search(spark, rows, 10, 2, block_components=6)
+    assert found == brute_force(rows, 10, 2)
+    # The second score is the difference of two terms that are far beyond 64 bits.
+    assert {(0, 2, 1, 3_000_000_001 * 2**20), (2, 4, 3, 0), (2, 1, 1, 2**63 - 1)} <= set(found)
+
+
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])], [(1, [1.0])], [(0, [1.0]), (1, [-0.0001]), (2, [-3.0])]])
 def test_fewer_candidates_than_asked_for(spark, rows):
     assert search(spark, rows, 10, 100) == brute_force(rows, 10, 100)

@@ -22,7 +22,7 @@ from wardline.storage import materialize
 
 _BIN_BITS = 11
 _N_BINS = 1 << _BIN_BITS
-_MAX_SQUARED_NORM = 2.0**62
+_LONG = np.iinfo(np.int64)
 _EXACT_IN_DOUBLES = 2.0**53
 _SCORES_AT_ONCE = 1 << 20
 _QUERY_KEY = ["query_id", "variant"]
@@ -31,12 +31,12 @@ _QUERY_KEY = ["query_id", "variant"]
 def quantise(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and ``vector``, in which each component ``x`` of ``embedding`` has become ``floor(scale * x)``.
 
-    Left out are rows with a null id, a null vector, or a null or non-finite component, and vectors so long (2 ** 31
-    after scaling) that their scores might not fit 64 bits.
+    Left out are rows with a null id, a null vector, or a null or non-finite component. A component that does not fit
+    64 bits becomes the nearest value that does.
     """
-    scaled = F.transform("embedding", lambda x: x.cast("double") * scale)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (_squared_norm(scaled) < _MAX_SQUARED_NORM))
-    vector = F.transform(scaled, lambda x: F.floor(x))
+    is_finite = F.forall("embedding", lambda x: F.abs(x.cast("double")) < math.inf)
+    usable = vectors.where(F.col("vec_id").isNotNull() & is_finite)
+    vector = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.select(F.col("vec_id").cast("long").alias("vec_id"), vector.alias("vector"))
 
 
@@ -47,8 +47,8 @@ def top_k_by_inner_product(
 
     Both tables come from ``quantise``; other columns are ignored. Ties go to the smaller id, and a candidate with the
     query's own id is skipped. A repeated query is answered once, a repeated candidate counts each time, and a shorter
-    vector is padded with zeros. If either table is empty, so is the result. A block holds about
-    ``block_components`` numbers.
+    vector is padded with zeros. A score that does not fit 64 bits counts as the nearest that does. If either table is
+    empty, so is the result. A block holds about ``block_components`` numbers.
     """
     if k < 1:
         raise UsageError("k must be at least 1")
@@ -59,7 +59,7 @@ def top_k_by_inner_product(
     candidates = materialize(candidates, "candidates")
     n_query_blocks, query_norm, _ = _measure(asked, "query_id", block_components)
     n_candidate_blocks, candidate_norm, id_bits = _measure(candidates, "vec_id", block_components)
-    score_bits = (math.ceil(query_norm * candidate_norm * 1.001) + 1).bit_length()
+    score_bits = min(math.ceil(query_norm * candidate_norm * 1.001) + 1, _LONG.max).bit_length()
 
     def in_tiles(floors: DataFrame, compute: Callable[..., Iterator[dict]], *results: str) -> DataFrame:
         schema = pa.schema([(name, pa.int64()) for name in (*_QUERY_KEY, *results)])
@@ -141,7 +141,7 @@ def _histograms(queries: pa.Table, candidates: pa.Table, floor: str, shift: int,
         # A bin with k candidates above it in this tile alone cannot hold the kth best.
         higher = counts.sum(axis=1, keepdims=True) - counts.cumsum(axis=1)
         query, bins = np.nonzero((counts > 0) & (higher < k))
-        edges = np.where(bins == _N_BINS, np.iinfo(np.int64).max, (lowest[query] + bins) << shift)
+        edges = np.where(bins == _N_BINS, _LONG.max, (lowest[query] + bins) << shift)
         yield _keys(part, query) | {"edge": edges, "n": counts[query, bins]}
 
 
@@ -166,12 +166,23 @@ def _above_floors(queries: pa.Table, candidates: pa.Table) -> Iterator[tuple]:
     for start in range(0, len(queries), step):
         part = queries.slice(start, step)
         own, score_floor, tie_floor = (part[n].to_numpy()[:, None] for n in ("query_id", "score_floor", "tie_floor"))
-        scores = (asked[start : start + step, :width] @ offered[:, :width].T).astype(np.int64)
+        scores = _inner_products(asked[start : start + step, :width], offered[:, :width])
         reaches = ((scores > score_floor) | ((scores == score_floor) & (~ids >= tie_floor))) & (ids != own)
         query, candidate = np.nonzero(reaches)
         yield part, query, ids[candidate], scores[reaches]
 
 
+def _inner_products(asked: np.ndarray, offered: np.ndarray) -> np.ndarray:
+    """The score of each pair. Doubles are known to be exact; integers that might overflow are worked out unbounded."""
+    scores = (asked @ offered.T).astype(np.int64)
+    if asked.dtype == np.int64:
+        may_overflow = np.outer(np.linalg.norm(asked, axis=1), np.linalg.norm(offered, axis=1)) > _LONG.max / 2
+        for query in np.flatnonzero(may_overflow.any(axis=1)):
+            exact = offered[may_overflow[query]].astype(object) @ asked[query].astype(object)
+            scores[query, may_overflow[query]] = np.clip(exact, _LONG.min, _LONG.max)
+    return scores
+
+
 def _keys(queries: pa.Table, rows: np.ndarray) -> dict:
     return {name: queries[name].to_numpy()[rows] for name in _QUERY_KEY}
 
