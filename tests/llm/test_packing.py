@@ -72,6 +72,14 @@ def test_the_packing_does_not_depend_on_the_partitioning(spark):
     assert set(pack_pieces(pieces, 32, 100).collect()) == set(pack_pieces(pieces.repartition(3), 32, 100).collect())
 
 
+def test_the_repeats_of_one_row_are_spread_over_the_groups(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, NULL, id) AS doc_id", "0 AS piece", "8 AS length")
+    placed = pack_pieces(pieces, 32, pieces_per_group=100).collect()
+    assert len(placed) == 3000 and count_gapless_sequences(placed, 32) <= 3000 / 4 + 30
+    # The high half of a sequence id is the group that packed it.
+    assert max(Counter(row.sequence_id >> 32 for row in placed).values()) < 150
+
+
 def test_an_empty_table_and_a_piece_that_cannot_fit(spark, encoder):
     assert pack_pieces(cut_into_pieces(documents(spark, []), encoder, 16, 1), 16).collect() == []
     with pytest.raises(UsageError, match="1 to 16 tokens"):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from wardline.errors import UsageError
 from wardline.llm import arrays
-from wardline.llm.tasks import carry, map_texts, prepare_workers, restore
+from wardline.llm.tasks import carry, join_stored, map_texts, prepare_workers, restore
 from wardline.llm.token_ids import TextEncoder
 from wardline.llm.words import KnownParts
 from wardline.operators.joins import join_shuffled
@@ -23,6 +23,7 @@ from wardline.storage import materialize_observed
 _ID = np.dtype("<u4")
 _SEQUENCE_BITS = 32
 _NEVER = 1 << 30
+_MOST_OF_A_GROUP_FOR_ONE_ROW = 0.1
 
 
 def cut_into_pieces(docs: DataFrame, encoder: TextEncoder, capacity: int, end_id: int) -> DataFrame:
@@ -59,8 +60,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000
 
     Pieces are dealt by hash to groups of about ``pieces_per_group``, each a fair sample of the lengths. A group is
     packed in one task, longest piece first and ties by ``doc_id`` and ``piece``, so the result does not depend on the
-    input's partitioning. Only lengths go there; other columns are joined back. Every row is placed, repeated ones too,
-    and no rows give no sequences.
+    input's partitioning. Only lengths go there; other columns are joined back. Every row is placed, and no rows give
+    no sequences. The repeats of a row that would fill over a tenth of a group are dealt by their stored position.
     """
     prepare_workers(pieces.sparkSession)
     content, row = F.xxhash64(carry(pieces).cast("string")), F.monotonically_increasing_id()
@@ -78,12 +79,22 @@ def pack_pieces(pieces: DataFrame, capacity: int, pieces_per_group: int = 20_000
         return pa.table({"row": group["row"], "sequence_id": sequences, "offset": offsets})
 
     n_groups = max(1, math.ceil(found["n_pieces"] / pieces_per_group))
-    groups = rows.drop("carried").withColumn("group", F.pmod("content", F.lit(n_groups))).groupBy("group")
+    most_repeats = math.ceil(_MOST_OF_A_GROUP_FOR_ONE_ROW * pieces_per_group)
+    groups = _deal(rows.drop("carried"), n_groups, most_repeats).groupBy("group")
     places = groups.applyInArrow(pack_group, "row long, sequence_id long, offset long")
     placed = join_shuffled(rows.select("row", "carried"), places, ["row"], "inner")
     return restore(placed, pieces.columns, {name: F.col(name) for name in ("sequence_id", "offset")})
 
 
+def _deal(rows: DataFrame, n_groups: int, most_repeats: int) -> DataFrame:
+    """Add each stored row's ``group``, from its ``content`` unless too many rows share that."""
+    if n_groups == 1:
+        return rows.withColumn("group", F.lit(0))
+    hot = rows.groupBy("content").count().where(F.col("count") > most_repeats)
+    drawn = F.when(F.col("count").isNull(), F.col("content")).otherwise(F.xxhash64("row"))
+    return join_stored(rows, hot, "content", "left").withColumn("group", F.pmod(drawn, F.lit(n_groups))).drop("count")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per sequence: its ``token_ids``, and the ``doc_ids`` and ``offsets`` of its pieces in order."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
