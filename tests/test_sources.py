@@ -150,6 +150,22 @@ def test_random_punctuation_survives_a_csv_copy(spark, tmp_path):
     assert_same_rows(sinks.write_csv(table, str(tmp_path)), table)
 
 
+def test_a_large_partition_becomes_several_csv_files(spark, tmp_path):
+    stored = sinks.write_csv(spark.range(250_000, numPartitions=1), str(tmp_path))
+    assert sorted(len(file.read_text().splitlines()) for file in tmp_path.glob("part-*")) == [50_001, 100_001, 100_001]
+    assert tuples(stored.agg(F.count("*"), F.count_distinct("id"))) == [(250_000, 250_000)]
+
+
+def test_csv_files_end_between_records_and_a_sorted_report_stays_whole(spark, configure, tmp_path):
+    configure({"spark.wardline.csvFileRows": 4, "spark.sql.files.maxPartitionBytes": 16})
+    table = spark.range(10, numPartitions=1).withColumn("text", F.lit('two\n"lines"'))
+    stored = sinks.write_csv(table, str(tmp_path / "export"))
+    assert tuples(stored.groupBy(F.spark_partition_id()).count(), "count") == [(2,), (4,), (4,)]
+    assert_same_rows(stored, table)
+    assert_same_rows(sinks.write_sorted_csv(table, str(tmp_path / "report"), [F.col("id")]), table)
+    assert only_file(tmp_path / "report")
+
+
 def test_a_long_list_becomes_several_valid_json_files(spark, tmp_path):
     stored = sinks.write_json_list(spark.range(100), str(tmp_path), entries_per_file=20)
     files = [json.loads(file.read_text()) for file in tmp_path.glob("part-*")]
