@@ -17,7 +17,7 @@ def repeated_ids(bronze: DataFrame) -> DataFrame:
 
 def explain_repeats(bronze: DataFrame) -> DataFrame:
     """For each repeated id: its rows, its distinct versions and the columns in which these disagree."""
-    repeated = join_lookup(bronze, repeated_ids(bronze), ["encounter_id"], "inner")
+    repeated = join_lookup(bronze, repeated_ids(bronze), ["encounter_id"], "inner", few_match=True)
     versions = repeated.select("encounter_id", "n_rows", array_of(bronze.columns).alias("record")).distinct()
     versions = materialize(versions, "versions")
     # The versions disagree on a column exactly when one of them differs from the first.

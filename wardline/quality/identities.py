@@ -69,7 +69,7 @@ def identity_groups(bronze: DataFrame) -> DataFrame:
         .where(F.col("anchor") != F.col("another"))
         .drop("another")
     )
-    links = join_lookup(records, materialize(shared_ids, "shared-ids"), ["encounter_id"], "inner")
+    links = join_lookup(records, materialize(shared_ids, "shared-ids"), ["encounter_id"], "inner", few_match=True)
     members = connected_components(links.select(id_order("patient_nbr"), id_order("anchor"))).select(
         F.col("node.id").alias("patient_nbr"), F.col("component.id").alias("group_id")
     )
