@@ -9,6 +9,7 @@ from tests.support import assert_same_rows, encounter, plan_of, tuples
 from wardline.operators.joins import join_null_safe, join_screened
 from wardline.operators.key_filter import build_key_filter
 from wardline.quality import duplicates
+from wardline.quality.quarantine import with_failed_rules
 from wardline.storage import materialize
 
 N_ROWS = 20_000
@@ -90,3 +91,7 @@ def test_a_screened_join_matches_keys_of_different_types(spark):
 
 def test_explaining_repeats_leaves_the_archive_in_place(archive, assert_archive_stays_in_place):
     assert_archive_stays_in_place(lambda: duplicates.explain_repeats(archive))
+
+
+def test_validation_leaves_the_archive_in_place(archive, assert_archive_stays_in_place):
+    assert_archive_stays_in_place(lambda: with_failed_rules(archive))

@@ -22,7 +22,7 @@ def with_failed_rules(bronze: DataFrame) -> DataFrame:
     """
     broken = broken_rules() | {"duplicate_encounter_id": F.col("n_rows").isNotNull()}
     names = F.concat_ws("|", *(F.when(test, name) for name, test in broken.items()))
-    checked = join_lookup(bronze, repeated_ids(bronze), ["encounter_id"])
+    checked = join_lookup(bronze, repeated_ids(bronze), ["encounter_id"], few_match=True)
     return checked.withColumn("failed_rules", F.nullif(names, F.lit(""))).drop("n_rows")
 
 
