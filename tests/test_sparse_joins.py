@@ -95,3 +95,7 @@ def test_explaining_repeats_leaves_the_archive_in_place(archive, assert_archive_
 
 def test_validation_leaves_the_archive_in_place(archive, assert_archive_stays_in_place):
     assert_archive_stays_in_place(lambda: with_failed_rules(archive))
+
+
+def test_deduplication_leaves_the_archive_in_place(archive, assert_archive_stays_in_place):
+    assert_archive_stays_in_place(lambda: duplicates.keep_most_complete(archive))

@@ -37,11 +37,10 @@ def keep_most_complete(bronze: DataFrame) -> DataFrame:
     Only the rows of repeated ids are ranked. Being a minimum, the choice is made before the shuffle too, and an id
     with many rows costs no more.
     """
-    identified, repeated = bronze.dropna(subset="encounter_id"), _count_repeats(bronze).select("encounter_id")
-    repeated, found = materialize_observed(repeated, "repeated-ids", n_bytes=total_bytes("encounter_id"))
-    single, several = (
-        join_lookup(identified, repeated, ["encounter_id"], how, found["n_bytes"]) for how in ("left_anti", "left_semi")
-    )
+    identified, repeated = bronze.dropna(subset="encounter_id"), _count_repeats(bronze)
+    repeated, found = materialize_observed(repeated, "repeated-ids", n_bytes=total_bytes(*repeated.columns))
+    counted = join_lookup(identified, repeated, ["encounter_id"], "left", found["n_bytes"], few_match=True)
+    single, several = counted.where(F.col("n_rows").isNull()), counted.where(F.col("n_rows").isNotNull())
     cells = F.transform("record", lambda value: F.struct(value.isNull().alias("is_null"), value.alias("value")))
     ranked = F.struct((-F.size(F.array_compact("record"))).alias("emptiness"), cells.alias("cells"))
     candidates = several.select("encounter_id", array_of(bronze.columns).alias("record"))
