@@ -5,7 +5,9 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, encounter, plan_of, tuples
+from tests.support import assert_same_rows, encounter, january, plan_of, tuples
+from wardline.feed.audits import corrections_by_column
+from wardline.feed.versions import apply_updates
 from wardline.operators.joins import join_null_safe, join_screened
 from wardline.operators.key_filter import build_key_filter
 from wardline.quality import duplicates
@@ -99,3 +101,14 @@ def test_validation_leaves_the_archive_in_place(archive, assert_archive_stays_in
 
 def test_deduplication_leaves_the_archive_in_place(archive, assert_archive_stays_in_place):
     assert_archive_stays_in_place(lambda: duplicates.keep_most_complete(archive))
+
+
+@pytest.mark.parametrize("job", [apply_updates, corrections_by_column])
+def test_corrections_leave_the_archive_in_place(archive, assert_archive_stays_in_place, job):
+    updates = archive.where("encounter_id LIKE '%07'").withColumns({
+        "update_id": F.col("encounter_id").cast("bigint"),
+        "received_at": F.lit(january(2)),
+        "updated_at": F.lit(january(1)),
+        "age": F.lit("[70-80)"),
+    })
+    assert_archive_stays_in_place(lambda: job(archive, updates))

@@ -23,7 +23,7 @@ def corrections_by_column(archive: DataFrame, updates: DataFrame) -> DataFrame:
     messages = identified(updates).withColumn("corrected", array_of(DETAIL_COLUMNS))
     winners = messages.groupBy("encounter_id").agg(winning("corrected")["corrected"].alias("corrected"))
     archived = archive.dropna(subset="encounter_id").withColumn("archived", array_of(DETAIL_COLUMNS))
-    compared = join_lookup(archived, materialize(winners, "winners"), ["encounter_id"], "inner")
+    compared = join_lookup(archived, materialize(winners, "winners"), ["encounter_id"], "inner", few_match=True)
     effects = ("n_same", "n_filled_in", "n_cleared", "n_changed")
 
     def effect_no(old: Column, new: Column) -> Column:

@@ -47,7 +47,7 @@ class WeeklySilver:
         if after_week:
             rows = rows.where(F.col("week_start").isNull() | (F.col("week_start") <= after_week))
         latest = rows.dropna(subset="week_start").groupBy("encounter_id").agg(F.max("week_start").alias("latest"))
-        dated = join_lookup(rows, materialize(latest, "latest-weeks"), ["encounter_id"])
+        dated = join_lookup(rows, materialize(latest, "latest-weeks"), ["encounter_id"], few_match=True)
         return dated.where(F.col("week_start").eqNullSafe(F.col("latest"))).drop("week_start", "latest")
 
     def account(self, updates: DataFrame) -> DataFrame:

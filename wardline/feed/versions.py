@@ -40,7 +40,7 @@ def apply_updates(archive: DataFrame, updates: DataFrame) -> DataFrame:
     messages = identified(updates)
     winners = messages.groupBy("encounter_id").agg(winning(*DETAIL_COLUMNS).alias("won"))
     fed_ids = materialize(messages.select("encounter_id").distinct(), "fed-ids")
-    untouched = join_lookup(archive, fed_ids, ["encounter_id"], "left_anti")
+    untouched = join_lookup(archive, fed_ids, ["encounter_id"], "left_anti", few_match=True)
     return untouched.unionByName(winners.selectExpr("encounter_id", *(f"won.{name}" for name in DETAIL_COLUMNS)))
 
 
