@@ -115,6 +115,17 @@ def plan_of(table, mode="simple"):
     return printed.getvalue()
 
 
+def run_with_stages(spark, job):
+    """What a job returns, and Spark's metrics for each stage that it ran, those of its streams included."""
+    context = spark.sparkContext._jsc.sc()
+    first_job = context.dagScheduler().numTotalJobs()
+    result = job()
+    context.listenerBus().waitUntilEmpty()
+    tracker, job_ids = spark.sparkContext.statusTracker(), range(first_job, context.dagScheduler().numTotalJobs())
+    stages = {stage for job_id in job_ids for stage in tracker.getJobInfo(job_id).stageIds}
+    return result, [context.statusStore().lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+
+
 def tuples(table, *columns):
     """The rows of a DataFrame as tuples, in a fixed order."""
     return sorted(map(tuple, (table.select(*columns) if columns else table).collect()), key=_sort_key)

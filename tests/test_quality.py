@@ -1,9 +1,11 @@
 import json
 
-from tests.support import assert_same_rows, encounter, frame, only_file, tuples
+import pytest
+
+from tests.support import assert_same_rows, encounter, frame, only_file, run_with_stages, tuples
 from wardline.quality import duplicates, report
-from wardline.quality.quarantine import quarantine
-from wardline.sources.sinks import write_json_report
+from wardline.quality.quarantine import quarantine, with_failed_rules
+from wardline.sources.sinks import write_json_report, write_parquet
 from wardline.sources.tables import read_bronze
 
 
@@ -58,6 +60,34 @@ def test_a_clean_load_empties_the_quarantine(spark, tmp_path):
     assert (accepted.count(), quarantined.count()) == (1, 0)
 
 
+def test_splitting_by_status_takes_no_more_memory_than_a_plain_write(spark, medium_data, tmp_path):
+    def peak_memory(job):
+        return sum(stage.peakExecutionMemory() for stage in run_with_stages(spark, job)[1])
+
+    bronze = read_bronze(spark, medium_data)
+    plain = peak_memory(lambda: write_parquet(with_failed_rules(bronze), str(tmp_path / "plain")))
+    assert 0 < peak_memory(lambda: quarantine(bronze, str(tmp_path / "split"))) <= plain
+
+
+def test_alternating_statuses_with_null_and_repeated_ids_give_one_file_each(spark, tmp_path):
+    rows = [encounter(encounter_id=value) for value in ("1", None, "1", None)]
+    rows += [dict.fromkeys(encounter()), encounter(encounter_id="2")]
+    accepted, quarantined = quarantine(frame(spark, "encounters", rows).coalesce(1), str(tmp_path))
+    assert tuples(accepted, "encounter_id") == [("2",), (None,), (None,)]
+    assert tuples(quarantined, "encounter_id", "failed_rules") == [
+        ("1", "duplicate_encounter_id"), ("1", "duplicate_encounter_id"), (None, "stay_invalid"),
+    ]
+    assert only_file(tmp_path / "status=accepted") and only_file(tmp_path / "status=quarantined")
+
+
+@pytest.mark.parametrize("writers", [None, "1"])
+def test_an_empty_split_leaves_the_session_as_it_was(spark, tmp_path, configure, writers):
+    key = "spark.sql.maxConcurrentOutputFileWriters"
+    configure({key: writers} if writers else {})
+    assert all(part.isEmpty() for part in quarantine(frame(spark, "encounters", []), str(tmp_path)))
+    assert spark.conf.get(key, None) == writers
+
+
 def test_deduplication_accounts_for_every_row_and_is_idempotent(spark, awkward_data, tmp_path):
     bronze = read_bronze(spark, awkward_data)
     kept = duplicates.deduplicate(bronze, str(tmp_path / "kept"), str(tmp_path / "aside"))

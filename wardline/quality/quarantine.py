Write validation_quarantine's split without sorting the rows

Symptom: Each write task of validation_quarantine held all of its rows in memory, and spilled them once they no longer fit.
Evidence: Partitioning by status made Spark sort whole 52-column rows on a two-valued key; on 2.05 million encounters a write task peaked at 279 MB.
Fix: For this one write a task keeps a file open per status and streams rows into them; it is still one pass and one commit, and the session setting is put back.
Effect: at 1 GB of input CPU 1035 -> 889 s, shuffle 0.39 -> 0.39 GB, spill 2.61 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 58 -> 48 s, peak JVM execution memory of a task 907 -> 201 MB; at 6 GB of input CPU 4355 -> 4180 s, shuffle 2.32 -> 2.32 GB, spill 16.00 -> 0.00 GB, read 8.10 -> 8.10 GB, longest task 90 -> 87 s, peak JVM execution memory of a task 1417 -> 671 MB; with hot keys, at 1 GB of input CPU 926 -> 914 s, shuffle 0.39 -> 0.39 GB, spill 2.60 -> 0.00 GB, read 1.35 -> 1.35 GB, longest task 61 -> 48 s, peak JVM execution memory of a task 907 -> 201 MB.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardline.operators.joins import join_lookup
 from wardline.quality.duplicates import repeated_ids
 from wardline.quality.rules import broken_rules
+from wardline.session import temporary_setting
 
 
 class Split(NamedTuple):
@@ -29,11 +30,14 @@ def with_failed_rules(bronze: DataFrame) -> DataFrame:
 def quarantine(bronze: DataFrame, path: str) -> Split:
     """Store every row under ``status=accepted`` or ``status=quarantined``, and return the stored parts.
 
-    Both are written in one pass and one commit, so no row can end up in both or in neither.
+    Both are written in one pass and one commit, so no row can end up in both or in neither. A task keeps a
+    file open for each status, so that it need not hold all of its rows to sort them.
     """
     status = F.when(F.col("failed_rules").isNull(), "accepted").otherwise("quarantined")
     checked = with_failed_rules(bronze).withColumn("status", status)
-    checked.write.mode("overwrite").partitionBy("status").parquet(path)
+    # Spark goes back to sorting as soon as the limit is reached, so it must exceed the number of statuses.
+    with temporary_setting(bronze.sparkSession, "spark.sql.maxConcurrentOutputFileWriters", len(Split._fields) + 1):
+        checked.write.mode("overwrite").partitionBy("status").parquet(path)
     stored = bronze.sparkSession.read.schema(checked.schema).parquet(path)
     return Split(
         accepted=stored.where(F.col("status") == "accepted").drop("status", "failed_rules"),
