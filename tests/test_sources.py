@@ -85,6 +85,11 @@ def test_ingestion_replaces_bronze_keeps_unknown_columns_and_reports_as_json(spa
     ]
 
 
+def test_no_rows_are_reported_as_loaded_for_a_null_file_id(spark):
+    delivery = Delivery(frame(spark, "extract_lines", numbered_lines({None: ["race", "Asian"], 1: ["race", "Other"]})))
+    assert tuples(delivery.ingestion_report(), "file_id", "rows_in_file", "rows_loaded") == [(1, 1, 1), (None, 1, 0)]
+
+
 def test_columns_are_discovered_across_files_unless_they_are_absurdly_many(spark):
     delivery = Delivery(frame(spark, "extract_lines", numbered_lines({1: ["Race,Bed/Room"], 2: ["race,age,x"]})))
     assert delivery.column_names() == ["race", "age", "bed_room", "x"]

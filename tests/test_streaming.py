@@ -14,6 +14,7 @@ from tests.support import (
     message,
     plan_of,
     run_sql,
+    run_with_stages,
     tuples,
     write_extract_files,
     write_rows,
@@ -103,6 +104,39 @@ def test_each_landed_file_is_loaded_exactly_once(spark, awkward_data, tmp_path,
     assert_same_rows(bronze, run_sql(statement("bronze_ingest"), awkward_data))
 
 
+def test_a_batch_of_files_is_passed_over_five_times(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_text("encounter_id\n" + "".join(f"{n % 400}\n" for n in range(1_000)))
+    job, stream = landing.BronzeIngest(spark, str(tmp_path / "out")), landing.read_landing(spark, f"{tmp_path}/landing")
+    files, stages = run_with_stages(spark, lambda: job.catch_up(stream))
+    assert tuples(files.drop("file_id")) == [(1_000, 1_000, 0, 49_000, 400)]
+    # To store the lines, number them, fetch the headers, parse the rows and sum them up.
+    assert sum(stage.inputRecords() >= 1_000 for stage in stages) == 5
+
+
+def test_late_headers_and_files_without_rows_or_ids_are_accounted_for(spark, tmp_path, as_if_large, configure):
+    configure({"spark.sql.files.maxPartitionBytes": 100})
+    # Made up for the test. The first file's header comes after several splits of blank lines.
+    texts = {
+        "late": " \t\n" * 100 + "encounter_id,race\n" + "7,Asian\n" * 30 + "?,Asian\n8\n\n9,too,long\n",
+        "blank": "\n \n\n",
+        "header": "encounter_id\n",
+        "no_ids": "race\nAsian\n",
+    }
+    (tmp_path / "landing").mkdir()
+    for name, text in texts.items():
+        (tmp_path / "landing" / name).write_text(text)
+    job = landing.BronzeIngest(spark, str(tmp_path / "out"))
+    files = job.catch_up(landing.read_landing(spark, str(tmp_path / "landing")))
+    assert tuples(files.withColumn("file_id", F.substring_index("file_id", "/", -1))) == [
+        ("blank", 2, 0, 2, 0, 0),
+        ("header", 0, 0, 0, 0, 0),
+        ("late", 134, 32, 102, 32 * 48 + 2, 2),
+        ("no_ids", 1, 1, 0, 49, 0),
+    ]
+    assert tuples(job.bronze().where("encounter_id = '8'"), "line_no") == [(133,)]
+
+
 def test_the_command_line_loads_a_file_that_is_far_older_than_the_last(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     for name, modified in (("new", january(20)), ("delayed", january(1))):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardline.functions.text import count_nulls
 from wardline.schema import ENCOUNTER_COLUMNS
-from wardline.sources.extracts import LINE_FIGURES, Delivery
+from wardline.sources.extracts import LINE_FIGURES, Delivery, file_headers
 from wardline.sources.sinks import write_parquet
 from wardline.sources.text_files import number_lines, scan_splits
 from wardline.storage import find
@@ -28,14 +28,15 @@ class BronzeIngest(StreamJob):
     """
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        delivery = Delivery(number_lines(batch))
+        lines, header_lines = number_lines(batch)
+        delivery = Delivery(lines, file_headers(lines, header_lines))
         loaded = write_parquet(delivery.bronze(), f"{self.folder}/bronze/batch_id={batch_id}")
-        contents = loaded.groupBy("file_id").agg(
-            F.sum(count_nulls(ENCOUNTER_COLUMNS)).alias("missing_values"),
-            F.count_distinct("encounter_id").alias("n_encounter_ids"),
-        )
-        lines = delivery.ingestion_report(loaded).select("file_id", *LINE_FIGURES)
-        write_parquet(lines.join(contents, "file_id", "left").fillna(0), f"{self.folder}/files/batch_id={batch_id}")
+        contents = {
+            "missing_values": F.sum(count_nulls(ENCOUNTER_COLUMNS)),
+            "n_encounter_ids": F.count_distinct("encounter_id"),
+        }
+        figures = delivery.ingestion_report(loaded, **contents).select("file_id", *LINE_FIGURES, *contents)
+        write_parquet(figures, f"{self.folder}/files/batch_id={batch_id}")
 
     def result(self) -> DataFrame:
         """One row per file: its lines, rows loaded and rejected, missing values and distinct encounter ids."""
