@@ -4,11 +4,11 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, encounter, frame, only_file, plan_of, run_sql, tuples
+from tests.support import assert_same_rows, encounter, frame, only_file, plan_of, run_sql, run_with_stages, tuples
 from wardline.schema import ENCOUNTER_COLUMNS, SILVER_REQUIRED_COLUMNS
 from wardline.silver import queries, star
 from wardline.silver.deidentify import deidentify
-from wardline.silver.encounters import build_silver
+from wardline.silver.encounters import build_silver, control_totals, publish_silver
 from wardline.sources.tables import read_lookups
 from wardline.statements import statement
 
@@ -59,6 +59,32 @@ def test_the_export_report_names_both_copies(spark, small_data, tmp_path):
     assert only_file(report["csv_path"]).read_text().startswith("encounter_id,patient_nbr,race,")
 
 
+def test_the_export_reads_the_archive_and_each_copy_once(spark, small_data):
+    totals, stages = run_with_stages(spark, lambda: queries.silver_export(spark, small_data).toArrow())
+    assert_same_rows(totals, run_sql(statement("silver_export"), small_data))
+    n_rows = totals["n_rows"][0].as_py()
+    assert sum(stage.inputRecords() > n_rows / 2 for stage in stages) == 3
+
+
+@pytest.mark.parametrize(
+    ("rows", "of_note", "of_days"),
+    [
+        ([], (0, 0, 0), (0, 0, 0)),
+        ([(None, None), ("", None)], (2, 0, 0), (2, 0, 0)),
+        ([(" \U0001f3e5", -10), (" \U0001f3e5", -10), ('a,"b"\n', 0), (None, None)], (4, 3, 10), (4, 3, 7)),
+    ],
+    ids=["empty", "unfilled", "repeated"],
+)
+def test_totals_taken_during_the_export_equal_those_of_a_separate_pass(spark, tmp_path, rows, of_note, of_days):
+    table = spark.createDataFrame(rows, "`note.` string, days bigint")
+    paths = (str(tmp_path / name) for name in ("parquet", "csv", "report"))
+    published = publish_silver(table, *paths, measure=True)
+    totals = control_totals(published.parquet, published.parquet_figures)
+    assert tuples(totals) == [("days", 2, *of_days), ("note.", 1, *of_note)]
+    assert_same_rows(totals, control_totals(published.parquet))
+    assert_same_rows(totals, control_totals(published.csv))
+
+
 def assert_keys_stand_for_combinations(joined):
     for name, attributes in star.DIMENSIONS.items():
         pairs = set(tuples(joined, f"{name}_key", *attributes))

@@ -33,11 +33,12 @@ def silver_encounters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish silver as Parquet and CSV; returns control totals per column, taken from each stored copy."""
-    published = _publish(spark, data_dir, output_dir)
-    copies = {"parquet": published.parquet, "csv": published.csv}
-    return union_all(
-        control_totals(copy).select(F.lit(name).alias("file_format"), "*") for name, copy in copies.items()
-    )
+    published = _publish(spark, data_dir, output_dir, measure=True)
+    by_format = {
+        "parquet": control_totals(published.parquet, published.parquet_figures),
+        "csv": control_totals(published.csv),
+    }
+    return union_all(totals.select(F.lit(name).alias("file_format"), "*") for name, totals in by_format.items())
 
 
 def silver_export_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -150,10 +151,10 @@ def join_admission_source(spark: SparkSession, data_dir: str) -> DataFrame:
     return _show_description(spark, data_dir, "admission_source_id")
 
 
-def _publish(spark: SparkSession, data_dir: str, output_dir: str | None) -> Published:
+def _publish(spark: SparkSession, data_dir: str, output_dir: str | None, measure: bool = False) -> Published:
     layout = Layout.at(spark, output_dir)
     silver = silver_encounters(spark, data_dir)
-    return publish_silver(silver, layout.silver, layout.silver_csv, layout.export_report)
+    return publish_silver(silver, layout.silver, layout.silver_csv, layout.export_report, measure)
 
 
 def _show(
